@@ -82,9 +82,9 @@ def mail_address(text: ColumnOrName) -> Column:
     return F.when(as_column(text).contains("@"), F.lower(F.trim(text)))
 
 
-def is_missing_token(text: Column) -> Column:
-    """Whether a field is one of `MISSING_TOKENS`."""
-    return text.isin(*MISSING_TOKENS)
+def without_missing_token(field_sql: str) -> Column:
+    """A field, given as SQL, or null if it is one of `MISSING_TOKENS`."""
+    return F.expr(f"IF({field_sql} IN {MISSING_TOKENS}, NULL, {field_sql})")
 
 
 def is_long(text: Column) -> Column:

@@ -33,8 +33,18 @@ from lastro.plans.quality.structure import (
 from lastro.plans.quality.transactions import suspected_double_charges, transaction_quarantine, volume_reconciliation
 from lastro.plans.quality.values import address_state_audit, date_parse_audit, unmapped_code_report
 from lastro.plans.reports.accounts import account_statement, dormant_accounts
-from lastro.plans.reports.branches import branch_monthly_evolution, branch_state_rollup, branch_transfer_flows
-from lastro.plans.reports.credit import branch_credit_performance, employee_ranking_in_branch, proposal_status_by_month
+from lastro.plans.reports.branches import (
+    branch_monthly_evolution,
+    branch_state_rollup,
+    branch_transfer_flows,
+    branch_volume_as_of,
+)
+from lastro.plans.reports.credit import (
+    branch_credit_performance,
+    employee_ranking_in_branch,
+    identity_group_credit,
+    proposal_status_by_month,
+)
 from lastro.plans.reports.customers import (
     customer_cohort_retention,
     customer_demographics,
@@ -54,7 +64,7 @@ from lastro.plans.risk.liquidity import (
     transaction_ratio_as_of,
 )
 from lastro.plans.sketches.transactions import approx_active_accounts, approx_amount_quantiles, approx_busiest_accounts
-from lastro.plans.treated.accounts import account_profile
+from lastro.plans.treated.accounts import account_profile, accounts_with_branch
 from lastro.plans.treated.branches import branch_scorecard
 from lastro.plans.treated.customers import customer_preview, customer_profile
 from lastro.plans.treated.employees import employee_branch_passthrough, employee_profile
@@ -73,76 +83,79 @@ from lastro.streaming.totals import stream_approval_windows, stream_branch_volum
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
+        customer_profile,
+        branch_scorecard,
+        account_profile,
+        transaction_features,
+        proposal_features,
+        employee_profile,
+        employee_branch_passthrough,
+        recode_transaction_types,
+        customer_preview,
+        transactions_with_branch,
+        monthly_transaction_total,
+        employee_approval_rate,
+        customer_credit_summary,
+        accounts_with_branch,
+        bank_etl_run,
         extract_stage,
+        transform_stage,
         load_stage,
-        bank_etl_run,
         csv_scan_transactions,
         csv_encoding_fallback,
         xlsx_scan_customers,
         csv_schema_inference,
-        transform_stage,
-        account_profile,
-        branch_scorecard,
-        customer_profile,
-        customer_preview,
-        employee_profile,
-        employee_branch_passthrough,
-        proposal_features,
-        employee_approval_rate,
-        customer_credit_summary,
-        transaction_features,
-        monthly_transaction_total,
-        transactions_with_branch,
-        recode_transaction_types,
-        customer_duplicate_candidates,
-        customer_identity_groups,
-        table_shape_report,
         column_profile,
         key_integrity_report,
         orphan_reference_report,
         transaction_quarantine,
-        volume_reconciliation,
-        suspected_double_charges,
         unmapped_code_report,
         address_state_audit,
         date_parse_audit,
-        account_statement,
-        dormant_accounts,
+        volume_reconciliation,
+        suspected_double_charges,
+        customer_duplicate_candidates,
+        customer_identity_groups,
+        table_shape_report,
         branch_monthly_evolution,
         branch_state_rollup,
         branch_transfer_flows,
-        branch_credit_performance,
-        employee_ranking_in_branch,
-        proposal_status_by_month,
+        account_statement,
+        dormant_accounts,
         customer_overview,
         customer_demographics,
         customer_cohort_retention,
         customer_value_scores,
+        branch_credit_performance,
+        employee_ranking_in_branch,
+        proposal_status_by_month,
+        branch_volume_as_of,
+        identity_group_credit,
+        liquidity_risk_accounts,
+        top_risk_transactions_per_branch,
         account_amount_outliers,
         transaction_velocity,
-        adaptive_clip_bounds,
-        anomaly_transfer_reach,
         proposal_prior_activity,
         proposal_history_features,
-        liquidity_risk_accounts,
-        top_risk_transactions_per_branch,
         transaction_ratio_as_of,
+        anomaly_transfer_reach,
+        adaptive_clip_bounds,
         account_upsert,
         account_history,
         transaction_features_refresh,
-        stream_liquidity_alerts,
-        stream_account_bursts,
         stream_file_ingest,
         stream_monthly_totals,
         stream_branch_volume,
+        stream_liquidity_alerts,
+        stream_account_bursts,
         stream_approval_windows,
         approx_amount_quantiles,
         approx_active_accounts,
         approx_busiest_accounts,
-        transaction_anomaly_model,
         proposal_approval_model,
         account_dormancy_model,
-        branch_volume_forecast,
         account_segments,
+        branch_volume_forecast,
+        transaction_anomaly_model,
     )
 }

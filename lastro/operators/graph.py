@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.operators.joins import lookup
+from lastro.operators.joins import Measured, lookup
 from lastro.session import shipped
 from lastro.storage.workspace import checkpoint
 
 # Edges that a task holds in memory at a time.
 _CONTRACTION_EDGES = 2_000_000
-# A frontier of at most this many nodes, two longs each, is broadcast so that the edges stay in place.
-_BROADCAST_NODES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,28 +80,25 @@ def _stars(ends: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([nodes[members], nodes[root[members]]], names=["node", "peer"])
 
 
-def nearest_origins(
-    edges: DataFrame, origins: DataFrame, max_hops: int, broadcast_nodes: int = _BROADCAST_NODES
-) -> DataFrame:
+def nearest_origins(edges: DataFrame, origins: DataFrame, max_hops: int) -> DataFrame:
     """Breadth-first search along directed edges (`node`, `target`) from all `origins` (`node`) at once.
 
-    Returns each `node` within `max_hops`, its fewest `hops` and the smallest `origin` at that distance.
+    Returns each `node` within `max_hops`, its fewest `hops` and the smallest `origin` at that distance. While the
+    frontier is small enough to broadcast, the edges stay where they are.
     """
     edges = checkpoint(edges)
-    frontier = checkpoint(origins.select("node", F.col("node").alias("origin")))
-    levels = [frontier]
-    while len(levels) <= max_hops and (size := frontier.count()):
-        starts = F.broadcast(frontier) if size <= broadcast_nodes else frontier
-        arrivals = lookup(edges, starts, "node", how="inner").select(F.col("target").alias("node"), "origin")
-        # Known nodes enter the same aggregate without an origin, which spares an anti-join.
-        known = (level.select("node", F.lit(None).alias("origin")) for level in levels)
-        frontier = checkpoint(
-            reduce(DataFrame.unionByName, known, arrivals)
+    frontier = Measured.of(origins.selectExpr("node", "node AS origin", "0L AS hops"))
+    reached = frontier.frame
+    for hops in range(1, max_hops + 1):
+        if frontier.rows == 0:
+            break
+        arrivals = lookup(edges, frontier.for_join(), "node", how="inner").selectExpr("target", "origin", "hops + 1")
+        # Nodes reached before enter the same aggregate and win it, which spares an anti-join.
+        frontier = Measured.of(
+            reached.union(arrivals)
             .groupBy("node")
-            .agg(F.min("origin").alias("origin"), F.bool_and(F.col("origin").isNotNull()).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
+            .agg(F.min("origin").alias("origin"), F.min("hops").alias("hops"))
+            .where(f"hops = {hops}")
         )
-        levels.append(frontier)
-    numbered = (level.withColumn("hops", F.lit(hops).cast("long")) for hops, level in enumerate(levels))
-    return reduce(DataFrame.unionByName, numbered)
+        reached = reached.union(frontier.frame)
+    return reached

@@ -1,10 +1,19 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table, and broadcast only what is known to be small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lastro.functions import quoted
+from lastro.storage.workspace import checkpoint
+
+BROADCAST_BYTES_SETTING = "spark.lastro.broadcastBytes"
+_BROADCAST_BYTES = 32 * 2**20
+_VARYING_WIDTH = ("string", "binary", "array", "map", "struct")
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_nulls: bool = False) -> DataFrame:
     """Join `rows`, where a key may be arbitrarily frequent, to a `table` with few rows per key.
@@ -21,3 +30,36 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", mat
     pairs = [(F.col(key), F.col(name)) for key, name in hidden.items()]
     condition = [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]
     return rows.drop(*table.columns).join(table, condition, how).drop(*hidden.values())
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A derived table, checkpointed and with its true size known.
+
+    Spark guesses an aggregate's size from its input. Joined straight away, a summary of the ledger would have
+    the whole ledger shuffled before adaptive execution found that the summary could have been broadcast.
+    """
+
+    frame: DataFrame
+    rows: int
+    bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Measured:
+        """Compute and measure a table in one pass."""
+        varying = [quoted(name) for name, kind in table.dtypes if kind.startswith(_VARYING_WIDTH)]
+        widths = (f"zeroifnull(octet_length(string({name})))" for name in varying)
+        row_bytes = " + ".join([str(8 + 8 * len(table.columns)), *widths])
+        size = Observation()
+        figures = (F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
+        return cls(checkpoint(table.observe(size, *figures)), **size.get)
+
+    def for_join(self) -> DataFrame:
+        """The table, marked for broadcast if it is within `spark.lastro.broadcastBytes`."""
+        limit = int(self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+        return F.broadcast(self.frame) if self.bytes <= limit else self.frame
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a derived table now, and mark it for broadcast if it turns out small."""
+    return Measured.of(table).for_join()

@@ -41,3 +41,9 @@ def per_column(frame: DataFrame, figures: Callable[[str, str], Mapping[str, str]
             "figures.*",
         )
     )
+
+
+def digest(frame: DataFrame) -> str:
+    """A checksum over all rows that does not depend on their order."""
+    count, checksum = frame.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
+    return f"{count}:{checksum}"

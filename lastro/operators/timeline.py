@@ -3,8 +3,8 @@
 A window partitioned by account sends all rows of the busiest account through a single task. A `Timeline`
 samples its input and cuts every oversized key into slices of about equal size along its order. Windows then
 run per slice, and a small table of slice summaries carries each figure from one slice into the next. The
-sample only decides where the cuts fall; results are exact wherever that is. Keys of ordinary size, and so
-whole inputs without an oversized key, get a plain window.
+sample only decides where the cuts fall; results are exact wherever that is. Keys of ordinary size get a
+plain window.
 
 Rows lying exactly on a cut form a slice of their own. They are all tied, so their figures follow from the
 summaries alone and they are scattered over many tasks: a flood of rows at one instant is spread as well.
@@ -30,6 +30,8 @@ _MIN_SLICE_ROWS = 65_536
 _MAX_SLICES = 65_536
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
+# An input no larger than one slice of rows this wide suits a single task as a whole, and is not even sampled.
+_BYTES_PER_ROW = 128
 
 
 @dataclass(frozen=True)
@@ -60,27 +62,35 @@ def highest(value: ColumnOrName) -> Figure:
 class Timeline:
     """Rows grouped by `keys`, null being a key like any other, and sorted by `order`, nulls first."""
 
-    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: str) -> Timeline:
         """Arrange `rows`. `identity` is a column that few rows share; its hash draws the sample."""
         cuts, most_cuts = _choose_cuts(rows, keys, order, identity)
         if cuts is None:
-            return cls(rows, keys, order, is_sliced=False)
-        with_cuts = lookup(rows, F.broadcast(cuts), *keys, match_nulls=True)
-        return cls(_assign_slices(with_cuts, order, identity, most_cuts), keys, order, is_sliced=True)
+            return cls(keys, order, rows)
+        # Catalyst moves these two joins down to the scan, so each row is parsed and de-duplicated only once.
+        ordinary, oversized = (
+            lookup(rows, F.broadcast(cuts.select(*keys)), *keys, how=how, match_nulls=True)
+            for how in ("left_anti", "left_semi")
+        )
+        with_cuts = lookup(oversized, F.broadcast(cuts), *keys, match_nulls=True)
+        return cls(keys, order, ordinary, checkpoint(_assign_slices(with_cuts, order, identity, most_cuts)))
 
     def frame(self) -> DataFrame:
         """The rows with all figures added so far."""
-        return self.rows.drop("_is_cut", "_slice", "_lane")
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop("_slice", "_lane"))
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Later steps see only those, and need no new exchange."""
-        return replace(self, rows=self.rows.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def running(self, **figures: Figure) -> Timeline:
         """Add figures over the key's rows up to each row, itself and its ties included."""
@@ -98,44 +108,43 @@ class Timeline:
         """Add a struct with `columns` of the row after, null on a key's last row. Rows must not tie."""
         return self._neighbour(name, F.struct(*columns), F.lead, F.min_by)
 
-    def _within_slice(self) -> WindowSpec:
-        slicing = ("_slice", "_lane") if self.is_sliced else ()
+    def _within(self, *slicing: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *slicing).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
     def _accumulate(self, figures: dict[str, Figure], inclusive: bool) -> Timeline:
-        so_far = self._within_slice().rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        local = {name: figure.aggregate(figure.value).over(so_far) for name, figure in figures.items()}
-        if not self.is_sliced:
-            return replace(self, rows=self.rows.withColumns(local))
+        def so_far(*slicing: str) -> dict[str, Column]:
+            window = self._within(*slicing).rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+            return {name: figure.aggregate(figure.value).over(window) for name, figure in figures.items()}
+
+        extended = replace(self, ordinary=self.ordinary.withColumns(so_far()))
+        if self.sliced is None:
+            return extended
 
         all_tied = F.col("_slice") % 2 == 1
         before = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried, results = {}, {}
+        local, carried, results = so_far("_slice", "_lane"), {}, {}
         for name, figure in figures.items():
             summary = figure.aggregate(figure.value)
             carry = figure.aggregate(summary).over(before)
             carried[f"_carry_{name}"] = figure.merge(carry, F.when(all_tied, summary)) if inclusive else carry
             results[name] = figure.merge(F.col(f"_carry_{name}"), F.when(~all_tied, local[name]))
-        return self._with_carry(carried, results)
+        return extended._with_carry(carried, results)
 
     def _neighbour(self, name: str, value: Column, shift: Callable, outermost: Callable) -> Timeline:
-        local = shift(value).over(self._within_slice())
-        if not self.is_sliced:
-            return replace(self, rows=self.rows.withColumn(name, local))
+        extended = replace(self, ordinary=self.ordinary.withColumn(name, shift(value).over(self._within())))
+        if self.sliced is None:
+            return extended
+        local = shift(value).over(self._within("_slice", "_lane"))
         carry = shift(outermost(value, F.struct(*self.order))).over(self._across_slices())
-        return self._with_carry({"_carry": carry}, {name: F.coalesce(local, "_carry")})
+        return extended._with_carry({"_carry": carry}, {name: F.coalesce(local, "_carry")})
 
     def _with_carry(self, carried: dict[str, Column], results: dict[str, Column]) -> Timeline:
-        summaries = (
-            self.rows.where("_is_cut")
-            .groupBy(*self.keys, "_slice")
-            .agg(*(value.alias(name) for name, value in carried.items()))
-        )
-        rows = lookup(self.rows, F.broadcast(summaries), *self.keys, "_slice", match_nulls=True)
-        return replace(self, rows=rows.withColumns(results).drop(*carried))
+        summaries = self.sliced.groupBy(*self.keys, "_slice").agg(*(carried[name].alias(name) for name in carried))
+        rows = lookup(self.sliced, F.broadcast(summaries), *self.keys, "_slice", match_nulls=True)
+        return replace(self, sliced=rows.withColumns(results).drop(*carried))
 
 
 def _choose_cuts(
@@ -144,6 +153,8 @@ def _choose_cuts(
     """Each oversized key with its sorted cut positions, and a bound on the cuts of one key."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    if _estimated_bytes(rows) <= min_rows * _BYTES_PER_ROW:
+        return None, 0
     per_slice = min(min_rows, _SAMPLES_PER_SLICE)
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
 
@@ -171,6 +182,11 @@ def _choose_cuts(
         sample.unpersist()
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself decides on broadcasts. It is huge where Spark cannot tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _assign_slices(rows: DataFrame, order: Sequence[str], identity: str, most_cuts: int) -> DataFrame:
     """Number slices by binary search: 2n lies between cuts n and n + 1, and 2n + 1 is cut n + 1 itself."""
     position, passed = F.struct(*order), F.col("_passed")
@@ -180,13 +196,8 @@ def _assign_slices(rows: DataFrame, order: Sequence[str], identity: str, most_cu
         rows = rows.withColumn("_passed", F.when(F.get("_cuts", further - 1) < position, further).otherwise(passed))
     on_cut = F.get("_cuts", passed).eqNullSafe(position)
     lane = F.pmod(F.hash(identity), F.lit(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-    return rows.withColumns(
-        {
-            "_is_cut": F.col("_cuts").isNotNull(),
-            "_slice": passed * 2 + on_cut.cast("int"),
-            "_lane": F.when(on_cut, lane).otherwise(0),
-        }
-    ).drop("_cuts", "_passed")
+    placed = {"_slice": passed * 2 + on_cut.cast("int"), "_lane": F.when(on_cut, lane).otherwise(0)}
+    return rows.withColumns(placed).drop("_cuts", "_passed")
 
 
 def trailing_sums(rows: DataFrame, key: str, instant: str, identity: str, span: int, **values: Column) -> DataFrame:

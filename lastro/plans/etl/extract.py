@@ -24,31 +24,32 @@ OTHER_COLUMNS = "outras_colunas"
 logger = logging.getLogger(__name__)
 
 
-def extract(deliveries: Deliveries, stage: Store, **notes: object) -> Snapshot:
-    """Replace the stage by the rows of all readable files, and by a `file_report` on every expected file.
+def extract(spark: SparkSession, deliveries: Deliveries, output_dir: str, **notes: object) -> Snapshot:
+    """Replace the extracted stage by the rows of all readable files, and a `file_report` on each expected one.
 
     Known columns are typed and unknown ones follow as text. The snapshot's note `delivered` gives, for each
     table that had a readable file, the columns that some file really had.
     """
+    stage = Store(spark, f"{output_dir}/{EXTRACTED}")
     # Files are decoded once. Each table then reads only its own part of the result.
     with scratch_table(deliveries.grids(), partition_by="nome_arquivo") as grids:
         headers = _header_names(grids)
         tables = {table: _stage_table(grids, table, headers.get(table, ())) for table in BANK_TABLES}
-        report = file_report(deliveries.listing(), grids)
+        report = file_report(deliveries.folders(), grids)
         snapshot = stage.commit(Change(replace={**tables, FILE_REPORT: report}), delivered=headers, **notes)
     logger.info("Extracted into %s; its table %s lists skipped files", snapshot.root, FILE_REPORT)
     return snapshot
 
 
-def file_report(listing: DataFrame, grids: DataFrame) -> DataFrame:
+def file_report(folders: DataFrame, grids: DataFrame) -> DataFrame:
     """Per delivery and expected file: `missing`, `unreadable` with its problem, or `loaded` with its shape."""
-    expected = listing.select("cod_remessa").distinct().withColumn("table_name", F.explode(F.lit(list(BANK_TABLES))))
+    expected = folders.withColumn("table_name", F.explode(F.lit(list(BANK_TABLES))))
     outcomes = grids.groupBy("cod_remessa", _table_name(), "cod_arquivo", "encoding", "problem").agg(
         F.sum(F.array_size("records")).alias("row_count"),
         F.max(F.array_size("header")).cast("long").alias("column_count"),
     )
     return expected.join(outcomes, ["cod_remessa", "table_name"], "left").selectExpr(
-        "cod_remessa",
+        *folders.columns,
         "table_name",
         """CASE WHEN problem IS NOT NULL THEN 'unreadable'
                 WHEN cod_arquivo IS NOT NULL THEN 'loaded'
@@ -98,6 +99,6 @@ def _stage_table(grids: DataFrame, table: str, header_names: Sequence[str]) -> D
 
 def extract_stage(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the delivered files into typed stage tables, and report the outcome and shape of each."""
-    stage = Store(spark, f"{output_folder(spark, output_dir, 'etl')}/{EXTRACTED}")
-    snapshot = extract(Deliveries(read_table(spark, data_dir, "arquivos")), stage)
-    return snapshot.table(FILE_REPORT).drop("cod_arquivo", "problem")
+    deliveries = Deliveries(read_table(spark, data_dir, "arquivos"))
+    stage = extract(spark, deliveries, output_folder(spark, output_dir, "etl"))
+    return stage.table(FILE_REPORT).drop("cod_arquivo", "problem")

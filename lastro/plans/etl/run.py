@@ -13,11 +13,10 @@ from lastro.functions import money, times
 from lastro.operators.summaries import labelled, stack
 from lastro.plans.etl.extract import EXTRACTED, extract
 from lastro.plans.etl.load import load
-from lastro.plans.etl.transform import TREATED, quarantine_and_treat, require_inputs
-from lastro.schemas import BANK_TABLES
+from lastro.plans.etl.transform import TREATED, transform
 from lastro.sources.deliveries import Deliveries
 from lastro.sources.tables import read_table
-from lastro.storage.store import Change, Store
+from lastro.storage.store import Store
 from lastro.storage.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -30,23 +29,16 @@ def run_etl(spark: SparkSession, deliveries: Deliveries, output_dir: str, as_of:
     made from the same files and time, so a stopped run resumes and a changed input never gives stale output.
     Whatever goes wrong in a stage is raised, and no later stage starts.
     """
-    source = {"files": deliveries.fingerprint()}
-    extracted = Store(spark, f"{output_dir}/{EXTRACTED}")
-    if not _is_finished(extracted, source):
-        extract(deliveries, extracted, **source)
-    require_inputs(extracted.current.notes["delivered"])
-
-    source["as_of"] = as_of.isoformat()
-    treated = Store(spark, f"{output_dir}/{TREATED}")
-    if not _is_finished(treated, source):
-        tables = quarantine_and_treat(extracted.current.tables(*BANK_TABLES), as_of)
-        treated.commit(Change(replace=tables), **source)
-
+    files = deliveries.fingerprint()
+    if not _is_finished(Store(spark, f"{output_dir}/{EXTRACTED}"), files=files):
+        extract(spark, deliveries, output_dir, files=files)
+    if not _is_finished(Store(spark, f"{output_dir}/{TREATED}"), files=files, as_of=as_of.isoformat()):
+        transform(spark, output_dir, as_of, files=files)
     return control_totals(load(spark, output_dir))
 
 
-def _is_finished(stage: Store, source: Mapping[str, str]) -> bool:
-    is_finished = all(stage.current.notes.get(key) == value for key, value in source.items())
+def _is_finished(stage: Store, **made_from: str) -> bool:
+    is_finished = all(stage.current.notes.get(key) == value for key, value in made_from.items())
     logger.info("%s %s", "Keeping" if is_finished else "Building", stage.current.root)
     return is_finished
 

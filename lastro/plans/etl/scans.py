@@ -36,11 +36,10 @@ def infer_column_types(grids: DataFrame) -> DataFrame:
     # The empty record lets a file that holds only its header show its columns too.
     records = grids.withColumn("record", F.explode(F.array_append("records", F.array().cast("array<string>"))))
     cells = records.select("*", F.posexplode("header").alias("position", "column_name"))
-    field = F.get("record", "position")
     value = F.col("value")
     width = F.when(value.isNull(), 0).when(text.is_long(value), 1).when(text.is_decimal(value), 2).otherwise(3)
     return (
-        cells.withColumn("value", F.when(~text.is_missing_token(field), field))
+        cells.withColumn("value", text.without_missing_token("get(record, position)"))
         .groupBy("cod_arquivo", "nome_arquivo", "column_name")
         .agg(
             F.get(F.lit(list(_INFERRED_TYPES)), F.max(width)).alias("inferred_type"),

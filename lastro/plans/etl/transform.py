@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions import times
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, measured
 from lastro.operators.summaries import labelled, per_column, stack
+from lastro.plans.etl.extract import EXTRACTED
 from lastro.plans.treated import accounts, branches, customers, employees, proposals, transactions
 from lastro.schemas import BANK_TABLES, key_column, require
 from lastro.sources.tables import existing_tables
@@ -47,17 +48,24 @@ def treat_all(tables: Mapping[str, DataFrame], as_of: datetime = times.AS_OF) ->
 def split_by_key_health(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is non-null and theirs alone, and all other rows."""
     repeated = frame.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    checked = lookup(frame, repeated, key)
+    checked = lookup(frame, measured(repeated), key)
     is_sound = F.col(key).isNotNull() & F.col("_rows").isNull()
     return checked.where(is_sound).drop("_rows"), checked.where(~is_sound).drop("_rows")
 
 
-def quarantine_and_treat(tables: Mapping[str, DataFrame], as_of: datetime = times.AS_OF) -> dict[str, DataFrame]:
-    """`treat_all` for unchecked keys: branches and accounts with a bad one go to `<table>_quarentena`."""
-    sound, set_aside = dict(tables), {}
-    for table in _JOINED_TABLES:
-        sound[table], set_aside[f"{table}_quarentena"] = split_by_key_health(tables[table], key_column(table))
-    return {**treat_all(sound, as_of), **set_aside}
+def transform(spark: SparkSession, output_dir: str, as_of: datetime = times.AS_OF, **notes: object) -> Snapshot:
+    """Replace the treated stage under `output_dir` by the treatment of the extracted stage there.
+
+    Delivered keys cannot be trusted: branches and accounts with a null or repeated one are stored apart, as
+    `agencias_quarentena` and `contas_quarentena`.
+    """
+    extracted = Store(spark, f"{output_dir}/{EXTRACTED}").current
+    tables, set_aside = extracted.tables(*BANK_TABLES), {}
+    require_inputs(extracted.notes["delivered"])
+    for name in _JOINED_TABLES:
+        tables[name], set_aside[f"{name}_quarentena"] = split_by_key_health(tables[name], key_column(name))
+    change = Change(replace={**treat_all(tables, as_of), **set_aside})
+    return Store(spark, f"{output_dir}/{TREATED}").commit(change, as_of=as_of.isoformat(), **notes)
 
 
 def store_treated(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> Snapshot:

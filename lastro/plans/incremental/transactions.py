@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions import money, times
-from lastro.operators.joins import lookup
+from lastro.operators.joins import Measured, lookup, measured
 from lastro.plans import ledger
 from lastro.plans.treated.transactions import account_figures
+from lastro.session import concurrently
 from lastro.sources.tables import read_table
 from lastro.storage.store import Change, Store
 from lastro.storage.workspace import checkpoint, output_folder
@@ -34,21 +35,22 @@ class TransactionTable:
 
     def create(self, transactions: DataFrame) -> None:
         """Treat and store the base."""
-        facts = _facts(transactions)
+        facts = checkpoint(_facts(transactions))
         treated = _with_figures(facts, facts, facts).withColumn("refresh_action", F.lit("kept"))
         self._store.commit(Change(replace={TRANSACTIONS: treated}))
 
     def merge(self, increment: DataFrame) -> None:
         """Upsert raw transactions, and restate the figures of the accounts and months that they touch."""
-        arriving = checkpoint(_facts(increment))
+        arriving = Measured.of(_facts(increment))
         staying = (
             self._store.current.table(TRANSACTIONS)
-            .join(arriving, "cod_transacao", "left_anti")
+            .join(arriving.for_join(), "cod_transacao", "left_anti")
             .select(*_FACTS, F.struct(*_FIGURES).alias("stored"))
         )
-        rows = staying.unionByName(arriving, allowMissingColumns=True)
+        rows = staying.unionByName(arriving.frame, allowMissingColumns=True)
         of_touched_accounts, of_touched_months = (
-            lookup(rows, arriving.select(key).distinct(), key, how="left_semi") for key in ("num_conta", "mes_ano")
+            lookup(rows, measured(arriving.frame.select(key).distinct()), key, how="left_semi")
+            for key in ("num_conta", "mes_ano")
         )
         merged = _with_figures(rows, of_touched_accounts, of_touched_months).selectExpr(
             *_FACTS,
@@ -83,8 +85,8 @@ def _with_figures(rows: DataFrame, account_rows: DataFrame, month_rows: DataFram
     """Add the account figures of `account_rows` and the monthly totals of `month_rows`; null elsewhere."""
     per_account = account_figures(account_rows, "booked_amount")
     per_month = month_rows.groupBy("mes_ano").agg(money.total("valor_transacao").alias("valor_transacao_evolucao"))
-    # Years have four digits, which bounds the months however large the ledger grows.
-    return lookup(lookup(rows, per_account, "num_conta"), F.broadcast(per_month), "mes_ano")
+    per_account, per_month = concurrently(rows.sparkSession, measured, (per_account, per_month))
+    return lookup(lookup(rows, per_account, "num_conta"), per_month, "mes_ano")
 
 
 def transaction_features_refresh(

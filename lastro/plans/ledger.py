@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.codes import APPROVED
+from lastro.codes import APPROVED, CLOSED
 from lastro.functions import ColumnOrName, money, times
 from lastro.operators.columns import nan_to_null, with_instant
 from lastro.operators.joins import lookup
+from lastro.operators.timeline import Timeline, highest
 
 # A transaction that reaches the ledger later than this is left to the batch jobs.
 TIMELY_HOURS = 72
@@ -34,6 +35,37 @@ def entries(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return without_copies(dated(transactions), "cod_transacao", "num_conta", "data_transacao", *columns)
 
 
+def entries_as_of(transactions: DataFrame, accounts: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """`entries` with their amount, and an account `column` as it stood at their instant.
+
+    `cod_alteracao` is the change then in force, the largest among simultaneous ones. Before any change the value
+    is that in `accounts`, and while the account is closed it is null. States and transactions are laid on one
+    timeline per account, so there is no join by time range.
+    """
+    changed = changes.selectExpr(
+        "num_conta",
+        "data_alteracao AS data_transacao",
+        "cod_alteracao",
+        f"IF(operacao = '{CLOSED}', NULL, {column}) AS {column}",
+    )
+    # The row in `accounts` has no time and so comes first.
+    states = changed.distinct().unionByName(accounts.select("num_conta", column), allowMissingColumns=True)
+    states = states.selectExpr(
+        "coalesce(cod_alteracao, num_conta) AS id",
+        "num_conta",
+        "data_transacao",
+        f"struct(data_transacao, cod_alteracao, {column}) AS state",
+    )
+    booked = entries(transactions, "valor_transacao").withColumnRenamed("cod_transacao", "id")
+    return (
+        Timeline.of(booked.unionByName(states, allowMissingColumns=True), ["num_conta"], ["data_transacao"], "id")
+        .running(in_force=highest("state"))
+        .frame()
+        .where("state IS NULL")
+        .selectExpr("id AS cod_transacao", *booked.columns[1:], "in_force.cod_alteracao", f"in_force.{column}")
+    )
+
+
 def dated_proposals(proposals: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Each proposal with a readable time once: `cod_proposta`, `data_proposta` and the given columns."""
     readable = with_instant(proposals, "data_proposta").where("data_proposta IS NOT NULL")

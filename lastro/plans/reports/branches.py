@@ -109,6 +109,27 @@ def transfer_flows(transactions: DataFrame, accounts: DataFrame, branches: DataF
     return flows.withColumns({"sent_amount": money.reais("cents"), "net_amount": money.reais(net)}).drop("cents")
 
 
+def volumes_as_of(transactions: DataFrame, accounts: DataFrame, changes: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per branch: the dated transactions, each once, of the accounts that it held when they happened.
+
+    `reattributed_amount` is that volume minus the one it is credited with if account changes are ignored.
+    """
+    held = (
+        ledger.entries_as_of(transactions, accounts, changes, "cod_agencia")
+        .groupBy("num_conta", "cod_agencia")
+        .agg(F.count("*").alias("entries"), F.sum(money.cents("valor_transacao")).alias("cents"))
+    )
+    credits = lookup(held, accounts.selectExpr("num_conta", "cod_agencia AS listed_at"), "num_conta").selectExpr(
+        "entries", "cents", "stack(2, true, cod_agencia, false, listed_at) AS (was_holder, cod_agencia)"
+    )
+    volumes = credits.groupBy("cod_agencia").agg(
+        F.expr("sum(IF(was_holder, entries, 0)) AS transaction_count"),
+        F.expr("sum(IF(was_holder, cents, 0)) / 100 AS volume_transacoes"),
+        F.expr("sum(IF(was_holder, cents, -cents)) / 100 AS reattributed_amount"),
+    )
+    return lookup(branches.select("cod_agencia"), volumes, "cod_agencia").fillna(0)
+
+
 def branch_monthly_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each branch's activity month by month: net volume, its change and its running total."""
     return monthly_evolution(*read_tables(spark, data_dir, "transacoes", "contas", "agencias"))
@@ -122,3 +143,8 @@ def branch_state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the money that internal transfers move between branches."""
     return transfer_flows(*read_tables(spark, data_dir, "transacoes", "contas", "agencias"))
+
+
+def branch_volume_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each transaction to the branch that held its account at the time, and show what that shifts."""
+    return volumes_as_of(*read_tables(spark, data_dir, "transacoes", "contas", "contas_alteracoes", "agencias"))

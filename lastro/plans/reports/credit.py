@@ -10,6 +10,7 @@ from lastro.functions import money, text, times
 from lastro.operators.joins import lookup
 from lastro.operators.timeline import Timeline, summed
 from lastro.plans import ledger
+from lastro.plans.quality.customers import group_identities
 from lastro.sources.tables import read_table, read_tables
 from lastro.storage.workspace import checkpoint
 
@@ -104,6 +105,36 @@ def status_by_month(proposals: DataFrame) -> DataFrame:
     )
 
 
+def credit_by_customer(proposals: DataFrame) -> DataFrame:
+    """Per customer code: its proposals, how many were approved and for how much."""
+    return (
+        ledger.without_copies(proposals, "cod_proposta", "cod_cliente", "status_proposta", "valor_proposta")
+        .groupBy("cod_cliente")
+        .agg(
+            F.count("*").alias("proposal_count"),
+            F.count_if(ledger.is_approved()).alias("approved_count"),
+            money.total(ledger.approved_amount()).alias("approved_amount"),
+        )
+    )
+
+
+def credit_by_identity(customers: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Per identity group with proposals: its codes, how many of them applied, and their credit taken together."""
+    return (
+        group_identities(customers)
+        .join(credit_by_customer(proposals), "cod_cliente")
+        .groupBy("group_id", "group_size")
+        .agg(
+            F.count("*").alias("applying_codes"),
+            F.sum("proposal_count").alias("proposal_count"),
+            F.sum("approved_count").alias("approved_count"),
+            ledger.percentage(F.sum("approved_count"), F.sum("proposal_count")).alias("approval_rate"),
+            money.total("approved_amount").alias("approved_amount"),
+            F.max("approved_amount").alias("largest_code_amount"),
+        )
+    )
+
+
 def branch_credit_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report staff, proposals, approval rate and approved credit of each branch."""
     return credit_by_branch(*read_tables(spark, data_dir, "agencias", "colaborador_agencia", "propostas_credito"))
@@ -118,3 +149,8 @@ def employee_ranking_in_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 def proposal_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly credit report."""
     return status_by_month(read_table(spark, data_dir, "propostas_credito"))
+
+
+def identity_group_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate approval rate and approved credit over the customer codes that belong together."""
+    return credit_by_identity(*read_tables(spark, data_dir, "clientes", "propostas_credito"))

@@ -13,6 +13,7 @@ from lastro.operators.columns import evaluate_once, with_instant
 from lastro.operators.joins import lookup
 from lastro.operators.ranking import quantile_bands
 from lastro.plans import ledger
+from lastro.plans.reports.credit import credit_by_customer
 from lastro.plans.treated.customers import treat_customers
 from lastro.sources.tables import read_tables
 from lastro.storage.workspace import checkpoint
@@ -45,19 +46,10 @@ def overview(customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
             F.max("latest").alias("last_transaction_at"),
         )
     )
-    credit = (
-        ledger.without_copies(proposals, "cod_proposta", "cod_cliente", "status_proposta", "valor_proposta")
-        .groupBy("cod_cliente")
-        .agg(
-            F.count("*").alias("proposal_count"),
-            F.count_if(ledger.is_approved()).alias("approved_count"),
-            money.total(ledger.approved_amount()).alias("approved_amount"),
-        )
-    )
     return (
         customers.select("cod_cliente", text.full_name().alias("nome_completo"))
         .join(holdings, "cod_cliente", "left")
-        .join(credit, "cod_cliente", "left")
+        .join(credit_by_customer(proposals), "cod_cliente", "left")
         .fillna(0)
         .withColumn("credit_to_balance", F.expr("IF(total_balance > 0, approved_amount / total_balance, NULL)"))
     )

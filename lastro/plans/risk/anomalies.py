@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions import money, times
 from lastro.operators.graph import nearest_origins
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, measured
 from lastro.operators.timeline import trailing_sums
 from lastro.plans import ledger
 from lastro.sources.tables import read_table, read_tables
@@ -50,24 +50,24 @@ def sigma_clip(transactions: DataFrame, passes: int = 5, deviations: float = 3.0
     a scan of two columns with an aggregate; no amounts are stored in between.
     """
     amounts = transactions.selectExpr("nome_transacao", "valor_transacao AS amount").dropna()
+    reach = F.expr("IF(min(amount) < max(amount), stddev_samp(amount), 0)") * deviations
+    mean = F.expr("IF(min(amount) < max(amount), avg(amount), min(amount))")
+    figures = (
+        F.count("*").alias("kept_count"),
+        mean.alias("kept_mean"),
+        (mean - reach).alias("lower_bound"),
+        (mean + reach).alias("upper_bound"),
+        F.greatest(F.min("amount"), mean - reach).alias("keep_from"),
+        F.least(F.max("amount"), mean + reach).alias("keep_to"),
+    )
 
     def summarise(kept: DataFrame, amount_count: str) -> DataFrame:
-        reach = F.expr("IF(min(amount) < max(amount), stddev_samp(amount), 0)") * deviations
-        mean = F.expr("IF(min(amount) < max(amount), avg(amount), min(amount))")
-        return kept.groupBy("nome_transacao").agg(
-            F.expr(amount_count).alias("amount_count"),
-            F.count("*").alias("kept_count"),
-            mean.alias("kept_mean"),
-            (mean - reach).alias("lower_bound"),
-            (mean + reach).alias("upper_bound"),
-            F.greatest(F.min("amount"), mean - reach).alias("keep_from"),
-            F.least(F.max("amount"), mean + reach).alias("keep_to"),
-        )
+        return kept.groupBy("nome_transacao").agg(F.expr(f"{amount_count} AS amount_count"), *figures)
 
     summary = summarise(amounts, "count(*)")
     for _ in range(passes):
-        kept = lookup(amounts, summary, "nome_transacao", how="inner").where("amount BETWEEN keep_from AND keep_to")
-        summary = summarise(kept, "max(amount_count)")
+        bounded = lookup(amounts, measured(summary), "nome_transacao", how="inner")
+        summary = summarise(bounded.where("amount BETWEEN keep_from AND keep_to"), "max(amount_count)")
     return summary.drop("keep_from", "keep_to")
 
 

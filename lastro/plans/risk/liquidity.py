@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastro.codes import CLOSED
 from lastro.functions import money, times
 from lastro.operators.joins import lookup
-from lastro.operators.timeline import Timeline, highest
 from lastro.plans import ledger
 from lastro.sources.tables import read_tables
 
@@ -58,38 +56,12 @@ def review_lists(transactions: DataFrame, accounts: DataFrame, branches: DataFra
 
 
 def ratios_as_of(transactions: DataFrame, accounts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each dated transaction against the balance of its account's latest change up to that instant.
-
-    Balances and transactions are laid on one timeline per account, so there is no join by time range. The
-    balance in `accounts` has no time and therefore comes first.
-    """
-    opening = accounts.selectExpr("num_conta", "saldo_disponivel")
-    changed = changes.select(
-        "num_conta",
-        F.col("data_alteracao").alias("data_transacao"),
-        "cod_alteracao",
-        F.when(F.col("operacao") != CLOSED, F.col("saldo_disponivel")).alias("saldo_disponivel"),
-    ).distinct()
-    states = changed.unionByName(opening, allowMissingColumns=True).selectExpr(
-        "coalesce(cod_alteracao, num_conta) AS id",
-        "num_conta",
-        "data_transacao",
-        "struct(data_transacao, cod_alteracao, saldo_disponivel) AS state",
-    )
-    entries = ledger.entries(transactions, "valor_transacao").withColumnRenamed("cod_transacao", "id")
+    """Each dated transaction against the balance that its account had at that instant."""
     return (
-        Timeline.of(entries.unionByName(states, allowMissingColumns=True), ["num_conta"], ["data_transacao"], "id")
-        .running(in_force=highest("state"))
-        .frame()
-        .where("state IS NULL")
-        .select(
-            F.col("id").alias("cod_transacao"),
-            "num_conta",
-            "data_transacao",
-            "in_force.cod_alteracao",
-            money.present("in_force.saldo_disponivel").alias("saldo_disponivel"),
-            money.balance_ratio("valor_transacao", "in_force.saldo_disponivel").alias("valor_vs_saldo"),
-        )
+        ledger.entries_as_of(transactions, accounts, changes, "saldo_disponivel")
+        .withColumn("saldo_disponivel", money.present("saldo_disponivel"))
+        .withColumn("valor_vs_saldo", money.balance_ratio("valor_transacao", "saldo_disponivel"))
+        .drop("valor_transacao")
     )
 
 

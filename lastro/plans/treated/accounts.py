@@ -1,12 +1,13 @@
-"""Treated accounts."""
+"""Treated accounts, and accounts beside their branch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.codes import PARTY_TYPES
+from lastro.codes import PARTY_TYPES, STATE_NAMES
 from lastro.operators.columns import nan_to_null, recode
-from lastro.sources.tables import read_table
+from lastro.operators.joins import lookup
+from lastro.sources.tables import read_table, read_tables
 from lastro.storage.csv_export import export_csv
 
 REQUIRED = {"contas": ()}
@@ -17,8 +18,29 @@ def treat_accounts(accounts: DataFrame) -> DataFrame:
     return recode(nan_to_null(accounts), "tipo_conta", PARTY_TYPES)
 
 
+def account_columns(accounts: DataFrame) -> DataFrame:
+    """The accounts ready to stand beside their branch, which has a `data_abertura` too."""
+    return nan_to_null(accounts).selectExpr(
+        "num_conta", "cod_cliente", "cod_agencia", "tipo_conta", "saldo_disponivel", "data_abertura AS account_opened"
+    )
+
+
+def with_branch(rows: DataFrame, branches: DataFrame) -> DataFrame:
+    """Add name, city, state, type and opening day of each row's `cod_agencia`; nulls if there is no such branch."""
+    described = recode(branches, "uf", STATE_NAMES).selectExpr(
+        "cod_agencia", "nome", "cidade", "uf", "tipo_agencia", "data_abertura AS branch_opened"
+    )
+    return lookup(rows, described, "cod_agencia")
+
+
 def account_profile(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Treat the accounts and export them as `contas_tratado`."""
     treated = treat_accounts(read_table(spark, data_dir, "contas"))
     export_csv(treated, "contas", output_dir)
     return treated
+
+
+def accounts_with_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every account beside its branch, keeping those whose branch is missing or unknown."""
+    accounts, branches = read_tables(spark, data_dir, "contas", "agencias")
+    return with_branch(account_columns(accounts), branches)

@@ -12,6 +12,7 @@ from lastro.operators.joins import lookup
 from lastro.schemas import require
 from lastro.sources.tables import read_tables
 from lastro.storage.csv_export import export_csv
+from lastro.storage.workspace import checkpoint
 
 REQUIRED = {
     "agencias": ("cod_agencia",),
@@ -59,6 +60,7 @@ def treat_branches(branches: DataFrame, accounts: DataFrame, transactions: DataF
 
 def branch_scorecard(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Treat the branches and export them as `agencias_tratado`."""
-    treated = treat_branches(*read_tables(spark, data_dir, "agencias", "contas", "transacoes"))
+    # The result is a row per branch. Keeping it spares its readers a second pass over the ledger.
+    treated = checkpoint(treat_branches(*read_tables(spark, data_dir, "agencias", "contas", "transacoes")))
     export_csv(treated, "agencias", output_dir)
     return treated

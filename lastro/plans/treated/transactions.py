@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.codes import STATE_NAMES
 from lastro.functions import money, times
 from lastro.operators.columns import CodeList, in_order, nan_to_null, recode, with_instant
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, measured
 from lastro.plans import ledger
+from lastro.plans.treated.accounts import account_columns, with_branch
 from lastro.schemas import require
+from lastro.session import concurrently
 from lastro.sources.tables import read_table, read_tables
 from lastro.storage.csv_export import export_csv
 
@@ -65,12 +66,11 @@ def treat_transactions(
     into one task. `time_formats` are further layouts for `data_transacao`, as in `times.utc_instant`.
     """
     require({"transacoes": transactions.columns, "contas": accounts.columns}, REQUIRED)
-    per_account = account_figures(transactions).join(
-        accounts.selectExpr("num_conta", "saldo_disponivel AS _balance"), "num_conta", "left"
-    )
+    balances = accounts.selectExpr("num_conta", "saldo_disponivel AS _balance")
+    per_account = account_figures(transactions).join(balances, "num_conta", "left")
     parsed = with_instant(transactions, "data_transacao", time_formats)
-    # Years have four digits, which bounds the months however large the ledger grows.
-    per_month = F.broadcast(monthly_totals(parsed, limit).select("mes_ano", "valor_transacao_evolucao"))
+    per_month = monthly_totals(parsed, limit).select("mes_ano", "valor_transacao_evolucao")
+    per_account, per_month = concurrently(parsed.sparkSession, measured, (per_account, per_month))
 
     labelled = parsed.withColumn("mes_ano", times.month_label(times.utc_day("data_transacao")))
     added = ("valor_medio_conta", "valor_vs_saldo", "freq_transacoes", "valor_transacao_evolucao")
@@ -84,20 +84,9 @@ def treat_transactions(
 
 def route_to_branches(transactions: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """Every transaction beside its account and that account's branch, with nulls where the trail ends."""
-    located = recode(branches, "uf", STATE_NAMES).selectExpr(
-        "cod_agencia", "nome", "cidade", "uf", "tipo_agencia", "data_abertura AS branch_opened"
-    )
-    held = accounts.select(
-        "num_conta",
-        "cod_cliente",
-        "cod_agencia",
-        "tipo_conta",
-        money.present("saldo_disponivel").alias("saldo_disponivel"),
-        F.col("data_abertura").alias("account_opened"),
-    )
     entries = nan_to_null(transactions.select("cod_transacao", "num_conta", "valor_transacao"))
     # Branches come last so that their text does not travel through the exchange by account.
-    return lookup(lookup(entries, held, "num_conta"), located, "cod_agencia")
+    return with_branch(lookup(entries, account_columns(accounts), "num_conta"), branches)
 
 
 def transaction_features(

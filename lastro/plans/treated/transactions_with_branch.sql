@@ -1,7 +1,2 @@
-SELECT cod_transacao, num_conta, amount AS valor_transacao,
-       cod_cliente, cod_agencia, tipo_conta, saldo_disponivel, a.data_abertura AS account_opened,
-       nome, cidade, coalesce(state, uf) AS uf, tipo_agencia, b.data_abertura AS branch_opened
-FROM booked_rows
-LEFT JOIN account_rows AS a USING (num_conta)
-LEFT JOIN agencias AS b USING (cod_agencia)
-LEFT JOIN state_names ON code = uf
+SELECT cod_transacao, num_conta, amount AS valor_transacao, a.* EXCLUDE (num_conta)
+FROM booked_rows LEFT JOIN accounts_with_branch AS a USING (num_conta)

@@ -20,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no usable statistics, so time filters could not skip stored files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Parsing text makes a compressed megabyte worth a task of its own when cores would otherwise be idle.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 STARTUP_SETTINGS = {

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.columns import evaluate_once
-from lastro.sources.grids import FILE_COLUMNS
+from lastro.sources.grids import FILE_COLUMNS, NO_HEADER
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
-NO_HEADER = "has no header"
 OPEN_QUOTE = "ends inside quotes"
 LONG_RECORD = "has a record with more fields than its header"
 
@@ -25,45 +24,59 @@ _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
 _RECORD = rf'\G([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _QUOTED_PARTS = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+_ENDS_INSIDE_QUOTES = rf'\A(?:[^"]++|(?<=[^,\n])"|"{_INSIDE_QUOTES}")*+"'
 
 
-def decoded(content: Column, encoding: Column) -> Column:
-    """Bytes that start a file as text in its encoding. A UTF-8 byte order mark is no content."""
-    utf8 = content.cast("string")
-    return (
-        F.when(encoding == LATIN1, F.decode(content, LATIN1))
-        .when(utf8.startswith("﻿"), F.substr(content, F.lit(4)).cast("string"))
-        .otherwise(utf8)
-    )
+def encoding_of(is_valid_utf8: Column) -> Column:
+    """A file is UTF-8 if all its bytes are valid as such, else ISO-8859-1 throughout."""
+    return F.when(is_valid_utf8, UTF8).otherwise(LATIN1)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether CSV text that starts with a record leaves a quoted field open."""
+    return text.rlike(_ENDS_INSIDE_QUOTES)
 
 
 def csv_grids(files: DataFrame) -> DataFrame:
-    """One grid per file. A file is UTF-8 if all its bytes are valid as such, else ISO-8859-1 throughout."""
-    encoding = F.when(F.is_valid_utf8(F.col("conteudo").cast("string")), UTF8).otherwise(LATIN1)
-    return split_csv(files.withColumn("encoding", encoding))
+    """One grid per file. A UTF-8 byte order mark is no content."""
+    without_mark = f"IF(encoding = '{UTF8}' AND startswith(conteudo, X'EFBBBF'), substr(conteudo, 4), conteudo)"
+    shape = {
+        "header": "get(rows, 0)",
+        "most_fields": "array_max(transform(rows, row -> size(row)))",
+        "starts_file": "true",
+    }
+    return (
+        files.withColumn("encoding", encoding_of(F.expr("is_valid_utf8(string(conteudo))")))
+        .withColumn("conteudo", F.expr(without_mark))
+        .transform(split_rows)
+        .withColumns({name: F.expr(sql) for name, sql in shape.items()})
+        .transform(judge)
+    )
 
 
-def split_csv(files: DataFrame) -> DataFrame:
-    """One grid per row of bytes (`conteudo`) whose `encoding` is known."""
-    lines = F.concat(decoded(F.col("conteudo"), F.col("encoding")), F.lit("\n"))
-    files = evaluate_once(files, "texts", F.array_remove(F.regexp_extract_all(lines, F.lit(_RECORD), 1), ""))
+def split_rows(parts: DataFrame) -> DataFrame:
+    """Split `conteudo`, bytes in a known `encoding`, into `rows` of fields, and tell whether it `is_cut_off`."""
+    text = F.expr(rf"IF(encoding = '{UTF8}', string(conteudo), decode(conteudo, '{LATIN1}')) || '\n'")
+    parts = evaluate_once(parts, "texts", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
     # Only an unclosed quote can make the final line feed part of a record.
-    files = files.withColumn("is_cut_off", F.try_element_at("texts", F.lit(-1)).endswith("\n"))
-    files = evaluate_once(files, "rows", F.transform("texts", _fields))
-
-    header = F.get("rows", 0)
-    problem = (
-        F.when(header.isNull(), NO_HEADER)
-        .when(F.col("is_cut_off"), OPEN_QUOTE)
-        .when(F.exists("rows", lambda row: F.size(row) > F.size(header)), LONG_RECORD)
-    )
-    is_readable = F.col("problem").isNull()
-    return files.withColumn("problem", problem).select(
+    parts = parts.withColumn("is_cut_off", F.expr(r"endswith(try_element_at(texts, -1), '\n')"))
+    return evaluate_once(parts, "rows", F.transform("texts", _fields)).drop("conteudo", "texts")
+
+
+def judge(parts: DataFrame) -> DataFrame:
+    """Grids from `rows`, given the whole file's `header`, `most_fields` and `is_cut_off`.
+
+    The part that `starts_file` has the header as its first row.
+    """
+    problem = f"""CASE WHEN header IS NULL THEN '{NO_HEADER}'
+                       WHEN is_cut_off THEN '{OPEN_QUOTE}'
+                       WHEN most_fields > size(header) THEN '{LONG_RECORD}' END"""
+    return parts.withColumn("problem", F.expr(problem)).selectExpr(
         *FILE_COLUMNS,
-        F.when(is_readable, F.col("encoding")).alias("encoding"),
+        "IF(problem IS NULL, encoding, NULL) AS encoding",
         "problem",
-        F.when(is_readable, header).alias("header"),
-        F.when(is_readable, F.slice("rows", 2, F.size("rows"))).alias("records"),
+        "IF(problem IS NULL, header, NULL) AS header",
+        "IF(problem IS NULL, slice(rows, IF(starts_file, 2, 1), size(rows)), NULL) AS records",
     )
 
 

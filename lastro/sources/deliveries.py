@@ -3,42 +3,91 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.operators.summaries import digest, stack
 from lastro.schemas import BANK_TABLES, DELIVERED_FILES
+from lastro.session import configure, small_table
 from lastro.sources.csv_files import csv_grids
-from lastro.sources.grids import FILE_COLUMNS
+from lastro.sources.large_csv import large_csv_grids
 from lastro.sources.workbooks import workbook_grids
 
+# A CSV file beyond this size is spread over many tasks. Smaller ones are decoded whole, which is cheaper.
+LARGE_FILE_BYTES = 16 * 2**20
+
 
-@dataclass(frozen=True)
 class Deliveries:
-    """Files as rows with `FILE_COLUMNS` and their bytes in `conteudo`, as in the table `arquivos`."""
+    """Files held in a table shaped like `arquivos`: one row each, with its bytes in `conteudo`."""
 
-    files: DataFrame
+    def __init__(self, files: DataFrame):
+        self._files = files
 
-    def listing(self) -> DataFrame:
-        """The `FILE_COLUMNS` of every file, strays included."""
-        return self.files.select(*FILE_COLUMNS)
+    def folders(self) -> DataFrame:
+        """Every delivery's `cod_remessa`, even if it holds only stray files."""
+        return self._files.select("cod_remessa").distinct()
 
     def grids(self, tables: Sequence[str] = BANK_TABLES) -> DataFrame:
         """The decoded files of `tables`. Names must match exactly."""
-        decoded = []
-        for suffix, decode in ((".csv", csv_grids), (".xlsx", workbook_grids)):
-            if names := [DELIVERED_FILES[table] for table in tables if DELIVERED_FILES[table].endswith(suffix)]:
-                decoded.append(decode(self.files.where(F.col("nome_arquivo").isin(names))))
-        return reduce(DataFrame.unionByName, decoded)
+        return stack(
+            decode(self._files.where(F.col("nome_arquivo").isin(names)))
+            for suffix, decode in ((".csv", csv_grids), (".xlsx", workbook_grids))
+            if (names := [DELIVERED_FILES[table] for table in tables if DELIVERED_FILES[table].endswith(suffix)])
+        )
 
     def fingerprint(self) -> str:
         """A value that changes when any file is added, removed or altered."""
-        return digest(self.files)
+        return digest(self._files)
+
+
+class FolderDeliveries(Deliveries):
+    """Files on a file system. `root` and every folder below it that holds files is a delivery."""
+
+    def __init__(self, spark: SparkSession, root: str, large_file_bytes: int = LARGE_FILE_BYTES):
+        # Filters on `_metadata` are applied to the listing, so neither scan opens the other's files.
+        is_large = F.expr(f"_metadata.file_size > {large_file_bytes} AND endswith(_metadata.file_name, '.csv')")
+        where_and_when = ("_metadata.file_path AS path", "_metadata.file_modification_time AS recebido_em")
+        whole = configure(spark).read.format("binaryFile").load(root, recursiveFileLookup=True)
+        lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(is_large)
+
+        self._scanned = whole.selectExpr(*where_and_when, "length")
+        self._has_large_files = not whole.where(is_large).isEmpty()
+        self._lines = _identified(lines.selectExpr(*where_and_when, "value", "_metadata.file_block_start AS block"))
+        files = whole.where(~is_large).selectExpr(*where_and_when, "content AS conteudo")
+        # Scans pass over empty files, which would make them look missing rather than unreadable.
+        if listed := [{"path": path} for path in whole.inputFiles()]:
+            empty = _identified(small_table(spark, listed)).join(_identified(self._scanned), "cod_arquivo", "left_anti")
+            files = files.unionByName(empty.selectExpr("path", "X'' AS conteudo"), allowMissingColumns=True)
+        super().__init__(_identified(files))
+
+    def folders(self) -> DataFrame:
+        """Every delivery's `cod_remessa`, with the `folder` it stands for."""
+        paths = self._scanned.select("path").union(self._files.select("path"))
+        return _identified(paths).select("cod_remessa", "folder").distinct()
+
+    def grids(self, tables: Sequence[str] = BANK_TABLES) -> DataFrame:
+        """The decoded files of `tables`, large ones included."""
+        if not self._has_large_files:
+            return super().grids(tables)
+        lines = self._lines.where(F.col("nome_arquivo").isin([DELIVERED_FILES[table] for table in tables]))
+        return super().grids(tables).unionByName(large_csv_grids(lines))
+
+    def fingerprint(self) -> str:
+        """A value that changes with any file's path, size or modification time."""
+        return digest(self._scanned)
 
 
-def digest(frame: DataFrame) -> str:
-    """A checksum over all rows that does not depend on their order."""
-    count, checksum = frame.agg(F.count("*"), F.sum(F.xxhash64(*frame.columns).cast("decimal(20,0)"))).first()
-    return f"{count}:{checksum}"
+def _identified(files: DataFrame) -> DataFrame:
+    """Add the file's name, and codes for file and delivery that are hashes of `path`."""
+    # Listings and scans spell the same URI with different numbers of slashes.
+    readable = F.expr("url_decode(replace(regexp_replace(path, '^file:/+', '/'), '+', '%2B'))")
+    folder = F.regexp_replace(readable, "/[^/]*$", "")
+    return files.withColumns(
+        {
+            "cod_arquivo": F.xxhash64(readable),
+            "cod_remessa": F.xxhash64(folder),
+            "nome_arquivo": F.substring_index(readable, "/", -1),
+            "folder": folder,
+        }
+    )

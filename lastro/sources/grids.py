@@ -2,7 +2,7 @@
 
 A *grid* row holds a file's `FILE_COLUMNS`, its `encoding`, the `problem` that makes it unreadable or else
 null, its `header` and its `records` as arrays of text. A large file takes several rows, alike but for their
-records. An unreadable file has one row with neither header nor records.
+records. An unreadable file has neither header nor records.
 """
 
 from __future__ import annotations
@@ -12,21 +12,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions import text
+from lastro.functions import quoted, text
 
 FILE_COLUMNS = ("cod_arquivo", "cod_remessa", "nome_arquivo", "recebido_em")
-GRID_COLUMNS = (*FILE_COLUMNS, "encoding", "problem", "header", "records")
+NO_HEADER = "has no header"
 
-_CONVERTERS = {
-    "bigint": text.to_long,
-    "double": text.to_double,
-    "string": lambda field: F.when(~text.is_missing_token(field), field),
-}
+_CONVERTERS = {"bigint": text.to_long, "double": text.to_double}
 
 
 def skipped_files(grids: DataFrame) -> DataFrame:
     """The unreadable files, each with its problem."""
-    return grids.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem")
+    return grids.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem").distinct()
 
 
 def typed_records(
@@ -42,11 +38,13 @@ def typed_records(
     records = grids.select(*keep, "header", "records", positions.alias("positions")).select(
         *keep, "header", "positions", F.explode("records").alias("record")
     )
-    typed = [
-        _CONVERTERS[kind](F.expr(f"get(record, positions[{index}])")).alias(name)
-        for index, (name, kind) in enumerate(columns.items())
-    ]
-    return records.select(*keep, *typed, *([_other_fields(names).alias(rest)] if rest else []))
+    fields = (
+        text.without_missing_token(f"get(record, positions[{index}])").alias(name) for index, name in enumerate(columns)
+    )
+    bound = records.select(*keep, *fields, *([_other_fields(names).alias(rest)] if rest else []))
+    return bound.withColumns(
+        {name: _CONVERTERS[kind](F.col(quoted(name))) for name, kind in columns.items() if kind != "string"}
+    )
 
 
 def _other_fields(bound_names: Column) -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from lastro.session import shipped
 from lastro.sources import xlsx
-from lastro.sources.csv_files import NO_HEADER
-from lastro.sources.grids import FILE_COLUMNS
+from lastro.sources.grids import FILE_COLUMNS, NO_HEADER
 
 # Date cells become the text that the same column holds when it is typed by hand.
 DATE_LAYOUTS = {"data_nascimento": "%d/%m/%Y", "data_abertura": "%d/%m/%Y"}

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from lastro.operators.joins import BROADCAST_BYTES_SETTING
 from lastro.operators.timeline import MIN_SLICE_ROWS_SETTING
 from lastro.schemas import COLUMN_TYPES
 
@@ -20,6 +21,7 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.session.timeZone": "America/Sao_Paulo",
+    BROADCAST_BYTES_SETTING: "0",
     MIN_SLICE_ROWS_SETTING: "4",
 }
 

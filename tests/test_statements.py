@@ -1,16 +1,47 @@
-"""Every job against its SQL statement."""
+"""Every job that SQL can state, against that statement."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lastro.jobs import JOBS
 from lastro.statements import statements
-from tests.support import assert_same, run_sql
+from tests.odd_bank import odd_bank
+from tests.support import CLUSTER_LIKE, assert_same, run_sql, settings, write_tables
 
 STATEMENTS = statements()
 
 
+def run_all(spark, data_dir):
+    """A finished future of (result, expected) per job. Small jobs mostly wait for planning, so several run at once."""
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in STATEMENTS}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, sample_dir):
+    return run_all(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, tmp_path_factory):
+    with settings(spark, CLUSTER_LIKE):
+        return run_all(spark, write_tables(tmp_path_factory.mktemp("odd"), **odd_bank()))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_sample_tables(on_sample_tables, name):
+    result, expected = on_sample_tables[name].result()
+    assert expected.num_rows > 0
+    assert_same(result, expected)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    expected = run_sql(sample_dir, STATEMENTS[name])
+def test_odd_rows_on_the_paths_of_large_data(on_odd_rows, name):
+    result, expected = on_odd_rows[name].result()
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, sample_dir), expected)
+    assert_same(result, expected)
