@@ -13,10 +13,12 @@ average account. The model needs no examples of fraud.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions import times
@@ -29,8 +31,9 @@ from lastro.storage.store import Change, Snapshot, Store
 from lastro.storage.workspace import checkpoint, output_folder
 
 PROFILES = "account_habits"
+FALSE_ALARM_RATE = 0.001
 
-_REASONS = ("amount", "ratio", "frequency", "time")
+_SHOWN = ("cod_transacao", "num_conta", "data_transacao", "valor_transacao")
 _DAY_PARTS = 6
 # The bank's habits weigh as much as this many of an account's own transactions, or days of its own pace.
 _PRIOR_TRANSACTIONS = 5
@@ -53,12 +56,10 @@ _HABITS = (
 
 def observe(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each transaction once, with what the model looks at. Whatever cannot be known for it is null."""
-    once = with_instant(transactions, "data_transacao").transform(
-        ledger.without_copies, "cod_transacao", "num_conta", "data_transacao", "valor_transacao"
-    )
+    once = ledger.without_copies(with_instant(transactions, "data_transacao"), *_SHOWN)
     paced = trailing_sums(once, "num_conta", "data_transacao", "cod_transacao", times.HOUR, in_hour=F.lit(1))
     return lookup(paced, ledger.balances(accounts), "num_conta").selectExpr(
-        *once.columns,
+        *_SHOWN,
         "valor_transacao < 0 AS is_debit",
         "log1p(abs(valor_transacao)) AS size",
         "log1p(abs(valor_transacao)) - log1p(abs(saldo_disponivel)) AS strain",
@@ -67,84 +68,86 @@ def observe(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def alarm_threshold(false_alarm_rate: float) -> float:
+    """The score that normal behaviour passes at about the given rate.
+
+    Twice the score then roughly follows a chi-squared law with four degrees of freedom, whose tail beyond a score
+    s is (1 + s) / e^s. A quota of the highest scores would instead let a wave of bursts crowd out everything else.
+    """
+    score = 0.0
+    for _ in range(20):
+        score = math.log((1 + score) / false_alarm_rate)
+    return score
+
+
 @dataclass(frozen=True)
 class AnomalyModel:
-    """Habits per account and of the bank, and the score above which a transaction goes to review."""
+    """The habits of each account and of the whole bank."""
 
     profiles: DataFrame
-    bank: Mapping[str, object]
-    threshold: float = 0.0
+    bank: Mapping[str, Any]
 
     @classmethod
-    def fit(cls, observed: DataFrame, review_share: float) -> AnomalyModel:
-        """Learn from rows of `observe`, setting the threshold so that about `review_share` of them pass it."""
+    def fit(cls, observed: DataFrame) -> AnomalyModel:
+        """Learn from rows of `observe`."""
         profiles = observed.where("num_conta IS NOT NULL").groupBy("num_conta").agg(*map(F.expr, _HABITS))
         strain = ("coalesce(avg(strain), 0) AS strain_mean", "coalesce(var_pop(strain), 0) AS strain_variance")
-        model = cls(checkpoint(profiles), observed.selectExpr(*_HABITS, *strain).first().asDict())
-        threshold = model.score(observed).agg(F.percentile_approx("anomaly_score", 1 - review_share)).first()[0]
-        return replace(model, threshold=threshold or 0.0)
+        return cls(profiles, observed.selectExpr(*_HABITS, *strain).first().asDict())
 
     @classmethod
     def load(cls, stored: Snapshot) -> AnomalyModel:
         """The model that `transaction_anomaly_model` stored."""
-        return cls(stored.table(PROFILES), stored.notes["bank"], stored.notes["threshold"])
+        return cls(stored.table(PROFILES), stored.notes["bank"])
 
-    def score(self, observed: DataFrame) -> DataFrame:
-        """Rows of `observe` with the four surprises, their sum, the largest of them and the verdict."""
-        surprises = (self._amount_sql(), self._ratio_sql(), self._frequency_sql(), self._time_sql())
-        ranked = ", ".join(f"struct({reason}_score AS score, '{reason}' AS reason)" for reason in _REASONS)
+    def score(self, observed: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
+        """Rows of `observe` with the four surprises, their sum, the name of the largest and the verdict."""
+        surprises = {"amount": self._amount(), "ratio": self._ratio(), "frequency": _frequency(), "time": self._time()}
+        ranked = ", ".join(f"struct({reason}_score AS score, '{reason}' AS reason)" for reason in surprises)
         return (
             lookup(observed, self.profiles, "num_conta")
-            .selectExpr(
-                "cod_transacao",
-                "num_conta",
-                "data_transacao",
-                "valor_transacao",
-                *(f"coalesce(double({sql}), 0) AS {reason}_score" for reason, sql in zip(_REASONS, surprises)),
-            )
-            .selectExpr(
-                "*",
-                " + ".join(f"{reason}_score" for reason in _REASONS) + " AS anomaly_score",
-                f"greatest({ranked}).reason AS main_reason",
-            )
-            .withColumn("is_anomaly", F.col("anomaly_score") > self.threshold)
+            .select(*_SHOWN, *(F.zeroifnull(value).alias(f"{reason}_score") for reason, value in surprises.items()))
+            .withColumn("anomaly_score", sum(F.col(f"{reason}_score") for reason in surprises))
+            .withColumn("main_reason", F.expr(f"greatest({ranked}).reason"))
+            .withColumn("is_anomaly", F.col("anomaly_score") > alarm_threshold(false_alarm_rate))
         )
 
-    def _amount_sql(self) -> str:
-        def surprise(side: str) -> str:
-            own = f"zeroifnull({side}_count / ({side}_count + {_PRIOR_TRANSACTIONS}))"
-            mean, variance = (
-                f"({own} * zeroifnull({side}_{name}) + (1 - {own}) * {self.bank[f'{side}_{name}']}D)"
-                for name in ("mean", "variance")
-            )
-            return f"pow(size - {mean}, 2) / (2 * ({variance} + {_MIN_VARIANCE}))"
-
-        return f"IF(is_debit, {surprise('debit')}, {surprise('credit')})"
+    def _amount(self) -> Column:
+        def surprise(side: str) -> Column:
+            count = F.zeroifnull(f"{side}_count")
+            own = count / (count + _PRIOR_TRANSACTIONS)
+            names = (f"{side}_mean", f"{side}_variance")
+            mean, variance = (own * F.zeroifnull(name) + (1 - own) * self.bank[name] for name in names)
+            return _normal_surprise(F.col("size") - mean, variance)
 
-    def _ratio_sql(self) -> str:
-        excess = f"greatest(strain - {self.bank['strain_mean']}D, 0)"
-        return f"pow({excess}, 2) / {2 * (self.bank['strain_variance'] + _MIN_VARIANCE)}D"
+        return F.when(F.col("is_debit"), surprise("debit")).otherwise(surprise("credit"))
 
-    def _frequency_sql(self) -> str:
-        expected = f"((zeroifnull(dated_count) + 1) / (zeroifnull(active_hours) + {_PRIOR_DAYS * 24}))"
-        deviance = f"others_in_hour * ln(others_in_hour / {expected}) - (others_in_hour - {expected})"
-        return f"IF(others_in_hour > {expected}, {deviance}, 0)"
+    def _ratio(self) -> Column:
+        excess = F.greatest(F.col("strain") - self.bank["strain_mean"], F.lit(0.0))
+        return _normal_surprise(excess, self.bank["strain_variance"])
 
-    def _time_sql(self) -> str:
+    def _time(self) -> Column:
         counts = self.bank["day_parts"]
-        weights = ", ".join(
-            f"zeroifnull(day_parts[{part}]) + {_PRIOR_TRANSACTIONS * (count + 1) / (sum(counts) + _DAY_PARTS)}D"
-            for part, count in enumerate(counts)
-        )
-        return f"ln(greatest({weights}) / get(array({weights}), day_part))"
+        priors = (_PRIOR_TRANSACTIONS * (count + 1) / (sum(counts) + _DAY_PARTS) for count in counts)
+        weights = F.array(*(F.zeroifnull(F.get("day_parts", part)) + prior for part, prior in enumerate(priors)))
+        return F.log(F.array_max(weights) / F.get(weights, "day_part"))
+
+
+def _normal_surprise(distance: Column, variance: Column | float) -> Column:
+    return distance**2 / (2 * (variance + _MIN_VARIANCE))
+
+
+def _frequency() -> Column:
+    seen = F.col("others_in_hour")
+    expected = (F.zeroifnull("dated_count") + 1) / (F.zeroifnull("active_hours") + _PRIOR_DAYS * 24)
+    return F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected))
 
 
 def transaction_anomaly_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, review_share: float = 0.01
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, false_alarm_rate: float = FALSE_ALARM_RATE
 ) -> DataFrame:
     """Learn and store each account's normal behaviour, and score every transaction as possible fraud or error."""
     observed = checkpoint(observe(*read_tables(spark, data_dir, "transacoes", "contas")))
-    model = AnomalyModel.fit(observed, review_share)
+    model = AnomalyModel.fit(observed)
     store = Store(spark, output_folder(spark, output_dir, "anomaly-model"))
-    stored = store.commit(Change(replace={PROFILES: model.profiles}), bank=model.bank, threshold=model.threshold)
-    return AnomalyModel.load(stored).score(observed)
+    stored = store.commit(Change(replace={PROFILES: model.profiles}), bank=model.bank)
+    return AnomalyModel.load(stored).score(observed, false_alarm_rate)

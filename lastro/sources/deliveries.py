@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,10 @@ class FolderDeliveries(Deliveries):
     """Files on a file system. `root` and every folder below it that holds files is a delivery."""
 
     def __init__(self, spark: SparkSession, root: str, large_file_bytes: int = LARGE_FILE_BYTES):
+        # A text scan finds no line in a lone byte order mark, so such a file is never large.
+        limit = max(large_file_bytes, len(BOM_UTF8))
         # Filters on `_metadata` are applied to the listing, so neither scan opens the other's files.
-        is_large = F.expr(f"_metadata.file_size > {large_file_bytes} AND endswith(_metadata.file_name, '.csv')")
+        is_large = F.expr(f"_metadata.file_size > {limit} AND endswith(_metadata.file_name, '.csv')")
         where_and_when = ("_metadata.file_path AS path", "_metadata.file_modification_time AS recebido_em")
         whole = configure(spark).read.format("binaryFile").load(root, recursiveFileLookup=True)
         lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(is_large)

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -118,3 +119,8 @@ def assert_same(result, expected):
     result, expected = _as_arrow(result), _as_arrow(expected)
     assert list(zip(result.column_names, result.schema.types)) == list(zip(expected.column_names, expected.schema.types))
     assert_rows(result, rows_of(expected))
+
+
+def assert_same_rows(result, expected):
+    """Exactly the given tuples, in any order."""
+    assert expected and Counter(rows_of(result)) == Counter(expected)
