@@ -23,6 +23,8 @@ from lastro.sources.deliveries import FolderDeliveries
 # How to read a job option from text, by the type of its default.
 _OPTION_TYPES = {int: int, float: float, datetime: datetime.fromisoformat, dict: json.loads}
 
+logger = logging.getLogger(__name__)
+
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Extract, transform and load a folder of delivered files, resuming a stopped run."""
@@ -47,11 +49,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one job on a folder of Parquet tables; its result goes to OUTPUT_DIR/JOB.parquet."""
+    """Run one job on a folder of Parquet tables; its result goes to a new Parquet table in OUTPUT_DIR."""
     job = JOBS[options.job]
     result = job(spark, options.data_dir, **{name: getattr(options, name) for name in _job_options(job)})
-    path = f"{options.output_dir}/{options.job}.parquet"
-    result.write.mode("overwrite").parquet(path)
+    path = f"{options.output_dir}/{options.job}-{datetime.now():%Y%m%dT%H%M%S}.parquet"
+    result.write.parquet(path)
+    logger.info("The result is in %s", path)
     return spark.read.parquet(path)
 
 

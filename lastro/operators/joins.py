@@ -25,6 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", mat
     exchange, which a table just aggregated by `keys` would skip. Passing its keys through `greatest(key, key)`,
     an identity that the planner does not see through, keeps that exchange.
     """
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys)
     hidden = {key: f"_lookup_{key}" for key in keys}
     table = table.withColumns({name: F.greatest(key, key) for key, name in hidden.items()}).drop(*keys)
     pairs = [(F.col(key), F.col(name)) for key, name in hidden.items()]
@@ -32,6 +34,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", mat
     return rows.drop(*table.columns).join(table, condition, how).drop(*hidden.values())
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size by which Spark itself decides on broadcasts. It costs no job, and is huge where Spark cannot tell."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @dataclass(frozen=True)
 class Measured:
     """A derived table, checkpointed and with its true size known.

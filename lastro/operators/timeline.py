@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastro.functions import ColumnOrName
-from lastro.operators.joins import lookup
+from lastro.operators.joins import estimated_bytes, lookup
 from lastro.session import shuffle_partitions
 from lastro.storage.workspace import checkpoint
 
@@ -75,8 +75,7 @@ class Timeline:
             return cls(keys, order, rows)
         # Catalyst moves these two joins down to the scan, so each row is parsed and de-duplicated only once.
         ordinary, oversized = (
-            lookup(rows, F.broadcast(cuts.select(*keys)), *keys, how=how, match_nulls=True)
-            for how in ("left_anti", "left_semi")
+            lookup(rows, F.broadcast(cuts), *keys, how=how, match_nulls=True) for how in ("left_anti", "left_semi")
         )
         with_cuts = lookup(oversized, F.broadcast(cuts), *keys, match_nulls=True)
         return cls(keys, order, ordinary, checkpoint(_assign_slices(with_cuts, order, identity, most_cuts)))
@@ -153,7 +152,7 @@ def _choose_cuts(
     """Each oversized key with its sorted cut positions, and a bound on the cuts of one key."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    if _estimated_bytes(rows) <= min_rows * _BYTES_PER_ROW:
+    if estimated_bytes(rows) <= min_rows * _BYTES_PER_ROW:
         return None, 0
     per_slice = min(min_rows, _SAMPLES_PER_SLICE)
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
@@ -182,11 +181,6 @@ def _choose_cuts(
         sample.unpersist()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark itself decides on broadcasts. It is huge where Spark cannot tell."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _assign_slices(rows: DataFrame, order: Sequence[str], identity: str, most_cuts: int) -> DataFrame:
     """Number slices by binary search: 2n lies between cuts n and n + 1, and 2n + 1 is cut n + 1 itself."""
     position, passed = F.struct(*order), F.col("_passed")

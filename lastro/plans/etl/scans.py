@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from lastro.functions import text
 from lastro.schemas import DELIVERED_FILES, delivered_columns
 from lastro.sources.deliveries import Deliveries
-from lastro.sources.grids import skipped_files, typed_records
+from lastro.sources.grids import SKIPPED_FILES, skipped_files, typed_records
 from lastro.sources.tables import read_table
+from lastro.storage.store import Change, Store
 from lastro.storage.workspace import checkpoint, output_folder
 
-SKIPPED_FILES = "skipped_files"
-
 # From the narrowest to the widest; a column has the widest type among its values.
 _INFERRED_TYPES = ("empty", "long", "double", "string")
 
@@ -23,11 +22,11 @@ _INFERRED_TYPES = ("empty", "long", "double", "string")
 def scan_table(deliveries: Deliveries, table: str, output_dir: str | None, keep: Sequence[str] = ()) -> DataFrame:
     """The records of all readable files of `table`, after `cod_arquivo` and the file's `keep` columns.
 
-    Unreadable files are listed, each with its problem, in the Parquet table `<output_dir>/skipped_files`.
+    Unreadable files are listed, each with its problem, in the table `skipped_files` of a store at `output_dir`.
     """
     grids = checkpoint(deliveries.grids([table]))
-    folder = output_folder(grids.sparkSession, output_dir, f"scan-{table}")
-    skipped_files(grids).write.mode("overwrite").parquet(f"{folder}/{SKIPPED_FILES}")
+    store = Store(grids.sparkSession, output_folder(grids.sparkSession, output_dir, f"scan-{table}"))
+    store.commit(Change(replace={SKIPPED_FILES: skipped_files(grids)}))
     return typed_records(grids, delivered_columns(table), ["cod_arquivo", *keep])
 
 

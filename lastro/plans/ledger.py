@@ -80,7 +80,7 @@ def with_month(frame: DataFrame, time_column: str) -> DataFrame:
 def account_branches(accounts: DataFrame, branches: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """`num_conta`, `cod_agencia` and the given columns of the accounts whose branch exists."""
     chosen = accounts.select("num_conta", "cod_agencia", *columns)
-    return lookup(chosen, branches.select("cod_agencia"), "cod_agencia", how="left_semi")
+    return lookup(chosen, branches, "cod_agencia", how="left_semi")
 
 
 def balances(accounts: DataFrame, *columns: str) -> DataFrame:

@@ -18,7 +18,7 @@ from lastro.storage.workspace import checkpoint
 def _postings(links: DataFrame, branches: DataFrame) -> DataFrame:
     """The different pairs of a non-null employee code and an existing branch."""
     pairs = links.select("cod_agencia", "cod_colaborador").dropna()
-    return lookup(pairs, branches.select("cod_agencia"), "cod_agencia", how="left_semi").distinct()
+    return lookup(pairs, branches, "cod_agencia", how="left_semi").distinct()
 
 
 def credit_by_branch(branches: DataFrame, links: DataFrame, proposals: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ def encoding_of(is_valid_utf8: Column) -> Column:
     return F.when(is_valid_utf8, UTF8).otherwise(LATIN1)
 
 
+def without_byte_order_mark() -> Column:
+    """The bytes of `conteudo` after any UTF-8 byte order mark."""
+    return F.expr("IF(startswith(conteudo, X'EFBBBF'), substr(conteudo, 4), conteudo)")
+
+
 def ends_inside_quotes(text: Column) -> Column:
     """Whether CSV text that starts with a record leaves a quoted field open."""
     return text.rlike(_ENDS_INSIDE_QUOTES)
@@ -39,7 +44,7 @@ def ends_inside_quotes(text: Column) -> Column:
 
 def csv_grids(files: DataFrame) -> DataFrame:
     """One grid per file. A UTF-8 byte order mark is no content."""
-    without_mark = f"IF(encoding = '{UTF8}' AND startswith(conteudo, X'EFBBBF'), substr(conteudo, 4), conteudo)"
+    content = F.when(F.col("encoding") == UTF8, without_byte_order_mark()).otherwise(F.col("conteudo"))
     shape = {
         "header": "get(rows, 0)",
         "most_fields": "array_max(transform(rows, row -> size(row)))",
@@ -47,7 +52,7 @@ def csv_grids(files: DataFrame) -> DataFrame:
     }
     return (
         files.withColumn("encoding", encoding_of(F.expr("is_valid_utf8(string(conteudo))")))
-        .withColumn("conteudo", F.expr(without_mark))
+        .withColumn("conteudo", content)
         .transform(split_rows)
         .withColumns({name: F.expr(sql) for name, sql in shape.items()})
         .transform(judge)

@@ -2,95 +2,104 @@
 
 from __future__ import annotations
 
+import posixpath
 from codecs import BOM_UTF8
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.operators.joins import estimated_bytes
 from lastro.operators.summaries import digest, stack
 from lastro.schemas import BANK_TABLES, DELIVERED_FILES
 from lastro.session import configure, small_table
 from lastro.sources.csv_files import csv_grids
-from lastro.sources.large_csv import large_csv_grids
+from lastro.sources.large_csv import large_csv_grids, pieces_of_bytes, pieces_of_lines
 from lastro.sources.workbooks import workbook_grids
 
 # A CSV file beyond this size is spread over many tasks. Smaller ones are decoded whole, which is cheaper.
+# Workbooks always are: the format limits a sheet to about a million rows.
 LARGE_FILE_BYTES = 16 * 2**20
+_PIECES_PER_LIMIT = 32
 
 
 class Deliveries:
     """Files held in a table shaped like `arquivos`: one row each, with its bytes in `conteudo`."""
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
         self._files = files
+        self._limit = large_file_bytes
 
     def folders(self) -> DataFrame:
         """Every delivery's `cod_remessa`, even if it holds only stray files."""
         return self._files.select("cod_remessa").distinct()
 
+    def fingerprint(self) -> str:
+        """A value that changes when any file is added, removed or altered."""
+        return digest(self._files)
+
     def grids(self, tables: Sequence[str] = BANK_TABLES) -> DataFrame:
         """The decoded files of `tables`. Names must match exactly."""
         return stack(
-            decode(self._files.where(F.col("nome_arquivo").isin(names)))
-            for suffix, decode in ((".csv", csv_grids), (".xlsx", workbook_grids))
+            decode(F.col("nome_arquivo").isin(names))
+            for suffix, decode in ((".csv", self._csv_grids), (".xlsx", self._workbook_grids))
             if (names := [DELIVERED_FILES[table] for table in tables if DELIVERED_FILES[table].endswith(suffix)])
         )
 
-    def fingerprint(self) -> str:
-        """A value that changes when any file is added, removed or altered."""
-        return digest(self._files)
+    def _workbook_grids(self, is_wanted: Column) -> DataFrame:
+        return workbook_grids(self._files.where(is_wanted))
+
+    def _csv_grids(self, is_wanted: Column) -> DataFrame:
+        files, is_large = self._files.where(is_wanted), F.length("conteudo") > self._limit
+        if estimated_bytes(files) <= self._limit or files.where(is_large).count() == 0:
+            return csv_grids(files)
+        pieces = pieces_of_bytes(files.where(is_large), self._limit // _PIECES_PER_LIMIT + 1)
+        return csv_grids(files.where(~is_large)).unionByName(large_csv_grids(pieces))
 
 
 class FolderDeliveries(Deliveries):
     """Files on a file system. `root` and every folder below it that holds files is a delivery."""
 
     def __init__(self, spark: SparkSession, root: str, large_file_bytes: int = LARGE_FILE_BYTES):
-        # A text scan finds no line in a lone byte order mark, so such a file is never large.
-        limit = max(large_file_bytes, len(BOM_UTF8))
-        # Filters on `_metadata` are applied to the listing, so neither scan opens the other's files.
-        is_large = F.expr(f"_metadata.file_size > {limit} AND endswith(_metadata.file_name, '.csv')")
-        where_and_when = ("_metadata.file_path AS path", "_metadata.file_modification_time AS recebido_em")
         whole = configure(spark).read.format("binaryFile").load(root, recursiveFileLookup=True)
-        lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        # Filters on these columns are applied to the listing, so a scan opens only the files that are meant for it.
+        described = (
+            "_metadata.file_path AS path",
+            "_metadata.file_name AS nome_arquivo",
+            "_metadata.file_size AS size",
+            "_metadata.file_modification_time AS recebido_em",
+        )
+        self._lines = _identified(lines.selectExpr(*described, "value", "_metadata.file_block_start AS block"))
+        files = _identified(whole.selectExpr(*described, "content AS conteudo"))
 
-        self._scanned = whole.selectExpr(*where_and_when, "length")
-        self._has_large_files = not whole.where(is_large).isEmpty()
-        self._lines = _identified(lines.selectExpr(*where_and_when, "value", "_metadata.file_block_start AS block"))
-        files = whole.where(~is_large).selectExpr(*where_and_when, "content AS conteudo")
         # Scans pass over empty files, which would make them look missing rather than unreadable.
-        if listed := [{"path": path} for path in whole.inputFiles()]:
-            empty = _identified(small_table(spark, listed)).join(_identified(self._scanned), "cod_arquivo", "left_anti")
-            files = files.unionByName(empty.selectExpr("path", "X'' AS conteudo"), allowMissingColumns=True)
-        super().__init__(_identified(files))
+        if listed := [{"path": path, "nome_arquivo": posixpath.basename(path)} for path in whole.inputFiles()]:
+            empty = _identified(small_table(spark, listed)).join(files, "cod_arquivo", "left_anti")
+            files = files.unionByName(empty.selectExpr("*", "0L AS size", "X'' AS conteudo"), allowMissingColumns=True)
+        # A text scan finds no line in a lone byte order mark, so such a file is never large.
+        super().__init__(files, max(large_file_bytes, len(BOM_UTF8)))
 
     def folders(self) -> DataFrame:
         """Every delivery's `cod_remessa`, with the `folder` it stands for."""
-        paths = self._scanned.select("path").union(self._files.select("path"))
-        return _identified(paths).select("cod_remessa", "folder").distinct()
-
-    def grids(self, tables: Sequence[str] = BANK_TABLES) -> DataFrame:
-        """The decoded files of `tables`, large ones included."""
-        if not self._has_large_files:
-            return super().grids(tables)
-        lines = self._lines.where(F.col("nome_arquivo").isin([DELIVERED_FILES[table] for table in tables]))
-        return super().grids(tables).unionByName(large_csv_grids(lines))
+        return self._files.select("cod_remessa", "folder").distinct()
 
     def fingerprint(self) -> str:
         """A value that changes with any file's path, size or modification time."""
-        return digest(self._scanned)
+        return digest(self._files.drop("conteudo"))
+
+    def _csv_grids(self, is_wanted: Column) -> DataFrame:
+        files, is_large = self._files.where(is_wanted), F.col("size") > self._limit
+        if files.where(is_large).count() == 0:
+            return csv_grids(files)
+        pieces = pieces_of_lines(self._lines.where(is_wanted & is_large))
+        return csv_grids(files.where(~is_large)).unionByName(large_csv_grids(pieces))
 
 
 def _identified(files: DataFrame) -> DataFrame:
-    """Add the file's name, and codes for file and delivery that are hashes of `path`."""
+    """Add each file's `folder`, and codes for file and delivery that are hashes of their paths."""
     # Listings and scans spell the same URI with different numbers of slashes.
     readable = F.expr("url_decode(replace(regexp_replace(path, '^file:/+', '/'), '+', '%2B'))")
     folder = F.regexp_replace(readable, "/[^/]*$", "")
-    return files.withColumns(
-        {
-            "cod_arquivo": F.xxhash64(readable),
-            "cod_remessa": F.xxhash64(folder),
-            "nome_arquivo": F.substring_index(readable, "/", -1),
-            "folder": folder,
-        }
-    )
+    codes = {"cod_arquivo": F.xxhash64(readable), "cod_remessa": F.xxhash64(folder)}
+    return files.withColumns({**codes, "folder": folder})

@@ -1,8 +1,8 @@
 """CSV files too large for one task, decoded in parallel although quoted fields may hold line breaks.
 
-Spark's text source splits a file at arbitrary line ends, and a task cannot know whether its first line lies inside
-quotes. So lines are bundled into pieces, and each piece is asked how it would end for either answer. A running
-figure over those two flags settles every piece, and the few that a record straddles are glued together.
+A file is cut into pieces at arbitrary line ends, so a task cannot know whether its piece starts inside quotes. Each
+piece is therefore asked how it would end in either case. A running figure over those two flags settles every
+piece, and the few that a record straddles are glued together.
 """
 
 from __future__ import annotations
@@ -12,17 +12,48 @@ from pyspark.sql import functions as F
 
 from lastro.operators.joins import lookup, measured
 from lastro.operators.timeline import Timeline, highest, summed
-from lastro.sources.csv_files import encoding_of, ends_inside_quotes, judge, split_rows
+from lastro.sources.csv_files import LATIN1, encoding_of, ends_inside_quotes, judge, split_rows, without_byte_order_mark
 from lastro.sources.grids import FILE_COLUMNS
 from lastro.storage.workspace import checkpoint
 
 # A prime, so that records with a fixed number of lines cannot straddle every border.
-PIECE_LINES = 4_099
+_PIECE_LINES = 4_099
 
 
-def large_csv_grids(lines: DataFrame, piece_lines: int = PIECE_LINES) -> DataFrame:
-    """Grids from a text scan with `FILE_COLUMNS`, each line's `value` and the offset of its split as `block`."""
-    pieces = checkpoint(_pieces(lines, piece_lines))
+def pieces_of_lines(lines: DataFrame) -> DataFrame:
+    """Pieces from a text scan with `FILE_COLUMNS`, each line's `value` and the offset of its split as `block`."""
+    # A file scan yields its lines in the same order on every attempt, so these numbers survive a lost executor.
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    position = F.expr(f"struct(block, line DIV {_PIECE_LINES} AS piece) AS position")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') AS text")
+    return numbered.groupBy(*FILE_COLUMNS, position).agg(text)
+
+
+def pieces_of_bytes(files: DataFrame, size: int) -> DataFrame:
+    """Pieces from files held in `conteudo`, cut at the first line feed in every `size` bytes and spread out.
+
+    Like Spark's text source, this drops a leading byte order mark before the encoding is known.
+    """
+    line_feed = rf"nullif(instr(decode(substr(conteudo, start + 1, {size}), '{LATIN1}'), '\n'), 0)"
+    cuts = f"array_compact(transform(sequence(0, length(conteudo), {size}), start -> start + {line_feed}))"
+    texts = """zip_with(array_prepend(cuts, 0), array_append(cuts, length(conteudo) + 1),
+                        (before, after) -> string(substr(conteudo, before + 1, after - before - 1)))"""
+    return (
+        files.withColumn("conteudo", without_byte_order_mark())
+        .withColumn("cuts", F.expr(cuts))
+        .selectExpr(*FILE_COLUMNS, f"posexplode({texts}) AS (position, text)")
+        .repartition("cod_arquivo", "position")
+    )
+
+
+def large_csv_grids(pieces: DataFrame) -> DataFrame:
+    """Grids from pieces: `FILE_COLUMNS`, a `position` to order by, and whole lines as undecoded `text`."""
+    flags = {
+        "is_utf8": F.is_valid_utf8("text"),
+        "open_if_closed": ends_inside_quotes(F.col("text")).cast("int"),
+        "open_if_open": ends_inside_quotes(F.concat(F.lit('"'), "text")).cast("int"),
+    }
+    pieces = checkpoint(pieces.withColumns(flags))
     states = checkpoint(_settle(checkpoint(pieces.drop("text"))))
     files = states.groupBy("cod_arquivo").agg(
         encoding_of(F.bool_and("is_utf8")).alias("encoding"), F.max_by("ends_open", "position").alias("is_left_open")
@@ -78,9 +109,8 @@ def _settle(pieces: DataFrame) -> DataFrame:
 
 def _glued(pieces: DataFrame, states: DataFrame) -> DataFrame:
     """The pieces, with those of one part joined. All the others stay in their tasks."""
-    straddled = states.where("ends_open").select("cod_arquivo", "part").distinct()
-    members = lookup(states, straddled, "cod_arquivo", "part", how="left_semi").select("cod_arquivo", "position", "part")
-    marked = lookup(pieces, measured(members), "cod_arquivo", "position")
+    members = lookup(states, states.where("ends_open"), "cod_arquivo", "part", how="left_semi")
+    marked = lookup(pieces, measured(members.select("cod_arquivo", "position", "part")), "cod_arquivo", "position")
     needs_glue = F.expr("part IS NOT NULL AND NOT is_left_open")
     joined = (
         marked.where(needs_glue)

@@ -13,6 +13,8 @@ from lastro.sources.grids import FILE_COLUMNS, NO_HEADER
 
 # Date cells become the text that the same column holds when it is typed by hand.
 DATE_LAYOUTS = {"data_nascimento": "%d/%m/%Y", "data_abertura": "%d/%m/%Y"}
+# Decoded cells take many times the memory of their archive, so a task holds only this many workbooks' worth.
+_AT_A_TIME = 8
 
 
 def workbook_grids(files: DataFrame, date_layouts: Mapping[str, str] = DATE_LAYOUTS) -> DataFrame:
@@ -34,9 +36,9 @@ def workbook_grids(files: DataFrame, date_layouts: Mapping[str, str] = DATE_LAYO
         return {"header": rows[0], "records": rows[1:]} if rows else {"problem": NO_HEADER}
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            decoded = pa.RecordBatch.from_pylist([decode(item.as_py()) for item in batch["conteudo"]], decoded_type)
-            described = batch.drop_columns("conteudo")
+        for few in (batch.slice(start, _AT_A_TIME) for batch in batches for start in range(0, len(batch), _AT_A_TIME)):
+            decoded = pa.RecordBatch.from_pylist([decode(item.as_py()) for item in few["conteudo"]], decoded_type)
+            described = few.drop_columns("conteudo")
             yield pa.record_batch(described.columns + decoded.columns, described.schema.names + decoded_type.names)
 
     described = files.select(*FILE_COLUMNS).schema.toDDL()

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.operators.columns import with_instant
-from lastro.schemas import delivered_columns
+from lastro.schemas import DELIVERED_FILES, delivered_columns
 from lastro.sources.deliveries import Deliveries
-from lastro.sources.grids import skipped_files, typed_records
+from lastro.sources.grids import SKIPPED_FILES, skipped_files, typed_records
 from lastro.storage.store import Change, Snapshot
 from lastro.storage.workspace import checkpoint, output_folder
 from lastro.streaming.runner import FILES_PER_BATCH, drain, table_stream
 
 PROPOSALS = "propostas_credito"
-SKIPPED_FILES = "skipped_files"
 
 
-def _append_proposals(grids: DataFrame, _: Snapshot) -> Change:
-    grids = checkpoint(grids)
+def _append_proposals(files: DataFrame, _: Snapshot) -> Change:
+    grids = checkpoint(Deliveries(files).grids([PROPOSALS]))
     records = typed_records(grids, delivered_columns(PROPOSALS), ["cod_arquivo", "recebido_em"])
     return Change(append={PROPOSALS: with_instant(records, "data_proposta"), SKIPPED_FILES: skipped_files(grids)})
 
@@ -26,5 +25,6 @@ def stream_file_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append arriving credit-proposal files to a typed table, each once, and record the unreadable ones."""
-    grids = Deliveries(table_stream(spark, data_dir, "arquivos", files_per_batch)).grids([PROPOSALS])
-    return drain(grids, output_folder(spark, output_dir, "file-ingest"), _append_proposals).table(PROPOSALS)
+    files = table_stream(spark, data_dir, "arquivos", files_per_batch)
+    wanted = files.where(files["nome_arquivo"] == DELIVERED_FILES[PROPOSALS])
+    return drain(wanted, output_folder(spark, output_dir, "file-ingest"), _append_proposals).table(PROPOSALS)

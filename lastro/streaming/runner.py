@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.schemas import MissingInputError, ddl
-from lastro.session import configure
+from lastro.session import configure, settings
 from lastro.storage.files import Folder
 from lastro.storage.store import Change, Snapshot, Store
 
 FILES_PER_BATCH = 1_000
 # Aggregates held in Spark's state have a row per day or month. Every state partition costs files in every
 # batch, and tasks have summed their rows by then, so a few partitions serve any volume.
-_STATE_PARTITIONS = 2
+_AGGREGATE_SETTINGS = {"spark.sql.shuffle.partitions": "2"}
+# Keeps streams that start side by side from taking, or restoring, each other's settings.
+_STARTING = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, Snapshot], Change]
 
@@ -30,43 +32,29 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return configure(spark).readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def drain(stream: DataFrame, output_dir: str, handle: BatchHandler) -> Snapshot:
+def drain(stream: DataFrame, output_dir: str, handle: BatchHandler, is_aggregate: bool = False) -> Snapshot:
     """Feed a stream's available rows to `handle`, commit each change it returns, and give the final snapshot.
 
     A commit notes its batch number. If a run stops between that commit and Spark's own, Spark offers the batch
-    again on restart and it is recognised by that number.
+    again on restart and it is recognised by that number. For an aggregate, which must be by calendar period,
+    `handle` receives all periods after every batch.
     """
-    return _drain(stream, output_dir, handle, "append")
-
-
-def drain_aggregate(aggregate: DataFrame, output_dir: str, handle: BatchHandler) -> Snapshot:
-    """`drain` for an aggregate by calendar period. `handle` receives all periods after every batch."""
-    with _setting(aggregate.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
-        return _drain(aggregate, output_dir, handle, "complete")
-
-
-def _drain(stream: DataFrame, output_dir: str, handle: BatchHandler, mode: str) -> Snapshot:
-    store = Store(stream.sparkSession, output_dir)
+    spark = stream.sparkSession
+    store = Store(spark, output_dir)
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number > store.current.notes.get("batch", -2):
+        if number > store.current.notes.get("batch", -1):
             store.commit(handle(batch, store.current), batch=number)
-        elif mode == "complete":
+        elif is_aggregate:
             # Spark's state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output_dir}/_stream")
-    writer.foreachBatch(commit).trigger(availableNow=True).start().awaitTermination()
-    if "batch" not in store.current.notes:
-        commit(stream.sparkSession.createDataFrame([], stream.schema), -1)
-    return store.current
-
+    writer = stream.writeStream.foreachBatch(commit).outputMode("complete" if is_aggregate else "append")
+    # A query takes its own copy of the settings when it starts.
+    with _STARTING, settings(spark, _AGGREGATE_SETTINGS if is_aggregate else {}):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/_stream")
+    query.awaitTermination()
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    if store.current.version == 0:
+        store.commit(handle(spark.createDataFrame([], stream.schema), store.current))
+    return store.current

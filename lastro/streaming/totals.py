@@ -12,7 +12,7 @@ from lastro.plans import ledger
 from lastro.sources.tables import read_tables
 from lastro.storage.store import Change, Snapshot
 from lastro.storage.workspace import checkpoint, output_folder
-from lastro.streaming.runner import FILES_PER_BATCH, drain, drain_aggregate, table_stream
+from lastro.streaming.runner import FILES_PER_BATCH, drain, table_stream
 
 MONTHLY_TOTALS = "monthly_totals"
 BRANCH_DAYS = "branch_days"
@@ -39,7 +39,7 @@ def stream_monthly_totals(
         .drop("month")
     )
     folder = output_folder(spark, output_dir, "monthly-totals")
-    stored = drain_aggregate(totals, folder, lambda months, _: Change(replace={MONTHLY_TOTALS: months}))
+    stored = drain(totals, folder, lambda months, _: Change(replace={MONTHLY_TOTALS: months}), is_aggregate=True)
     return stored.table(MONTHLY_TOTALS)
 
 
@@ -82,9 +82,9 @@ def stream_branch_volume(
     return stored.table(BRANCH_DAYS)
 
 
-def sliding_weeks(days: DataFrame) -> DataFrame:
-    """Daily proposal figures added up over the seven-day window that starts on each day."""
-    return (
+def _replace_windows(days: DataFrame, _: Snapshot) -> Change:
+    """Add up the daily proposal figures over the seven-day window that starts on each day."""
+    windows = (
         days.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", 6), "day")))
         .groupBy("window_start")
         .agg(
@@ -94,6 +94,7 @@ def sliding_weeks(days: DataFrame) -> DataFrame:
             money.reais(F.sum("cents")).alias("approved_amount"),
         )
     )
+    return Change(replace={APPROVAL_WINDOWS: windows})
 
 
 def stream_approval_windows(
@@ -112,5 +113,4 @@ def stream_approval_windows(
         )
     )
     folder = output_folder(spark, output_dir, "approval-windows")
-    stored = drain_aggregate(days, folder, lambda batch, _: Change(replace={APPROVAL_WINDOWS: sliding_weeks(batch)}))
-    return stored.table(APPROVAL_WINDOWS)
+    return drain(days, folder, _replace_windows, is_aggregate=True).table(APPROVAL_WINDOWS)

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from lastro.session import build_session
-from tests.support import CLUSTER_LIKE, settings
+from lastro.session import build_session, settings
+from tests.support import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")

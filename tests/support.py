@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -35,21 +34,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def arrow_table(name, rows):
     """A raw table from dicts; columns that a dict leaves out are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in COLUMN_TYPES[name].items()})

@@ -169,4 +169,4 @@ def test_the_command_line_runs_the_stages_on_a_plain_folder(spark, tmp_path):
 
 def test_the_command_line_passes_options_to_a_job(spark, sample_dir, tmp_path):
     main(["run", "customer_preview", sample_dir, str(tmp_path), "--count", "2", "--as-of", "2030-01-01"])
-    assert spark.read.parquet(f"{tmp_path}/customer_preview.parquet").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/customer_preview-*.parquet").count() == 2

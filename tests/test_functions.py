@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.functions import money, text, times
-from lastro.session import small_table
-from tests.support import column_by_key, settings
+from lastro.session import settings, small_table
+from tests.support import column_by_key
 
 
 def evaluate(spark, expression, inputs):

@@ -9,7 +9,7 @@ from lastro.jobs import JOBS
 from lastro.operators.joins import BROADCAST_BYTES_SETTING, lookup, measured
 from lastro.plans.reports.accounts import statement_lines
 from lastro.plans.treated.transactions import treat_transactions
-from tests.support import settings
+from lastro.session import settings
 
 
 def final_plan(frame, capsys):

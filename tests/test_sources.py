@@ -7,16 +7,18 @@ import pytest
 
 from lastro.functions.text import MISSING_TOKENS
 from lastro.plans.etl.scans import (
-    SKIPPED_FILES,
     csv_encoding_fallback,
     csv_scan_transactions,
     csv_schema_inference,
     xlsx_scan_customers,
 )
 from lastro.schemas import DELIVERED_FILES
+from lastro.session import settings
 from lastro.sources.deliveries import Deliveries, FolderDeliveries
+from lastro.sources.grids import SKIPPED_FILES
+from lastro.storage.store import Store
 from tests.files import NUMBER, file_rows, parse_csv, text_cell, typed_rows, workbook
-from tests.support import arrow_table, assert_same_rows, read_rows, rows_of, settings, write_tables
+from tests.support import arrow_table, assert_same_rows, read_rows, rows_of, write_tables
 
 AWKWARD_CSV = [
     b"",
@@ -61,12 +63,15 @@ def expected_outcomes(contents):
     return {code: found and (*found[:2], sorted(found[2])) for code, found in enumerate(parsed, 1)}
 
 
-def test_csv_splitting_agrees_with_the_csv_module(spark):
+@pytest.mark.parametrize("large_file_bytes", [0, 10**6])
+def test_csv_splitting_agrees_with_the_csv_module(spark, large_file_bytes):
     rng = random.Random(5)
     noise = ["".join(rng.choices(['"', ",", "\n", "\r\n", "x"], k=rng.randrange(12))) for _ in range(1000)]
     contents = AWKWARD_CSV + [random_csv(rng, 20) for _ in range(30)] + [f"a,b,c\n{text}".encode() for text in noise]
     files = spark.createDataFrame(arrow_table("arquivos", file_rows(*({"contas.csv": item} for item in contents))))
-    assert outcomes(Deliveries(files).grids(["contas"]), lambda row: row.cod_arquivo) == expected_outcomes(contents)
+    grids = Deliveries(files, large_file_bytes).grids(["contas"])
+    assert outcomes(grids, lambda row: row.cod_arquivo) == expected_outcomes(contents)
+    assert (grids.count() > 2 * len(contents)) == (large_file_bytes == 0)
 
 
 @pytest.mark.parametrize("large_file_bytes", [0, 10**6])
@@ -94,7 +99,7 @@ def test_fields_bind_by_name_and_bad_files_are_reported(spark, tmp_path):
         (1, 1, None, None, None, None, None, " NA"),
         (1, 2, None, None, None, -3.5, None, None),
     ]
-    skipped = spark.read.parquet(f"{tmp_path}/{SKIPPED_FILES}").select("cod_arquivo", "problem")
+    skipped = Store(spark, tmp_path).current.table(SKIPPED_FILES).select("cod_arquivo", "problem")
     assert rows_of(skipped) == [(3, "ends inside quotes")]
 
 
@@ -119,7 +124,7 @@ def test_workbooks(spark, tmp_path):
         (1, 3, None, None, None, "01310916"),
         (2, 1, " Ana Lú\r\ncia", "2028-01-03 00:00:00", "02/02/1994", None),
     ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/{SKIPPED_FILES}").select("cod_arquivo")) == [(4,), (5,), (6,)]
+    assert rows_of(Store(spark, tmp_path).current.table(SKIPPED_FILES).select("cod_arquivo")) == [(4,), (5,), (6,)]
 
 
 def readable_files(data_dir, *names):

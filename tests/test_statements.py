@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lastro.jobs import JOBS
+from lastro.session import settings
 from lastro.statements import statements
 from tests.odd_bank import odd_bank
-from tests.support import CLUSTER_LIKE, assert_same, run_sql, settings, write_tables
+from tests.support import CLUSTER_LIKE, assert_same, run_sql, write_tables
 
 STATEMENTS = statements()
 

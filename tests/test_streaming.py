@@ -8,11 +8,12 @@ import pytest
 
 from lastro.jobs import JOBS
 from lastro.schemas import MissingInputError
+from lastro.sources.grids import SKIPPED_FILES
 from lastro.statements import statement
 from lastro.storage.files import Folder
 from lastro.storage.store import Store
 from lastro.streaming.bursts import stream_account_bursts
-from lastro.streaming.files import SKIPPED_FILES, stream_file_ingest
+from lastro.streaming.files import stream_file_ingest
 from lastro.streaming.totals import SET_ASIDE, stream_branch_volume, stream_monthly_totals
 from tests.files import file_rows, parse_csv, typed_rows
 from tests.odd_bank import odd_bank
