@@ -90,8 +90,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output_dir", help="folder for the result and whatever the job stores")
         for option, default in _job_options(job).items():
             if option != "output_dir":
-                flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, type=_OPTION_TYPES[type(default)], default=default, help="default: %(default)s")
+                flag, kind = "--" + option.replace("_", "-"), _OPTION_TYPES[type(default)]
+                command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     return parser
 
 

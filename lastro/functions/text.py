@@ -15,6 +15,8 @@ STATE_PATTERNS = (
     r"\b([A-Z]{2})\s*\d{5}-?\d{3}$",
     r"\b([A-Z]{2})\s*$",
 )
+# What `\b` takes for part of a word here. Java's own notion differs on accent marks and between its versions.
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 # Whole values that stand for "no value" in delivered files.
 MISSING_TOKENS = (
@@ -50,11 +52,17 @@ def full_name(first: ColumnOrName = "primeiro_nome", last: ColumnOrName = "ultim
 
 def state_candidates(address: ColumnOrName) -> list[Column]:
     """The code that each of `STATE_PATTERNS` finds in an address, or null."""
-    # (?U) makes classes and word boundaries Unicode; (?d) lets only a line feed precede the end.
-    found = (F.regexp_extract(address, "(?Ud)" + pattern, 1) for pattern in STATE_PATTERNS)
+    found = (F.regexp_extract(address, _in_java(pattern), 1) for pattern in STATE_PATTERNS)
     return [F.nullif(code, F.lit("")) for code in found]
 
 
+def _in_java(pattern: str) -> str:
+    # Looking ahead for the capital first keeps the costly look-behind away from most positions.
+    bounded = pattern.replace(r"\b(", f"(?=[A-Z])(?<!{_WORD_CHARACTER})(").replace(r")\b", f")(?!{_WORD_CHARACTER})")
+    # (?U) makes spaces and digits Unicode; (?d) lets only a line feed precede the end.
+    return "(?Ud)" + bounded
+
+
 def state_code(address: ColumnOrName) -> Column:
     """The two capitals that the first matching pattern finds. They are not checked against the states."""
     return F.coalesce(*state_candidates(address))

@@ -46,9 +46,9 @@ class LogisticModel:
         base = cls(math.log(base_odds), dict.fromkeys(features, 0.0), fills)
         if positives in (0, count):
             return base
-        examples = rows.select(array_to_vector(F.array(*base._centred())).alias("features"), F.col(label).alias("label"))
+        examples = rows.select(array_to_vector(F.array(*base._centred())).alias("features"), label)
         # A penalty of 1 / n is a unit normal prior on the standardised weights: it fades as data grows.
-        fitted = LogisticRegression(regParam=1 / count, tol=1e-5, maxIter=50).fit(examples)
+        fitted = LogisticRegression(labelCol=label, regParam=1 / count, tol=1e-5, maxIter=50).fit(examples)
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))), fills)
 
     def _centred(self) -> list[Column]:
@@ -57,7 +57,8 @@ class LogisticModel:
     def probability(self) -> Column:
         """The probability of label 1, on a frame that has the feature columns; never null."""
         terms = (value * weight for value, weight in zip(self._centred(), self.weights.values()))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        # Digits beyond the sixth would only show the order in which tasks happened to finish during training.
+        return F.rint(1e6 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))) / 1e6
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, and one for the intercept."""
@@ -69,7 +70,7 @@ class LogisticModel:
         """The model that `to_table` described."""
         rows = {row.feature: row for row in table.collect()}
         intercept = rows.pop(_INTERCEPT).weight
-        return cls(intercept, {name: row.weight for name, row in rows.items()}, {name: rows[name].mean for name in rows})
+        return cls(intercept, {name: rows[name].weight for name in rows}, {name: rows[name].mean for name in rows})
 
 
 def classifier_quality(scored: DataFrame, probability: str, label: str) -> dict[str, float]:
@@ -122,10 +123,8 @@ class Clusters:
     def nearest(self) -> Column:
         """The number of the nearest centre, on a frame that has the feature columns."""
         scaled = self._scaled()
-        candidates = (
-            F.struct(sum((x - at) ** 2 for x, at in zip(scaled, centre)).alias("distance"), F.lit(number).alias("number"))
-            for number, centre in enumerate(self.centres)
-        )
+        distances = (sum((value - at) ** 2 for value, at in zip(scaled, centre)) for centre in self.centres)
+        candidates = (F.struct(distance, F.lit(number).alias("number")) for number, distance in enumerate(distances))
         return F.array_min(F.array(*candidates))["number"].cast("long")
 
     def to_table(self, spark: SparkSession) -> DataFrame:

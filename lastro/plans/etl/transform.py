@@ -14,6 +14,7 @@ from lastro.operators.summaries import labelled, per_column, stack
 from lastro.plans.etl.extract import EXTRACTED
 from lastro.plans.treated import accounts, branches, customers, employees, proposals, transactions
 from lastro.schemas import BANK_TABLES, key_column, require
+from lastro.session import concurrently
 from lastro.sources.tables import existing_tables
 from lastro.storage.store import Change, Snapshot, Store
 from lastro.storage.workspace import output_folder
@@ -34,15 +35,18 @@ def require_inputs(columns: Mapping[str, Collection[str]]) -> None:
 def treat_all(tables: Mapping[str, DataFrame], as_of: datetime = times.AS_OF) -> dict[str, DataFrame]:
     """The seven treated tables, from the seven raw ones. Branch and account keys must be unique."""
     require_inputs({name: frame.columns for name, frame in tables.items()})
-    return {
-        "agencias": branches.treat_branches(tables["agencias"], tables["contas"], tables["transacoes"]),
-        "clientes": customers.treat_customers(tables["clientes"], as_of),
-        "colaborador_agencia": tables["colaborador_agencia"],
-        "colaboradores": employees.treat_employees(tables["colaboradores"]),
-        "contas": accounts.treat_accounts(tables["contas"]),
-        "propostas_credito": proposals.treat_proposals(tables["propostas_credito"]),
-        "transacoes": transactions.treat_transactions(tables["transacoes"], tables["contas"]),
+    treatments = {
+        "agencias": lambda rows: branches.treat_branches(rows, tables["contas"], tables["transacoes"]),
+        "clientes": lambda rows: customers.treat_customers(rows, as_of),
+        "colaborador_agencia": lambda rows: rows,
+        "colaboradores": employees.treat_employees,
+        "contas": accounts.treat_accounts,
+        "propostas_credito": proposals.treat_proposals,
+        "transacoes": lambda rows: transactions.treat_transactions(rows, tables["contas"]),
     }
+    # Some treatments compute their group figures straight away.
+    treated = concurrently(tables["contas"].sparkSession, lambda name: treatments[name](tables[name]), treatments)
+    return dict(zip(treatments, treated))
 
 
 def split_by_key_health(frame: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -71,7 +71,9 @@ class ApprovalModel:
     def fit(cls, decided: DataFrame) -> ApprovalModel:
         """Learn from labelled rows of `describe_proposals`."""
         bank_rate = decided.agg(F.avg("label")).first()[0] or 0.0
-        records = decided.groupBy("cod_colaborador").agg(F.count("*").alias("decided"), F.sum("label").alias("approved"))
+        records = decided.groupBy("cod_colaborador").agg(
+            F.count("*").alias("decided"), F.sum("label").alias("approved")
+        )
         # A proposal's own outcome is left out of its employee's rate, or the rate would give the label away.
         rate = _smoothed_rate(F.col("approved") - F.col("label"), F.col("decided") - 1, bank_rate)
         examples = checkpoint(lookup(decided, records, "cod_colaborador").withColumn("employee_rate", rate))

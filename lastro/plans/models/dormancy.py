@@ -6,6 +6,7 @@ horizon: it learns which accounts, as they looked then, made no transaction betw
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,16 @@ _FEATURES = {
 }
 
 
-def describe_activity(entries: DataFrame, accounts: DataFrame, cut_off: datetime, horizon_days: int) -> DataFrame:
-    """Per known account with `ledger.entries` before the cut-off: features from those, and `went_silent`."""
-    days_before = times.micros_between("data_transacao", times.instant_literal(cut_off)) / times.DAY
+def describe_activity(
+    transactions: DataFrame, accounts: DataFrame, cut_offs: Sequence[datetime], horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Per `cut_off` and known account with earlier transactions: features from those, and `went_silent`."""
     return (
-        entries.select("num_conta", days_before.alias("days_before"))
+        ledger.entries(transactions)
+        .withColumn("cut_off", F.explode(F.array(*map(times.instant_literal, cut_offs))))
+        .withColumn("days_before", times.micros_between("data_transacao", "cut_off") / times.DAY)
         .withColumn("age", F.expr("IF(days_before > 0, days_before, NULL)"))
-        .groupBy("num_conta")
+        .groupBy("num_conta", "cut_off")
         .agg(
             F.count("age").alias("prior_count"),
             F.expr(f"count_if(days_before <= 0 AND days_before > -{horizon_days}) = 0 AS went_silent"),
@@ -51,19 +55,14 @@ def describe_activity(entries: DataFrame, accounts: DataFrame, cut_off: datetime
     )
 
 
-def fit_dormancy(entries: DataFrame, accounts: DataFrame, cut_off: datetime, horizon_days: int) -> LogisticModel:
-    """Learn from the horizon that ends at the cut-off. Later entries have no influence."""
-    past = checkpoint(describe_activity(entries, accounts, cut_off - timedelta(days=horizon_days), horizon_days))
-    return LogisticModel.fit(past.withColumn("label", F.col("went_silent").cast("int")), list(_FEATURES), "label")
+def fit_dormancy(activity: DataFrame) -> LogisticModel:
+    """Learn from `describe_activity` at a cut-off whose horizon has passed."""
+    return LogisticModel.fit(activity.withColumn("label", F.col("went_silent").cast("int")), list(_FEATURES), "label")
 
 
-def score_dormancy(
-    model: LogisticModel, entries: DataFrame, accounts: DataFrame, cut_off: datetime, horizon_days: int
-) -> DataFrame:
-    """Each account's probability of making no transaction in the horizon after a cut-off, beside what happened."""
-    return describe_activity(entries, accounts, cut_off, horizon_days).select(
-        "num_conta", "prior_count", "went_silent", model.probability().alias("silence_probability")
-    )
+def score_dormancy(model: LogisticModel, activity: DataFrame) -> DataFrame:
+    """Each account's probability of making no transaction in the horizon, beside what is known to have happened."""
+    return activity.select("num_conta", "prior_count", "went_silent", model.probability().alias("silence_probability"))
 
 
 def account_dormancy_model(
@@ -75,9 +74,12 @@ def account_dormancy_model(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Predict which accounts will fall silent after the cut-off, and store the model for later cut-offs."""
-    accounts, transactions = read_tables(spark, data_dir, "contas", "transacoes")
-    entries = checkpoint(ledger.entries(transactions).drop("cod_transacao"))
-    model = fit_dormancy(entries, accounts, cut_off, horizon_days)
+    cut_offs = (cut_off - timedelta(days=horizon_days), cut_off)
+    transactions, accounts = read_tables(spark, data_dir, "transacoes", "contas")
+    activity = checkpoint(describe_activity(transactions, accounts, cut_offs, horizon_days))
+    then, now = (activity.where(F.col("cut_off") == times.instant_literal(moment)) for moment in cut_offs)
+
+    model = fit_dormancy(then)
     store = Store(spark, output_folder(spark, output_dir, "dormancy-model"))
-    store.commit(Change(replace={WEIGHTS: model.to_table(spark)}), cut_off=cut_off.isoformat(), horizon_days=horizon_days)
-    return score_dormancy(model, entries, accounts, cut_off, horizon_days)
+    store.commit(Change(replace={WEIGHTS: model.to_table(spark)}), horizon_days=horizon_days)
+    return score_dormancy(model, now)

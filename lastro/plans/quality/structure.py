@@ -55,7 +55,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("bigint(max(length(text))) AS longest"),
     )
     columns = [
-        dict(table_name=table, position=index, column_name=name, is_text=kind == "string", column_count=len(frame.columns))
+        {
+            "table_name": table,
+            "position": index,
+            "column_name": name,
+            "is_text": kind == "string",
+            "column_count": len(frame.columns),
+        }
         for table, frame in tables.items()
         for index, (name, kind) in enumerate(frame.dtypes)
     ]

@@ -54,7 +54,8 @@ def credit_by_branch(branches: DataFrame, links: DataFrame, proposals: DataFrame
 def rank_employees(branches: DataFrame, links: DataFrame, employees: DataFrame, proposals: DataFrame) -> DataFrame:
     """Each branch's employees with their approved credit, its share of the branch's, and their rank by it."""
     approved = (
-        ledger.without_copies(proposals.where(ledger.is_approved()), "cod_proposta", "cod_colaborador", "valor_proposta")
+        proposals.where(ledger.is_approved())
+        .transform(ledger.without_copies, "cod_proposta", "cod_colaborador", "valor_proposta")
         .groupBy("cod_colaborador")
         .agg(F.sum(money.cents("valor_proposta")).alias("cents"))
     )
@@ -81,7 +82,8 @@ def status_by_month(proposals: DataFrame) -> DataFrame:
     status, amount, rate = F.col("status_proposta"), F.col("valor_proposta"), F.col("taxa_juros_mensal")
     weight = F.when(ledger.is_approved() & rate.isNotNull() & (amount > 0), amount)
     return (
-        ledger.without_copies(ledger.with_month(proposals, "data_proposta"), "cod_proposta", "month", status, amount, rate)
+        ledger.with_month(proposals, "data_proposta")
+        .transform(ledger.without_copies, "cod_proposta", "month", status, amount, rate)
         .groupBy("month")
         .agg(
             F.count("*").alias("proposal_count"),

@@ -15,22 +15,25 @@ from lastro.sources.tables import read_table, read_tables
 
 def amount_outliers(transactions: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Transactions more than `deviations` sample standard deviations from their account's mean amount."""
-    usable = transactions.dropna(subset=["num_conta", "valor_transacao"])
-    entries = ledger.without_copies(usable, "cod_transacao", "num_conta", "valor_transacao")
-    habits = (
-        entries.groupBy("num_conta")
+    amounts = transactions.select("cod_transacao", "num_conta", "valor_transacao").dropna()
+    z_score = "try_divide({} - account_mean, account_stddev)".format
+    with_outliers = (
+        amounts.distinct()
+        .groupBy("num_conta")
         .agg(
             money.mean("valor_transacao").alias("account_mean"),
             F.stddev_samp("valor_transacao").alias("account_stddev"),
-            (F.min("valor_transacao") < F.max("valor_transacao")).alias("varies"),
+            F.min("valor_transacao").alias("lowest"),
+            F.max("valor_transacao").alias("highest"),
         )
-        .where("varies")
-        .drop("varies")
+        .where(f"lowest < highest AND greatest({z_score('highest')}, -{z_score('lowest')}) > {deviations}")
+        .drop("lowest", "highest")
     )
     return (
-        lookup(entries, habits, "num_conta", how="inner")
-        .withColumn("z_score", F.expr("try_divide(valor_transacao - account_mean, account_stddev)"))
+        lookup(amounts, measured(with_outliers), "num_conta", how="inner")
+        .withColumn("z_score", F.expr(z_score("valor_transacao")))
         .where(F.abs("z_score") > deviations)
+        .distinct()
     )
 
 

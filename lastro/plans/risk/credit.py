@@ -33,7 +33,8 @@ def prior_activity(proposals: DataFrame, accounts: DataFrame, transactions: Data
             "sign",
         )
     )
-    totals = Timeline.of(flows.unionByName(readings, allowMissingColumns=True), ["cod_cliente"], ["micros"], "id").earlier(
+    events = flows.unionByName(readings, allowMissingColumns=True)
+    totals = Timeline.of(events, ["cod_cliente"], ["micros"], "id").earlier(
         entries=summed(F.isnull("sign").cast("int")),
         credits=summed(money.inflow("cents")),
         debits=summed(money.outflow("cents")),

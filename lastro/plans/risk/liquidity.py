@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions import money, times
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, measured
 from lastro.plans import ledger
 from lastro.sources.tables import read_tables
 
@@ -43,18 +43,44 @@ def risky_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def review_lists(transactions: DataFrame, accounts: DataFrame, branches: DataFrame, length: int = 10) -> DataFrame:
     """Per branch, the transactions with the highest ratio, ties going to the smaller code."""
-    entries = ledger.without_copies(transactions, "cod_transacao", "num_conta", "valor_transacao")
+    amounts = transactions.select("cod_transacao", "num_conta", "valor_transacao").dropna()
+    contenders = _contenders(amounts, ledger.account_branches(accounts, branches, "saldo_disponivel"), length)
     worst_first = Window.partitionBy("cod_agencia").orderBy(F.desc("valor_vs_saldo"), "cod_transacao")
     # Spark turns a limit on the row number into a top-k within each task, so no branch is gathered whole.
     return (
-        with_ratio(entries, ledger.account_branches(accounts, branches, "saldo_disponivel"))
-        .where("valor_vs_saldo IS NOT NULL")
+        with_ratio(amounts, measured(contenders))
+        .where("valor_vs_saldo >= entry_ratio")
+        .distinct()
         .withColumn("risk_rank", F.row_number().over(worst_first))
         .where(F.col("risk_rank") <= length)
-        .select("cod_agencia", F.col("risk_rank").cast("long"), *entries.columns, "saldo_disponivel", "valor_vs_saldo")
+        .select("cod_agencia", F.col("risk_rank").cast("long"), *amounts.columns, "saldo_disponivel", "valor_vs_saldo")
     )
 
 
+def _contenders(amounts: DataFrame, accounts: DataFrame, length: int) -> DataFrame:
+    """The accounts that can appear on their branch's list, with the `entry_ratio` that it takes at least.
+
+    If `length` accounts each reach some ratio, nothing below it makes the list. Finding that ratio needs only an
+    aggregate per account, and spares de-duplicating and joining the whole ledger.
+    """
+    size = F.abs("valor_transacao")
+    # The smallest amount has the highest ratio on an overdrawn account.
+    peak = F.greatest(*(money.balance_ratio(extreme, "saldo_disponivel") for extreme in ("smallest", "largest")))
+    peaks = (
+        amounts.groupBy("num_conta")
+        .agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
+        .join(accounts.dropna(), "num_conta")
+        .select(*accounts.columns, peak.alias("peak"))
+    )
+    entry = (
+        peaks.withColumn("place", F.row_number().over(Window.partitionBy("cod_agencia").orderBy(F.desc("peak"))))
+        .where(F.col("place") <= length)
+        .groupBy("cod_agencia")
+        .agg(F.expr(f"IF(count(*) = {length}, min(peak), double('-inf')) AS entry_ratio"))
+    )
+    return lookup(peaks, entry, "cod_agencia", how="inner").where("peak >= entry_ratio").drop("peak")
+
+
 def ratios_as_of(transactions: DataFrame, accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Each dated transaction against the balance that its account had at that instant."""
     return (

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lastro.functions import money
 from lastro.operators.columns import in_order, nan_to_null
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lookup, measured
 from lastro.plans import ledger
 from lastro.schemas import require
+from lastro.session import concurrently
 from lastro.sources.tables import read_table
 from lastro.storage.csv_export import export_csv
 
@@ -55,6 +56,7 @@ def treat_proposals(proposals: DataFrame) -> DataFrame:
     require({"propostas_credito": proposals.columns}, REQUIRED)
     by_employee = employee_rates(proposals).select("cod_colaborador", "taxa_aprovacao_colab")
     by_customer = customer_status_figures(proposals).drop("status_count")
+    by_employee, by_customer = concurrently(proposals.sparkSession, measured, (by_employee, by_customer))
     added = (*_RATES, "media_status_cliente", "total_propostas_cliente", "diferenca_media_cliente")
     return (
         lookup(nan_to_null(proposals), by_employee, "cod_colaborador")

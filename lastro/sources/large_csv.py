@@ -72,22 +72,6 @@ def large_csv_grids(pieces: DataFrame) -> DataFrame:
     return judge(shaped.withColumn("starts_file", F.expr("position = header_position")))
 
 
-def _pieces(lines: DataFrame, piece_lines: int) -> DataFrame:
-    # A file scan yields its lines in the same order on every attempt, so these numbers survive a lost executor.
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    return (
-        numbered.groupBy(*FILE_COLUMNS, F.expr(f"struct(block, line DIV {piece_lines} AS piece) AS position"))
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') AS text"))
-        .withColumns(
-            {
-                "is_utf8": F.is_valid_utf8("text"),
-                "open_if_closed": ends_inside_quotes(F.col("text")).cast("int"),
-                "open_if_open": ends_inside_quotes(F.concat(F.lit('"'), "text")).cast("int"),
-            }
-        )
-    )
-
-
 def _settle(pieces: DataFrame) -> DataFrame:
     """Add whether each piece `ends_open`, and the number of the `part` of whole records that it belongs to.
 

@@ -26,8 +26,9 @@ def stream_monthly_totals(
     """Keep the bank-wide monthly total current, showing how much was booked after each month had ended."""
     transactions = ledger.with_month(table_stream(spark, data_dir, "transacoes", files_per_batch), "data_transacao")
     is_late = times.utc_month("data_registro") > F.col("month")
+    clipped = money.cents(money.clip("valor_transacao"))
     totals = (
-        transactions.select("month", is_late.alias("is_late"), money.cents(money.clip("valor_transacao")).alias("cents"))
+        transactions.select("month", is_late.alias("is_late"), clipped.alias("cents"))
         .groupBy("month")
         .agg(
             times.month_label("month").alias("mes_ano"),

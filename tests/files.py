@@ -29,10 +29,13 @@ def workbook(rows, shared=(), from_1904=False):
     """A workbook whose first sheet, stored second, has the given rows of cell XML."""
     links = {"draft": ("worksheet", "worksheets/sheet1.xml"), "data": ("worksheet", "/xl/worksheets/sheet2.xml")}
     links |= {"strings": ("sharedStrings", "sharedStrings.xml"), "styles": ("styles", "styles.xml")}
-    listed = "".join(f'<Relationship Id="{id}" Type="{_LINKS}/{kind}" Target="{to}"/>' for id, (kind, to) in links.items())
+    listed = "".join(
+        f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{path}"/>' for name, (kind, path) in links.items()
+    )
 
     def sheet(content):
-        return f"<worksheet {_MAIN}><sheetData>{''.join(f'<row>{row}</row>' for row in content)}</sheetData></worksheet>"
+        body = "".join(f"<row>{row}</row>" for row in content)
+        return f"<worksheet {_MAIN}><sheetData>{body}</sheetData></worksheet>"
 
     parts = {
         "xl/workbook.xml": f"""<workbook {_MAIN} xmlns:r="{_LINKS}"><workbookPr date1904="{int(from_1904)}"/><sheets>

@@ -13,7 +13,7 @@ BALANCES = (None, math.nan, 0.0, -0.0, -50.0, 100.0, 100.0, 25.5, 9e6)
 TYPES = (None, "PF", "PF", "PJ", "pf", "PJ ", "", "MEI", "Pessoa Física")
 DAYS = (None, "", "1/2/1990", "01/02/1990", "01/02/1990", "01/01/1900", "31/02/2000", "1990-02-01", "02/01/2025")
 DAYS += ("05/01/1985", " 05/01/1985", "29/02/1960", "1/1/85")
-FIRST_NAMES = (None, "", "Ana", "ANA ", "Ána", "Ána", "Anna", "Hanna", "João")
+FIRST_NAMES = (None, "", "Ana", "ANA ", "Ána", "A\N{COMBINING ACUTE ACCENT}na", "Anna", "Hanna", "João")
 LAST_NAMES = (None, "", "do Vale", "do  Vale", "Vale", "da Vala")
 ADDRESSES = (
     None,
@@ -23,6 +23,7 @@ ADDRESSES = (
     'Rua "A", 10/AP 3,\r\nCidade / RS',
     "Rua A / PE, Cidade MG",
     "Rua A \\ / XX",
+    "Rua A /\N{NO-BREAK SPACE}BA",
     "PARAÍBA",
     "NA",
     "   ",
@@ -72,7 +73,8 @@ def odd_bank(seed=1):
     def customer(number):
         digit = rng.randrange(10)
         tax = pick((None, "000.000.000-00", "123", f"123.456.789-0{digit}", f"1234567890{digit}", f"{digit:014d}"))
-        return dict(person(), cod_cliente=number, tipo_cliente=pick(TYPES), data_inclusao=time_text(moment()), cpfcnpj=tax)
+        joined = time_text(moment())
+        return dict(person(), cod_cliente=number, tipo_cliente=pick(TYPES), data_inclusao=joined, cpfcnpj=tax)
 
     def branch(number):
         return {

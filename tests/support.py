@@ -101,7 +101,8 @@ def assert_rows(result, expected):
 def assert_same(result, expected):
     """Equal names, types and rows, in any row order."""
     result, expected = _as_arrow(result), _as_arrow(expected)
-    assert list(zip(result.column_names, result.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_rows(result, rows_of(expected))
 
 

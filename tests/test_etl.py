@@ -74,8 +74,8 @@ def test_exports_hold_the_treatment_of_all_readable_rows(spark, finished, table)
 def test_control_totals(finished):
     _, expected_dir, totals = finished
     sql = "SELECT '{}', count(*), sum({})::DOUBLE FROM ({})"
-    figures = (run_sql(expected_dir, sql.format(name, value, statement(job))) for name, (job, value) in TREATMENTS.items())
-    assert_rows(totals, [rows_of(table)[0] for table in figures])
+    per_table = (sql.format(name, value, statement(job)) for name, (job, value) in TREATMENTS.items())
+    assert_rows(totals, rows_of(run_sql(expected_dir, " UNION ALL ".join(per_table))))
 
 
 def test_every_row_with_a_bad_key_is_set_aside(spark, finished):
@@ -98,7 +98,8 @@ def test_a_stopped_run_resumes_and_changed_input_starts_over(spark, tmp_path, mo
 
     assert versions_after_stopping_at("transform") == [1, 0]
     assert not list(tmp_path.glob("*_tratado"))
-    assert column_by_key(bank_etl_run(spark, data_dir, output_dir=tmp_path), "row_count") == dict.fromkeys(BANK_TABLES, 3)
+    resumed = bank_etl_run(spark, data_dir, output_dir=tmp_path)
+    assert column_by_key(resumed, "row_count") == dict.fromkeys(BANK_TABLES, 3)
     assert versions_after_stopping_at("load") == [1, 1]
     assert versions_after_stopping_at("load", as_of=datetime(2030, 1, 1)) == [1, 2]
     write_tables(data_dir, arquivos=file_rows(small_delivery(), {"contas.csv": b"num_conta\n77\n"}))

@@ -102,7 +102,7 @@ def test_tenure_counts_whole_days_on_the_wall_clock_and_halves_go_to_even(spark,
 def test_state_comes_from_the_first_pattern_that_matches(spark):
     expected = {
         "Rua A, 1 90000-000 Cidade / RS": "RS",
-        "Rua A / RS": "RS",
+        "Rua A /\N{NO-BREAK SPACE}RS": "RS",
         "Rua A, Cidade SP 01310-916": "SP",
         "Rua A, Cidade SP01310916": "SP",
         "Rua A, Cidade SP 01310-916\n": "SP",
@@ -114,13 +114,14 @@ def test_state_comes_from_the_first_pattern_that_matches(spark):
         "Rua A, Cidade - SP, 01310-916": None,
         "Rua A / rs": None,
         "PARAÍBA": None,
+        "Lote 3 /KM²": None,
         None: None,
     }
     assert evaluate(spark, text.state_code("value"), expected) == expected
 
 
 def test_match_names_ignore_case_accents_and_spacing(spark):
-    expected = {"  JOÃO   d'Ávila ": "joao d'avila", "João": "joao", "Søren": "søren", " ": "", None: None}
+    expected = {"  JOÃO   d'Ávila ": "joao d'avila", "Joa\N{COMBINING TILDE}o": "joao", "Søren": "søren", None: None}
     assert evaluate(spark, text.match_name("value"), expected) == expected
 
 

@@ -53,7 +53,8 @@ def test_lookup_keeps_column_order_and_matches_nulls_only_on_request(spark, code
     names = small_table(spark, [{"code": "a", "name": "first"}, {"code": None, "name": "none"}])
     assert lookup(codes, names, "code").columns == ["id", "code", "name"]
     assert rows_of(lookup(codes, names, "code", how="inner")) == [(0, "a", "first")]
-    assert rows_of(lookup(codes, names, "code", how="inner", match_nulls=True)) == [(0, "a", "first"), (4, None, "none")]
+    with_nulls = lookup(codes, names, "code", how="inner", match_nulls=True)
+    assert rows_of(with_nulls) == [(0, "a", "first"), (4, None, "none")]
 
 
 @pytest.fixture(scope="module")

@@ -54,7 +54,9 @@ def test_a_derived_table_is_broadcast_only_within_the_limit(spark, skewed, clust
     assert ("BroadcastHashJoin" in final_plan(joined, capsys)) == is_broadcast
 
 
-@pytest.mark.parametrize("name", ["customer_profile", "account_profile", "employee_profile", "recode_transaction_types"])
+@pytest.mark.parametrize(
+    "name", ["customer_profile", "account_profile", "employee_profile", "recode_transaction_types"]
+)
 def test_row_wise_treatments_need_no_exchange_and_no_python(spark, sample_dir, capsys, name):
     assert not re.search("Exchange|Python|Arrow", final_plan(JOBS[name](spark, sample_dir), capsys))
 
@@ -66,4 +68,5 @@ def test_time_text_is_parsed_once_and_only_needed_columns_are_read(spark, sample
 
 
 def test_review_lists_are_cut_within_each_task(spark, sample_dir, capsys):
-    assert re.search("WindowGroupLimit .*Partial", final_plan(JOBS["top_risk_transactions_per_branch"](spark, sample_dir), capsys))
+    plan = final_plan(JOBS["top_risk_transactions_per_branch"](spark, sample_dir), capsys)
+    assert re.search("WindowGroupLimit .*Partial", plan)

@@ -48,14 +48,12 @@ def random_csv(rng, records):
 
 def outcomes(grids, key):
     """Per file: None if unreadable, else its encoding, header and sorted records."""
-    parts = defaultdict(list)
+    verdicts, records = {}, defaultdict(list)
     for row in grids.collect():
-        parts[key(row)].append(row)
-    assert all(len({(row.problem, row.encoding, str(row.header)) for row in rows}) == 1 for rows in parts.values())
-    return {
-        code: None if rows[0].problem else (rows[0].encoding, rows[0].header, sorted(r for row in rows for r in row.records))
-        for code, rows in parts.items()
-    }
+        verdict = None if row.problem else (row.encoding, row.header)
+        assert verdicts.setdefault(key(row), verdict) == verdict
+        records[key(row)] += row.records or []
+    return {code: verdict and (*verdict, sorted(records[code])) for code, verdict in verdicts.items()}
 
 
 def expected_outcomes(contents):
@@ -104,7 +102,7 @@ def test_fields_bind_by_name_and_bad_files_are_reported(spark, tmp_path):
 
 
 def test_workbooks(spark, tmp_path):
-    header = "".join(map(text_cell, ["data_nascimento", "cod_cliente", "extra", "primeiro_nome", "data_inclusao", "cep"]))
+    header = "".join(map(text_cell, "data_nascimento cod_cliente extra primeiro_nome data_inclusao cep".split()))
     shared = ['<r><t xml:space="preserve"> Ana </t></r><r><t>Lú_x000D_\ncia</t></r><rPh><t>a</t></rPh>', "<t>NULL</t>"]
     rows = [
         header,
@@ -154,7 +152,7 @@ def test_sample_employee_files_come_in_both_encodings(spark, sample_dir):
 
 def test_type_inference_looks_at_every_value(spark, tmp_path):
     first = b"a,b,c,d,e\n 007 ,1,NA,1,9223372036854775807\n-1,2.5,,12;5,9223372036854775808\n+2\n"
-    files = file_rows({"contas.csv": first}, {"contas.csv": b"a,c\n"}, {"contas.csv": b"a\n1\n", "notas.csv": b"a\nx\n"})
+    files = file_rows({"contas.csv": first}, {"contas.csv": b"a,c"}, {"contas.csv": b"a\n1", "notas.csv": b"a\nx"})
     assert [row[1:] for row in rows_of(csv_schema_inference(spark, write_tables(tmp_path, arquivos=files)))] == [
         ("a", "empty", 1, 0, 2),
         ("a", "long", 2, 4, 1),

@@ -85,7 +85,7 @@ def test_late_rows_start_lengthen_and_join_bursts(spark, tmp_path):
 
 def test_each_row_is_counted_or_set_aside_with_its_reason(spark, tmp_path):
     registered = datetime(2024, 1, 4, tzinfo=timezone.utc)
-    cases = [(1, "2024-01-01"), (1, "2023-12-31 23:59:59.999999"), (1, "sem data"), (2, "2024-01-02"), (None, "2024-01-02")]
+    cases = [(1, "2024-01-01"), (1, "2023-12-31 23:59:59.999999"), (1, ""), (2, "2024-01-02"), (None, "2024-01-02")]
     transactions = [
         dict(cod_transacao=code, num_conta=account, data_transacao=text, data_registro=registered)
         for code, (account, text) in enumerate(cases)
