@@ -19,15 +19,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lastro.functions import ColumnOrName
+from lastro.functions import ColumnOrName, quoted
 from lastro.operators.joins import estimated_bytes, lookup
 from lastro.session import shuffle_partitions
 from lastro.storage.workspace import checkpoint
 
 MIN_SLICE_ROWS_SETTING = "spark.lastro.timeline.minSliceRows"
 _MIN_SLICE_ROWS = 65_536
-# Bounds the cut table and the slice summaries, which are broadcast, whatever the size of the input.
+# Bounds the oversized keys, the cuts and the slice summaries, which are collected or broadcast, at any input size.
 _MAX_SLICES = 65_536
+# A key is oversized if it would fill a shuffle partition on its own, which is this many slices.
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 # An input no larger than one slice of rows this wide suits a single task as a whole, and is not even sampled.
@@ -68,17 +69,27 @@ class Timeline:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: str) -> Timeline:
-        """Arrange `rows`. `identity` is a column that few rows share; its hash draws the sample."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: str, joined_keys: bool = False
+    ) -> Timeline:
+        """Arrange `rows`. `identity` is a column that few rows share; its hash draws the sample.
+
+        Oversized and ordinary keys are read apart. Say `joined_keys` if the keys come from a join: no filter on
+        them reaches the scan then, so the rows are checkpointed first rather than computed twice.
+        """
         cuts, most_cuts = _choose_cuts(rows, keys, order, identity)
         if cuts is None:
             return cls(keys, order, rows)
-        # Catalyst moves these two joins down to the scan, so each row is parsed and de-duplicated only once.
-        ordinary, oversized = (
-            lookup(rows, F.broadcast(cuts), *keys, how=how, match_nulls=True) for how in ("left_anti", "left_semi")
-        )
-        with_cuts = lookup(oversized, F.broadcast(cuts), *keys, match_nulls=True)
-        return cls(keys, order, ordinary, checkpoint(_assign_slices(with_cuts, order, identity, most_cuts)))
+        if joined_keys:
+            rows = checkpoint(rows)
+        # A literal filter, unlike a join, is pushed down to the scan, so each row is parsed on one side only.
+        # An ordinary key that shares a hash merely becomes a single slice.
+        key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+        hashes = ", ".join(f"{value}L" for (value,) in cuts.selectExpr(key_hash).collect())
+        is_oversized = F.expr(f"{key_hash} IN ({hashes})" if hashes else "false")
+        oversized = lookup(rows.where(is_oversized), F.broadcast(cuts), *keys, match_nulls=True)
+        sliced = checkpoint(_assign_slices(oversized, order, identity, most_cuts))
+        return cls(keys, order, rows.where(~is_oversized), sliced)
 
     def frame(self) -> DataFrame:
         """The rows with all figures added so far."""
@@ -165,7 +176,7 @@ def _choose_cuts(
     try:
         size, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         stride = max(per_slice, math.ceil((size or 0) / slices))
-        if not size or largest <= stride:
+        if not size or largest <= stride * _SLICES_PER_PARTITION:
             return None, 0
         thinning = stride // per_slice
         stride = math.ceil(stride / thinning)
@@ -174,7 +185,9 @@ def _choose_cuts(
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
             .where(F.col("_rank") % stride == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"), F.count("*").alias("_slices"))
+            .where(F.col("_slices") >= _SLICES_PER_PARTITION)
+            .drop("_slices")
         )
         return checkpoint(cuts), largest // stride
     finally:
@@ -183,15 +196,15 @@ def _choose_cuts(
 
 def _assign_slices(rows: DataFrame, order: Sequence[str], identity: str, most_cuts: int) -> DataFrame:
     """Number slices by binary search: 2n lies between cuts n and n + 1, and 2n + 1 is cut n + 1 itself."""
-    position, passed = F.struct(*order), F.col("_passed")
-    rows = rows.withColumn("_passed", F.lit(0))
+    position, passed = F.col("_position"), F.col("_passed")
+    rows = rows.withColumns({"_position": F.struct(*order), "_passed": F.lit(0)})
     for power in reversed(range(most_cuts.bit_length())):
         further = passed + 2**power
         rows = rows.withColumn("_passed", F.when(F.get("_cuts", further - 1) < position, further).otherwise(passed))
     on_cut = F.get("_cuts", passed).eqNullSafe(position)
     lane = F.pmod(F.hash(identity), F.lit(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
     placed = {"_slice": passed * 2 + on_cut.cast("int"), "_lane": F.when(on_cut, lane).otherwise(0)}
-    return rows.withColumns(placed).drop("_cuts", "_passed")
+    return rows.withColumns(placed).drop("_cuts", "_position", "_passed")
 
 
 def trailing_sums(rows: DataFrame, key: str, instant: str, identity: str, span: int, **values: Column) -> DataFrame:

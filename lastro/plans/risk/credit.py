@@ -34,7 +34,7 @@ def prior_activity(proposals: DataFrame, accounts: DataFrame, transactions: Data
         )
     )
     events = flows.unionByName(readings, allowMissingColumns=True)
-    totals = Timeline.of(events, ["cod_cliente"], ["micros"], "id").earlier(
+    totals = Timeline.of(events, ["cod_cliente"], ["micros"], "id", joined_keys=True).earlier(
         entries=summed(F.isnull("sign").cast("int")),
         credits=summed(money.inflow("cents")),
         debits=summed(money.outflow("cents")),

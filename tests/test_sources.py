@@ -81,7 +81,12 @@ def test_files_in_folders_read_the_same_whole_or_split_over_tasks(spark, tmp_pat
         (tmp_path / f"remessa +%{number}").mkdir()
         (tmp_path / f"remessa +%{number}" / "contas.csv").write_bytes(content)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+    # The second setting makes it an error to read a large file whole.
+    limits = {
+        "spark.sql.files.maxPartitionBytes": "97",
+        "spark.sql.sources.binaryFile.maxLength": str(large_file_bytes + 3),
+    }
+    with settings(spark, limits):
         deliveries = FolderDeliveries(spark, str(tmp_path), large_file_bytes)
         grids = deliveries.grids(["contas"]).join(deliveries.folders(), "cod_remessa")
         assert outcomes(grids, lambda row: int(row.folder.rpartition("%")[2])) == expected_outcomes(contents)
