@@ -6,8 +6,9 @@ WITH placed AS (
     LEFT JOIN contas AS a ON a.num_conta = t.num_conta
     LEFT JOIN (SELECT DISTINCT * FROM contas_alteracoes) AS c USING (cod_alteracao))
 SELECT cod_agencia,
-       count(*) FILTER (held_by = cod_agencia) AS transaction_count,
-       coalesce(fsum(amount) FILTER (held_by = cod_agencia), 0) AS volume_transacoes,
-       volume_transacoes - coalesce(fsum(amount) FILTER (listed_at = cod_agencia), 0) AS reattributed_amount
-FROM agencias LEFT JOIN placed ON cod_agencia IN (held_by, listed_at)
-GROUP BY cod_agencia
+       coalesce(entries, 0) AS transaction_count,
+       coalesce(held, 0) AS volume_transacoes,
+       coalesce(held, 0) - coalesce(listed, 0) AS reattributed_amount
+FROM agencias
+LEFT JOIN (SELECT held_by, count(*) AS entries, fsum(amount) AS held FROM placed GROUP BY 1) ON held_by = cod_agencia
+LEFT JOIN (SELECT listed_at, fsum(amount) AS listed FROM placed GROUP BY 1) ON listed_at = cod_agencia
