@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.schemas import BANK_TABLES, DELIVERED_FILES, delivered_columns
@@ -21,6 +21,8 @@ FILE_REPORT = "file_report"
 MAX_EXTRA_COLUMNS = 64
 OTHER_COLUMNS = "outras_colunas"
 
+_TALLY = [f"count_if(status = '{status}') AS {status}" for status in ("loaded", "unreadable", "missing")]
+
 logger = logging.getLogger(__name__)
 
 
@@ -30,14 +32,15 @@ def extract(spark: SparkSession, deliveries: Deliveries, output_dir: str, **note
     Known columns are typed and unknown ones follow as text. The snapshot's note `delivered` gives, for each
     table that had a readable file, the columns that some file really had.
     """
-    stage = Store(spark, f"{output_dir}/{EXTRACTED}")
+    stage, tally = Store(spark, f"{output_dir}/{EXTRACTED}"), Observation()
     # Files are decoded once. Each table then reads only its own part of the result.
     with scratch_table(deliveries.grids(), partition_by="nome_arquivo") as grids:
         headers = _header_names(grids)
         tables = {table: _stage_table(grids, table, headers.get(table, ())) for table in BANK_TABLES}
-        report = file_report(deliveries.folders(), grids)
+        report = file_report(deliveries.folders(), grids).observe(tally, *map(F.expr, _TALLY))
         snapshot = stage.commit(Change(replace={**tables, FILE_REPORT: report}), delivered=headers, **notes)
-    logger.info("Extracted into %s; its table %s lists skipped files", snapshot.root, FILE_REPORT)
+    level = logging.WARNING if tally.get["unreadable"] or tally.get["missing"] else logging.INFO
+    logger.log(level, "Expected files by outcome: %s. See %s in %s", tally.get, FILE_REPORT, snapshot.root)
     return snapshot
 
 

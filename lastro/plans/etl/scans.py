@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions import text
@@ -18,6 +19,8 @@ from lastro.storage.workspace import checkpoint, output_folder
 # From the narrowest to the widest; a column has the widest type among its values.
 _INFERRED_TYPES = ("empty", "long", "double", "string")
 
+logger = logging.getLogger(__name__)
+
 
 def scan_table(deliveries: Deliveries, table: str, output_dir: str | None, keep: Sequence[str] = ()) -> DataFrame:
     """The records of all readable files of `table`, after `cod_arquivo` and the file's `keep` columns.
@@ -26,7 +29,10 @@ def scan_table(deliveries: Deliveries, table: str, output_dir: str | None, keep:
     """
     grids = checkpoint(deliveries.grids([table]))
     store = Store(grids.sparkSession, output_folder(grids.sparkSession, output_dir, f"scan-{table}"))
-    store.commit(Change(replace={SKIPPED_FILES: skipped_files(grids)}))
+    skipped = Observation()
+    store.commit(Change(replace={SKIPPED_FILES: skipped_files(grids).observe(skipped, F.count("*").alias("files"))}))
+    if count := skipped.get["files"]:
+        logger.warning("Skipped %d files of %s. See %s in %s", count, table, SKIPPED_FILES, store.current.root)
     return typed_records(grids, delivered_columns(table), ["cod_arquivo", *keep])
 
 

@@ -48,11 +48,11 @@ class TransactionTable:
             .select(*_FACTS, F.struct(*_FIGURES).alias("stored"))
         )
         rows = staying.unionByName(arriving.frame, allowMissingColumns=True)
-        of_touched_accounts, of_touched_months = (
-            lookup(rows, measured(arriving.frame.select(key).distinct()), key, how="left_semi")
-            for key in ("num_conta", "mes_ano")
-        )
-        merged = _with_figures(rows, of_touched_accounts, of_touched_months).selectExpr(
+
+        def touched(key: str) -> DataFrame:
+            return lookup(rows, measured(arriving.frame.select(key).distinct()), key, how="left_semi")
+
+        merged = _with_figures(rows, *concurrently(rows.sparkSession, touched, ("num_conta", "mes_ano"))).selectExpr(
             *_FACTS,
             *(f"coalesce({name}, stored.{name}) AS {name}" for name in _FIGURES),
             """CASE WHEN stored IS NULL THEN 'inserted'

@@ -7,7 +7,7 @@ Four surprises, each roughly a negative log-likelihood ratio, add up to the scor
 - frequency: the account's other transactions in the hour before, against a Poisson law at its usual pace;
 - time: its part of the day, against the part in which the account is most active.
 
-An account's habits are blended with the bank's, so that one with little or no history is judged like the
+An account's habits are blended with the bank's, so that one with little or no history is scored like the
 average account. The model needs no examples of fraud.
 """
 
@@ -100,7 +100,7 @@ class AnomalyModel:
         return cls(stored.table(PROFILES), stored.notes["bank"])
 
     def score(self, observed: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
-        """Rows of `observe` with the four surprises, their sum, the name of the largest and the verdict."""
+        """Rows of `observe` with the four surprises, their sum, the name of the largest and `is_anomaly`."""
         surprises = {"amount": self._amount(), "ratio": self._ratio(), "frequency": _frequency(), "time": self._time()}
         ranked = ", ".join(f"struct({reason}_score AS score, '{reason}' AS reason)" for reason in surprises)
         return (

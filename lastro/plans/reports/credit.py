@@ -149,7 +149,7 @@ def employee_ranking_in_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proposal_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the monthly credit report."""
+    """Report each month's proposals by status, with approval rate, approved amount and its interest."""
     return status_by_month(read_table(spark, data_dir, "propostas_credito"))
 
 

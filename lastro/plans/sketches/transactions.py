@@ -82,7 +82,7 @@ def busiest_accounts(transactions: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme transaction sizes per branch, to judge the clip bounds."""
+    """Estimate typical and extreme transaction sizes per branch, to check the clip bounds."""
     return amount_quantiles(*read_tables(spark, data_dir, "transacoes", "contas", "agencias"))
 
 

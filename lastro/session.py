@@ -19,7 +19,7 @@ RUNTIME_SETTINGS = {
     # Joins on a busy account rely on adaptive execution to split its partition, also where an
     # aggregate on the same key follows and the split costs one more exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Skew is judged by compressed size, and the rows of one account compress far better than mixed ones.
+    # Spark detects skew by compressed size, and the rows of one account compress far better than mixed ones.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The default, INT96, has no usable statistics, so time filters could not skip stored files.

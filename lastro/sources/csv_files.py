@@ -1,7 +1,7 @@
 """CSV files held as bytes, split into grids by Spark's own string functions.
 
 Spark's CSV reader cannot serve here: it takes one encoding and one column order for all files, replaces
-invalid bytes silently, and judges single records where a damaged file has to be refused as a whole.
+invalid bytes silently, and drops single records where a damaged file has to be refused as a whole.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def csv_grids(files: DataFrame) -> DataFrame:
         .withColumn("conteudo", content)
         .transform(split_rows)
         .withColumns({name: F.expr(sql) for name, sql in shape.items()})
-        .transform(judge)
+        .transform(to_grids)
     )
 
 
@@ -68,7 +68,7 @@ def split_rows(parts: DataFrame) -> DataFrame:
     return evaluate_once(parts, "rows", F.transform("texts", _fields)).drop("conteudo", "texts")
 
 
-def judge(parts: DataFrame) -> DataFrame:
+def to_grids(parts: DataFrame) -> DataFrame:
     """Grids from `rows`, given the whole file's `header`, `most_fields` and `is_cut_off`.
 
     The part that `starts_file` has the header as its first row.

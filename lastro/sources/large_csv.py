@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from lastro.operators.joins import lookup, measured
 from lastro.operators.timeline import Timeline, highest, summed
-from lastro.sources.csv_files import LATIN1, encoding_of, ends_inside_quotes, judge, split_rows, without_byte_order_mark
+from lastro.sources.csv_files import (
+    LATIN1,
+    encoding_of,
+    ends_inside_quotes,
+    split_rows,
+    to_grids,
+    without_byte_order_mark,
+)
 from lastro.sources.grids import FILE_COLUMNS
 from lastro.storage.workspace import checkpoint
 
@@ -69,7 +76,7 @@ def large_csv_grids(pieces: DataFrame) -> DataFrame:
         F.expr("bool_or(is_cut_off) AS is_cut_off"),
     )
     shaped = lookup(parts, measured(shapes), "cod_arquivo")
-    return judge(shaped.withColumn("starts_file", F.expr("position = header_position")))
+    return to_grids(shaped.withColumn("starts_file", F.expr("position = header_position")))
 
 
 def _settle(pieces: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lastro.storage.files import OwnedFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A scratch row may hold a whole file. By default Parquet would buffer a hundred before it looked at their size.
+_FOR_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 * 2**20}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +50,7 @@ def scratch_table(frame: DataFrame, partition_by: str) -> Iterator[DataFrame]:
     folders = OwnedFolders(spark, shared_folder(spark))
     path = f"{shared_folder(spark)}/{folders.new('scratch')}"
     try:
-        frame.write.partitionBy(partition_by).parquet(path)
+        frame.write.options(**_FOR_LARGE_ROWS).partitionBy(partition_by).parquet(path)
         yield spark.read.schema(frame.schema).parquet(path)
     finally:
         folders.remove_own()

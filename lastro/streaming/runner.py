@@ -53,7 +53,10 @@ def drain(stream: DataFrame, output_dir: str, handle: BatchHandler, is_aggregate
     # A query takes its own copy of the settings when it starts.
     with _STARTING, settings(spark, _AGGREGATE_SETTINGS if is_aggregate else {}):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/_stream")
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
     if store.current.version == 0:
         store.commit(handle(spark.createDataFrame([], stream.schema), store.current))

@@ -48,12 +48,12 @@ def random_csv(rng, records):
 
 def outcomes(grids, key):
     """Per file: None if unreadable, else its encoding, header and sorted records."""
-    verdicts, records = {}, defaultdict(list)
+    findings, records = {}, defaultdict(list)
     for row in grids.collect():
-        verdict = None if row.problem else (row.encoding, row.header)
-        assert verdicts.setdefault(key(row), verdict) == verdict
+        finding = None if row.problem else (row.encoding, row.header)
+        assert findings.setdefault(key(row), finding) == finding
         records[key(row)] += row.records or []
-    return {code: verdict and (*verdict, sorted(records[code])) for code, verdict in verdicts.items()}
+    return {code: finding and (*finding, sorted(records[code])) for code, finding in findings.items()}
 
 
 def expected_outcomes(contents):
