@@ -1,55 +1,47 @@
 """All pairs of texts at most two edits apart, found by equi-joins instead of comparing every pair.
 
-Cut a text into segments: two edits touch at most two of them, and the others reappear in the edited text at
-known offsets. Each choice of two segments therefore gives a signature made of the remaining text, and near
-texts share at least one. This generalises the pigeonhole filter of Li et al., "Pass-Join". More segments
-mean more signatures but fewer false candidates, so only crowded blocks use many.
+Cut a text into thirds. Two edits leave one of them untouched, and it reappears in the edited text at a known offset
+(the pigeonhole filter of Li et al., "Pass-Join"). Texts therefore meet in one bucket per third. Where a bucket is
+crowded, say by a common first name, the shared third is cut out: the rests are still within two edits, so they are
+bucketed again in the same way. No text is thus compared with more than a bounded number of others per bucket.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.operators.joins import lookup
+from lastro.operators.joins import Measured, lookup
+from lastro.operators.summaries import stack
+from lastro.storage.workspace import checkpoint
 
 MAX_EDITS = 2
-_CROWDED_BLOCK = 2_000
-_FEW_SEGMENTS = 3
-_MANY_SEGMENTS = 6
+_BUCKET_TEXTS = 128
 # Equal texts travel together in bundles of about this many ids, and each pair of bundles is expanded apart.
-_BUNDLE = 128
+_BUNDLE_IDS = 128
 
+# Which third is untouched, and how far edits before it can have moved it in a text that grew by `growth`.
+_THIRDS = "array((0, 0), (1, 0), (2, 0))"
+_MOVED_THIRDS = "array((0, 0), (1, -1), (1, 0), (1, 1), (2, growth AS col2))"
 
-def near_pairs(rows: DataFrame, crowded_block: int = _CROWDED_BLOCK, bundle: int = _BUNDLE) -> DataFrame:
+
+def near_pairs(rows: DataFrame, bucket_texts: int = _BUCKET_TEXTS, bundle_ids: int = _BUNDLE_IDS) -> DataFrame:
     """For rows (`id`, `block`, `text`): each pair `id_a` < `id_b` of one `block` with its edit `distance`.
 
-    `rows` has no nulls and is read several times, so checkpoint it if it is costly.
+    `rows` has no nulls and is read twice, so checkpoint it if it is costly.
     """
-    block_sizes = rows.groupBy("block").agg(F.count("*").alias("block_size")).where("block_size > 1")
-    frequent = rows.groupBy("block", "text").count().where(F.col("count") > bundle)
-    part = F.coalesce(F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / bundle)), F.lit(0))
-    bundles = (
-        lookup(lookup(rows, block_sizes, "block", how="inner"), frequent, "block", "text")
-        .groupBy("block", "text", (F.col("block_size") > crowded_block).alias("is_crowded"), part.alias("part"))
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    )
-
-    shorter = _signatures(bundles, edited=False).toDF("signature", "block", "text_a", "ids_a")
-    longer = _signatures(bundles, edited=True).toDF("signature", "block", "text_b", "ids_b")
-    one_way = (F.length("text_a") < F.length("text_b")) | (F.col("ids_a")[0] <= F.col("ids_b")[0])
-    # Spark's size estimate ignores the explosion into signatures, so it must not broadcast on its word.
+    bundles = checkpoint(_bundles(rows, bundle_ids))
     matches = (
-        longer.join(shorter.hint("merge"), ["signature", "block"])
-        .where(one_way)
+        stack(_candidates(bundles, bucket_texts))
+        .where("length(text_a) < length(text_b) OR ids_a[0] <= ids_b[0]")
         .select("block", "ids_a", "ids_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
     return (
-        matches.withColumn("same_bundle", F.col("ids_a")[0] == F.col("ids_b")[0])
+        matches.withColumn("same_bundle", F.expr("ids_a[0] = ids_b[0]"))
         .withColumn("a", F.explode("ids_a"))
         .withColumn("b", F.explode("ids_b"))
         .where("a < b OR NOT same_bundle")
@@ -57,42 +49,57 @@ def near_pairs(rows: DataFrame, crowded_block: int = _CROWDED_BLOCK, bundle: int
     )
 
 
-def _edit_shapes(segments: int, edited: bool) -> Column:
-    """Every way for edits to fall into two segments, with how far they move the text between and after them."""
-    shapes = []
-    for first, second in combinations(range(segments), 2):
-        if not edited:
-            moves = [(0, 0)]
-        elif second == first + 1:
-            moves = [(0, growth) for growth in range(MAX_EDITS + 1)]
-        else:
-            moves = [(one, one + other) for one in (-1, 0, 1) for other in (-1, 0, 1) if one + other >= 0]
-        shapes += [f"struct({segments}, {first}, {second}, {shift}, {growth})" for shift, growth in moves]
-    return F.expr(f"array({', '.join(shapes)})")
-
-
-def _signatures(bundles: DataFrame, edited: bool) -> DataFrame:
-    """Signatures of each text as it stands or, if `edited`, of any no longer text it could be an edit of."""
-    shapes = F.when(F.col("is_crowded"), _edit_shapes(_MANY_SEGMENTS, edited)).otherwise(
-        _edit_shapes(_FEW_SEGMENTS, edited)
-    )
-    shaped = bundles.withColumn("length", F.length("text")).select(
-        "*", F.inline(shapes).alias("segments", "first", "second", "shift", "growth")
+def _bundles(rows: DataFrame, size: int) -> DataFrame:
+    frequent = rows.groupBy("block", "text").count().where(F.col("count") > size)
+    part = F.zeroifnull(F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / size)))
+    return (
+        lookup(rows, frequent, "block", "text")
+        .groupBy("block", "text", part.alias("part"))
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    first, second, segments = F.col("first"), F.col("second"), F.col("segments")
-    length = F.col("length") - F.col("growth")
-
-    def untouched(start: Column, end: Column, moved_by: Column) -> Column:
-        begin, stop = (F.floor(segment * length / segments).cast("int") for segment in (start, end))
-        return F.substring("text", begin + moved_by + 1, stop - begin)
-
-    signature = F.xxhash64(
-        "block",
-        length,
-        first,
-        second,
-        untouched(F.lit(0), first, F.lit(0)),
-        untouched(first + 1, second, F.col("shift")),
-        untouched(second + 1, segments, F.col("growth")),
+
+
+def _candidates(bundles: DataFrame, bucket_texts: int) -> Iterator[DataFrame]:
+    """Pairs of bundles that share a bucket, the shorter text first; one frame per depth of bucketing."""
+    start = bundles.selectExpr("*", "xxhash64(block) AS bucket", "text AS rest")
+    shorter = start.withColumn("growth", F.lit(0))
+    longer = start.withColumn("growth", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
+    while True:
+        shorter, longer = _by_thirds(shorter, _THIRDS), _by_thirds(longer, _MOVED_THIRDS)
+        # Once their rests are this short, a bucket's texts are all near each other and must be paired anyway.
+        divisible = shorter.where(f"part = 0 AND length(rest) > {MAX_EDITS}")
+        crowded = Measured.of(divisible.groupBy("bucket").count().where(F.col("count") > bucket_texts))
+        if crowded.rows == 0:
+            yield _paired(shorter, longer)
+            return
+        yield _paired(*(lookup(side, crowded.for_join(), "bucket", how="left_anti") for side in (shorter, longer)))
+        shorter, longer = (
+            checkpoint(lookup(side, crowded.for_join(), "bucket", how="left_semi")) for side in (shorter, longer)
+        )
+
+
+def _by_thirds(side: DataFrame, thirds: str) -> DataFrame:
+    """Move each row into one finer bucket per way in which a third of its `rest` can be untouched."""
+    return (
+        side.selectExpr("*", "length(rest) - growth AS length", f"inline({thirds}) AS (third, shift)")
+        .selectExpr(
+            "*",
+            "int(third * length DIV 3) + shift AS start",
+            "int((third + 1) * length DIV 3 - third * length DIV 3) AS size",
+        )
+        .where("length >= 0 AND start >= 0 AND (third <> 1 OR growth - shift <= 1)")
+        .withColumns(
+            {
+                "bucket": F.expr("xxhash64(bucket, length, third, substr(rest, start + 1, size))"),
+                "rest": F.expr("left(rest, start) || substr(rest, start + size + 1)"),
+            }
+        )
+        .select(side.columns)
     )
-    return shaped.select(signature, "block", "text", "ids")
+
+
+def _paired(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    first = shorter.selectExpr("bucket", "block", "text AS text_a", "ids AS ids_a")
+    second = longer.selectExpr("bucket", "block", "text AS text_b", "ids AS ids_b")
+    # Spark's size estimate ignores the explosion into buckets, so it must not broadcast on its word.
+    return second.join(first.hint("merge"), ["bucket", "block"])

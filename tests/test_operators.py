@@ -151,7 +151,7 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("options", [{}, {"crowded_block": 10, "bundle": 3}])
+@pytest.mark.parametrize("options", [{}, {"bucket_texts": 4, "bundle_ids": 3}])
 def test_near_pairs_equal_comparing_every_pair(spark, options):
     rng = random.Random(4)
 
