@@ -28,7 +28,8 @@ logger = logging.getLogger(__name__)
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Extract, transform and load a folder of delivered files, resuming a stopped run."""
-    return run_etl(spark, FolderDeliveries(spark, options.input_dir), options.output_dir, options.as_of)
+    deliveries = FolderDeliveries(spark, options.input_dir)
+    return run_etl(spark, deliveries, options.output_dir, options.as_of, options.time_format)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -39,7 +40,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Turn the extracted stage into the treated stage."""
-    stage = transform(spark, options.output_dir, options.as_of)
+    stage = transform(spark, options.output_dir, options.as_of, options.time_format)
     return table_shapes(stage.tables(*stage.folders))
 
 
@@ -80,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output_dir", help="folder for the stages and the CSV tables")
         if action in (_etl, _transform):
             command.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+            command.add_argument(
+                "--time-format", action="append", default=[], help="a further layout of times, such as dd/MM/yyyy HH:mm"
+            )
 
     runner = _add_command(commands, "run", _run)
     runner.set_defaults(action=_run)

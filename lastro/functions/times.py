@@ -49,10 +49,17 @@ def utc_instant(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(zoned.try_cast("timestamp_ltz"), *others)
 
 
-def wall_clock(text: ColumnOrName) -> Column:
-    """Time text as the clock showed it: the zone is dropped, not converted."""
+def wall_clock(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """Time text as the clock showed it: the zone is dropped, not converted. `formats` are as in `utc_instant`."""
     text = as_column(text)
-    return F.when(_laid_out(text, f"{_DATE}(?:{_TIME}{_ZONE}?)?"), text).try_cast("timestamp_ntz")
+    laid_out = F.when(_laid_out(text, f"{_DATE}(?:{_TIME}{_ZONE}?)?"), text)
+    others = (utc_text(utc_instant(text, formats)),) if formats else ()
+    return F.coalesce(laid_out, *others).try_cast("timestamp_ntz")
+
+
+def utc_text(instant: ColumnOrName) -> Column:
+    """An instant as time text on the UTC clock, empty for null. A cast would use the session's clock."""
+    return F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
 
 def calendar_day(text: ColumnOrName) -> Column:

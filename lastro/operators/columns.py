@@ -42,8 +42,7 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
 
 def _as_time_text(frame: DataFrame, column: str) -> Column:
     if isinstance(frame.schema[column].dataType, TimestampType):
-        options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        return F.to_csv(F.struct(column), options)
+        return times.utc_text(column)
     return F.col(column).cast("string")
 
 
@@ -54,9 +53,9 @@ def with_instant(frame: DataFrame, column: str, formats: Sequence[str] = ()) ->
     return evaluate_once(frame, column, times.utc_instant(_as_time_text(frame, column), formats))
 
 
-def with_wall_clock(frame: DataFrame, column: str) -> DataFrame:
+def with_wall_clock(frame: DataFrame, column: str, formats: Sequence[str] = ()) -> DataFrame:
     """Turn a column of time text, dates or instants into naive timestamps. Instants show their UTC clock."""
-    return frame.withColumn(column, times.wall_clock(_as_time_text(frame, column)))
+    return frame.withColumn(column, times.wall_clock(_as_time_text(frame, column), formats))
 
 
 def with_day(frame: DataFrame, column: str) -> DataFrame:

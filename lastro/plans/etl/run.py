@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,33 +13,40 @@ from lastro.functions import money, times
 from lastro.operators.summaries import labelled, stack
 from lastro.plans.etl.extract import EXTRACTED, extract
 from lastro.plans.etl.load import load
-from lastro.plans.etl.transform import TREATED, transform
+from lastro.plans.etl.transform import TREATED, made_from, transform
 from lastro.sources.deliveries import Deliveries
 from lastro.sources.tables import read_table
-from lastro.storage.store import Store
+from lastro.storage.store import Snapshot, Store
 from lastro.storage.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
 
-def run_etl(spark: SparkSession, deliveries: Deliveries, output_dir: str, as_of: datetime = times.AS_OF) -> DataFrame:
+def run_etl(
+    spark: SparkSession,
+    deliveries: Deliveries,
+    output_dir: str,
+    as_of: datetime = times.AS_OF,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
     """Extract, transform and load, and return control totals of the seven exports as read back.
 
     Each stage notes what it was made from. A stage already stored under `output_dir` is used again if it was
-    made from the same files and time, so a stopped run resumes and a changed input never gives stale output.
+    made from the same files and options, so a stopped run resumes and a changed input never gives stale output.
     Whatever goes wrong in a stage is raised, and no later stage starts.
     """
+    extracted, treated = (Store(spark, f"{output_dir}/{stage}").current for stage in (EXTRACTED, TREATED))
     files = deliveries.fingerprint()
-    if not _is_finished(Store(spark, f"{output_dir}/{EXTRACTED}"), files=files):
-        extract(spark, deliveries, output_dir, files=files)
-    if not _is_finished(Store(spark, f"{output_dir}/{TREATED}"), files=files, as_of=as_of.isoformat()):
-        transform(spark, output_dir, as_of, files=files)
+    if not _is_finished(extracted, {"files": files}):
+        extracted = extract(spark, deliveries, output_dir, files=files)
+    if not _is_finished(treated, made_from(extracted, as_of, time_formats)):
+        transform(spark, output_dir, as_of, time_formats)
     return control_totals(load(spark, output_dir))
 
 
-def _is_finished(stage: Store, **made_from: str) -> bool:
-    is_finished = all(stage.current.notes.get(key) == value for key, value in made_from.items())
-    logger.info("%s %s", "Keeping" if is_finished else "Building", stage.current.root)
+def _is_finished(stage: Snapshot, wanted: Mapping[str, object]) -> bool:
+    is_finished = all(stage.notes.get(key) == value for key, value in wanted.items())
+    logger.info("%s %s", "Keeping" if is_finished else "Building", stage.root)
     return is_finished
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +32,19 @@ def require_inputs(columns: Mapping[str, Collection[str]]) -> None:
     require(columns, *(step.REQUIRED for step in (branches, customers, employees, accounts, proposals, transactions)))
 
 
-def treat_all(tables: Mapping[str, DataFrame], as_of: datetime = times.AS_OF) -> dict[str, DataFrame]:
+def treat_all(
+    tables: Mapping[str, DataFrame], as_of: datetime = times.AS_OF, time_formats: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """The seven treated tables, from the seven raw ones. Branch and account keys must be unique."""
     require_inputs({name: frame.columns for name, frame in tables.items()})
     treatments = {
         "agencias": lambda rows: branches.treat_branches(rows, tables["contas"], tables["transacoes"]),
-        "clientes": lambda rows: customers.treat_customers(rows, as_of),
+        "clientes": lambda rows: customers.treat_customers(rows, as_of, time_formats),
         "colaborador_agencia": lambda rows: rows,
         "colaboradores": employees.treat_employees,
         "contas": accounts.treat_accounts,
         "propostas_credito": proposals.treat_proposals,
-        "transacoes": lambda rows: transactions.treat_transactions(rows, tables["contas"]),
+        "transacoes": lambda rows: transactions.treat_transactions(rows, tables["contas"], time_formats=time_formats),
     }
     # Some treatments compute their group figures straight away.
     treated = concurrently(tables["contas"].sparkSession, lambda name: treatments[name](tables[name]), treatments)
@@ -57,7 +59,9 @@ def split_by_key_health(frame: DataFrame, key: str) -> tuple[DataFrame, DataFram
     return checked.where(is_sound).drop("_rows"), checked.where(~is_sound).drop("_rows")
 
 
-def transform(spark: SparkSession, output_dir: str, as_of: datetime = times.AS_OF, **notes: object) -> Snapshot:
+def transform(
+    spark: SparkSession, output_dir: str, as_of: datetime = times.AS_OF, time_formats: Sequence[str] = ()
+) -> Snapshot:
     """Replace the treated stage under `output_dir` by the treatment of the extracted stage there.
 
     Delivered keys cannot be trusted: branches and accounts with a null or repeated one are stored apart, as
@@ -68,8 +72,17 @@ def transform(spark: SparkSession, output_dir: str, as_of: datetime = times.AS_O
     require_inputs(extracted.notes["delivered"])
     for name in _JOINED_TABLES:
         tables[name], set_aside[f"{name}_quarentena"] = split_by_key_health(tables[name], key_column(name))
-    change = Change(replace={**treat_all(tables, as_of), **set_aside})
-    return Store(spark, f"{output_dir}/{TREATED}").commit(change, as_of=as_of.isoformat(), **notes)
+    change = Change(replace={**treat_all(tables, as_of, time_formats), **set_aside})
+    return Store(spark, f"{output_dir}/{TREATED}").commit(change, **made_from(extracted, as_of, time_formats))
+
+
+def made_from(extracted: Snapshot, as_of: datetime, time_formats: Sequence[str]) -> dict[str, object]:
+    """Everything that the content of a treated stage depends on, as the stage notes it."""
+    return {
+        "extracted_folders": dict(extracted.folders),
+        "as_of": as_of.isoformat(),
+        "time_formats": list(time_formats),
+    }
 
 
 def store_treated(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> Snapshot:

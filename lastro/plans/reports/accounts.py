@@ -1,4 +1,4 @@
-"""Statements, and accounts that have fallen silent."""
+"""Statements, and accounts that have fallen silent. Repeated rows count once."""
 
 from __future__ import annotations
 

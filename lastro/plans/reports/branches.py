@@ -1,4 +1,8 @@
-"""Branches over time, by region, and in relation to each other."""
+"""Branches over time, by region, and in relation to each other.
+
+The monthly and regional figures count repeated rows, like the branch scorecard. Transfers and attribution over time
+count each transaction once.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Customers across their accounts, transactions and credit."""
+"""Customers across their accounts, transactions and credit. Repeated rows count once throughout."""
 
 from __future__ import annotations
 

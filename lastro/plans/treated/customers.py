@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,15 @@ from lastro.storage.csv_export import export_csv
 REQUIRED = {"clientes": ("endereco", "data_inclusao")}
 
 
-def treat_customers(customers: DataFrame, as_of: datetime = times.AS_OF) -> DataFrame:
+def treat_customers(customers: DataFrame, as_of: datetime = times.AS_OF, time_formats: Sequence[str] = ()) -> DataFrame:
     """Merge the name, spell out the type, parse both dates, and add state, tenure in months and age.
 
     The state comes from the free-text address. The name, type and age steps are skipped where the table lacks
-    their columns. It is a single projection, without any exchange.
+    their columns. `time_formats` are further layouts for `data_inclusao`, as in `times.utc_instant`.
     """
     require({"clientes": customers.columns}, REQUIRED)
     located = recode(customers.withColumn("uf", text.state_code("endereco")), "uf", STATE_NAMES)
-    treated = with_wall_clock(merge_name(recode(located, "tipo_cliente", PARTY_TYPES)), "data_inclusao")
+    treated = with_wall_clock(merge_name(recode(located, "tipo_cliente", PARTY_TYPES)), "data_inclusao", time_formats)
     treated = treated.withColumn("tempo_como_cliente_meses", times.tenure_months("data_inclusao", as_of))
     if "data_nascimento" not in customers.columns:
         return treated

@@ -155,17 +155,19 @@ def test_extract_reports_every_expected_file_and_loses_no_column(spark, tmp_path
 def test_the_command_line_runs_the_stages_on_a_plain_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
     noted = delivered("contas", [dict(BANK["contas"][0], nota="ok")], [*delivered_columns("contas"), "nota"])
-    for name, content in (small_delivery() | {"contas.csv": noted}).items():
+    local_times = delivered("transacoes", [{"cod_transacao": 1, "data_transacao": "17/08/2023 14:05"}])
+    for name, content in (small_delivery() | {"contas.csv": noted, "transacoes.csv": local_times}).items():
         (tmp_path / "in" / name).write_bytes(content)
     output_dir = str(tmp_path / "out")
 
     main(["extract", str(tmp_path / "in"), output_dir])
-    main(["transform", output_dir, "--as-of", "2025-01-01 12:00"])
+    main(["transform", output_dir, "--as-of", "2025-01-01 12:00", "--time-format", "dd/MM/yyyy HH:mm"])
     main(["load", output_dir])
 
     report = Store(spark, f"{output_dir}/{EXTRACTED}").current.table(FILE_REPORT)
     assert rows_of(report.select("folder", "status").distinct()) == [(str(tmp_path / "in"), "loaded")]
     assert column_by_key(spark.read.csv(f"{output_dir}/contas_tratado", header=True), "nota") == {"1": "ok"}
+    assert column_by_key(spark.read.csv(f"{output_dir}/transacoes_tratado", header=True), "mes_ano") == {"1": "2023-08"}
 
 
 def test_the_command_line_passes_options_to_a_job(spark, sample_dir, tmp_path):

@@ -61,7 +61,8 @@ def test_anything_else_is_unreadable(spark):
 
 def test_further_layouts_can_be_named(spark, any_zone):
     expected = {"17/08/2023 14:05": datetime(2023, 8, 17, 14, 5), "2023-08-17": datetime(2023, 8, 17), "x": None}
-    assert evaluate(spark, times.utc_instant("value", ["dd/MM/yyyy HH:mm"]), expected) == expected
+    for parse in (times.utc_instant, times.wall_clock):
+        assert evaluate(spark, parse("value", ["dd/MM/yyyy HH:mm"]), expected) == expected
 
 
 def test_months_are_utc_months(spark, any_zone):
