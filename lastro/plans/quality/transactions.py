@@ -49,31 +49,36 @@ def reconcile_volumes(
     transactions: DataFrame, accounts: DataFrame, branches: DataFrame, limit: float = money.CLIP_LIMIT
 ) -> DataFrame:
     """Per month: the amounts that reach a branch, those that do not, what clipping took and what copies added."""
-    entries = (
+    booked, clipped = money.cents("valor_transacao"), money.cents(money.clip("valor_transacao", limit))
+    account_months = (
         ledger.with_month(transactions, "data_transacao")
-        .groupBy("cod_transacao", "num_conta", "month", "valor_transacao")
+        .groupBy("cod_transacao", "num_conta", "month", booked.alias("booked"), clipped.alias("clipped"))
         .agg(F.count("*").alias("copies"))
+        .groupBy("num_conta", "month")
+        .agg(
+            F.expr("sum(booked * copies) AS booked"),
+            F.expr("sum(clipped * copies) AS clipped"),
+            F.expr("sum(clipped * (copies - 1)) AS copied"),
+        )
     )
     routes = lookup(accounts, branches.selectExpr("cod_agencia", "true AS is_known"), "cod_agencia").selectExpr(
         "num_conta", "is_known IS NOT NULL AS has_branch"
     )
-    routed = lookup(entries, routes, "num_conta").withColumns(
-        {"booked": money.cents("valor_transacao"), "clipped": money.cents(money.clip("valor_transacao", limit))}
-    )
 
     def total(cents: str) -> Column:
         return money.reais(F.sum(F.expr(cents)))
 
     return (
-        routed.groupBy("month")
+        lookup(account_months, routes, "num_conta")
+        .groupBy("month")
         .agg(
             times.month_label("month").alias("mes_ano"),
-            total("IF(has_branch, booked * copies, 0)").alias("branch_total"),
-            total("IF(NOT has_branch, booked * copies, 0)").alias("no_branch_total"),
-            total("IF(has_branch IS NULL, booked * copies, 0)").alias("no_account_total"),
-            total("(booked - clipped) * copies").alias("clipped_away"),
-            total("clipped * copies").alias("monthly_total"),
-            total("clipped * (copies - 1)").alias("copy_total"),
+            total("IF(has_branch, booked, 0)").alias("branch_total"),
+            total("IF(NOT has_branch, booked, 0)").alias("no_branch_total"),
+            total("IF(has_branch IS NULL, booked, 0)").alias("no_account_total"),
+            total("booked - clipped").alias("clipped_away"),
+            total("clipped").alias("monthly_total"),
+            total("copied").alias("copy_total"),
         )
         .drop("month")
     )

@@ -1,5 +1,6 @@
 """Every job that SQL can state, against that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,13 +12,17 @@ from tests.odd_bank import odd_bank
 from tests.support import CLUSTER_LIKE, assert_same, run_sql, write_tables
 
 STATEMENTS = statements()
+# Cross joins, row-at-a-time Python, and windows without a partition.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
 
 
 def run_all(spark, data_dir):
     """A finished future of (result, expected) per job. Small jobs mostly wait for planning, so several run at once."""
 
     def run(name):
-        return JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+        frame = JOBS[name](spark, data_dir)
+        assert not UNSCALABLE.search(frame._jdf.queryExecution().executedPlan().toString())
+        return frame.toArrow(), run_sql(data_dir, STATEMENTS[name])
 
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in STATEMENTS}
