@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.codes import CLOSED
+from lastro.operators.joins import Measured, lookup
 from lastro.operators.timeline import Timeline, summed
 from lastro.plans.treated.accounts import treat_accounts
 from lastro.schemas import COLUMN_TYPES
@@ -45,15 +46,22 @@ class AccountTable:
         """Let each account's latest change, by time and then code, replace its row if that is older."""
         stored = self._store.current.table(ACCOUNTS)
         arriving = treat_accounts(changes).withColumn("is_closed", F.col("operacao") == CLOSED)
-        latest = F.max_by(F.struct(*stored.columns[1:]), F.struct("data_alteracao", "cod_alteracao"))
-        merged = stored.union(arriving.select(stored.columns)).groupBy("num_conta").agg(latest.alias("latest"))
-        self._store.commit(Change(replace={ACCOUNTS: merged.select("num_conta", "latest.*")}))
+        winners = Measured.of(_latest(arriving.select(stored.columns)))
+        # While a batch is small enough to broadcast, the accounts that it does not touch are not shuffled.
+        touched = lookup(stored, winners.for_join(), "num_conta", how="left_semi")
+        untouched = lookup(stored, winners.for_join(), "num_conta", how="left_anti")
+        self._store.commit(Change(replace={ACCOUNTS: untouched.union(_latest(touched.union(winners.frame)))}))
 
     def read(self) -> DataFrame:
         """The open accounts, each with the code of the change that last touched it."""
         return self._store.current.table(ACCOUNTS).where("NOT is_closed").select("num_conta", *_STATE, "cod_alteracao")
 
 
+def _latest(states: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*states.columns[1:]), F.struct("data_alteracao", "cod_alteracao"))
+    return states.groupBy("num_conta").agg(latest.alias("latest")).select("num_conta", "latest.*")
+
+
 def log_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     """The whole change log as `count` consecutive stretches, in the order it was logged."""
     first, last = changes.agg(F.min("cod_alteracao"), F.max("cod_alteracao")).first()

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lastro.codes import PARTY_TYPES, STATE_NAMES
 from lastro.functions import text, times
 from lastro.operators.columns import merge_name, recode, with_day, with_wall_clock
-from lastro.operators.joins import lookup
 from lastro.schemas import require
 from lastro.sources.tables import read_table
 from lastro.storage.csv_export import export_csv
@@ -36,9 +35,9 @@ def treat_customers(customers: DataFrame, as_of: datetime = times.AS_OF, time_fo
 
 def first_customers(customers: DataFrame, count: int = 5, as_of: datetime = times.AS_OF) -> DataFrame:
     """The treated customers with the smallest codes. Only those few are treated."""
-    # The limit bounds this broadcast, and finding the codes reads only their column.
-    smallest = F.broadcast(customers.select("cod_cliente").orderBy("cod_cliente").limit(count))
-    return treat_customers(lookup(customers, smallest, "cod_cliente", how="left_semi"), as_of)
+    # Finding the codes reads only their column, and filtering by them then skips nearly all files.
+    smallest = customers.select("cod_cliente").orderBy("cod_cliente").take(count)
+    return treat_customers(customers.where(F.col("cod_cliente").isin([code for (code,) in smallest])), as_of)
 
 
 def customer_profile(

@@ -93,6 +93,15 @@ def test_files_in_folders_read_the_same_whole_or_split_over_tasks(spark, tmp_pat
         assert (grids.count() > 2 * len(contents)) == (large_file_bytes == 0)
 
 
+def test_a_folder_fingerprint_follows_its_files(spark, tmp_path):
+    fingerprints = []
+    for name, content in (("contas.csv", "a"), ("contas.csv", "a,b"), ("agencias.csv", "")):
+        (tmp_path / name).write_text(content)
+        fingerprints.append(FolderDeliveries(spark, str(tmp_path)).fingerprint())
+    assert len(set(fingerprints)) == 3
+    assert FolderDeliveries(spark, str(tmp_path)).fingerprint() == fingerprints[-1]
+
+
 def test_fields_bind_by_name_and_bad_files_are_reported(spark, tmp_path):
     content = b'extra,valor_transacao,descricao,cod_transacao\nx,"12,5", NA,1\nx,-3.5,"NA",2.0\nx,N/A\n'
     files = file_rows({"transacoes.csv": content, "transacoes.csv.bak": content}, {"transacoes.csv": content + b'"'})
