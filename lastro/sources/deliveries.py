@@ -21,6 +21,7 @@ from lastro.sources.workbooks import workbook_grids
 # Workbooks always are: the format limits a sheet to about a million rows.
 LARGE_FILE_BYTES = 16 * 2**20
 _PIECES_PER_LIMIT = 32
+_USUAL_COMPRESSION = 5
 
 
 class Deliveries:
@@ -51,7 +52,8 @@ class Deliveries:
 
     def _csv_grids(self, is_wanted: Column) -> DataFrame:
         files, is_large = self._files.where(is_wanted), F.length("conteudo") > self._limit
-        if estimated_bytes(files) <= self._limit or files.where(is_large).count() == 0:
+        # Looking for large files takes a scan, which is spared where the whole table is too small to hold one.
+        if estimated_bytes(files) * _USUAL_COMPRESSION <= self._limit or files.where(is_large).count() == 0:
             return csv_grids(files)
         pieces = pieces_of_bytes(files.where(is_large), self._limit // _PIECES_PER_LIMIT + 1)
         return csv_grids(files.where(~is_large)).unionByName(large_csv_grids(pieces))
@@ -77,6 +79,7 @@ class FolderDeliveries(Deliveries):
         if listed := [{"path": path, "nome_arquivo": posixpath.basename(path)} for path in whole.inputFiles()]:
             empty = _identified(small_table(spark, listed)).join(files, "cod_arquivo", "left_anti")
             files = files.unionByName(empty.selectExpr("*", "0L AS size", "X'' AS conteudo"), allowMissingColumns=True)
+
         # A text scan finds no line in a lone byte order mark, so such a file is never large.
         super().__init__(files, max(large_file_bytes, len(BOM_UTF8)))
 
@@ -99,7 +102,7 @@ class FolderDeliveries(Deliveries):
 def _identified(files: DataFrame) -> DataFrame:
     """Add each file's `folder`, and codes for file and delivery that are hashes of their paths."""
     # Listings and scans spell the same URI with different numbers of slashes.
-    readable = F.expr("url_decode(replace(regexp_replace(path, '^file:/+', '/'), '+', '%2B'))")
+    readable = F.expr("url_decode(replace(regexp_replace(replace(path, ':///', ':/'), '^file:', ''), '+', '%2B'))")
     folder = F.regexp_replace(readable, "/[^/]*$", "")
     codes = {"cod_arquivo": F.xxhash64(readable), "cod_remessa": F.xxhash64(folder)}
     return files.withColumns({**codes, "folder": folder})

@@ -11,7 +11,8 @@ from lastro.schemas import MissingInputError
 from lastro.sources.grids import SKIPPED_FILES
 from lastro.statements import statement
 from lastro.storage.files import Folder
-from lastro.storage.store import Store
+from lastro.storage.store import Change, Store
+from lastro.streaming.alerts import ALERTS, stream_liquidity_alerts
 from lastro.streaming.bursts import stream_account_bursts
 from lastro.streaming.files import stream_file_ingest
 from lastro.streaming.totals import SET_ASIDE, stream_branch_volume, stream_monthly_totals
@@ -122,6 +123,21 @@ def test_sample_proposal_files(spark, sample_dir):
     assert_same_rows(stream_file_ingest(spark, sample_dir).drop("recebido_em", "data_proposta"), expected)
 
 
+def test_a_stream_continues_after_its_log_was_compacted(spark, tmp_path):
+    write_tables(tmp_path, contas=[{"num_conta": 1, "saldo_disponivel": 1.0}])
+    first, second, third = ([{"cod_transacao": code, "num_conta": 1, "valor_transacao": 5.0}] for code in (1, 2, 3))
+    arrive(tmp_path, "transacoes", first, second)
+    stream_liquidity_alerts(spark, tmp_path, output_dir=tmp_path / "out", files_per_batch=1)
+
+    store = Store(spark, tmp_path / "out")
+    compacted = store.commit(Change(replace={ALERTS: store.current.table(ALERTS)}), **store.current.notes)
+    assert len(compacted.folders[ALERTS]) == 1
+
+    arrive(tmp_path, "transacoes", first + third)
+    alerts = stream_liquidity_alerts(spark, tmp_path, output_dir=tmp_path / "out")
+    assert rows_of(alerts.select("cod_transacao")) == [(1,), (2,), (3,)]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     with pytest.raises(MissingInputError, match="transacoes"):
         stream_monthly_totals(spark, tmp_path)
