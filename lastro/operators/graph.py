@@ -70,14 +70,18 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _stars(ends: np.ndarray) -> pa.RecordBatch:
     """The same connections as the 2 x n edge array, with each node pointing at the smallest it reaches."""
     nodes, index = np.unique(ends.astype(np.int64).ravel(), return_inverse=True)
-    left, right = index.reshape(ends.shape)
-    root = np.arange(len(nodes))
+    root = united(np.arange(len(nodes)), *index.reshape(ends.shape))
+    members = root != np.arange(len(nodes))
+    return pa.record_batch([nodes[members], nodes[root[members]]], names=["node", "peer"])
+
+
+def united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Update `root`, the smallest position in each position's set, with the links `left[i]` - `right[i]`."""
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root[root] != root).any():
             root = root[root]
-    members = root != np.arange(len(nodes))
-    return pa.record_batch([nodes[members], nodes[root[members]]], names=["node", "peer"])
+    return root
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame, max_hops: int) -> DataFrame:
