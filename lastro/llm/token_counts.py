@@ -25,9 +25,9 @@ UNKNOWN = 0
 _ROOT = 0
 # In the trie, pieces that begin a word begin with a space, which no word holds.
 _WORD_START = " "
-# SentencePiece's mark for the start of a word, and its pieces that stand for no text of their own.
+# SentencePiece's mark for the start of a word, and its pieces that stand for no part of a word.
 _SENTENCEPIECE_START = "▁"
-_SENTENCEPIECE_SPECIAL = re.compile(r"<unk>|</?s>|<0x[0-9A-F]{2}>")
+_SENTENCEPIECE_SPECIAL = re.compile(r"<unk>|</?s>|<0x[0-9A-F]{2}>|.+▁.*")
 
 
 class PieceAutomaton:
