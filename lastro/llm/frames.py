@@ -6,6 +6,7 @@ import math
 import pickle
 import sys
 from collections.abc import Callable, Iterator, Mapping
+from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _LEAST_TASK_BYTES, _FULL_TASK_BYTES = 2**19, 2**23
 
+Batch = TypeVar("Batch")
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the operators expect, where the session's owner has not chosen otherwise."""
@@ -71,11 +74,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return restored(frame, {name: F.col("new")[name] for name in frame.schema["new"].dataType.names})
 
 
+def frugally(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Hand what one batch has freed back to the system before the next. Arrow would keep it, also in idle workers."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def batch_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that hands `function` one Arrow batch of values at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, batches)
+        return map(function, frugally(batches))
 
     return F.arrow_udf(apply, result_type)
 

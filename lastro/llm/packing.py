@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.arrays import bounds, to_blobs
-from lastro.llm.frames import parts, share
+from lastro.llm.frames import frugally, parts, share
 from lastro.llm.subwords import TextEncoder
 
 _PIECE_FIGURES = ("start", "length", "doc_tokens", "sequence_id", "offset")
@@ -36,7 +36,7 @@ class Packer:
     capacity: int = 2048
     attention_parity: float = 12288
     slack: float = 0.005
-    pool_tokens: int = 2**22
+    pool_tokens: int = 2**20
 
     def cost(self, length: int) -> float:
         """The estimated cost of a piece, in units of the dense work for one token."""
@@ -86,7 +86,7 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, end_id: int, packer: P
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used_ids = 0
-        for task, doc_ids, tokens, lengths in _pools(batches, shared.value, end_id, packer.pool_tokens):
+        for task, doc_ids, tokens, lengths in _pools(frugally(batches), shared.value, end_id, packer.pool_tokens):
             sequence, offset, document, start, length = np.array(packer.assign(lengths.tolist())).T
             firsts = bounds(lengths)[document] + start
             ids = np.concatenate([tokens[first:end] for first, end in zip(firsts, firsts + length)])

@@ -78,14 +78,14 @@ class WordEncoder(TextEncoder):
     The ids equal those of the whole text for tokenizers that drop white space.
     """
 
+    def __init__(self, file: str):
+        super().__init__(file)
+        self._memo = WordMemo()
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return self.encode_coded(*coded_words(texts))
 
     def encode_coded(self, distinct: pa.Array, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts that `coded_words` has split already."""
-        ids, per_word = from_blobs(self._memo(distinct).take(codes), self._id_type)
+        ids, per_word = from_blobs(self._memo.lookup(distinct, self._encode).take(codes), self._id_type)
         return ids, row_sums(per_word, counts)
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode)

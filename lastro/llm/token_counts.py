@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterable
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,7 @@ class PieceAutomaton:
         ends = {self._insert(_WORD_START + piece) for piece in beginning} | set(map(self._insert, continuing))
         self._failure: list[int | None] = [None] * len(self._children)
         self._popped = [0] * len(self._children)
+        self._memo = WordMemo()
 
         waiting = deque([_ROOT])
         while waiting:
@@ -74,14 +74,13 @@ class PieceAutomaton:
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """The words, tokens and unknown words of each text."""
         distinct, codes, words = coded_words(texts)
-        pieces = self._memo(distinct).to_numpy()[codes]
+        pieces = self._memo.lookup(distinct, self._count_words).to_numpy()[codes]
         unknown = row_sums(pieces == UNKNOWN, words)
         columns = [words, row_sums(pieces, words) + unknown, unknown]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_tokens", "n_unknown"])
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: pa.array(np.fromiter(map(self.count, words.to_numpy(False)), np.int32)))
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(np.fromiter(map(self.count, words.to_numpy(zero_copy_only=False)), np.int32))
 
     def _insert(self, piece: str) -> int:
         node = _ROOT

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lastro.llm.arrays import bounds, from_blobs, row_sums
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+_PAGE_WORDS = 2**15
 
 
 def words_of(text: Column | str) -> Column:
@@ -55,34 +57,56 @@ def spaced_bytes(words: pa.Array) -> tuple[bytes, np.ndarray]:
 class WordMemo:
     """Remembers the results of a costly function of words, for as many as fit into `max_bytes`.
 
-    A corpus repeats its words so often that few lookups miss. When the memo is full, it forgets the half that
-    went unused the longest.
+    A corpus repeats its words so often that few lookups miss. Each batch's new words form a page of their own, so
+    the memo is never copied as a whole. When it is full, it forgets the half that went unused the longest.
     """
 
-    def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
-        self._function, self._max_bytes = function, max_bytes
-        self._words = pa.array([], pa.string())
-        self._results = function(self._words)
-        self._last_use, self._clock = np.empty(0, np.int32), 0
-
-    def __call__(self, distinct: pa.Array) -> pa.Array:
-        """The function's result for each of the `distinct` words."""
-        distinct = distinct.cast(pa.string())
-        asked_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(asked_at >= 0)
-        slots = np.full(len(distinct), -1)
-        slots[asked_at[hits]] = hits
-
-        new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        results = pa.concat_arrays([self._results, self._function(new)])
-        words = pa.concat_arrays([self._words, new])
-        last_use = np.pad(self._last_use, (0, len(new)))
-        last_use[slots] = self._clock = self._clock + 1
-
-        found = results.take(slots)
-        while words.nbytes + results.nbytes > self._max_bytes and len(words):
-            recent = np.argsort(-last_use, kind="stable")[: len(words) // 2]
-            words, results, last_use = words.take(recent), results.take(recent), last_use[recent]
-        self._words, self._results, self._last_use = words, results, last_use
-        return found
+    def __init__(self, max_bytes: int = 48 * 2**20):
+        self._max_bytes, self._clock = max_bytes, 0
+        self._pages: list[_Page] = []
+
+    def lookup(self, distinct: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The result for each of the `distinct` words. `function` must be the same in every call."""
+        self._clock += 1
+        known = pa.chunked_array([page.words for page in self._pages], distinct.type)
+        asked_at, places, results = pc.index_in(known, value_set=distinct), [], []
+        for page, start in zip(self._pages, bounds([len(page.words) for page in self._pages])):
+            found = asked_at.slice(start, len(page.words)).combine_chunks()
+            hits = pc.indices_nonzero(found.is_valid())
+            page.last_use[hits.to_numpy()] = self._clock
+            places.append(found.take(hits).to_numpy())
+            results.append(page.results.take(hits))
+
+        is_new = np.ones(len(distinct), bool)
+        for asked in places:
+            is_new[asked] = False
+        new = distinct.filter(is_new)
+        results.append(function(new))
+        self._add(_Page(new, results[-1], np.full(len(new), self._clock, np.int32)))
+
+        order = np.empty(len(distinct), np.int32)
+        order[np.concatenate([*places, np.flatnonzero(is_new)])] = np.arange(len(distinct))
+        return pa.concat_arrays(results).take(order)
+
+    def _add(self, new: _Page) -> None:
+        pages = self._pages
+        pages.append(pages.pop().extended(new) if pages and len(pages[-1].words) < _PAGE_WORDS else new)
+        while sum(page.words.nbytes + page.results.nbytes for page in pages) > self._max_bytes:
+            stale = np.median(np.concatenate([page.last_use for page in pages]))
+            for _ in range(len(pages)):
+                if len((page := pages.pop(0).used_after(stale)).words):
+                    pages.append(page)
+
+
+class _Page(NamedTuple):
+    words: pa.Array
+    results: pa.Array
+    last_use: np.ndarray
+
+    def extended(self, more: _Page) -> _Page:
+        words, results = pa.concat_arrays([self.words, more.words]), pa.concat_arrays([self.results, more.results])
+        return _Page(words, results, np.concatenate([self.last_use, more.last_use]))
+
+    def used_after(self, clock: float) -> _Page:
+        recent = self.last_use > clock
+        return _Page(self.words.filter(recent), self.results.filter(recent), self.last_use[recent])
