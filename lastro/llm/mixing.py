@@ -46,27 +46,27 @@ class Mixture:
 
 
 def mixing_plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add each document's `size` in words, its source's `source_size` and `target`, and its number of `copies`.
+    """Each row's `doc_id`, `source` and `size` in words, its source's `source_size` and `target`, and its `copies`.
 
     A null source is a source of its own. A text without words gets no copy, and a long one is never cut. Equal
     sizes are ordered by a hash of `doc_id` and the seed, so the result does not depend on partitioning. Every row
     counts as a document; among rows with the same or a null `doc_id`, it is open which get the odd copies.
     """
-    added = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
-    return restored(_sampled(docs, mixture), added)
+    plan = _sampled(docs, mixture, F.col("doc_id"))
+    return plan.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: every row, unchanged, as many times as `mixing_plan` gives it copies."""
-    copies = _sampled(docs, mixture).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return restored(copies, {})
+    plan = _sampled(docs, mixture, carried(docs))
+    return restored(plan.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))), {})
 
 
-def _sampled(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def _sampled(docs: DataFrame, mixture: Mixture, payload: Column) -> DataFrame:
     prepare(docs.sparkSession)
     size = batch_function(lambda texts: pa.array(split_words(texts)[1]), "long")("text")
     hashed = F.xxhash64(F.lit(mixture.seed), "doc_id")
-    sized = docs.select(carried(docs), "source", size.alias("size"), hashed.alias("hash"))
+    sized = docs.select(payload, "source", size.alias("size"), hashed.alias("hash"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
 
     owed = lookup(sized, measured(_with_targets(sources, mixture)), "source", how="inner", match_nulls=True)
