@@ -2,13 +2,17 @@
 
 With a single head, the query and key projections merge into one matrix, and the value and output projections into
 the feed-forward layer, which reads each token beside what it attended to. Position enters as a learned bias for
-each distance. The network predicts the class of the next token; see `language_model` for the rest.
+each distance. The softmax has two levels, a class and then a member of it, so that `branches` squared outputs cost
+twice `branches` exponentials (Goodman, "Classes for Fast Maximum Entropy Training").
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,12 +26,12 @@ _MAX_SCORE = np.float32(30)
 class Shape:
     """The sizes of a network. A window scores its last `stride` tokens; those before are context only."""
 
-    window: int = 32
-    stride: int = 24
+    window: int = 24
+    stride: int = 18
     inputs: int = 1024
     width: int = 8
     hidden: int = 16
-    classes: int = 64
+    branches: int = 20
 
     def layout(self) -> dict[str, tuple[int, ...]]:
         """The shape of each parameter, in the order in which they lie in a flat weight vector."""
@@ -35,24 +39,25 @@ class Shape:
             "embedding": (self.inputs, self.width),
             "query_key": (self.width, self.width),
             "distance_bias": (self.window,),
-            "from_token": (self.hidden, self.width),
-            "from_context": (self.hidden, self.width),
-            "output": (self.classes, self.hidden),
+            "feed_forward": (self.hidden, 2 * self.width),
+            "classes": (self.branches, self.hidden),
+            "members": (self.branches, self.branches, self.hidden),
         }
 
     def split(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The parameters as views of a flat vector."""
-        layout = self.layout()
-        pieces = np.split(flat, np.cumsum([np.prod(shape) for shape in layout.values()])[:-1])
-        return {name: piece.reshape(shape) for (name, shape), piece in zip(layout.items(), pieces)}
+        named = {}
+        for name, shape in self.layout().items():
+            named[name], flat = flat[: math.prod(shape)].reshape(shape), flat[math.prod(shape) :]
+        return named
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Random weights that attend mostly to recent tokens and find all classes equally likely."""
-        size = sum(np.prod(shape) for shape in self.layout().values())
+        """Random weights that attend mostly to recent tokens and find all outputs equally likely."""
+        size = sum(map(math.prod, self.layout().values()))
         flat = np.random.default_rng(seed).normal(0, self.width**-0.5, size).astype(np.float32)
         weights = self.split(flat)
         weights["distance_bias"][:] = -0.5 * np.abs(np.arange(self.window) - 1)
-        weights["output"][:] = 0
+        weights["classes"][:] = weights["members"][:] = 0
         return flat
 
 
@@ -83,6 +88,22 @@ class Windows:
         return tokens[:, :-1], predicted, np.arange(predicted.shape[1]) < self._left[chosen, None]
 
 
+class _Activations(NamedTuple):
+    """A forward pass. From `features` on, positions are in `order`, which gives each class one of the `spans`."""
+
+    keys: np.ndarray
+    tokens: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    context: np.ndarray
+    order: np.ndarray
+    spans: list[slice]
+    features: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+    target_cells: np.ndarray
+
+
 class Network:
     """A network with its weights. Batches are `inputs` (windows x window) and `targets` (windows x stride)."""
 
@@ -92,44 +113,24 @@ class Network:
         distance = np.arange(shape.window - shape.stride, shape.window) - np.arange(shape.window)[:, None]
         self._visible, self._distance = distance >= 0, np.maximum(distance, 0)
 
+    def restricted_to(self, outputs: np.ndarray) -> Network:
+        """Give all other outputs, and classes without any of these, a negligible probability. Training keeps that."""
+        possible = np.isin(np.arange(self.shape.branches**2), outputs).reshape(self.shape.branches, -1)
+        never = -_MAX_SCORE * (np.arange(self.shape.hidden) == 0)
+        self._named["members"][~possible] = self._named["classes"][~possible.any(axis=1)] = never
+        return self
+
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each target class."""
-        *_, odds = self._forward(inputs)
-        chosen = odds.ravel().take(self._cells(targets))
-        return np.log(chosen / odds.sum(axis=0)).reshape(targets.shape)
+        """The natural logarithm of the probability of each target."""
+        run, result = self._forward(inputs, targets), np.empty(targets.size, self.weights.dtype)
+        result[run.order] = np.log(run.odds.take(run.target_cells) / run.odds.sum(axis=1)).sum(axis=0)
+        return result.reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability of the `real` targets."""
-        w, flat = self._named, np.zeros_like(self.weights)
-        d = self.shape.split(flat)
-        keys, tokens, queries, attention, context, hidden, odds = self._forward(inputs)
-
-        share = (real.ravel() / real.sum()).astype(flat.dtype)
-        odds *= share / odds.sum(axis=0)
-        odds.ravel()[self._cells(targets)] -= share
-        d["output"][:] = odds @ hidden.T
-        d_hidden = w["output"].T @ odds
-        d_hidden *= hidden > 0
-        d_hidden[0] = 0
-        d["from_token"][:], d["from_context"][:] = d_hidden @ tokens, d_hidden @ context
-
-        d_context = d_hidden.T @ w["from_context"]
-        expected = np.einsum("ij,ij->i", d_context, context).reshape(len(inputs), 1, -1)
-        d_context = d_context.reshape(queries.shape)
-        d_scores = keys @ d_context.swapaxes(1, 2)
-        d_scores -= expected
-        d_scores *= attention
-        d["distance_bias"][:] = np.bincount(self._distance.ravel(), d_scores.sum(axis=0).ravel())
-
-        d_queries = (d_scores.swapaxes(1, 2) @ keys).reshape(tokens.shape)
-        d["query_key"][:] = tokens.T @ d_queries
-        d_tokens = d_hidden.T @ w["from_token"]
-        d_tokens += d_queries @ w["query_key"].T
-        d_keys = attention @ d_context
-        d_keys += d_scores @ queries
-        d_keys[:, -self.shape.stride :] += d_tokens.reshape(queries.shape)
-        cells = np.arange(d["embedding"].size).reshape(d["embedding"].shape).take(inputs, axis=0)
-        np.add.at(d["embedding"].ravel(), cells.ravel(), d_keys.ravel())
+        run, flat = self._forward(inputs, targets), np.zeros_like(self.weights)
+        named = self.shape.split(flat)
+        self._attention_backward(run, inputs, self._output_backward(run, real, named), named)
         return flat
 
     def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
@@ -142,9 +143,9 @@ class Network:
             square += 0.01 * (gradient * gradient - square)
             self.weights -= float(rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)) * mean / (np.sqrt(square) + 1e-8)
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All activations. Softmax axes come before the token axis, which lets numpy reduce whole rows at once."""
-        w, width = self._named, self.shape.width
+    def _forward(self, inputs: np.ndarray, targets: np.ndarray) -> _Activations:
+        """Softmax axes come before the token axis, which lets numpy reduce whole rows at once."""
+        w, width, branches = self._named, self.shape.width, self.shape.branches
         keys = w["embedding"].take(inputs, axis=0)
         tokens = keys[:, -self.shape.stride :].reshape(-1, width)
         queries = (tokens @ w["query_key"]).reshape(len(inputs), -1, width)
@@ -154,15 +155,62 @@ class Network:
         attention *= 1 / (np.ones((1, self.shape.window), attention.dtype) @ attention)
         context = (attention.swapaxes(1, 2) @ keys).reshape(-1, width)
 
-        hidden = w["from_token"] @ tokens.T
-        hidden += w["from_context"] @ context.T
+        classes = targets.ravel() // branches
+        order = np.argsort(classes.astype(np.min_scalar_type(branches)), kind="stable")
+        spans = [slice(*pair) for pair in pairwise(bounds(np.bincount(classes)).tolist())]
+        features = np.hstack([tokens, context]).take(order, axis=0)
+        hidden = w["feed_forward"] @ features.T
         np.maximum(hidden, 0, out=hidden)
-        hidden[0] = 1  # A constant unit, whose output weights are the biases of the classes.
-        return keys, tokens, queries, attention, context, hidden, _bounded_exp(w["output"] @ hidden)
+        hidden[0] = 1  # A constant unit, whose output weights are the biases.
+
+        scores = np.empty((2, branches, len(order)), hidden.dtype)
+        np.matmul(w["classes"], hidden, out=scores[0])
+        for members, span in zip(w["members"], spans):
+            np.matmul(members, hidden[:, span], out=scores[1, :, span])
+        rows = np.stack([classes, branches + targets.ravel() - classes * branches]).take(order, axis=1)
+        cells, odds = rows * len(order) + np.arange(len(order)), _bounded_exp(scores)
+        return _Activations(keys, tokens, queries, attention, context, order, spans, features, hidden, odds, cells)
+
+    def _output_backward(self, run: _Activations, real: np.ndarray, d: dict[str, np.ndarray]) -> np.ndarray:
+        """Fill in `d` for the softmax and the feed-forward layer, and return the gradient of the layer's input."""
+        w, hidden, errors = self._named, run.hidden, run.odds
+        share = real.take(run.order) * hidden.dtype.type(1 / np.count_nonzero(real))
+        errors *= share / errors.sum(axis=1, keepdims=True)
+        errors.ravel()[run.target_cells] -= share
+
+        d["classes"][:], d_hidden = errors[0] @ hidden.T, np.empty_like(hidden)
+        for members, d_members, span in zip(w["members"], d["members"], run.spans):
+            np.matmul(errors[1, :, span], hidden[:, span].T, out=d_members)
+            np.matmul(members.T, errors[1, :, span], out=d_hidden[:, span])
+        d_hidden += w["classes"].T @ errors[0]
+        d_hidden *= hidden > 0
+        d_hidden[0] = 0
+        d["feed_forward"][:] = d_hidden @ run.features
+
+        places = np.empty_like(run.order)
+        places[run.order] = np.arange(len(places))
+        return (d_hidden.T @ w["feed_forward"]).take(places, axis=0)
+
+    def _attention_backward(
+        self, run: _Activations, inputs: np.ndarray, d_features: np.ndarray, d: dict[str, np.ndarray]
+    ) -> None:
+        """Fill in `d` for the attention head and the embeddings."""
+        w, (keys, tokens, queries, attention, context, *_) = self._named, run
+        d_token, d_context = d_features[:, : self.shape.width], d_features[:, self.shape.width :]
+        expected = np.einsum("ij,ij->i", d_context, context).reshape(len(inputs), 1, -1)
+        d_context = d_context.reshape(queries.shape)
+        d_scores = keys @ d_context.swapaxes(1, 2)
+        d_scores -= expected
+        d_scores *= attention
+        d["distance_bias"][:] = np.bincount(self._distance.ravel(), d_scores.sum(axis=0).ravel())
 
-    @staticmethod
-    def _cells(targets: np.ndarray) -> np.ndarray:
-        return targets.ravel().astype(np.int64) * targets.size + np.arange(targets.size)
+        d_queries = (d_scores.swapaxes(1, 2) @ keys).reshape(tokens.shape)
+        d["query_key"][:] = tokens.T @ d_queries
+        d_keys = attention @ d_context
+        d_keys += d_scores @ queries
+        d_keys[:, -self.shape.stride :] += (d_token + d_queries @ w["query_key"].T).reshape(queries.shape)
+        cells = np.arange(d["embedding"].size).reshape(d["embedding"].shape).take(inputs, axis=0)
+        np.add.at(d["embedding"].ravel(), cells.ravel(), d_keys.ravel())
 
 
 def _bounded_exp(scores: np.ndarray) -> np.ndarray:

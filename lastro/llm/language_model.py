@@ -1,8 +1,8 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
-A subword's probability is that of its class, which the network predicts (`attention`), times its share of the class
-among the training tokens. Classes are runs of the alphabetically sorted vocabulary with about equal counts, so a
-class tells how a piece begins. That makes a full pass over the corpus affordable without a GPU.
+The network (`attention`) predicts a class of subwords and then a member of it. Classes are runs of the alphabetically
+sorted vocabulary with about equal counts, so a class tells how a piece begins. Frequent pieces are members on their
+own. Rare ones share a member, and split its probability by their counts in the training texts.
 
 Every training token is learned from once, by local SGD: workers take disjoint parts of the corpus, start from the
 same weights, and their results are averaged. The number of workers grows eightfold from one average to the next,
@@ -41,34 +41,34 @@ class Training:
 
     shape: Shape = Shape()
     worker_tokens: int = 2**21
-    batch_tokens: int = 3072
-    learning_rate: float = 0.04
+    batch_tokens: int = 3060
+    learning_rate: float = 0.06
     seed: int = 0
     frequent_words: int = 2**19
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each subword id: the network's input for it, its class, and the log of its share of that class."""
+    """For each subword id: the network's input and output for it, and the log of its share of that output."""
 
     inputs: np.ndarray
-    classes: np.ndarray
+    outputs: np.ndarray
     log_shares: np.ndarray
 
     @classmethod
     def of(cls, pieces: list[str], counts: np.ndarray, shape: Shape) -> Vocabulary:
         """`counts` has one more entry than `pieces`, for the end token, which gets class 0 to itself."""
-        smoothed = counts + SMOOTHING
-        # Frequent ids have an input each; rare ones share the upper half of the inputs.
-        rank, half = np.argsort(np.argsort(-counts, kind="stable")), shape.inputs // 2
-        inputs = np.where(rank < half, rank, half + rank % half)
-
+        smoothed, branches = counts + SMOOTHING, shape.branches
         classes, number, filled, left = np.zeros(len(counts), np.int64), 1, 0.0, smoothed[:-1].sum()
         for piece in sorted(range(len(pieces)), key=pieces.__getitem__):
-            if filled and number < shape.classes - 1 and filled + smoothed[piece] / 2 > left / (shape.classes - number):
+            if filled and number < branches - 1 and filled + smoothed[piece] / 2 > left / (branches - number):
                 number, filled, left = number + 1, 0.0, left - filled
             classes[piece], filled = number, filled + smoothed[piece]
-        return cls(inputs, classes, np.log(smoothed / np.bincount(classes, smoothed)[classes]))
+
+        outputs = classes * branches
+        for number in range(branches):
+            outputs[classes == number] += _places(counts[classes == number], branches)
+        return cls(_places(counts, shape.inputs), outputs, np.log(smoothed / np.bincount(outputs, smoothed)[outputs]))
 
     @property
     def end(self) -> int:
@@ -80,6 +80,12 @@ class Vocabulary:
         return Windows(*from_blobs(ids, np.min_scalar_type(self.end)), shape, filler=self.end)
 
 
+def _places(counts: np.ndarray, places: int) -> np.ndarray:
+    """A place each for the most frequent ids. The others are dealt round the last quarter of the places."""
+    rank, shared = np.argsort(np.argsort(-counts, kind="stable")), parts(places, 4)
+    return np.where(rank < places, rank, places - 1 - rank % shared)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained network with its vocabulary."""
@@ -91,27 +97,30 @@ class LanguageModel:
     def score(self, ids: pa.Array) -> pa.Array:
         """The log10 probability of each text, given as a binary cell of ids that ends in the end id."""
         shape, vocabulary = self.training.shape, self.vocabulary
-        network, windows = Network(shape, self.weights), vocabulary.windows(ids, shape)
+        network, windows = self._network(), vocabulary.windows(ids, shape)
         scores, step = np.empty(len(windows)), parts(self.training.batch_tokens, shape.stride)
         for first in range(0, len(windows), step):
             seen, predicted, real = windows[first : first + step]
-            of_class = network.log_probabilities(vocabulary.inputs.take(seen), vocabulary.classes.take(predicted))
-            scores[first : first + step] = ((of_class + vocabulary.log_shares.take(predicted)) * real).sum(axis=1)
+            of_output = network.log_probabilities(vocabulary.inputs.take(seen), vocabulary.outputs.take(predicted))
+            scores[first : first + step] = ((of_output + vocabulary.log_shares.take(predicted)) * real).sum(axis=1)
         return pa.array(row_sums(scores, windows.per_sequence, float) / math.log(10))
 
     def trained_on(self, ids: pa.Array, peak_rate: float) -> np.ndarray:
         """The weights after one pass over some texts, in random order, with a rate that rises and falls again."""
         shape, vocabulary = self.training.shape, self.vocabulary
-        network, windows = Network(shape, self.weights), vocabulary.windows(ids, shape)
+        network, windows = self._network(), vocabulary.windows(ids, shape)
         steps = parts(len(windows), parts(self.training.batch_tokens, shape.stride))
         chosen = np.array_split(np.random.default_rng(self.training.seed).permutation(len(windows)), steps)
         batches = (
-            (vocabulary.inputs.take(seen), vocabulary.classes.take(predicted), real)
+            (vocabulary.inputs.take(seen), vocabulary.outputs.take(predicted), real)
             for seen, predicted, real in map(windows.__getitem__, chosen)
         )
         network.fit(batches, np.interp((np.arange(steps) + 0.5) / steps, [0, 0.05, 1], [0, peak_rate, 0]))
         return network.weights
 
+    def _network(self) -> Network:
+        return Network(self.training.shape, self.weights).restricted_to(self.vocabulary.outputs)
+
 
 def score_texts(docs: DataFrame, held_out: Column, encoder: WordEncoder, training: Training = Training()) -> DataFrame:
     """Learn from every `text` that is not `held_out`, and score all of them. Other columns are ignored.

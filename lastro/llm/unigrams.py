@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.arrays import bounds, row_sums
-from lastro.llm.frames import stored
+from lastro.llm.frames import frugally, stored
 from lastro.llm.words import split_words
 from lastro.operators.joins import lookup
 
@@ -31,7 +31,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """A stored table of each lower-cased `word` of the texts, and their end token, with its `count`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugally(batches):
             words, counts = split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten()
             yield pa.record_batch({"word": words, "count": counts})
             yield pa.record_batch({"word": pa.array([_END], words.type), "count": [batch.num_rows]})
