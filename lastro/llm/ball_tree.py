@@ -69,10 +69,9 @@ class Search:
         self._norms = np.linalg.norm(self._floats, axis=1)
         self._longest = np.linalg.norm(tree.centres[0]) + tree.radii[0]
         self._scores, self._ids = (np.repeat(column[:, None], k, axis=1) for column in bar.T)
-        self.products = 0
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query's own id, the id and the score of each match. `products` then tells how many were computed."""
+        """The query's own id, the id and the score of each match."""
         everyone, first_leaf = np.arange(len(self._queries)), len(self._tree.spans) // 2
 
         # Each query first follows its higher bound down to one leaf, which gives it a bar worth pruning with.

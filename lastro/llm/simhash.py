@@ -29,6 +29,7 @@ from lastro.llm.words import spaced_bytes, split_words
 from lastro.operators.graph import connected_components, united
 from lastro.operators.joins import Measured, lookup, measured
 from lastro.session import shipped
+from lastro.storage.workspace import checkpoint
 
 _BROADCAST_NODES = 2**18
 _WANTED_TREE_NODES = 256
@@ -134,7 +135,7 @@ def _links(distinct: DataFrame, count: int, simhash: SimHash) -> DataFrame:
     members = lookup(members, measured(sizes.where("parts > 1")), "shard").fillna({"parts": 1})
     members = members.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
     schema = "shard long, part long, parts long, forest binary"
-    forests = stored(members.groupBy("shard", "part").applyInArrow(_build_shard, schema), "bk-trees")
+    forests = checkpoint(members.groupBy("shard", "part").applyInArrow(_build_shard, schema))
 
     # Each part probes itself and the next half of its shard's parts, so that every two parts meet.
     step = F.explode(F.sequence(F.lit(0), F.floor(F.col("parts") / 2))).alias("step")
@@ -155,7 +156,7 @@ def _links(distinct: DataFrame, count: int, simhash: SimHash) -> DataFrame:
                 linked = root != np.arange(len(root))
                 yield pa.record_batch({"node": fingerprints[linked], "peer": fingerprints[root[linked]]})
 
-    return stored(meetings.select("forest", "probes").mapInArrow(search, "node long, peer long").distinct(), "links")
+    return meetings.select("forest", "probes").mapInArrow(search, "node long, peer long").distinct()
 
 
 def _build_shard(members: pa.Table) -> pa.Table:
