@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions import quoted
+from lastro.functions import ColumnOrName, quoted
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,7 +43,13 @@ def per_column(frame: DataFrame, figures: Callable[[str, str], Mapping[str, str]
     )
 
 
+def checksum(*columns: ColumnOrName, among: Column | None = None) -> Column:
+    """Aggregate: a checksum of some columns, in all rows or only those `among`, that does not depend on their order."""
+    hashes = F.xxhash64(*columns).cast("decimal(20)")
+    hashes = hashes if among is None else F.when(among, hashes)
+    return F.concat_ws(":", F.count("*") if among is None else F.count_if(among), F.sum(hashes)).alias("checksum")
+
+
 def digest(frame: DataFrame) -> str:
-    """A checksum over all rows that does not depend on their order."""
-    count, checksum = frame.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
-    return f"{count}:{checksum}"
+    """The `checksum` of a whole frame, from a scan of its own."""
+    return frame.agg(checksum(*map(quoted, frame.columns))).first()[0]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lastro.storage.store import Change, Store
 from lastro.storage.workspace import output_folder
 
 _DIALECT = {
@@ -21,6 +24,8 @@ _TIME_LAYOUTS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def export_name(table: str) -> str:
     """The name of a table's export."""
@@ -31,9 +36,18 @@ def export_csv(frame: DataFrame, table: str, output_dir: str | None = None) -> s
     """Write `<output_dir>/<table>_tratado`, one file per task, in place of any earlier export. Returns the path."""
     path = f"{output_folder(frame.sparkSession, output_dir, 'export')}/{export_name(table)}"
     frame.write.mode("overwrite").options(emptyValue="", **_DIALECT, **_TIME_LAYOUTS).csv(path)
+    logger.info("Exported %s to %s", table, path)
     return path
 
 
+def store_and_export(frame: DataFrame, table: str, output_dir: str | None = None) -> DataFrame:
+    """Compute a costly table once, into the store `<output_dir>/typed/<table>`, then export and return that."""
+    folder = output_folder(frame.sparkSession, output_dir, "export")
+    typed = Store(frame.sparkSession, f"{folder}/typed/{table}").commit(Change(replace={table: frame})).table(table)
+    export_csv(typed, table, folder)
+    return typed
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back. Only empty fields are missing, and a damaged record is an error."""
     return spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(path)

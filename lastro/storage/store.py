@@ -3,15 +3,22 @@
 Data is only ever written to new folders. A change takes effect when its manifest, a small JSON file listing
 the folders of every table, appears under `_commits`. A run that stops earlier leaves the last snapshot as it
 was. A store takes one writer at a time.
+
+Two things keep the cost of a batch from growing with a log. A table may be partitioned, and a reader then names the
+partitions whose folders it wants. And whenever eight folders of one generation have piled up in a partition, the
+commit merges them into one of the next, so a row is rewritten only logarithmically often.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastro.schemas import MissingInputError
@@ -19,14 +26,23 @@ from lastro.session import concurrently, configure
 from lastro.storage.files import OwnedFolders
 
 _COMMITS = "_commits"
+_PARTITION = "partition"
+_FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
 class Change:
-    """Tables to replace and rows to append to others. Tables named in neither stay as they are."""
+    """Tables to replace and rows to append to others. Tables that it does not name stay as they are.
+
+    Before that, the tables in `drop` and the partitions in `clear` go. `partition_by` gives a table, for good, an
+    SQL expression for the partition of a row: a non-null label of letters, digits and hyphens.
+    """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    drop: Collection[str] = ()
+    clear: Mapping[str, Collection[object]] = field(default_factory=dict)
+    partition_by: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -39,24 +55,32 @@ class Snapshot:
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     schemas: Mapping[str, dict] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
+    partition_by: Mapping[str, str] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
 
-    def table(self, name: str) -> DataFrame:
-        """One stored table."""
-        return self.tables(name)[name]
+    def table(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
+        """One stored table, or only some of its partitions. No other folder is even listed."""
+        self._require(name)
+        folders = self.folders[name]
+        if partitions is not None:
+            wanted = {None, *map(str, partitions)}
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return self.read_folders(folders, StructType.fromJson(self.schemas[name]))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several stored tables; the error names all that are missing."""
+        self._require(*names)
+        return {name: self.table(name) for name in names}
+
+    def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows in some of the store's folders."""
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _require(self, *names: str) -> None:
         if missing := [f"table {name}" for name in names if name not in self]:
             raise MissingInputError(f"Missing in {self.root}: {', '.join(missing)}")
-        return {
-            name: self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(
-                *(f"{self.root}/{folder}" for folder in self.folders[name])
-            )
-            for name in names
-        }
 
 
 class Store:
@@ -70,22 +94,63 @@ class Store:
 
     def commit(self, change: Change, **notes: object) -> Snapshot:
         """Write a change and make it visible, together with `notes` about what it holds."""
-        before, version = self.current, self.current.version + 1
-        frames = {**change.replace, **change.append}
-        written = {name: self._files.new(f"{name}/v{version}") for name in frames}
-        concurrently(before.spark, lambda name: frames[name].write.parquet(f"{before.root}/{written[name]}"), frames)
-
-        kept = {name: before.folders.get(name, []) if name in change.append else [] for name in frames}
+        before, frames = self.current, {**change.replace, **change.append}
+        partition_by = {**before.partition_by, **change.partition_by}
+        folders = {name: before.folders[name] for name in before.folders if name not in change.drop}
+        for name, partitions in change.clear.items():
+            cleared = set(map(str, partitions))
+            folders[name] = [folder for folder in folders.get(name, []) if _partition_of(folder) not in cleared]
+
+        def write(name: str) -> list[str]:
+            kept = folders.get(name, []) if name in change.append else []
+            written = self._write(name, frames[name], partition_by.get(name), generation=0)
+            return self._merged(name, [*kept, *written], frames[name].schema, partition_by.get(name))
+
+        folders |= dict(zip(frames, concurrently(before.spark, write, frames)))
+        schemas = {**before.schemas, **{name: frame.schema.jsonValue() for name, frame in frames.items()}}
         content = {
-            "version": version,
-            "folders": {**before.folders, **{name: [*kept[name], written[name]] for name in frames}},
-            "schemas": {**before.schemas, **{name: frame.schema.jsonValue() for name, frame in frames.items()}},
+            "version": before.version + 1,
+            "folders": folders,
+            "schemas": {name: schemas[name] for name in folders},
             "notes": notes,
+            "partition_by": partition_by,
         }
-        self._files.publish_text(f"{_COMMITS}/{version:012d}.json", json.dumps(content))
+        self._files.publish_text(f"{_COMMITS}/{before.version + 1:012d}.json", json.dumps(content))
         self.current = Snapshot(before.spark, before.root, **content)
 
         # The snapshot before stays for readers that are still on it.
-        in_use = [*before.folders.values(), *self.current.folders.values()]
-        self._files.remove_own(keep=frozenset(folder for folders in in_use for folder in folders))
+        in_use = (folder for table in (*before.folders.values(), *folders.values()) for folder in table)
+        self._files.remove_own(keep=frozenset(folder.partition(f"/{_PARTITION}=")[0] for folder in in_use))
         return self.current
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None, generation: int) -> list[str]:
+        """Write rows to a new folder. Returns that, or the folders of its partitions."""
+        folder = self._files.new(f"{re.sub('[^0-9A-Za-z]', '_', name)}/v{self.current.version + 1}-g{generation}")
+        if partition_by is None:
+            rows.write.parquet(f"{self.current.root}/{folder}")
+            return [folder]
+        # Rebalancing gives a small partition a single file, and a large one many tasks.
+        labelled = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        labelled.write.partitionBy(_PARTITION).parquet(f"{self.current.root}/{folder}")
+        return sorted(f"{folder}/{part}" for part in self._files.names(folder) if part.startswith(_PARTITION))
+
+    def _merged(self, name: str, folders: list[str], schema: StructType, partition_by: str | None) -> list[str]:
+        """A table's folders after merging the full piles, the youngest generation first."""
+        while True:
+            piles = {folder: (_generation_of(folder), _partition_of(folder)) for folder in folders}
+            sizes = Counter(piles.values())
+            generation = min((pile[0] for pile, size in sizes.items() if size >= _FOLDERS_PER_MERGE), default=None)
+            if generation is None:
+                return folders
+            full = {key for key, pile in piles.items() if pile[0] == generation and sizes[pile] >= _FOLDERS_PER_MERGE}
+            merged = self._write(name, self.current.read_folders(sorted(full), schema), partition_by, generation + 1)
+            folders = [*(folder for folder in folders if folder not in full), *merged]
+
+
+def _partition_of(folder: str) -> str | None:
+    return folder.partition(f"/{_PARTITION}=")[2] or None
+
+
+def _generation_of(folder: str) -> int:
+    marked = re.search(r"/v\d+-g(\d+)-", folder)
+    return int(marked[1]) if marked else 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lastro.storage.files import OwnedFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.lastro.outputDir"
 # A scratch row may hold a whole file. By default Parquet would buffer a hundred before it looked at their size.
 _FOR_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 32 * 2**20}
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -30,8 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
-    """The `chosen` folder, or else a new one for this run of `job` in the shared folder."""
-    return str(chosen) if chosen else f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    """The `chosen` folder, else the job's own under `spark.lastro.outputDir`, else a new one in the shared folder."""
+    if chosen:
+        return str(chosen)
+    if root := spark.conf.get(OUTPUT_SETTING, None):
+        return f"{root.rstrip('/')}/{job}"
+    folder = f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    logger.warning("Writing to the new folder %s, as neither output_dir nor %s is set", folder, OUTPUT_SETTING)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -40,9 +41,32 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def named_rows(columns, *rows):
+    """Dicts from tuples for the space-separated `columns`."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def utc(*parts):
+    return datetime(*parts, tzinfo=timezone.utc)
+
+
 def raw_table(spark, name, columns, *rows):
-    """A raw table from tuples for the space-separated `columns`; its other columns are null."""
-    return spark.createDataFrame(arrow_table(name, (dict(zip(columns.split(), row, strict=True)) for row in rows)))
+    """A raw table from `named_rows`; its other columns are null."""
+    return spark.createDataFrame(arrow_table(name, named_rows(columns, *rows)))
+
+
+def count_scans(spark, action, table, column):
+    """How many scans of a raw table read `column`, in all the queries that `action` runs."""
+    queries, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    before = queries.executionsList().last().executionId() if queries.executionsCount() else -1
+    action()
+    events.waitUntilEmpty()
+    found = map(queries.execution, range(before + 1, queries.executionsList().last().executionId() + 1))
+    # An adaptive plan describes each node twice, under different numbers.
+    plans = (query.get().physicalPlanDescription() for query in found if query.isDefined())
+    nodes = [node for plan in plans for node in {part.partition(") ")[2] for part in plan.split("\n\n")}]
+    return sum(node.startswith("Scan") and f"/{table}.parquet" in node and f"{column}:" in node for node in nodes)
 
 
 def write_tables(folder, **tables):

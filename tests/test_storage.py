@@ -54,6 +54,18 @@ def test_a_store_removes_only_superseded_versions_of_its_own_run(spark, tmp_path
     assert sorted(path.name[:2] for path in (tmp_path / "a").iterdir()) == ["v1", "v3", "v4"]
 
 
+def test_piles_of_folders_are_merged_and_other_partitions_left_alone(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    odd = store.commit(Change(append={"log": spark.range(2)}, partition_by={"log": "id % 2"})).table("log", [1])
+    for even in range(2, 20, 2):
+        store.commit(Change(append={"log": spark.range(even, even + 1), "plain": spark.range(even, even + 1)}))
+    stored = Store(spark, tmp_path).current
+    assert (ids(stored, "log"), ids(stored, "plain")) == ([0, 1, *range(2, 20, 2)], [*range(2, 20, 2)])
+    assert (len(stored.folders["log"]), len(stored.folders["plain"])) == (4, 2)
+    assert stored.table("log", [1]).inputFiles() == odd.inputFiles() and stored.table("log", [7]).isEmpty()
+    assert ids(store.commit(Change(clear={"log": [0]}, drop=["plain"])), "log") == [1] and "plain" not in store.current
+
+
 def test_work_goes_to_the_configured_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(output_folder(spark, None, "job")).parent == shared
