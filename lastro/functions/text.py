@@ -95,6 +95,11 @@ def without_missing_token(field_sql: str) -> Column:
     return F.expr(f"IF({field_sql} IN {MISSING_TOKENS}, NULL, {field_sql})")
 
 
+def unless_missing_token(field: Column) -> Column:
+    """The same for a column, such as a lambda's argument. It takes longer to build."""
+    return F.when(~field.isin(*MISSING_TOKENS), field)
+
+
 def is_long(text: Column) -> Column:
     """Whether text is optionally signed digits that fit 64 bits, outer spaces aside."""
     return text.rlike(_DIGITS) & text.try_cast("long").isNotNull()

@@ -6,6 +6,7 @@ fraction and a zone (`Z`, ` UTC`, `±HH:MM`). *Day text* is day/month/four-digit
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions import ColumnOrName, as_column
 
-# The moment that reports describe unless they are given another.
+# The moment that a job describes when it is called from Python without one. The command line uses `now`.
 AS_OF = datetime(2025, 1, 1, 12)
 # The month label of rows without a readable time.
 NO_MONTH = "NaT"
@@ -33,10 +34,36 @@ def _laid_out(text: Column, layout: str) -> Column:
     return text.rlike(rf"\A *{layout} *\z")
 
 
+def now() -> datetime:
+    """The current time, with this machine's zone: ages follow its calendar, and instants are unambiguous."""
+    return datetime.now().astimezone()
+
+
+def in_layout(text: ColumnOrName, layout: str) -> Column:
+    """Text as a UTC instant, if all of it but outer spaces fits a Spark datetime pattern without a zone.
+
+    Numbers need as many ASCII digits as the pattern has letters; a single letter takes one or two.
+    """
+    text = as_column(text)
+    shape = re.sub(r"'[^']*'|([A-Za-z])\1*|.", _shape_of_field, layout)
+    fitting = F.when(_laid_out(text, shape), F.concat(F.trim(text), F.lit(" Z")))
+    return F.try_to_timestamp(fitting, F.lit(f"{layout} X"))
+
+
+def _shape_of_field(field: re.Match) -> str:
+    """Spark's parser would also take signs and further digits."""
+    written, letter = field[0], field[1]
+    if letter is None:
+        return {"[": "(?:", "]": ")?", "''": "'"}.get(written) or re.escape(written.strip("'"))
+    if written in ("yy", "yyyy", "MM", "dd", "HH", "hh", "mm", "ss"):
+        return rf"\d{{{len(written)}}}"
+    return r"\d\d?" if written in ("M", "d", "H", "h", "m", "s") else ".+"
+
+
 def utc_instant(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     """Time text as an instant; text without a zone is in UTC.
 
-    `formats` are further Spark datetime patterns, without a zone, to try on text that is no time text.
+    `formats` are further layouts, as in `in_layout`, to try in order on text that is no time text.
     """
     text = as_column(text)
     trimmed = F.trim(text)
@@ -45,16 +72,15 @@ def utc_instant(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
         .when(_laid_out(text, _DATE + _TIME), F.concat(trimmed, F.lit("Z")))
         .when(_laid_out(text, _DATE), F.concat(trimmed, F.lit("T00:00:00Z")))
     )
-    others = (F.try_to_timestamp(F.concat(trimmed, F.lit(" Z")), F.lit(f"{layout} X")) for layout in formats)
-    return F.coalesce(zoned.try_cast("timestamp_ltz"), *others)
+    return F.coalesce(zoned.try_cast("timestamp_ltz"), *(in_layout(text, layout) for layout in formats))
 
 
 def wall_clock(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     """Time text as the clock showed it: the zone is dropped, not converted. `formats` are as in `utc_instant`."""
     text = as_column(text)
     laid_out = F.when(_laid_out(text, f"{_DATE}(?:{_TIME}{_ZONE}?)?"), text)
-    others = (utc_text(utc_instant(text, formats)),) if formats else ()
-    return F.coalesce(laid_out, *others).try_cast("timestamp_ntz")
+    readings = (laid_out, *(utc_text(in_layout(text, layout)) for layout in formats))
+    return F.coalesce(*(reading.try_cast("timestamp_ntz") for reading in readings))
 
 
 def utc_text(instant: ColumnOrName) -> Column:
@@ -62,10 +88,11 @@ def utc_text(instant: ColumnOrName) -> Column:
     return F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
 
-def calendar_day(text: ColumnOrName) -> Column:
-    """Day text as a date."""
+def calendar_day(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """Day text as a date. `formats` are as in `utc_instant`."""
     text = as_column(text)
-    return F.when(text.rlike(r"\A\d\d?/\d\d?/\d{4}\z"), F.try_to_date(text, "d/M/yyyy"))
+    day = F.when(text.rlike(r"\A\d\d?/\d\d?/\d{4}\z"), F.try_to_date(text, "d/M/yyyy"))
+    return F.coalesce(day, *(utc_day(in_layout(text, layout)) for layout in formats))
 
 
 def utc_day(instant: ColumnOrName) -> Column:

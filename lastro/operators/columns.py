@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Callable, Mapping, Sequence
-from numbers import Number
+from numbers import Integral, Number
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType, TimestampType
 
 from lastro.functions import money, quoted, text, times
 from lastro.operators.joins import lookup
@@ -18,6 +19,7 @@ CodeList = Mapping | Callable[[], Mapping]
 
 # A literal map is searched entry by entry, so longer mappings are joined instead.
 _LITERAL_MAP_ENTRIES = 64
+_SQL_TYPES = {str: "string", bool: "boolean", int: "bigint", float: "double"}
 
 
 def evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -58,10 +60,10 @@ def with_wall_clock(frame: DataFrame, column: str, formats: Sequence[str] = ())
     return frame.withColumn(column, times.wall_clock(_as_time_text(frame, column), formats))
 
 
-def with_day(frame: DataFrame, column: str) -> DataFrame:
+def with_day(frame: DataFrame, column: str, formats: Sequence[str] = ()) -> DataFrame:
     """Turn a column of day text or timestamps into dates."""
     if isinstance(frame.schema[column].dataType, StringType):
-        return frame.withColumn(column, times.calendar_day(column))
+        return frame.withColumn(column, times.calendar_day(column, formats))
     return frame.withColumn(column, _as_time_text(frame, column).try_cast("date"))
 
 
@@ -93,23 +95,42 @@ def recode(frame: DataFrame, column: str, mapping: CodeList) -> DataFrame:
 def _recoded(frame: DataFrame, column: str, mapping: Mapping) -> DataFrame:
     if not isinstance(mapping, Mapping):
         raise TypeError(f"expected a mapping, got {type(mapping).__name__}")
-    holds_text = isinstance(frame.schema[column].dataType, StringType)
-    key_type = str if holds_text else Number
-    pairs = [(old, new) for old, new in mapping.items() if isinstance(old, key_type) and not _is_missing(new)]
-    if not pairs:
+    kind, value = frame.schema[column].dataType, F.col(quoted(column))
+    entries = {key: new for old, new in mapping.items() if (key := _as_key(old, kind)) is not None and not _is_missing(new)}
+    if not entries:
         return frame
-    if not all(isinstance(new, (str, Number)) for _, new in pairs):
+    if not all(isinstance(new, (str, Number)) for new in entries.values()):
         raise TypeError("mapped values must be text or numbers")
 
-    value = kept = F.col(quoted(column))
-    if holds_text or any(isinstance(new, str) for _, new in pairs):
-        pairs, kept = [(old, str(new)) for old, new in pairs], value.cast("string")
-    if len(pairs) <= _LITERAL_MAP_ENTRIES:
-        table = F.create_map(*(F.lit(item) for pair in pairs for item in pair))
-        return frame.withColumn(column, F.coalesce(F.try_element_at(table, value), kept))
-    table = small_table(frame.sparkSession, [{"_code": old, "_recoded": new} for old, new in pairs])
-    joined = lookup(frame.withColumn("_code", value), table, "_code")
-    return joined.withColumn(column, F.coalesce("_recoded", kept)).drop("_code", "_recoded")
+    # Keys and values get one type each here, so the choice of plan below cannot change the result.
+    keys, news = list(entries), list(entries.values())
+    if isinstance(kind, StringType) or any(isinstance(new, str) for new in news):
+        new_type = str
+    elif isinstance(kind, BooleanType) and all(isinstance(new, bool) for new in news):
+        new_type = bool
+    else:
+        new_type = int if all(isinstance(new, Integral) for new in news) else float
+    news, code = [*map(new_type, news)], value.cast(_SQL_TYPES[type(keys[0])])
+    kept = value.cast(_SQL_TYPES[new_type]) if new_type is str or isinstance(kind, BooleanType) else value
+
+    if len(keys) <= _LITERAL_MAP_ENTRIES:
+        arrays = (F.lit(items).cast(f"array<{_SQL_TYPES[type(items[0])]}>") for items in (keys, news))
+        return frame.withColumn(column, F.coalesce(F.try_element_at(F.map_from_arrays(*arrays), code), kept))
+    old_name, new_name = (f"_{uuid4().hex}" for _ in range(2))
+    table = small_table(frame.sparkSession, [{old_name: old, new_name: new} for old, new in zip(keys, news)])
+    joined = lookup(frame.withColumn(old_name, code), table, old_name)
+    return joined.withColumn(column, F.coalesce(new_name, kept)).drop(old_name, new_name)
+
+
+def _as_key(key: object, kind: DataType) -> str | int | float | None:
+    """A mapping's key as a column of this type would hold it, or None if no value there can equal it."""
+    if isinstance(kind, StringType):
+        return str(key) if isinstance(key, str) else None
+    if not isinstance(key, Number) or _is_missing(key):
+        return None
+    if isinstance(kind, (IntegralType, BooleanType)):
+        return int(key) if -(2**63) <= key < 2**63 and key == int(key) else None
+    return float(key) if isinstance(kind, FractionalType) else None
 
 
 def _is_missing(value: object) -> bool:

@@ -1,6 +1,7 @@
 import random
 from datetime import date, datetime
 from itertools import combinations
+from decimal import Decimal
 from types import MappingProxyType
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from lastro.operators.columns import recode, with_day, with_instant, with_wall_clock
 from lastro.operators.graph import connected_components, nearest_origins
 from lastro.operators.joins import lookup
+from lastro.operators.ranges import near_keys
 from lastro.operators.ranking import quantile_bands
 from lastro.operators.similarity import near_pairs
 from lastro.operators.timeline import Timeline, highest, lowest, summed
@@ -33,6 +35,22 @@ def test_recode_numbers(codes):
     assert [row.id for row in recode(codes, "id", {0: "zero"}).collect()] == ["zero", "1", "2", "3", "4"]
 
 
+@pytest.mark.parametrize("entries", [64, 65])
+def test_recode_gives_the_same_on_both_sides_of_its_change_of_plan(codes, entries):
+    mapping = {0: 0.5, 1.0: Decimal("1.25"), Decimal(2): 7} | {100 + n: n for n in range(entries - 3)} | {3.5: 9}
+    recoded = recode(codes.selectExpr("int(id) AS id", "code AS _code", "code AS _recoded"), "id", mapping)
+    assert recoded.dtypes == [("id", "double"), ("_code", "string"), ("_recoded", "string")]
+    assert column_by_key(recoded, "_code") == {0.5: "a", 1.25: "b", 7: "c", 3: "A", 4: None}
+
+
+def test_a_few_old_keys_do_not_widen_the_ranges_of_a_batch(spark):
+    keys = [-(2**63), 5, *range(900_000, 1_000_000, 7), 2**63 - 1]
+    batch = small_table(spark, [{"id": key} for key in keys])
+    assert batch.where(near_keys(batch, "id")).count() == len(keys)
+    assert rows_of(spark.range(-1000, 900_000).where(near_keys(batch, "id"))) == [(5,)]
+    assert batch.where(near_keys(batch.limit(0), "id")).isEmpty()
+
+
 @pytest.mark.parametrize("mapping", [["a"], lambda: 1 / 0, lambda: "a", {"a": object()}])
 def test_recode_warns_and_changes_nothing_on_a_bad_mapping(codes, mapping):
     with pytest.warns(UserWarning, match="code was not recoded"):
