@@ -22,7 +22,7 @@ def treat_customers(customers: DataFrame, as_of: datetime = times.AS_OF, time_fo
     """Merge the name, spell out the type, parse both dates, and add state, tenure in months and age.
 
     The state comes from the free-text address. The name, type and age steps are skipped where the table lacks
-    their columns. `time_formats` are further layouts for `data_inclusao`, as in `times.utc_instant`.
+    their columns. `time_formats` are further layouts for both dates, as in `times.utc_instant`.
     """
     require({"clientes": customers.columns}, REQUIRED)
     located = recode(customers.withColumn("uf", text.state_code("endereco")), "uf", STATE_NAMES)
@@ -30,21 +30,25 @@ def treat_customers(customers: DataFrame, as_of: datetime = times.AS_OF, time_fo
     treated = treated.withColumn("tempo_como_cliente_meses", times.tenure_months("data_inclusao", as_of))
     if "data_nascimento" not in customers.columns:
         return treated
-    return with_day(treated, "data_nascimento").withColumn("idade", times.age_years("data_nascimento", as_of))
+    treated = with_day(treated, "data_nascimento", time_formats)
+    return treated.withColumn("idade", times.age_years("data_nascimento", as_of))
 
 
 def first_customers(customers: DataFrame, count: int = 5, as_of: datetime = times.AS_OF) -> DataFrame:
     """The treated customers with the smallest codes. Only those few are treated."""
-    # Finding the codes reads only their column, and filtering by them then skips nearly all files.
-    smallest = customers.select("cod_cliente").orderBy("cod_cliente").take(count)
-    return treat_customers(customers.where(F.col("cod_cliente").isin([code for (code,) in smallest])), as_of)
+    return treat_customers(customers.orderBy("cod_cliente").limit(count), as_of)
 
 
 def customer_profile(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = times.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = times.AS_OF,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Treat the customers and export them as `clientes_tratado`."""
-    treated = treat_customers(read_table(spark, data_dir, "clientes"), as_of)
+    treated = treat_customers(read_table(spark, data_dir, "clientes"), as_of, time_formats)
     export_csv(treated, "clientes", output_dir)
     return treated
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions import money
@@ -12,7 +12,7 @@ from lastro.plans import ledger
 from lastro.schemas import require
 from lastro.session import concurrently
 from lastro.sources.tables import read_table
-from lastro.storage.csv_export import export_csv
+from lastro.storage.csv_export import store_and_export
 
 REQUIRED = {"propostas_credito": ("cod_cliente", "cod_colaborador", "status_proposta", "valor_proposta")}
 
@@ -40,11 +40,12 @@ def customer_status_figures(proposals: DataFrame) -> DataFrame:
         .groupBy("cod_cliente", "status_proposta")
         .agg(F.count("*").alias("status_count"), mean.alias("media_status_cliente"))
     )
-    by_customer = proposals.groupBy("cod_cliente").agg(
-        F.count("*").alias("total_propostas_cliente"),
-        ledger.percentage(F.count_if(ledger.is_approved()), F.count("*")).alias("taxa_aprovacao_cliente"),
-    )
-    return by_status.join(by_customer, "cod_cliente")
+    # By now a customer has one row per status, however many proposals they filed.
+    customer = Window.partitionBy("cod_cliente")
+    total = F.sum("status_count").over(customer)
+    approved = F.sum(F.col("status_count") * ledger.is_approved().cast("int")).over(customer)
+    totals = {"total_propostas_cliente": total, "taxa_aprovacao_cliente": ledger.percentage(approved, total)}
+    return by_status.withColumns(totals)
 
 
 def treat_proposals(proposals: DataFrame) -> DataFrame:
@@ -70,8 +71,7 @@ def treat_proposals(proposals: DataFrame) -> DataFrame:
 def proposal_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Treat the credit proposals and export them as `propostas_credito_tratado`."""
     treated = treat_proposals(read_table(spark, data_dir, "propostas_credito"))
-    export_csv(treated, "propostas_credito", output_dir)
-    return treated
+    return store_and_export(treated, "propostas_credito", output_dir)
 
 
 def employee_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:

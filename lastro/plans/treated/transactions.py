@@ -15,7 +15,7 @@ from lastro.plans.treated.accounts import account_columns, with_branch
 from lastro.schemas import require
 from lastro.session import concurrently
 from lastro.sources.tables import read_table, read_tables
-from lastro.storage.csv_export import export_csv
+from lastro.storage.csv_export import store_and_export
 
 REQUIRED = {
     "transacoes": ("num_conta", "data_transacao", "valor_transacao"),
@@ -90,12 +90,16 @@ def route_to_branches(transactions: DataFrame, accounts: DataFrame, branches: Da
 
 
 def transaction_features(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, limit: float = money.CLIP_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    limit: float = money.CLIP_LIMIT,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Treat the transactions and export them as `transacoes_tratado`."""
-    treated = treat_transactions(*read_tables(spark, data_dir, "transacoes", "contas"), limit)
-    export_csv(treated, "transacoes", output_dir)
-    return treated
+    treated = treat_transactions(*read_tables(spark, data_dir, "transacoes", "contas"), limit, time_formats)
+    return store_and_export(treated, "transacoes", output_dir)
 
 
 def monthly_transaction_total(spark: SparkSession, data_dir: str, *, limit: float = money.CLIP_LIMIT) -> DataFrame:

@@ -10,6 +10,7 @@ from lastro.operators.joins import BROADCAST_BYTES_SETTING, lookup, measured
 from lastro.plans.reports.accounts import statement_lines
 from lastro.plans.treated.transactions import treat_transactions
 from lastro.session import settings
+from tests.support import count_scans
 
 
 def final_plan(frame, capsys):
@@ -70,3 +71,17 @@ def test_time_text_is_parsed_once_and_only_needed_columns_are_read(spark, sample
 def test_review_lists_are_cut_within_each_task(spark, sample_dir, capsys):
     plan = final_plan(JOBS["top_risk_transactions_per_branch"](spark, sample_dir), capsys)
     assert re.search("WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "passed_through", "aggregated"),
+    [
+        ("transaction_features", "transacoes", "descricao", "data_transacao"),
+        ("proposal_features", "propostas_credito", "valor_entrada", "cod_cliente"),
+    ],
+)
+def test_a_treated_join_runs_once_for_its_export_and_its_result(spark, sample_dir, name, table, passed_through, aggregated):
+    def run():
+        JOBS[name](spark, sample_dir).toArrow()
+
+    assert [count_scans(spark, run, table, column) for column in (passed_through, aggregated)] == [1, 2]
