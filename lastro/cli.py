@@ -8,9 +8,11 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.functions import times
 from lastro.jobs import JOBS
 from lastro.plans.etl.extract import FILE_REPORT, extract
 from lastro.plans.etl.load import load
@@ -22,6 +24,7 @@ from lastro.sources.deliveries import FolderDeliveries
 
 # How to read a job option from text, by the type of its default.
 _OPTION_TYPES = {int: int, float: float, datetime: datetime.fromisoformat, dict: json.loads}
+_AS_OF_HELP = "default: now; a stopped ETL run keeps its own time"
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("input_dir", help="folder with the delivered files, or with a folder per delivery")
         command.add_argument("output_dir", help="folder for the stages and the CSV tables")
         if action in (_etl, _transform):
-            command.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+            command.add_argument("--as-of", type=datetime.fromisoformat, help=_AS_OF_HELP)
             command.add_argument(
                 "--time-format", action="append", default=[], help="a further layout of times, such as dd/MM/yyyy HH:mm"
             )
@@ -93,8 +96,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder with the raw tables as TABLE.parquet")
         command.add_argument("output_dir", help="folder for the result and whatever the job stores")
         for option, default in _job_options(job).items():
-            if option != "output_dir":
-                flag, kind = "--" + option.replace("_", "-"), _OPTION_TYPES[type(default)]
+            flag = "--" + option.replace("_", "-")
+            if option == "as_of":
+                # A job that can go without a time chooses it itself.
+                is_optional = type(None) in get_args(get_type_hints(job)[option])
+                now = None if is_optional else times.now()
+                command.add_argument(flag, type=datetime.fromisoformat, default=now, help=_AS_OF_HELP)
+            elif option == "since":
+                command.add_argument(flag, type=datetime.fromisoformat)
+            elif isinstance(default, tuple):
+                command.add_argument(flag, nargs="*", default=default, help="default: %(default)s")
+            elif option != "output_dir":
+                kind = _OPTION_TYPES[type(default)]
                 command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     return parser
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.schemas import BANK_TABLES, DELIVERED_FILES, delivered_columns
-from lastro.sources.deliveries import Deliveries
+from lastro.sources.deliveries import Deliveries, Keep
 from lastro.sources.grids import typed_records
 from lastro.sources.tables import read_table
 from lastro.storage.store import Change, Snapshot, Store
@@ -17,8 +18,7 @@ from lastro.storage.workspace import output_folder, scratch_table
 
 EXTRACTED = "stages/extracted"
 FILE_REPORT = "file_report"
-# A table takes this many unknown columns as they are. Further ones share the JSON column `OTHER_COLUMNS`.
-MAX_EXTRA_COLUMNS = 64
+# The fields of all unknown columns, as a JSON object. Senders thus cannot change a table's schema, or swell it.
 OTHER_COLUMNS = "outras_colunas"
 
 _TALLY = [f"count_if(status = '{status}') AS {status}" for status in ("loaded", "unreadable", "missing")]
@@ -26,24 +26,32 @@ _TALLY = [f"count_if(status = '{status}') AS {status}" for status in ("loaded",
 logger = logging.getLogger(__name__)
 
 
-def extract(spark: SparkSession, deliveries: Deliveries, output_dir: str, **notes: object) -> Snapshot:
+def extract(spark: SparkSession, deliveries: Deliveries, output_dir: str) -> Snapshot:
     """Replace the extracted stage by the rows of all readable files, and a `file_report` on each expected one.
 
-    Known columns are typed and unknown ones follow as text. The snapshot's note `delivered` gives, for each
-    table that had a readable file, the columns that some file really had.
+    Known columns are typed. If any file has others, however many, they follow as text in `outras_colunas`, where
+    missing tokens are null too and a repeated name is suffixed. The snapshot notes the fingerprint of the `files`,
+    and as `delivered`, for each table that had a readable file, the columns that some file really had.
     """
     stage, tally = Store(spark, f"{output_dir}/{EXTRACTED}"), Observation()
-    # Files are decoded once. Each table then reads only its own part of the result.
-    with scratch_table(deliveries.grids(), partition_by="nome_arquivo") as grids:
-        headers = _header_names(grids)
+    with scratch_by_file_name() as keep:
+        grids = deliveries.grids(keep=keep)
+        headers = _delivered_names(grids)
         tables = {table: _stage_table(grids, table, headers.get(table, ())) for table in BANK_TABLES}
-        report = file_report(deliveries.folders(), grids).observe(tally, *map(F.expr, _TALLY))
-        snapshot = stage.commit(Change(replace={**tables, FILE_REPORT: report}), delivered=headers, **notes)
+        tables[FILE_REPORT] = file_report(deliveries.folders(), grids).observe(tally, *map(F.expr, _TALLY))
+        snapshot = stage.commit(Change(replace=tables), delivered=headers, files=deliveries.fingerprint())
     level = logging.WARNING if tally.get["unreadable"] or tally.get["missing"] else logging.INFO
     logger.log(level, "Expected files by outcome: %s. See %s in %s", tally.get, FILE_REPORT, snapshot.root)
     return snapshot
 
 
+@contextmanager
+def scratch_by_file_name() -> Iterator[Keep]:
+    """A way to keep grids for the length of a `with` block, such that each table reads only its own part."""
+    with ExitStack() as scratch:
+        yield lambda grids: scratch.enter_context(scratch_table(grids, partition_by="nome_arquivo"))
+
+
 def file_report(folders: DataFrame, grids: DataFrame) -> DataFrame:
     """Per delivery and expected file: `missing`, `unreadable` with its problem, or `loaded` with its shape."""
     expected = folders.withColumn("table_name", F.explode(F.lit(list(BANK_TABLES))))
@@ -69,35 +77,23 @@ def _table_name() -> Column:
     return F.substring_index("nome_arquivo", ".", 1).alias("table_name")
 
 
-def _header_names(grids: DataFrame) -> dict[str, list[str]]:
-    """Per table, its files' column names: known ones, then the others by frequency, to just past the limit."""
-    known = [f"{table}.{name}" for table in BANK_TABLES for name in delivered_columns(table)]
-    is_known = F.concat_ws(".", "table_name", "name").isin(known)
-    preference = Window.partitionBy("table_name").orderBy(is_known.desc(), F.desc("count"), "name")
-    names = (
-        grids.select(_table_name(), F.explode("header").alias("name"))
-        .groupBy("table_name", "name")
-        .count()
-        .withColumn("rank", F.row_number().over(preference))
-        .where(F.col("rank") <= len(known) + MAX_EXTRA_COLUMNS)
-        .select("rank", "table_name", "name")
-    )
-    headers: dict[str, list[str]] = {}
-    for _, table, name in sorted(names.collect()):
-        headers.setdefault(table, []).append(name)
-    return headers
-
-
-def _stage_table(grids: DataFrame, table: str, header_names: Sequence[str]) -> DataFrame:
-    columns = delivered_columns(table)
-    limit = len(columns) + MAX_EXTRA_COLUMNS
-    for name in header_names:
-        # Spark takes names that differ only in case for one column.
-        is_free = name.strip() and name.lower() not in (OTHER_COLUMNS, *map(str.lower, columns))
-        if is_free and len(columns) < limit:
-            columns[name] = "string"
-    rest = OTHER_COLUMNS if set(header_names) - set(columns) else None
-    return typed_records(grids.where(F.col("nome_arquivo") == DELIVERED_FILES[table]), columns, rest=rest)
+def known_columns() -> Column:
+    """The array of columns that a grid's file is expected to have."""
+    by_name = (F.lit(item) for table, name in DELIVERED_FILES.items() for item in (name, list(delivered_columns(table))))
+    return F.create_map(*by_name)[F.col("nome_arquivo")]
+
+
+def _delivered_names(grids: DataFrame) -> dict[str, list[str]]:
+    """Per table with a readable file: the known columns that some file has, and `OTHER_COLUMNS` for any others."""
+    known = F.array_intersect("header", known_columns())
+    names = F.when(F.size("header") > F.size(known), F.array_append(known, OTHER_COLUMNS)).otherwise(known)
+    found = grids.select(_table_name(), F.explode(names).alias("name"))
+    return dict(found.groupBy("table_name").agg(F.sort_array(F.collect_set("name"))).collect())
+
+
+def _stage_table(grids: DataFrame, table: str, delivered: Sequence[str]) -> DataFrame:
+    own = grids.where(F.col("nome_arquivo") == DELIVERED_FILES[table])
+    return typed_records(own, delivered_columns(table), rest=OTHER_COLUMNS if OTHER_COLUMNS in delivered else None)
 
 
 def extract_stage(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

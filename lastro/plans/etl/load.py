@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +13,31 @@ from lastro.plans.etl.transform import TREATED, store_treated
 from lastro.schemas import BANK_TABLES
 from lastro.session import concurrently
 from lastro.storage.csv_export import export_csv, export_name, read_export
-from lastro.storage.store import Store
+from lastro.storage.store import Change, Snapshot, Store
 from lastro.storage.workspace import output_folder
 
+LOADED = "stages/loaded"
+
 
 def load(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """Export the treated stage stored under `output_dir`, and return each export as read back.
 
     If the stage or any of its tables is missing, nothing is exported.
     """
-    tables = Store(spark, f"{output_dir}/{TREATED}").current.tables(*BANK_TABLES)
+    treated = Store(spark, f"{output_dir}/{TREATED}").current
+    tables = treated.tables(*BANK_TABLES)
 
     def export(name: str) -> DataFrame:
         return read_export(spark, export_csv(tables[name], name, output_dir), tables[name].schema)
 
-    return dict(zip(tables, concurrently(spark, export, tables)))
+    exports = dict(zip(tables, concurrently(spark, export, tables)))
+    Store(spark, f"{output_dir}/{LOADED}").commit(Change(), treated_folders=treated.folders)
+    return exports
+
+
+def is_loaded(treated: Snapshot, output_dir: str) -> bool:
+    """Whether all exports of this treated stage were finished."""
+    return Store(treated.spark, f"{output_dir}/{LOADED}").current.notes.get("treated_folders") == treated.folders
 
 
 def export_figures(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,9 +54,14 @@ def export_figures(exports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_stage(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = times.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = times.AS_OF,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Store the seven treated tables, export them as CSV, and report what each column holds when read back."""
     folder = output_folder(spark, output_dir, "etl")
-    store_treated(spark, data_dir, folder, as_of)
+    store_treated(spark, data_dir, folder, as_of, time_formats)
     return export_figures(load(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lastro.functions import money, times
 from lastro.operators.summaries import labelled, stack
 from lastro.plans.etl.extract import EXTRACTED, extract
-from lastro.plans.etl.load import load
+from lastro.plans.etl.load import is_loaded, load
 from lastro.plans.etl.transform import TREATED, made_from, transform
 from lastro.sources.deliveries import Deliveries
 from lastro.sources.tables import read_table
@@ -26,20 +26,24 @@ def run_etl(
     spark: SparkSession,
     deliveries: Deliveries,
     output_dir: str,
-    as_of: datetime = times.AS_OF,
+    as_of: datetime | None = None,
     time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Extract, transform and load, and return control totals of the seven exports as read back.
 
     Each stage notes what it was made from. A stage already stored under `output_dir` is used again if it was
     made from the same files and options, so a stopped run resumes and a changed input never gives stale output.
+    Without `as_of`, a resumed run keeps the time that it started with and any other takes the current time.
     Whatever goes wrong in a stage is raised, and no later stage starts.
     """
     extracted, treated = (Store(spark, f"{output_dir}/{stage}").current for stage in (EXTRACTED, TREATED))
-    files = deliveries.fingerprint()
-    if not _is_finished(extracted, {"files": files}):
-        extracted = extract(spark, deliveries, output_dir, files=files)
-    if not _is_finished(treated, made_from(extracted, as_of, time_formats)):
+    # A first run gets the fingerprint from decoding the files, and spares the scan for it.
+    if extracted.version == 0 or not _is_finished(extracted, {"files": deliveries.fingerprint()}):
+        extracted = extract(spark, deliveries, output_dir)
+    wanted = made_from(extracted, as_of or times.now(), time_formats)
+    if as_of is None and not is_loaded(treated, output_dir):
+        del wanted["as_of"]
+    if not _is_finished(treated, wanted):
         transform(spark, output_dir, as_of, time_formats)
     return control_totals(load(spark, output_dir))
 
@@ -76,8 +80,13 @@ def control_totals(treated: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def bank_etl_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = times.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime | None = times.AS_OF,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the delivered files of the table `arquivos` into the seven treated CSV tables."""
     deliveries = Deliveries(read_table(spark, data_dir, "arquivos"))
-    return run_etl(spark, deliveries, output_folder(spark, output_dir, "etl"), as_of)
+    return run_etl(spark, deliveries, output_folder(spark, output_dir, "etl"), as_of, time_formats)

@@ -14,7 +14,7 @@ from lastro.sources.deliveries import Deliveries
 from lastro.sources.grids import SKIPPED_FILES, skipped_files, typed_records
 from lastro.sources.tables import read_table
 from lastro.storage.store import Change, Store
-from lastro.storage.workspace import checkpoint, output_folder
+from lastro.storage.workspace import output_folder
 
 # From the narrowest to the widest; a column has the widest type among its values.
 _INFERRED_TYPES = ("empty", "long", "double", "string")
@@ -27,17 +27,22 @@ def scan_table(deliveries: Deliveries, table: str, output_dir: str | None, keep:
 
     Unreadable files are listed, each with its problem, in the table `skipped_files` of a store at `output_dir`.
     """
-    grids = checkpoint(deliveries.grids([table]))
-    store = Store(grids.sparkSession, output_folder(grids.sparkSession, output_dir, f"scan-{table}"))
+    grids = deliveries.grids([table])
+    report_skipped_files(grids, output_folder(grids.sparkSession, output_dir, f"scan-{table}"))
+    return typed_records(grids, delivered_columns(table), ["cod_arquivo", *keep])
+
+
+def report_skipped_files(grids: DataFrame, output_dir: str) -> None:
+    """Replace the table `skipped_files` of the store at `output_dir`, and warn if it has any row."""
     skipped = Observation()
-    store.commit(Change(replace={SKIPPED_FILES: skipped_files(grids).observe(skipped, F.count("*").alias("files"))}))
+    listed = skipped_files(grids).observe(skipped, F.count("*").alias("files"))
+    Store(grids.sparkSession, output_dir).commit(Change(replace={SKIPPED_FILES: listed}))
     if count := skipped.get["files"]:
-        logger.warning("Skipped %d files of %s. See %s in %s", count, table, SKIPPED_FILES, store.current.root)
-    return typed_records(grids, delivered_columns(table), ["cod_arquivo", *keep])
+        logger.warning("Skipped %d unreadable files. See %s in %s", count, SKIPPED_FILES, output_dir)
 
 
-def infer_column_types(grids: DataFrame) -> DataFrame:
-    """Per file and header column: the `inferred_type` of all its values, and their `value_count`."""
+def infer_column_types(grids: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys` and header column: the `inferred_type` of all its values, their count, and its first `position`."""
     # The empty record lets a file that holds only its header show its columns too.
     records = grids.withColumn("record", F.explode(F.array_append("records", F.array().cast("array<string>"))))
     cells = records.select("*", F.posexplode("header").alias("position", "column_name"))
@@ -45,10 +50,11 @@ def infer_column_types(grids: DataFrame) -> DataFrame:
     width = F.when(value.isNull(), 0).when(text.is_long(value), 1).when(text.is_decimal(value), 2).otherwise(3)
     return (
         cells.withColumn("value", text.without_missing_token("get(record, position)"))
-        .groupBy("cod_arquivo", "nome_arquivo", "column_name")
+        .groupBy(*keys, "column_name")
         .agg(
             F.get(F.lit(list(_INFERRED_TYPES)), F.max(width)).alias("inferred_type"),
             F.count(value).alias("value_count"),
+            F.min("position").alias("position"),
         )
     )
 
@@ -57,7 +63,7 @@ def compare_layouts(deliveries: Deliveries) -> DataFrame:
     """Per CSV file name, column and inferred type: in how many files it occurs, and the first of them."""
     csv_tables = [table for table, name in DELIVERED_FILES.items() if name.endswith(".csv")]
     return (
-        infer_column_types(deliveries.grids(csv_tables))
+        infer_column_types(deliveries.grids(csv_tables), "cod_arquivo", "nome_arquivo")
         .groupBy("nome_arquivo", "column_name", "inferred_type")
         .agg(
             F.count("*").alias("file_count"),

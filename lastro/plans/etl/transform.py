@@ -22,7 +22,7 @@ from lastro.storage.workspace import output_folder
 TREATED = "stages/treated"
 
 # Tables that others are joined to: a repeated key in them would multiply rows and inflate every metric.
-_JOINED_TABLES = ("agencias", "contas")
+JOINED_TABLES = ("agencias", "contas")
 # Whole-number columns that measure something, as opposed to codes.
 _COUNTS = ("idade", "tempo_como_cliente_meses", "num_contas", "freq_transacoes", "total_propostas_cliente")
 
@@ -60,17 +60,18 @@ def split_by_key_health(frame: DataFrame, key: str) -> tuple[DataFrame, DataFram
 
 
 def transform(
-    spark: SparkSession, output_dir: str, as_of: datetime = times.AS_OF, time_formats: Sequence[str] = ()
+    spark: SparkSession, output_dir: str, as_of: datetime | None = None, time_formats: Sequence[str] = ()
 ) -> Snapshot:
     """Replace the treated stage under `output_dir` by the treatment of the extracted stage there.
 
     Delivered keys cannot be trusted: branches and accounts with a null or repeated one are stored apart, as
-    `agencias_quarentena` and `contas_quarentena`.
+    `agencias_quarentena` and `contas_quarentena`. Without `as_of`, ages and tenures are those of the current time.
     """
+    as_of = as_of or times.now()
     extracted = Store(spark, f"{output_dir}/{EXTRACTED}").current
     tables, set_aside = extracted.tables(*BANK_TABLES), {}
     require_inputs(extracted.notes["delivered"])
-    for name in _JOINED_TABLES:
+    for name in JOINED_TABLES:
         tables[name], set_aside[f"{name}_quarentena"] = split_by_key_health(tables[name], key_column(name))
     change = Change(replace={**treat_all(tables, as_of, time_formats), **set_aside})
     return Store(spark, f"{output_dir}/{TREATED}").commit(change, **made_from(extracted, as_of, time_formats))
@@ -85,9 +86,11 @@ def made_from(extracted: Snapshot, as_of: datetime, time_formats: Sequence[str])
     }
 
 
-def store_treated(spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime) -> Snapshot:
+def store_treated(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: datetime, time_formats: Sequence[str] = ()
+) -> Snapshot:
     """Treat the raw tables of `data_dir` and replace the treated stage under `output_dir` by them."""
-    treated = treat_all(existing_tables(spark, data_dir, *BANK_TABLES), as_of)
+    treated = treat_all(existing_tables(spark, data_dir, *BANK_TABLES), as_of, time_formats)
     return Store(spark, f"{output_dir}/{TREATED}").commit(Change(replace=treated), as_of=as_of.isoformat())
 
 
@@ -105,8 +108,13 @@ def control_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def transform_stage(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = times.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = times.AS_OF,
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Treat all seven tables, store them as a typed stage, and report control figures of what was stored."""
-    stage = store_treated(spark, data_dir, output_folder(spark, output_dir, "etl"), as_of)
+    stage = store_treated(spark, data_dir, output_folder(spark, output_dir, "etl"), as_of, time_formats)
     return control_figures(stage.tables(*BANK_TABLES))

@@ -42,13 +42,19 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(_ENDS_INSIDE_QUOTES)
 
 
+def first_record_bytes(text: Column) -> Column:
+    """The length of the first record of undecoded CSV text; more than the text's if it ends inside quotes."""
+    characters = F.concat(F.decode(text.cast("binary"), LATIN1), F.lit("\n"))
+    return F.length(F.regexp_extract(characters, rf"\A{_FIELD}(?:,{_FIELD})*+\r?", 0))
+
+
 def csv_grids(files: DataFrame) -> DataFrame:
     """One grid per file. A UTF-8 byte order mark is no content."""
     content = F.when(F.col("encoding") == UTF8, without_byte_order_mark()).otherwise(F.col("conteudo"))
     shape = {
         "header": "get(rows, 0)",
         "most_fields": "array_max(transform(rows, row -> size(row)))",
-        "starts_file": "true",
+        "rows_before": "0L",
     }
     return (
         files.withColumn("encoding", encoding_of(F.expr("is_valid_utf8(string(conteudo))")))
@@ -71,7 +77,7 @@ def split_rows(parts: DataFrame) -> DataFrame:
 def to_grids(parts: DataFrame) -> DataFrame:
     """Grids from `rows`, given the whole file's `header`, `most_fields` and `is_cut_off`.
 
-    The part that `starts_file` has the header as its first row.
+    A part without `rows_before` it has the header as its first row.
     """
     problem = f"""CASE WHEN header IS NULL THEN '{NO_HEADER}'
                        WHEN is_cut_off THEN '{OPEN_QUOTE}'
@@ -81,7 +87,8 @@ def to_grids(parts: DataFrame) -> DataFrame:
         "IF(problem IS NULL, encoding, NULL) AS encoding",
         "problem",
         "IF(problem IS NULL, header, NULL) AS header",
-        "IF(problem IS NULL, slice(rows, IF(starts_file, 2, 1), size(rows)), NULL) AS records",
+        "IF(problem IS NULL, slice(rows, IF(rows_before = 0, 2, 1), size(rows)), NULL) AS records",
+        "greatest(rows_before, 1) AS first_record",
     )
 
 

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import posixpath
 from codecs import BOM_UTF8
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.operators.joins import estimated_bytes
-from lastro.operators.summaries import digest, stack
+from lastro.functions import quoted
+from lastro.operators.summaries import checksum, digest, stack
 from lastro.schemas import BANK_TABLES, DELIVERED_FILES
 from lastro.session import configure, small_table
 from lastro.sources.csv_files import csv_grids
 from lastro.sources.large_csv import large_csv_grids, pieces_of_bytes, pieces_of_lines
 from lastro.sources.workbooks import workbook_grids
+from lastro.storage.workspace import checkpoint
 
 # A CSV file beyond this size is spread over many tasks. Smaller ones are decoded whole, which is cheaper.
-# Workbooks always are: the format limits a sheet to about a million rows.
+# A workbook is always read by one task: the format limits a sheet to about a million rows.
 LARGE_FILE_BYTES = 16 * 2**20
 _PIECES_PER_LIMIT = 32
-_USUAL_COMPRESSION = 5
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 class Deliveries:
@@ -30,33 +32,57 @@ class Deliveries:
     def __init__(self, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES):
         self._files = files
         self._limit = large_file_bytes
+        self._fingerprint: str | None = None
 
     def folders(self) -> DataFrame:
         """Every delivery's `cod_remessa`, even if it holds only stray files."""
         return self._files.select("cod_remessa").distinct()
 
     def fingerprint(self) -> str:
-        """A value that changes when any file is added, removed or altered."""
-        return digest(self._files)
-
-    def grids(self, tables: Sequence[str] = BANK_TABLES) -> DataFrame:
-        """The decoded files of `tables`. Names must match exactly."""
-        return stack(
-            decode(F.col("nome_arquivo").isin(names))
-            for suffix, decode in ((".csv", self._csv_grids), (".xlsx", self._workbook_grids))
-            if (names := [DELIVERED_FILES[table] for table in tables if DELIVERED_FILES[table].endswith(suffix)])
-        )
-
-    def _workbook_grids(self, is_wanted: Column) -> DataFrame:
-        return workbook_grids(self._files.where(is_wanted))
-
-    def _csv_grids(self, is_wanted: Column) -> DataFrame:
-        files, is_large = self._files.where(is_wanted), F.length("conteudo") > self._limit
-        # Looking for large files takes a scan, which is spared where the whole table is too small to hold one.
-        if estimated_bytes(files) * _USUAL_COMPRESSION <= self._limit or files.where(is_large).count() == 0:
-            return csv_grids(files)
-        pieces = pieces_of_bytes(files.where(is_large), self._limit // _PIECES_PER_LIMIT + 1)
-        return csv_grids(files.where(~is_large)).unionByName(large_csv_grids(pieces))
+        """A value that changes when any file is added, removed or altered. It is free once all tables were decoded."""
+        self._fingerprint = self._fingerprint or digest(self._files)
+        return self._fingerprint
+
+    def grids(self, tables: Sequence[str] = BANK_TABLES, keep: Keep = checkpoint) -> DataFrame:
+        """Decode the files of `tables` now, and hold the result by means of `keep`. Names must match exactly."""
+        names = [DELIVERED_FILES[table] for table in tables]
+        workbooks = [name for name in names if name.endswith(".xlsx")]
+        is_everything = set(tables) == set(BANK_TABLES)
+        return self._decode([name for name in names if name not in workbooks], workbooks, keep, is_everything)
+
+    def csv_grids(self, names: Sequence[str], keep: Keep = checkpoint) -> DataFrame:
+        """The same for the files of any names, which are all read as CSV."""
+        return self._decode(names, (), keep, takes_fingerprint=False)
+
+    def _decode(self, csv_names: Sequence[str], workbooks: Sequence[str], keep: Keep, takes_fingerprint: bool) -> DataFrame:
+        is_csv, is_workbook = (F.col("nome_arquivo").isin(*names) for names in (csv_names, workbooks))
+        sheets = [workbook_grids(self._files.where(is_workbook))] if workbooks else []
+        if sheets and not csv_names:
+            return keep(sheets[0])
+        small, has_large = self._small_files(is_csv, takes_fingerprint)
+        grids = keep(stack([csv_grids(small), *sheets]))
+        if csv_names and has_large():
+            return grids.unionByName(keep(large_csv_grids(self._large_pieces(is_csv))))
+        return grids
+
+    def _small_files(self, is_wanted: Column, takes_fingerprint: bool) -> tuple[DataFrame, Callable[[], bool]]:
+        """The wanted files that one task decodes, and a way to tell, once those are read, whether there are others."""
+        is_large, seen = F.length("conteudo") > self._limit, Observation()
+        large_count = F.count_if(is_wanted & is_large).alias("large")
+        if takes_fingerprint:
+            scanned = self._files.observe(seen, large_count, checksum(*map(quoted, self._files.columns)))
+        else:
+            scanned = self._files.where(is_wanted).observe(seen, large_count)
+
+        def has_large() -> bool:
+            self._fingerprint = seen.get.get("checksum", self._fingerprint)
+            return bool(seen.get.get("large"))
+
+        return scanned.where(is_wanted & ~is_large), has_large
+
+    def _large_pieces(self, is_wanted: Column) -> DataFrame:
+        large = self._files.where(is_wanted & (F.length("conteudo") > self._limit))
+        return pieces_of_bytes(large, self._limit // _PIECES_PER_LIMIT + 1)
 
 
 class FolderDeliveries(Deliveries):
@@ -91,12 +117,12 @@ class FolderDeliveries(Deliveries):
         """A value that changes with any file's path, size or modification time."""
         return digest(self._files.drop("conteudo"))
 
-    def _csv_grids(self, is_wanted: Column) -> DataFrame:
+    def _small_files(self, is_wanted: Column, takes_fingerprint: bool) -> tuple[DataFrame, Callable[[], bool]]:
         files, is_large = self._files.where(is_wanted), F.col("size") > self._limit
-        if files.where(is_large).count() == 0:
-            return csv_grids(files)
-        pieces = pieces_of_lines(self._lines.where(is_wanted & is_large))
-        return csv_grids(files.where(~is_large)).unionByName(large_csv_grids(pieces))
+        return files.where(~is_large), lambda: not files.where(is_large).isEmpty()
+
+    def _large_pieces(self, is_wanted: Column) -> DataFrame:
+        return pieces_of_lines(self._lines.where(is_wanted & (F.col("size") > self._limit)))
 
 
 def _identified(files: DataFrame) -> DataFrame:

@@ -1,18 +1,19 @@
 """The form that every delivered file is decoded to, and its binding to typed columns.
 
 A *grid* row holds a file's `FILE_COLUMNS`, its `encoding`, the `problem` that makes it unreadable or else
-null, its `header` and its `records` as arrays of text. A large file takes several rows, alike but for their
-records. An unreadable file has neither header nor records.
+null, its `header`, its `records` as arrays of text, and the number of the `first_record` of those, counted from 1.
+A large file takes several rows, alike but for their records. An unreadable file has neither header nor records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions import quoted, text
+from lastro.functions import text
+from lastro.operators.columns import evaluate_once
 
 FILE_COLUMNS = ("cod_arquivo", "cod_remessa", "nome_arquivo", "recebido_em")
 SKIPPED_FILES = "skipped_files"
@@ -26,29 +27,46 @@ def skipped_files(grids: DataFrame) -> DataFrame:
     return grids.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem").distinct()
 
 
+def with_unique_headers(grids: DataFrame) -> DataFrame:
+    """Give a header's repeated names the suffixes `.1`, `.2` and so on, passing over those that it uses itself."""
+    suffixed = "transform(header, (unused, index) -> name || '.' || (index + 1))"
+    unique = f"IF(array_contains(done, name), array_except({suffixed}, header || done)[0], name)"
+    renamed = f"aggregate(header, CAST(array() AS array<string>), (done, name) -> array_append(done, {unique}))"
+    header = F.expr(f"IF(array_size(array_distinct(header)) < array_size(header), {renamed}, header)")
+    return evaluate_once(grids, "header", header)
+
+
 def typed_records(
     grids: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = (), rest: str | None = None
 ) -> DataFrame:
     """One row per record, with the file's `keep` columns and then `columns`, bound by header name.
 
     A column that the file lacks, a field that a short record lacks, a missing token and a non-number in a
-    numeric column are all null. If `rest` is given, that column gets the file's other fields as JSON.
+    numeric column are all null. If `rest` is given, that column gets all the file's other fields as a JSON object.
     """
-    names = F.array(*map(F.lit, columns))
-    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    records = grids.select(*keep, "header", "records", positions.alias("positions")).select(
-        *keep, "header", "positions", F.explode("records").alias("record")
-    )
-    fields = (
-        text.without_missing_token(f"get(record, positions[{index}])").alias(name) for index, name in enumerate(columns)
-    )
-    bound = records.select(*keep, *fields, *([_other_fields(names).alias(rest)] if rest else []))
-    return bound.withColumns(
-        {name: _CONVERTERS[kind](F.col(quoted(name))) for name, kind in columns.items() if kind != "string"}
-    )
+    bound = bound_records(with_unique_headers(grids) if rest else grids, columns, keep, has_rest=bool(rest))
+    return bound.toDF(*keep, *columns, *([rest] if rest else []))
+
 
+def bound_records(grids: DataFrame, columns: Mapping[str, str], keep: Sequence[str], has_rest: bool = False) -> DataFrame:
+    """`typed_records` with the fields named by their position, for headers that are no usable column names.
 
-def _other_fields(bound_names: Column) -> Column:
-    others = F.array_except("header", bound_names)
-    values = F.transform(others, lambda name: F.get("record", F.array_position("header", name).cast("int") - 1))
-    return F.when(F.size(others) > 0, F.to_json(F.map_from_arrays(others, values)))
+    Besides the columns of a grid, `keep` may name `record_number`.
+    """
+    names = F.lit(list(columns))
+    wanted = F.concat(names, F.array_except("header", names)) if has_rest else names
+    positions = F.transform("names", lambda name: F.array_position("header", name).cast("int") - 1)
+    records = (
+        grids.withColumn("names", wanted)
+        .withColumn("positions", positions)
+        .select("*", F.posexplode("records").alias("index", "record"))
+        .withColumn("record_number", F.col("first_record") + F.col("index"))
+    )
+    fields = {f"_{index}": text.without_missing_token(f"get(record, positions[{index}])") for index in range(len(columns))}
+    if has_rest:
+        names, positions = (F.slice(name, len(columns) + 1, F.size(name)) for name in ("names", "positions"))
+        values = F.transform(positions, lambda position: text.unless_missing_token(F.get("record", position)))
+        fields["_rest"] = F.when(F.size(names) > 0, F.to_json(F.map_from_arrays(names, values)))
+    bound = records.select(*keep, *(field.alias(name) for name, field in fields.items()))
+    kinds = zip(fields, columns.values())
+    return bound.withColumns({name: _CONVERTERS[kind](F.col(name)) for name, kind in kinds if kind != "string"})

@@ -2,11 +2,13 @@
 
 A file is cut into pieces at arbitrary line ends, so a task cannot know whether its piece starts inside quotes. Each
 piece is therefore asked how it would end in either case. A running figure over those two flags settles every
-piece, and the few that a record straddles are glued together.
+piece. Where a record straddles a border, only its rest moves, to the piece in which it began.
 """
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lastro.sources.csv_files import (
     LATIN1,
     encoding_of,
     ends_inside_quotes,
+    first_record_bytes,
     split_rows,
     to_grids,
     without_byte_order_mark,
@@ -28,87 +31,123 @@ _PIECE_LINES = 4_099
 
 
 def pieces_of_lines(lines: DataFrame) -> DataFrame:
-    """Pieces from a text scan with `FILE_COLUMNS`, each line's `value` and the offset of its split as `block`."""
+    """Pieces from a text scan with `FILE_COLUMNS`, `size`, each line's `value` and its split's offset as `block`."""
     # A file scan yields its lines in the same order on every attempt, so these numbers survive a lost executor.
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
     position = F.expr(f"struct(block, line DIV {_PIECE_LINES} AS piece) AS position")
     text = F.expr(r"array_join(sort_array(collect_list(struct(line, value))).value, '\n') AS text")
-    return numbered.groupBy(*FILE_COLUMNS, position).agg(text)
+    return numbered.groupBy(*FILE_COLUMNS, "size", position).agg(text)
 
 
 def pieces_of_bytes(files: DataFrame, size: int) -> DataFrame:
-    """Pieces from files held in `conteudo`, cut at the first line feed in every `size` bytes and spread out.
-
-    Like Spark's text source, this drops a leading byte order mark before the encoding is known.
-    """
+    """Pieces from files held in `conteudo`, cut at the first line feed in every `size` bytes and spread out."""
     line_feed = rf"nullif(instr(decode(substr(conteudo, start + 1, {size}), '{LATIN1}'), '\n'), 0)"
     cuts = f"array_compact(transform(sequence(0, length(conteudo), {size}), start -> start + {line_feed}))"
     texts = """zip_with(array_prepend(cuts, 0), array_append(cuts, length(conteudo) + 1),
                         (before, after) -> string(substr(conteudo, before + 1, after - before - 1)))"""
     return (
-        files.withColumn("conteudo", without_byte_order_mark())
+        files.withColumns({"size": F.length("conteudo"), "conteudo": without_byte_order_mark()})
         .withColumn("cuts", F.expr(cuts))
-        .selectExpr(*FILE_COLUMNS, f"posexplode({texts}) AS (position, text)")
+        .selectExpr(*FILE_COLUMNS, "size", f"posexplode({texts}) AS (position, text)")
         .repartition("cod_arquivo", "position")
     )
 
 
 def large_csv_grids(pieces: DataFrame) -> DataFrame:
-    """Grids from pieces: `FILE_COLUMNS`, a `position` to order by, and whole lines as undecoded `text`."""
-    flags = {
-        "is_utf8": F.is_valid_utf8("text"),
-        "open_if_closed": ends_inside_quotes(F.col("text")).cast("int"),
-        "open_if_open": ends_inside_quotes(F.concat(F.lit('"'), "text")).cast("int"),
-    }
-    pieces = checkpoint(pieces.withColumns(flags))
-    states = checkpoint(_settle(checkpoint(pieces.drop("text"))))
-    files = states.groupBy("cod_arquivo").agg(
-        encoding_of(F.bool_and("is_utf8")).alias("encoding"), F.max_by("ends_open", "position").alias("is_left_open")
+    """Grids from pieces: `FILE_COLUMNS`, the file's `size`, a `position` to order by, and whole lines as `text`.
+
+    The text is undecoded and, as Spark's text source leaves it, without any leading byte order mark.
+    """
+    pieces = _with_encoding(checkpoint(pieces))
+    as_if_open = F.concat(F.lit('"'), "text")
+    flags = pieces.select(
+        "cod_arquivo",
+        "position",
+        ends_inside_quotes(F.col("text")).cast("int").alias("open_if_closed"),
+        ends_inside_quotes(as_if_open).cast("int").alias("open_if_open"),
+        (first_record_bytes(as_if_open) - 1).alias("rest_bytes"),
+        F.octet_length("text").alias("bytes"),
     )
-    # A file that ends inside quotes is refused anyway, and gluing it could gather all of it in one place.
-    usable = lookup(pieces, measured(files), "cod_arquivo").withColumn("text", F.expr("IF(is_left_open, '\"', text)"))
-    parts = checkpoint(split_rows(_glued(usable, states).withColumn("conteudo", F.expr("binary(text)")).drop("text")))
-
-    shapes = parts.groupBy("cod_arquivo").agg(
-        F.expr("min_by(get(rows, 0), position) FILTER (WHERE size(rows) > 0) AS header"),
-        F.expr("min(position) FILTER (WHERE size(rows) > 0) AS header_position"),
-        F.expr("max(array_max(transform(rows, row -> size(row)))) AS most_fields"),
-        F.expr("bool_or(is_cut_off) AS is_cut_off"),
+    parts = _whole_records(pieces, checkpoint(_settle(checkpoint(flags))))
+    parts = checkpoint(split_rows(parts.withColumn("conteudo", F.expr("binary(text)")).drop("text")))
+
+    shapes = checkpoint(
+        parts.selectExpr(
+            "cod_arquivo",
+            "position",
+            "is_cut_off",
+            "size(rows) AS row_count",
+            "get(rows, 0) AS first_row",
+            "array_max(transform(rows, row -> size(row))) AS most_fields",
+        )
+    )
+    files = shapes.groupBy("cod_arquivo").agg(
+        F.expr("min_by(first_row, position) FILTER (WHERE row_count > 0) AS header"),
+        F.max("most_fields").alias("most_fields"),
+        F.bool_or("is_cut_off").alias("is_cut_off"),
     )
-    shaped = lookup(parts, measured(shapes), "cod_arquivo")
-    return to_grids(shaped.withColumn("starts_file", F.expr("position = header_position")))
+    counted = Timeline.of(shapes, ["cod_arquivo"], ["position"], "position").running(so_far=summed("row_count"))
+    offsets = counted.frame().selectExpr("cod_arquivo", "position", "so_far - row_count AS rows_before")
+    return to_grids(lookup(lookup(parts, measured(files), "cod_arquivo"), measured(offsets), "cod_arquivo", "position"))
+
+
+def _with_encoding(pieces: DataFrame) -> DataFrame:
+    """Add the file's `encoding`. In ISO-8859-1 a byte order mark is ordinary text, so there it is put back."""
+    # The pieces and their line feeds account for all bytes of a file but those of the mark, give or take a last feed.
+    had_mark = F.max("size") > F.sum(F.octet_length("text") + 1)
+    is_utf8 = F.bool_and(F.is_valid_utf8("text"))
+    files = pieces.groupBy("cod_arquivo").agg(
+        encoding_of(is_utf8).alias("encoding"), F.when(had_mark & ~is_utf8, F.min("position")).alias("mark_at")
+    )
+    mark = F.when(F.col("position") == F.col("mark_at"), BOM_UTF8.decode()).otherwise("")
+    return lookup(pieces, measured(files), "cod_arquivo").withColumn("text", F.concat(mark, "text")).drop("mark_at")
 
 
 def _settle(pieces: DataFrame) -> DataFrame:
-    """Add whether each piece `ends_open`, and the number of the `part` of whole records that it belongs to.
+    """The pieces that start or end inside quotes, with the number of the last `part` that has begun by their end.
 
     A piece passes the state on, flips it, or ends the same way whatever came before. The state after any piece is
-    thus that of the last such anchor, flipped as often as has happened since.
+    thus that of the last such anchor, flipped as often as has happened since. Every piece `begins` a part, unless
+    it lies wholly within a record that goes on.
     """
     anchor = F.expr("IF(open_if_closed = open_if_open, struct(position, open_if_closed - flips AS base), NULL)")
     ends_open = F.expr("pmod(zeroifnull(anchor.base) + flips, 2) = 1")
-    ends_part = (~ends_open).cast("int")
+    starts_open = F.expr("pmod(zeroifnull(before.anchor.base) + zeroifnull(before.flips), 2) = 1")
+    begins = ~starts_open | (F.col("rest_bytes") <= F.col("bytes"))
     return (
         Timeline.of(pieces, ["cod_arquivo"], ["position"], "position")
         .running(flips=summed(F.expr("int(open_if_closed > open_if_open)")))
         .running(anchor=highest(anchor))
-        .running(parts_ended=summed(ends_part))
+        .previous("before", "anchor", "flips")
+        .following("after", "position")
+        .running(part=summed(begins.cast("int")))
         .frame()
-        .withColumns({"ends_open": ends_open, "part": F.col("parts_ended") - ends_part})
+        .withColumns({"starts_open": starts_open, "ends_open": ends_open, "begins": begins})
+        .where("starts_open OR ends_open")
+        .withColumn("is_last", F.isnull("after"))
+        .select("cod_arquivo", "position", "starts_open", "ends_open", "begins", "is_last", "rest_bytes", "part")
     )
 
 
-def _glued(pieces: DataFrame, states: DataFrame) -> DataFrame:
-    """The pieces, with those of one part joined. All the others stay in their tasks."""
-    members = lookup(states, states.where("ends_open"), "cod_arquivo", "part", how="left_semi")
-    marked = lookup(pieces, measured(members.select("cod_arquivo", "position", "part")), "cod_arquivo", "position")
-    needs_glue = F.expr("part IS NOT NULL AND NOT is_left_open")
+def _whole_records(pieces: DataFrame, straddled: DataFrame) -> DataFrame:
+    """Parts that hold whole records only. Pieces that no record straddles stay in their tasks."""
+    columns = (*FILE_COLUMNS, "encoding", "position", "text")
+    left_open = straddled.where("is_last AND ends_open").selectExpr("cod_arquivo", "true AS is_left_open")
+    marked = lookup(lookup(pieces, measured(left_open), "cod_arquivo"), measured(straddled), "cod_arquivo", "position")
+    # A file that ends inside quotes is refused anyway, and its last record could be nearly all of it.
+    moves = F.expr("part IS NOT NULL AND is_left_open IS NULL")
+    staying = marked.where(~moves).withColumn("text", F.expr("IF(is_left_open, '\"', text)"))
+
+    halves = """stack(2, starts_open, part - int(begins), substr(binary(text), 1, rest_bytes),
+                         begins, part, substr(binary(text), IF(starts_open, rest_bytes + 2, 1))) AS (is_used, part, half)"""
     joined = (
-        marked.where(needs_glue)
+        marked.where(moves)
+        .selectExpr(*FILE_COLUMNS, "encoding", "position", halves)
+        .where("is_used")
         .groupBy(*FILE_COLUMNS, "encoding", "part")
         .agg(
             F.min("position").alias("position"),
-            F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text"),
+            F.expr(r"array_join(sort_array(collect_list(struct(position, string(half) AS text))).text, '\n') AS text"),
         )
     )
-    return joined.union(marked.where(~needs_glue).select(joined.columns))
+    return joined.select(*columns).union(staying.select(*columns))

@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lastro.session import shipped
 from lastro.sources import xlsx
@@ -13,34 +15,55 @@ from lastro.sources.grids import FILE_COLUMNS, NO_HEADER
 
 # Date cells become the text that the same column holds when it is typed by hand.
 DATE_LAYOUTS = {"data_nascimento": "%d/%m/%Y", "data_abertura": "%d/%m/%Y"}
-# Decoded cells take many times the memory of their archive, so a task holds only this many workbooks' worth.
-_AT_A_TIME = 8
+# Decoded cells take many times the memory of their archive. A grid, and a batch of grids, ends at about this size.
+CHUNK_BYTES = 4 * 2**20
+_BYTES_PER_CELL = 64
+
+_DECODED_DDL = "encoding string, problem string, header array<string>, records array<array<string>>, first_record long"
 
 
 def workbook_grids(files: DataFrame, date_layouts: Mapping[str, str] = DATE_LAYOUTS) -> DataFrame:
-    """One grid per workbook, from its first sheet."""
-    first_sheet = shipped(xlsx.first_sheet)
-    text = pa.string()
-    decoded_type = pa.schema(
-        {"encoding": text, "problem": text, "header": pa.list_(text), "records": pa.list_(pa.list_(text))}
-    )
-
-    def decode(content: bytes) -> dict:
+    """The first sheet of each workbook, as one grid or, if it is long, as many."""
+    first_sheet, chunked = shipped(xlsx.first_sheet), shipped(_chunked)
+    described = files.select(*FILE_COLUMNS).schema
+    decoded = to_arrow_schema(StructType.fromDDL(_DECODED_DDL))
+
+    def decode(content: bytes) -> Iterator[tuple[dict, int]]:
+        rows = first_sheet(content, date_layouts)
         # Damaged archives fail in many ways, and none of them may stop the other files.
         try:
-            rows = first_sheet(content, date_layouts)
+            header, problem = next(rows, None), NO_HEADER
         except MemoryError:
             raise
         except Exception as error:
-            return {"problem": f"is no complete workbook: {error}"}
-        return {"header": rows[0], "records": rows[1:]} if rows else {"problem": NO_HEADER}
+            header, problem = None, f"is no complete workbook: {error}"
+        if header is None:
+            yield {"problem": problem}, 0
+            return
+        number = 1
+        for records, size in chunked((row, sum(map(len, row)) + _BYTES_PER_CELL * len(row)) for row in rows):
+            yield {"header": header, "records": records, "first_record": number}, size
+            number += len(records)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for few in (batch.slice(start, _AT_A_TIME) for batch in batches for start in range(0, len(batch), _AT_A_TIME)):
-            decoded = pa.RecordBatch.from_pylist([decode(item.as_py()) for item in few["conteudo"]], decoded_type)
-            described = few.drop_columns("conteudo")
-            yield pa.record_batch(described.columns + decoded.columns, described.schema.names + decoded_type.names)
-
-    described = files.select(*FILE_COLUMNS).schema.toDDL()
-    schema = f"{described}, encoding string, problem string, header array<string>, records array<array<string>>"
-    return files.select(*FILE_COLUMNS, "conteudo").mapInArrow(decode_batches, schema)
+        for batch in filter(len, batches):
+            contents = enumerate(batch["conteudo"])
+            grids = (((row, grid), size) for row, content in contents for grid, size in decode(content.as_py()))
+            for few, _ in chunked(grids):
+                owners = batch.drop_columns("conteudo").take([row for row, _ in few])
+                cells = pa.RecordBatch.from_pylist([grid for _, grid in few], decoded)
+                yield pa.record_batch(owners.columns + cells.columns, owners.schema.names + decoded.names)
+
+    return files.select(*FILE_COLUMNS, "conteudo").mapInArrow(decode_batches, f"{described.toDDL()}, {_DECODED_DDL}")
+
+
+def _chunked(sized: Iterator[tuple[object, int]]) -> Iterator[tuple[list, int]]:
+    """Gather (item, size) into lists of about `CHUNK_BYTES`, with their sizes. No items give one empty list."""
+    held, total = [], 0
+    for item, size in sized:
+        if total >= CHUNK_BYTES:
+            yield held, total
+            held, total = [], 0
+        held.append(item)
+        total += size
+    yield held, total

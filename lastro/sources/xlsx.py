@@ -6,20 +6,24 @@ import io
 import posixpath
 import re
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from datetime import datetime, timedelta
 from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.parsers import expat
 from zipfile import ZipFile
 
 TIME_LAYOUT = "%Y-%m-%d %H:%M:%S"
 
 # The number formats that ECMA-376 predefines for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
+_MAX_COLUMNS = 16_384
 
 
-def first_sheet(content: bytes, date_layouts: Mapping[str, str]) -> list[list[str]]:
-    """The sheet's non-empty rows, header first. Raises if the bytes are no complete workbook.
+def first_sheet(content: bytes, date_layouts: Mapping[str, str]) -> Iterator[list[str]]:
+    """Stream the sheet's non-empty rows, header first. If the archive or its XML is damaged, raises before any row.
 
-    Date cells are written in the `strftime` layout given for their column's name, else in `TIME_LAYOUT`.
+    Date cells are written in the `strftime` layout given for their column's name, else in `TIME_LAYOUT`. One that
+    names no date keeps its raw text.
     """
     with ZipFile(io.BytesIO(content)) as archive:
         book = fromstring(archive.read("xl/workbook.xml"))
@@ -32,21 +36,27 @@ def first_sheet(content: bytes, date_layouts: Mapping[str, str]) -> list[list[st
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         sheet = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
 
-        rows: list[list[str]] = []
+        # Parsing without building anything is fast, and finds damage at the end before rows are handed out.
+        with archive.open(paths[sheet]) as part:
+            expat.ParserCreate(namespace_separator=" ").ParseFile(part)
+
+        header: list[str] = []
         for row in _elements(archive, paths[sheet], "row"):
             values: list[str] = []
             for cell in row.iterfind("{*}c"):
                 values += [""] * (_column_index(cell.get("r", "")) - len(values))
-                value = _cell_text(cell, strings)
-                if value and cell.get("t", "n") == "n" and cell.get("s") in date_styles:
-                    name = rows[0][len(values)] if rows and len(values) < len(rows[0]) else ""
-                    value = _moment(float(value), from_1904).strftime(date_layouts.get(name, TIME_LAYOUT))
+                value, kind = _cell_text(cell, strings), cell.get("t", "n")
+                if value and (kind == "d" or kind == "n" and cell.get("s") in date_styles):
+                    name = header[len(values)] if len(values) < len(header) else ""
+                    with suppress(ValueError, OverflowError):
+                        moment = _iso_moment(value) if kind == "d" else _serial_moment(float(value), from_1904)
+                        value = moment.strftime(date_layouts.get(name, TIME_LAYOUT))
                 values.append(value)
             while values and not values[-1]:
                 values.pop()
             if values:
-                rows.append(values)
-        return rows
+                header = header or values
+                yield values
 
 
 def _elements(archive: ZipFile, path: str | None, tag: str) -> Iterator[Element]:
@@ -74,15 +84,17 @@ def _cell_text(cell: Element, strings: list[str]) -> str:
         return ""
     if kind == "b":
         return str(value == "1")
-    return strings[int(value)] if kind == "s" else value
+    if kind == "s":
+        return strings[int(value)] if re.fullmatch(r"\s*[0-9]{1,10}\s*", value) and int(value) < len(strings) else ""
+    return value
 
 
 def _column_index(address: str) -> int:
-    """The zero-based column of an address such as `AB7`; -1 for none."""
+    """The zero-based column of an address such as `AB7`; -1 for none, or one beyond any sheet."""
     index = 0
     for letter in address.rstrip("0123456789"):
         index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+    return index - 1 if index <= _MAX_COLUMNS else -1
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -95,7 +107,12 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, style in cell_styles if int(style.get("numFmtId", 0)) in date_formats}
 
 
-def _moment(serial: float, from_1904: bool) -> datetime:
+def _iso_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text.strip().removesuffix("Z")) + timedelta(milliseconds=500)
+    return moment.replace(microsecond=0, tzinfo=None)
+
+
+def _serial_moment(serial: float, from_1904: bool) -> datetime:
     # The 1900 system counts a 29 February 1900 that never was, as day 60.
     epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 0 < serial < 60 else 30)
     return epoch + timedelta(seconds=round(serial * 86_400))

@@ -9,14 +9,14 @@ from lastro.schemas import DELIVERED_FILES, delivered_columns
 from lastro.sources.deliveries import Deliveries
 from lastro.sources.grids import SKIPPED_FILES, skipped_files, typed_records
 from lastro.storage.store import Change, Snapshot
-from lastro.storage.workspace import checkpoint, output_folder
+from lastro.storage.workspace import output_folder
 from lastro.streaming.runner import FILES_PER_BATCH, drain, table_stream
 
 PROPOSALS = "propostas_credito"
 
 
 def _append_proposals(files: DataFrame, _: Snapshot) -> Change:
-    grids = checkpoint(Deliveries(files).grids([PROPOSALS]))
+    grids = Deliveries(files).grids([PROPOSALS])
     records = typed_records(grids, delivered_columns(PROPOSALS), ["cod_arquivo", "recebido_em"])
     return Change(append={PROPOSALS: with_instant(records, "data_proposta"), SKIPPED_FILES: skipped_files(grids)})
 

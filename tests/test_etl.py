@@ -1,23 +1,26 @@
 """The ETL from files to CSV. The deliveries built here, damaged files included, are made up for the tests."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from lastro.cli import main
 from lastro.plans.etl import run
-from lastro.plans.etl.extract import EXTRACTED, FILE_REPORT, MAX_EXTRA_COLUMNS, OTHER_COLUMNS, extract_stage
+from lastro.plans.etl.extract import EXTRACTED, FILE_REPORT, OTHER_COLUMNS, extract_stage
 from lastro.plans.etl.load import load
 from lastro.plans.etl.run import bank_etl_run
 from lastro.plans.etl.transform import TREATED, transform_stage
+from lastro.plans.treated.accounts import account_profile
 from lastro.schemas import BANK_TABLES, DELIVERED_FILES, MissingInputError, delivered_columns
+from lastro.session import settings
 from lastro.statements import statement
 from lastro.storage.csv_export import read_export
 from lastro.storage.store import Change, Store
+from lastro.storage.workspace import OUTPUT_SETTING
 from tests.files import delivered, file_rows, typed_rows
 from tests.odd_bank import odd_bank
-from tests.support import assert_rows, assert_same, column_by_key, rows_of, run_sql, write_tables
+from tests.support import assert_rows, assert_same, column_by_key, count_scans, rows_of, run_sql, write_tables
 
 # Per table, the job that treats it and the value that its control total adds up.
 TREATMENTS = {
@@ -106,6 +109,32 @@ def test_a_stopped_run_resumes_and_changed_input_starts_over(spark, tmp_path, mo
     assert versions_after_stopping_at("transform", as_of=datetime(2030, 1, 1)) == [2, 2]
 
 
+def test_without_a_time_a_stopped_run_keeps_its_own_and_a_new_run_takes_the_current(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    for name, content in small_delivery().items():
+        (tmp_path / "in" / name).write_bytes(content)
+
+    def treated_version_after_a_run():
+        main(["etl", str(tmp_path / "in"), str(tmp_path / "out")])
+        return Store(spark, tmp_path / "out" / TREATED).current.version
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(run, "load", lambda *_: 1 / 0)
+        treated_version_after_a_run()
+    assert [treated_version_after_a_run() for _ in range(2)] == [1, 2]
+
+
+def test_a_first_run_reads_the_files_once_per_decoder(spark, tmp_path):
+    local_times = delivered("transacoes", [{"cod_transacao": 1, "data_transacao": "17/08/2023 14:05"}])
+    data_dir = write_tables(tmp_path / "in", arquivos=file_rows(small_delivery() | {"transacoes.csv": local_times}))
+
+    def etl():
+        bank_etl_run(spark, data_dir, output_dir=tmp_path, time_formats=["dd/MM/yyyy HH:mm"])
+
+    assert [count_scans(spark, etl, "arquivos", "conteudo") for _ in range(2)] == [2, 1]
+    assert Store(spark, tmp_path / TREATED).current.table("transacoes").first().mes_ano == "2023-08"
+
+
 def test_missing_tables_and_columns_are_named_before_any_output(spark, tmp_path):
     files = small_delivery() | {"contas.csv": b"num_conta,cod_agencia\n1,1\n", "clientes.xlsx": b"text"}
     del files["agencias.csv"]
@@ -125,13 +154,15 @@ def test_load_refuses_a_missing_or_incomplete_stage(spark, tmp_path):
     assert not list(tmp_path.glob("*_tratado"))
 
 
-def test_extract_reports_every_expected_file_and_loses_no_column(spark, tmp_path):
-    extras = [f"x{number:03d}" for number in range(MAX_EXTRA_COLUMNS + 1)]
+@pytest.mark.parametrize("extra_count", [3, 300])
+def test_extract_reports_every_expected_file_and_loses_no_column(spark, tmp_path, extra_count):
+    numbered = {f"x{number}": f"v{number}" for number in range(extra_count - 2)}
+    extras, values = ["obs", *numbered, "obs"], ["first", *numbered.values(), "NA"]
     files = file_rows(
         {
             "contas.csv": 'obs. 1,num_conta,NUM_CONTA\n"é\n",7,8\n\n,7\n'.encode("latin-1"),
             "agencias.csv": b"cod_agencia\n",
-            "colaboradores.csv": f"{','.join(extras)}\n{','.join(extras)}".encode(),
+            "colaboradores.csv": f"{','.join(extras)}\n{','.join(values)}".encode(),
             "transacoes.csv": b"a\n1,2\n",
         },
         {"leiame.txt": b"nada"},
@@ -145,10 +176,11 @@ def test_extract_reports_every_expected_file_and_loses_no_column(spark, tmp_path
         (1, "transacoes", "unreadable", None, None, None),
     ]
     stage = Store(spark, tmp_path / EXTRACTED).current
-    accounts = stage.table("contas").select("num_conta", "`obs. 1`", OTHER_COLUMNS)
-    assert rows_of(accounts) == [(7, None, '{"NUM_CONTA":null}'), (7, "é\n", '{"NUM_CONTA":"8"}')]
-    employee = stage.table("colaboradores").first().asDict()
-    assert all((employee | json.loads(employee[OTHER_COLUMNS]))[name] == name for name in extras)
+    accounts = stage.table("contas").select("num_conta", OTHER_COLUMNS)
+    assert rows_of(accounts) == [(7, '{"obs. 1":"é\\n","NUM_CONTA":"8"}'), (7, '{"obs. 1":null,"NUM_CONTA":null}')]
+    employees = stage.table("colaboradores")
+    assert employees.columns == [*delivered_columns("colaboradores"), OTHER_COLUMNS]
+    assert json.loads(employees.first()[OTHER_COLUMNS]) == numbered | {"obs": "first", "obs.1": None}
     assert stage.table("transacoes").isEmpty()
 
 
@@ -166,10 +198,25 @@ def test_the_command_line_runs_the_stages_on_a_plain_folder(spark, tmp_path):
 
     report = Store(spark, f"{output_dir}/{EXTRACTED}").current.table(FILE_REPORT)
     assert rows_of(report.select("folder", "status").distinct()) == [(str(tmp_path / "in"), "loaded")]
-    assert column_by_key(spark.read.csv(f"{output_dir}/contas_tratado", header=True), "nota") == {"1": "ok"}
+    accounts = spark.read.csv(f"{output_dir}/contas_tratado", header=True, escape='"')
+    assert column_by_key(accounts, OTHER_COLUMNS) == {"1": '{"nota":"ok"}'}
     assert column_by_key(spark.read.csv(f"{output_dir}/transacoes_tratado", header=True), "mes_ano") == {"1": "2023-08"}
 
 
 def test_the_command_line_passes_options_to_a_job(spark, sample_dir, tmp_path):
     main(["run", "customer_preview", sample_dir, str(tmp_path), "--count", "2", "--as-of", "2030-01-01"])
     assert spark.read.parquet(f"{tmp_path}/customer_preview-*.parquet").count() == 2
+
+
+def test_on_the_command_line_ages_are_those_of_today(spark, tmp_path):
+    write_tables(tmp_path, clientes=[{"cod_cliente": 1, "data_nascimento": "1900.01.01"}])
+    main(["run", "customer_profile", str(tmp_path), str(tmp_path), "--time-formats", "yyyy.MM.dd"])
+    age = spark.read.parquet(f"{tmp_path}/customer_profile-*.parquet").first().idade
+    assert age == (date.today() - date(1900, 1, 1)).days // 365
+
+
+def test_exports_under_the_output_setting_replace_each_other_and_are_logged(spark, sample_dir, tmp_path, caplog):
+    with settings(spark, {OUTPUT_SETTING: str(tmp_path)}), caplog.at_level("INFO", "lastro"):
+        counts = [account_profile(spark, sample_dir).count() for _ in range(2)]
+    assert f"{tmp_path}/export/contas_tratado" in caplog.text
+    assert spark.read.csv(f"{tmp_path}/*/contas_tratado", header=True).count() == counts[0]

@@ -35,6 +35,9 @@ AWKWARD_CSV = [
     b'a,b\n1,"cut""\n2,3\n',
     "a,b\nJoão,🙂\n".encode(),
     "a,b\nJoão,x\n".encode() + b"\xe9,y\n",
+    b"\xef\xbb\xbfcod_colaborador,primeiro_nome\n1,Jos\xe9\n",
+    b'\xef\xbb\xbf"a,b\n\xe9,"c\nd"',
+    b"\xef\xbb\xbf\n\xe9",
     b'a,b\n1,"' + b'x""\n,' * 20_000 + b'"\n',
 ]
 
@@ -47,18 +50,18 @@ def random_csv(rng, records):
 
 
 def outcomes(grids, key):
-    """Per file: None if unreadable, else its encoding, header and sorted records."""
+    """Per file: None if unreadable, else its encoding, header and numbered records."""
     findings, records = {}, defaultdict(list)
     for row in grids.collect():
         finding = None if row.problem else (row.encoding, row.header)
         assert findings.setdefault(key(row), finding) == finding
-        records[key(row)] += row.records or []
+        records[key(row)] += enumerate(row.records or [], row.first_record or 1)
     return {code: finding and (*finding, sorted(records[code])) for code, finding in findings.items()}
 
 
 def expected_outcomes(contents):
     parsed = map(parse_csv, contents)
-    return {code: found and (*found[:2], sorted(found[2])) for code, found in enumerate(parsed, 1)}
+    return {code: found and (*found[:2], [*enumerate(found[2], 1)]) for code, found in enumerate(parsed, 1)}
 
 
 @pytest.mark.parametrize("large_file_bytes", [0, 10**6])
@@ -93,6 +96,14 @@ def test_files_in_folders_read_the_same_whole_or_split_over_tasks(spark, tmp_pat
         assert (grids.count() > 2 * len(contents)) == (large_file_bytes == 0)
 
 
+def test_a_file_of_long_notes_is_not_gathered_in_one_row(spark):
+    content = b"a,b\n" + (b'1,"' + b"a line\n" * 100 + b'"\n') * 200
+    files = spark.createDataFrame(arrow_table("arquivos", file_rows({"contas.csv": content})))
+    grids = Deliveries(files, large_file_bytes=64_000).grids(["contas"])
+    assert outcomes(grids, lambda row: row.cod_arquivo) == expected_outcomes([content])
+    assert max(len(row.records) for row in grids.collect()) <= 4
+
+
 def test_a_folder_fingerprint_follows_its_files(spark, tmp_path):
     fingerprints = []
     for name, content in (("contas.csv", "a"), ("contas.csv", "a,b"), ("agencias.csv", "")):
@@ -139,6 +150,31 @@ def test_workbooks(spark, tmp_path):
     assert rows_of(Store(spark, tmp_path).current.table(SKIPPED_FILES).select("cod_arquivo")) == [(4,), (5,), (6,)]
 
 
+def test_a_bad_cell_costs_one_value_and_iso_date_cells_are_formatted(spark, tmp_path):
+    rows = [
+        "".join(map(text_cell, ("cod_cliente", "data_nascimento", "data_inclusao"))),
+        '<c><v>1</v></c><c s="1"><v>19900201</v></c><c s="2"><v>ontem</v></c>',
+        '<c><v>2</v></c><c t="d"><v>1990-02-01T00:00:00</v></c><c t="d"><v>2024-01-31T23:59:59.500Z</v></c>',
+        '<c><v>3</v></c><c t="d"><v>1990-02-30</v></c><c t="s"><v>77</v></c>',
+    ]
+    scanned = xlsx_scan_customers(spark, write_tables(tmp_path, arquivos=file_rows({"clientes.xlsx": workbook(rows)})))
+    assert rows_of(scanned.select("cod_cliente", "data_nascimento", "data_inclusao")) == [
+        (1, "19900201", "ontem"),
+        (2, "01/02/1990", "2024-02-01 00:00:00"),
+        (3, "1990-02-30", None),
+    ]
+
+
+def test_a_long_sheet_arrives_in_chunks_unless_its_end_is_damaged(spark):
+    rows = [text_cell("cod_cliente"), *(f"<c><v>{code}</v></c>" * 3 for code in range(1, 200_001))]
+    books = ({"clientes.xlsx": workbook(content)} for content in (rows, [*rows, "<c><v>"]))
+    grids = Deliveries(spark.createDataFrame(arrow_table("arquivos", file_rows(*books)))).grids(["clientes"])
+    whole = grids.where("cod_arquivo = 1").selectExpr("first_record", "posexplode(records)")
+    assert whole.where("first_record + pos = col[0]").count() == whole.count() == 200_000
+    assert whole.where("pos > 25000").isEmpty()
+    assert rows_of(grids.where("cod_arquivo = 2").selectExpr("records IS NULL", "problem IS NULL")) == [(True, False)]
+
+
 def readable_files(data_dir, *names):
     for row in read_rows(data_dir, "arquivos"):
         if row["nome_arquivo"] in names and (parsed := parse_csv(row["conteudo"])):
