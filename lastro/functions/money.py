@@ -2,10 +2,13 @@
 
 Sums run over whole cents held in doubles. Those add without error up to 90 trillion reais, so a total does
 not depend on how its rows were partitioned, and beyond that they lose last digits instead of overflowing.
+Running sums that are subtracted from each other use decimals instead; see `exact`.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from lastro.functions import ColumnOrName, as_column
 CLIP_LIMIT = 1_000_000.0
 # Stands in for a balance of exactly zero in the liquidity ratio.
 ZERO_BALANCE = 0.000001
+# In exact sums, this many reais stand for anything larger. A trillion such amounts still add up without overflow.
+EXACT_LIMIT = 1e20
 
 
 def present(amount: ColumnOrName) -> Column:
@@ -55,6 +60,20 @@ def reais(amount_in_cents: ColumnOrName) -> Column:
     return F.coalesce(as_column(amount_in_cents) / 100, F.lit(0.0))
 
 
+def exact(amount: ColumnOrName) -> Column:
+    """The amount as a decimal, so that adding it to a sum and taking it out again leaves no trace.
+
+    An amount beyond ±`EXACT_LIMIT`, infinite or not, becomes that limit.
+    """
+    return clip(amount, EXACT_LIMIT).cast("decimal(27, 6)")
+
+
+def from_exact(amount: ColumnOrName) -> Column:
+    """A sum of `exact` amounts as a double: 0 if missing, and infinite from half of `EXACT_LIMIT` on."""
+    value = F.zeroifnull(as_column(amount).cast("double"))
+    return F.when(F.abs(value) < EXACT_LIMIT / 2, value).otherwise(value * math.inf)
+
+
 def total(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of the amounts, 0 if all are missing."""
     return reais(F.sum(cents(amount)))

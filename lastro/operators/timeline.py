@@ -211,8 +211,8 @@ def trailing_sums(rows: DataFrame, key: str, instant: str, identity: str, span:
     """Add sums of `values` over the key's rows less than `span` microseconds before each row, or tied with it.
 
     Every row enters a running sum at its instant and leaves it `span` later. That takes two rows each, whereas
-    a sliding frame adds up its whole content again for every row. Values should be whole numbers, so that
-    leaving undoes entering exactly.
+    a sliding frame adds up its whole content again for every row. Values should be integers or decimals, so
+    that leaving undoes entering exactly.
     """
     steps = rows.selectExpr("*", f"stack(2, 1, 0L, -1, {span}L) AS (_sign, _delay)").withColumn(
         "_micros", F.unix_micros(instant) + F.col("_delay")

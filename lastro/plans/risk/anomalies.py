@@ -38,12 +38,11 @@ def amount_outliers(transactions: DataFrame, deviations: float = 3.0) -> DataFra
 
 
 def trailing_day(transactions: DataFrame) -> DataFrame:
-    """Each dated transaction with its account's count and outflow over the 24 hours up to its instant."""
-    entries = ledger.entries(transactions, money.cents(money.outflow("valor_transacao")).alias("cents"))
-    totals = trailing_sums(
-        entries, "num_conta", "data_transacao", "cod_transacao", times.DAY, count_24h=F.lit(1), spent=F.col("cents")
-    )
-    return totals.withColumn("outflow_24h", money.reais("spent")).drop("cents", "spent")
+    """Each dated transaction with its account's count and `money.exact` outflow in the 24 hours up to its instant."""
+    entries = ledger.entries(transactions, money.outflow("valor_transacao").alias("debit"))
+    values = {"count_24h": F.lit(1), "spent": money.exact("debit")}
+    totals = trailing_sums(entries, "num_conta", "data_transacao", "cod_transacao", times.DAY, **values)
+    return totals.withColumn("outflow_24h", money.from_exact("spent")).drop("debit", "spent")
 
 
 def sigma_clip(transactions: DataFrame, passes: int = 5, deviations: float = 3.0) -> DataFrame:

@@ -16,11 +16,12 @@ def prior_activity(proposals: DataFrame, accounts: DataFrame, transactions: Data
     """Each dated proposal with the cash flow of all its customer's accounts in the `days` before it.
 
     A proposal reads the customer's running totals twice, at both ends of its period, and subtracts. Joining
-    by time range instead would pair every proposal of a busy customer with all their transactions.
+    by time range instead would pair every proposal of a busy customer with all their transactions. The totals
+    are `money.exact`, so no amount outside the period has any effect, however large it is.
     """
-    entries = ledger.entries(transactions, money.cents("valor_transacao").alias("cents"))
+    entries = ledger.entries(transactions, "valor_transacao")
     flows = lookup(entries, ledger.owners(accounts), "num_conta", how="inner").selectExpr(
-        "cod_transacao AS id", "cod_cliente", "unix_micros(data_transacao) AS micros", "cents"
+        "cod_transacao AS id", "cod_cliente", "unix_micros(data_transacao) AS micros", "valor_transacao"
     )
     readings = (
         ledger.dated_proposals(proposals.where("cod_cliente IS NOT NULL"), "cod_cliente", "valor_proposta")
@@ -36,8 +37,8 @@ def prior_activity(proposals: DataFrame, accounts: DataFrame, transactions: Data
     events = flows.unionByName(readings, allowMissingColumns=True)
     totals = Timeline.of(events, ["cod_cliente"], ["micros"], "id", joined_keys=True).earlier(
         entries=summed(F.isnull("sign").cast("int")),
-        credits=summed(money.inflow("cents")),
-        debits=summed(money.outflow("cents")),
+        credits=summed(money.exact(money.inflow("valor_transacao"))),
+        debits=summed(money.exact(money.outflow("valor_transacao"))),
     )
     return (
         totals.frame()
@@ -47,8 +48,8 @@ def prior_activity(proposals: DataFrame, accounts: DataFrame, transactions: Data
             F.timestamp_micros(F.max("micros")).alias("data_proposta"),
             F.max("valor_proposta").alias("valor_proposta"),
             F.expr("coalesce(sum(sign * entries), 0) AS transaction_count"),
-            money.reais(F.expr("sum(sign * credits)")).alias("inflow"),
-            money.reais(F.expr("sum(sign * debits)")).alias("outflow"),
+            money.from_exact(F.expr("sum(sign * credits)")).alias("inflow"),
+            money.from_exact(F.expr("sum(sign * debits)")).alias("outflow"),
         )
         .withColumn("amount_to_inflow", F.try_divide("valor_proposta", "inflow"))
     )

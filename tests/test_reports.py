@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from lastro.plans.models.forecast import project_volumes
 from lastro.plans.quality.transactions import ACCEPTED, QUARANTINE, find_double_charges, transaction_quarantine
 from lastro.plans.reports.accounts import find_dormant, statement_lines
@@ -10,9 +12,10 @@ from lastro.plans.risk.anomalies import sigma_clip, trailing_day
 from lastro.plans.risk.credit import prior_activity
 from lastro.plans.risk.liquidity import review_lists
 from lastro.schemas import COLUMN_TYPES
+from lastro.session import settings
 from lastro.storage.store import Store
 from tests.odd_bank import odd_bank
-from tests.support import assert_rows, column_by_key, raw_table, rows_of, write_tables
+from tests.support import CLUSTER_LIKE, assert_rows, column_by_key, raw_table, rows_of, write_tables
 
 
 def booked(spark, *rows):
@@ -52,6 +55,21 @@ def test_prior_activity_includes_its_start_and_excludes_the_proposal_instant(spa
     assert_rows(activity.select("cod_proposta", *activity.columns[-4:]), [(1, 2, 2, 4, 5), (2, 0, 0, 0, None)])
 
 
+@pytest.mark.parametrize("overrides", [{}, CLUSTER_LIKE])
+@pytest.mark.parametrize(("absurd", "shown"), [(1e15, 1e15), (1e300, math.inf), (math.inf, math.inf)])
+def test_an_absurd_amount_affects_only_the_periods_that_hold_it(spark, overrides, absurd, shown):
+    between = [(1, f"2023-01-01 00:{minute:02d}:00", 0.07 * (-1) ** minute) for minute in range(60)]
+    rows = [(1, "2022-01-01", -absurd), (1, "2024-03-01", -10.01), (1, "2022-01-01", absurd), (1, "2024-03-01", 10.01)]
+    columns = "cod_proposta cod_cliente data_proposta"
+    proposals = raw_table(spark, "propostas_credito", columns, (1, 1, "2022-01-02"), (2, 1, "2024-03-02"))
+    with settings(spark, overrides):
+        transactions = booked(spark, *rows, *between)
+        outflows = column_by_key(trailing_day(transactions), "outflow_24h")
+        activity = prior_activity(proposals, one_branch(spark, 0.0)[0], transactions)
+        assert rows_of(activity.select("cod_proposta", "inflow", "outflow")) == [(1, shown, shown), (2, 10.01, 10.01)]
+    assert (outflows[1], outflows[2]) == (shown, 10.01)
+
+
 def test_double_charges_chain_within_two_minutes_also_on_a_sliced_key(spark, cluster_like):
     moments = ["2024-01-01"] * 60 + ["2024-01-01 00:02:00", "2024-01-01 00:04:00.000001"]
     charges = find_double_charges(booked(spark, *((1, moment, -5.0) for moment in moments)))
