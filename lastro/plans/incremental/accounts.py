@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.codes import CLOSED
-from lastro.operators.joins import Measured, lookup
+from lastro.operators.joins import lookup
+from lastro.operators.summaries import checksum
 from lastro.operators.timeline import Timeline, summed
 from lastro.plans.treated.accounts import treat_accounts
 from lastro.schemas import COLUMN_TYPES
@@ -15,17 +16,34 @@ from lastro.storage.store import Change, Store
 from lastro.storage.workspace import output_folder
 
 ACCOUNTS = "contas"
+CHANGES = "winning_changes"
 HISTORY = "contas_historico"
 
 _STATE = tuple(COLUMN_TYPES["contas"])[1:]
 _TRACKED = ("cod_cliente", "cod_agencia", "tipo_conta")
+_FIRST_FOLD = 16
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each account's latest change, by time and then code, treated like an account."""
+    state = F.struct("data_alteracao", "cod_alteracao", "operacao", *_STATE)
+    latest = F.max_by(state, F.struct("data_alteracao", "cod_alteracao")).alias("latest")
+    return treat_accounts(changes.groupBy("num_conta").agg(latest).select("num_conta", "latest.*"))
+
+
+def with_changes(accounts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The open accounts after their `latest_changes`, each with the code of the change that last touched it."""
+    unchanged = lookup(accounts, winners, "num_conta", how="left_anti").select("num_conta", *_STATE)
+    changed = winners.where(F.col("operacao") != CLOSED).select("num_conta", *_STATE, "cod_alteracao")
+    return changed.unionByName(unchanged, allowMissingColumns=True)
 
 
 class AccountTable:
-    """The treated accounts in a store.
+    """The treated accounts in a store: the accounts as first stored, and a log of each batch's winning changes.
 
-    Every row remembers the change that made it, and a closed account stays as a hidden row. That is what
-    lets changes be merged in any batches, in any order or twice: a late older change always loses.
+    A merge only appends to the log, and reading settles it. A closing stays in the log like any change. That is
+    what lets changes be merged in any batches, in any order or twice: a late older change always loses. Whenever
+    the number of merges has doubled, the log sheds the changes that have lost.
     """
 
     def __init__(self, store: Store):
@@ -33,42 +51,41 @@ class AccountTable:
 
     def create(self, accounts: DataFrame) -> None:
         """Store the accounts as they were before any change."""
-        unchanged = treat_accounts(accounts).selectExpr(
-            "num_conta",
-            "CAST(NULL AS timestamp_ltz) AS data_alteracao",
-            "bigint(NULL) AS cod_alteracao",
-            "false AS is_closed",
-            *_STATE,
-        )
-        self._store.commit(Change(replace={ACCOUNTS: unchanged}))
-
-    def merge(self, changes: DataFrame) -> None:
-        """Let each account's latest change, by time and then code, replace its row if that is older."""
-        stored = self._store.current.table(ACCOUNTS)
-        arriving = treat_accounts(changes).withColumn("is_closed", F.col("operacao") == CLOSED)
-        winners = Measured.of(_latest(arriving.select(stored.columns)))
-        # While a batch is small enough to broadcast, the accounts that it does not touch are not shuffled.
-        touched = lookup(stored, winners.for_join(), "num_conta", how="left_semi")
-        untouched = lookup(stored, winners.for_join(), "num_conta", how="left_anti")
-        self._store.commit(Change(replace={ACCOUNTS: untouched.union(_latest(touched.union(winners.frame)))}))
+        self._store.commit(Change(replace={ACCOUNTS: treat_accounts(accounts)}, drop=[CHANGES]), merges=0)
+
+    def merge(self, changes: DataFrame, **notes: object) -> None:
+        """Log each account's latest change of a batch, and keep `notes` with it."""
+        stored, winners = self._store.current, latest_changes(changes)
+        number = stored.notes["merges"] + 1
+        if number >= _FIRST_FOLD and number.bit_count() == 1:
+            change = Change(replace={CHANGES: latest_changes(stored.table(CHANGES).unionByName(winners))})
+        else:
+            change = Change(append={CHANGES: winners})
+        self._store.commit(change, **{**stored.notes, **notes, "merges": number})
+
+    def merge_log(self, changes: DataFrame, batches: int) -> None:
+        """Merge what is new in the whole change log, as `batches` stretches in the order it was logged.
+
+        The table notes the last code that it merged and a checksum of the codes up to there. If a change has
+        turned up among those since, the checksum differs and the whole log is merged again.
+        """
+        last, expected = self._store.current.notes.get("log", (None, None))
+        code = F.col("cod_alteracao")
+        figures = (F.min(code), F.max(code), checksum(code), checksum(code, among=code <= F.lit(last)))
+        first, newest, whole, known = changes.agg(*figures).first()
+        first = last + 1 if known == expected else first
+        if first is None or first > newest:
+            return
+        borders = [first + (newest + 1 - first) * index // batches for index in range(batches + 1)]
+        for start, end in zip(borders, borders[1:]):
+            self.merge(changes.where(code.between(start, end - 1)), **({"log": (newest, whole)} if end > newest else {}))
 
     def read(self) -> DataFrame:
         """The open accounts, each with the code of the change that last touched it."""
-        return self._store.current.table(ACCOUNTS).where("NOT is_closed").select("num_conta", *_STATE, "cod_alteracao")
-
-
-def _latest(states: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*states.columns[1:]), F.struct("data_alteracao", "cod_alteracao"))
-    return states.groupBy("num_conta").agg(latest.alias("latest")).select("num_conta", "latest.*")
-
-
-def log_batches(changes: DataFrame, count: int) -> list[DataFrame]:
-    """The whole change log as `count` consecutive stretches, in the order it was logged."""
-    first, last = changes.agg(F.min("cod_alteracao"), F.max("cod_alteracao")).first()
-    if first is None:
-        return []
-    borders = [first + (last + 1 - first) * index // count for index in range(count + 1)]
-    return [changes.where(F.col("cod_alteracao").between(start, end - 1)) for start, end in zip(borders, borders[1:])]
+        stored = self._store.current
+        if CHANGES not in stored:
+            return stored.table(ACCOUNTS).selectExpr("num_conta", *_STATE, "bigint(NULL) AS cod_alteracao")
+        return with_changes(stored.table(ACCOUNTS), latest_changes(stored.table(CHANGES)))
 
 
 def account_periods(accounts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,14 +110,13 @@ def account_periods(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def account_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 2) -> DataFrame:
-    """Merge the change log, batch by batch, into the stored treated accounts, creating those if need be."""
+    """Merge the new changes, batch by batch, into the stored treated accounts, creating those if need be."""
     accounts, changes = read_tables(spark, data_dir, "contas", "contas_alteracoes")
     store = Store(spark, output_folder(spark, output_dir, "accounts"))
     table = AccountTable(store)
-    if ACCOUNTS not in store.current:
+    if "merges" not in store.current.notes:
         table.create(accounts)
-    for batch in log_batches(changes, batches):
-        table.merge(batch)
+    table.merge_log(changes, batches)
     return table.read()
 
 

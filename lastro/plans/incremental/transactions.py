@@ -8,26 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions import money, times
-from lastro.operators.joins import Measured, lookup, measured
+from lastro.operators.joins import Measured, lookup
+from lastro.operators.ranges import near_keys
 from lastro.plans import ledger
-from lastro.plans.treated.transactions import account_figures
-from lastro.session import concurrently
 from lastro.sources.tables import read_table
 from lastro.storage.store import Change, Store
 from lastro.storage.workspace import checkpoint, output_folder
 
 TRANSACTIONS = "transacoes"
+REPLACED = "replaced_entries"
+ACCOUNT_SUMS = "account_sums"
+MONTH_SUMS = "month_sums"
+LAST_MERGED = "last_merged"
 CUT_OFF = datetime(2024, 12, 31)
 
-# What an entry brings itself. The amount as booked is kept because the account mean is taken before clipping.
-_FACTS = ("cod_transacao", "num_conta", "mes_ano", "valor_transacao", "booked_amount")
-_FIGURES = ("valor_medio_conta", "freq_transacoes", "valor_transacao_evolucao")
+# What an entry brings itself. Its amount is kept as booked, because the account mean is taken before clipping.
+_FACTS = ("cod_transacao", "num_conta", "mes_ano", "booked_amount")
 
 
 class TransactionTable:
     """Treated transactions in a store, one row per `cod_transacao`.
 
-    `refresh_action` tells what the last merge did to a row: `inserted`, `restated` or `kept`.
+    A new entry changes figures on every row of its account and month, so those are not stored on the rows. The
+    entries are a log, and so are the sums per account and per month; a merge appends to all three in proportion
+    to its own size, and `read` joins them. `refresh_action` tells what the last merge did to a row: `inserted`,
+    `restated` or `kept`.
     """
 
     def __init__(self, store: Store):
@@ -36,57 +41,91 @@ class TransactionTable:
     def create(self, transactions: DataFrame) -> None:
         """Treat and store the base."""
         facts = checkpoint(_facts(transactions))
-        treated = _with_figures(facts, facts, facts).withColumn("refresh_action", F.lit("kept"))
-        self._store.commit(Change(replace={TRANSACTIONS: treated}))
+        self._store.commit(Change(replace=_log_entries(facts.withColumn("sign", F.lit(1)), 0)), merges=0)
 
     def merge(self, increment: DataFrame) -> None:
-        """Upsert raw transactions, and restate the figures of the accounts and months that they touch."""
-        arriving = Measured.of(_facts(increment))
-        staying = (
-            self._store.current.table(TRANSACTIONS)
-            .join(arriving.for_join(), "cod_transacao", "left_anti")
-            .select(*_FACTS, F.struct(*_FIGURES).alias("stored"))
-        )
-        rows = staying.unionByName(arriving.frame, allowMissingColumns=True)
-
-        def touched(key: str) -> DataFrame:
-            return lookup(rows, measured(arriving.frame.select(key).distinct()), key, how="left_semi")
+        """Upsert raw transactions. Of the stored ones, only row groups near their codes are read."""
+        arriving, number = Measured.of(_facts(increment)), self._store.current.notes["merges"] + 1
+        nearby = self._standing().where(near_keys(arriving.frame, "cod_transacao"))
+        stored = lookup(nearby, arriving.for_join(), "cod_transacao", how="left_semi")
+        # An entry that arrives again unchanged cancels out, but still marks its account and month as touched.
+        signed = arriving.frame.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+        signed = checkpoint(signed.groupBy(*_FACTS).agg(F.sum("sign").cast("int").alias("sign")))
+
+        replaced = signed.where("sign < 0").select("cod_transacao", F.lit(number).alias("replaced_in"))
+        logs = {**_log_entries(signed, number), REPLACED: replaced}
+        self._store.commit(Change({LAST_MERGED: arriving.frame.select("cod_transacao")}, logs), merges=number)
 
-        merged = _with_figures(rows, *concurrently(rows.sparkSession, touched, ("num_conta", "mes_ano"))).selectExpr(
-            *_FACTS,
-            *(f"coalesce({name}, stored.{name}) AS {name}" for name in _FIGURES),
-            """CASE WHEN stored IS NULL THEN 'inserted'
-                    WHEN freq_transacoes IS NULL AND valor_transacao_evolucao IS NULL THEN 'kept'
-                    ELSE 'restated' END AS refresh_action""",
+    def read(self) -> DataFrame:
+        """The table after the last merge."""
+        stored = self._store.current
+        is_touched = F.max("merge") == F.lit(stored.notes["merges"] or None)
+        huge = F.when(F.sum("huge_count") > 0, F.sum("huge_total")).otherwise(0)
+        per_account = stored.table(ACCOUNT_SUMS).groupBy("num_conta").agg(
+            F.try_divide(F.sum("total").cast("double") + huge, F.sum("amounts")).alias("valor_medio_conta"),
+            F.sum("entries").alias("freq_transacoes"),
+            is_touched.alias("account_is_touched"),
+        )
+        per_month = stored.table(MONTH_SUMS).groupBy("mes_ano").agg(
+            money.reais(F.sum("cents")).alias("valor_transacao_evolucao"), is_touched.alias("month_is_touched")
+        )
+        entries = self._standing()
+        merged = stored.table(LAST_MERGED) if LAST_MERGED in stored else entries.limit(0)
+        action = """CASE WHEN is_merged THEN 'inserted'
+                         WHEN account_is_touched OR month_is_touched THEN 'restated'
+                         ELSE 'kept' END AS refresh_action"""
+        return (
+            lookup(entries, merged.selectExpr("cod_transacao", "true AS is_merged"), "cod_transacao")
+            .transform(lookup, per_month, "mes_ano")
+            .transform(lookup, per_account, "num_conta")
+            .select(
+                *_FACTS[:-1],
+                money.clip("booked_amount").alias("valor_transacao"),
+                "valor_medio_conta",
+                "freq_transacoes",
+                "valor_transacao_evolucao",
+                F.expr(action),
+            )
         )
-        self._store.commit(Change(replace={TRANSACTIONS: merged}))
 
-    def read(self) -> DataFrame:
-        """The table as last stored."""
-        return self._store.current.table(TRANSACTIONS).drop("booked_amount")
+    def _standing(self) -> DataFrame:
+        """The stored entries that no later merge has replaced."""
+        stored = self._store.current
+        entries = stored.table(TRANSACTIONS)
+        if REPLACED in stored:
+            replaced = stored.table(REPLACED).withColumnRenamed("cod_transacao", "replaced")
+            entries = entries.join(replaced, F.expr("cod_transacao = replaced AND merge < replaced_in"), "left_anti")
+        return entries.select(*_FACTS)
 
 
 def _facts(transactions: DataFrame) -> DataFrame:
     return (
         ledger.with_month(transactions, "data_transacao")
         .transform(ledger.without_copies, "cod_transacao", "num_conta", "month", "valor_transacao")
-        .withColumns(
-            {
-                "mes_ano": times.month_label("month"),
-                "valor_transacao": money.clip("valor_transacao"),
-                "booked_amount": F.col("valor_transacao"),
-            }
-        )
+        .withColumns({"mes_ano": times.month_label("month"), "booked_amount": F.col("valor_transacao")})
         .select(*_FACTS)
     )
 
 
-def _with_figures(rows: DataFrame, account_rows: DataFrame, month_rows: DataFrame) -> DataFrame:
-    """Add the account figures of `account_rows` and the monthly totals of `month_rows`; null elsewhere."""
-    per_account = account_figures(account_rows, "booked_amount")
-    per_month = month_rows.groupBy("mes_ano").agg(money.total("valor_transacao").alias("valor_transacao_evolucao"))
-    per_account, per_month = concurrently(rows.sparkSession, measured, (per_account, per_month))
-    return lookup(lookup(rows, per_account, "num_conta"), per_month, "mes_ano")
+def _log_entries(signed: DataFrame, merge: int) -> dict[str, DataFrame]:
+    """What facts add to each log when they enter, with `sign` 1, or leave, with -1."""
+    sign, amount = F.col("sign"), F.col("booked_amount")
+    # Decimals let an absurd amount leave a sum without a trace. Those too large even for decimals are summed apart.
+    is_huge = money.is_beyond(amount, money.EXACT_LIMIT)
+    logs = {
+        TRANSACTIONS: signed.where(sign > 0).drop("sign"),
+        ACCOUNT_SUMS: signed.where("num_conta IS NOT NULL")
+        .groupBy("num_conta")
+        .agg(
+            F.sum(sign).alias("entries"),
+            F.sum(F.when(amount.isNotNull(), sign)).alias("amounts"),
+            F.sum(sign * money.exact(F.when(is_huge, 0.0).otherwise(amount))).alias("total"),
+            F.sum(F.when(is_huge, sign)).alias("huge_count"),
+            F.sum(F.when(is_huge & (sign != 0), sign * amount)).alias("huge_total"),
+        ),
+        MONTH_SUMS: signed.groupBy("mes_ano").agg(F.sum(sign * money.cents(money.clip(amount))).alias("cents")),
+    }
+    return {name: rows.withColumn("merge", F.lit(merge)) for name, rows in logs.items()}
 
 
 def transaction_features_refresh(
@@ -100,7 +139,7 @@ def transaction_features_refresh(
     is_new = F.col("data_registro") >= times.instant_literal(cut_off)
     store = Store(spark, output_folder(spark, output_dir, "transactions"))
     table = TransactionTable(store)
-    if TRANSACTIONS not in store.current:
+    if ACCOUNT_SUMS not in store.current:
         table.create(transactions.where(~is_new))
     table.merge(transactions.where(is_new))
     return table.read()

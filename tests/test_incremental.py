@@ -1,9 +1,10 @@
+import math
 from datetime import datetime, timezone
 
 import pytest
 
-from lastro.plans.incremental.accounts import AccountTable, account_periods
-from lastro.plans.incremental.transactions import transaction_features_refresh
+from lastro.plans.incremental.accounts import ACCOUNTS, CHANGES, AccountTable, account_periods, account_upsert
+from lastro.plans.incremental.transactions import TransactionTable, transaction_features_refresh
 from lastro.statements import statement
 from lastro.storage.store import Store
 from tests.odd_bank import odd_bank
@@ -86,3 +87,52 @@ def test_a_refresh_restates_what_it_touches_without_the_raw_base_and_can_be_repe
                 (6, None, "NaT", None, None, None, 0, "inserted"),
             ],
         )
+
+
+def stored_files(store):
+    return {file for table in store.current.tables(*store.current.folders).values() for file in table.inputFiles()}
+
+
+def test_a_small_increment_leaves_all_stored_files_in_place_and_adds_few_rows(spark, sample_dir, tmp_path):
+    transactions, store = spark.read.parquet(f"{sample_dir}/transacoes.parquet"), Store(spark, tmp_path)
+    TransactionTable(store).create(transactions)
+    before = stored_files(store)
+    TransactionTable(store).merge(raw_table(spark, "transacoes", "cod_transacao num_conta", (-1, 1)))
+    assert before < stored_files(store)
+    assert spark.read.parquet(*stored_files(store) - before).count() == 4
+
+
+@pytest.mark.parametrize("absurd", [1e15, math.inf])
+def test_a_corrected_entry_leaves_its_old_account_and_month_without_a_trace(spark, tmp_path, absurd):
+    def entries(*rows):
+        return raw_table(spark, "transacoes", "cod_transacao num_conta data_transacao valor_transacao", *rows)
+
+    table = TransactionTable(Store(spark, tmp_path))
+    table.create(entries((1, 10, "2024-01-05", absurd), (2, 10, "2024-01-06", 10.01)))
+    assert table.read().first().valor_medio_conta == pytest.approx(absurd / 2)
+    for amount, action in ((3.0, "restated"), (4.0, "kept")):
+        table.merge(entries((1, 20, "2024-02-05", amount)))
+        assert rows_of(table.read()) == [
+            (1, 20, "2024-02", amount, amount, 1, amount, "inserted"),
+            (2, 10, "2024-01", 10.01, 10.01, 1, 10.01, action),
+        ]
+
+
+def test_a_rerun_merges_only_new_changes_and_never_rewrites_the_accounts(spark, tmp_path):
+    bank, files = odd_bank(), set()
+
+    def logged_after(is_known, batches=1):
+        changes = [change for change in bank["contas_alteracoes"] if is_known(change["cod_alteracao"])]
+        write_tables(tmp_path, contas=bank["contas"], contas_alteracoes=changes)
+        merged = account_upsert(spark, tmp_path, output_dir=tmp_path / "out", batches=batches)
+        assert_same(merged, run_sql(tmp_path, statement("account_upsert")))
+        stored = Store(spark, tmp_path / "out").current
+        files.add(frozenset(stored.table(ACCOUNTS).inputFiles()))
+        return stored.table(CHANGES).count()
+
+    first = logged_after(lambda code: 10 <= code < 199)
+    assert logged_after(lambda code: 10 <= code < 199) == first
+    assert logged_after(lambda code: 10 <= code) == first + 1
+    # Changes that turn up among the merged codes are found too, and the sixteenth merge sheds the losers.
+    assert logged_after(lambda _: True, batches=14) == len({change["num_conta"] for change in bank["contas_alteracoes"]})
+    assert len(files) == 1
