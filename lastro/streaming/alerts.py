@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.functions import times
 from lastro.operators.columns import with_instant
+from lastro.operators.ranges import within_ranges
 from lastro.plans import ledger
 from lastro.plans.risk.liquidity import RISKY_RATIO, with_ratio
 from lastro.sources.tables import read_table
 from lastro.storage.store import Change, Snapshot
 from lastro.storage.workspace import checkpoint, output_folder
-from lastro.streaming.runner import FILES_PER_BATCH, drain, table_stream
+from lastro.streaming.runner import FILES_PER_BATCH, PARTITION_DAYS, drain, table_stream
 
 ALERTS = "liquidity_alerts"
 
+_DAY = f"unix_micros(data_transacao) DIV {times.DAY}"
+_PARTITION = f"coalesce(string({_DAY} DIV {PARTITION_DAYS}), 'undated')"
+
 
 def append_new_alerts(transactions: DataFrame, accounts: DataFrame, stored: Snapshot) -> Change:
     """Append the batch's risky transactions that have no alert yet.
 
     The stored alerts are the memory of what was raised, so a copy is known however late it comes and Spark
-    holds no growing state. Only files whose codes overlap the batch's are read.
+    holds no growing state. A copy has the time of its original, so only the partitions of the batch's own days are
+    opened, and in them only the row groups near its codes are read.
     """
     alerts = (
         with_ratio(transactions, ledger.balances(accounts, "cod_agencia"))
@@ -39,10 +45,12 @@ def append_new_alerts(transactions: DataFrame, accounts: DataFrame, stored: Snap
     )
     if ALERTS in stored:
         alerts = checkpoint(alerts)
-        first, last = alerts.agg(F.min("cod_transacao"), F.max("cod_transacao")).first()
-        raised = stored.table(ALERTS).where(F.col("cod_transacao").between(first, last))
+        codes = (F.min("cod_transacao").alias("first"), F.max("cod_transacao").alias("last"))
+        days = alerts.groupBy(F.expr(_PARTITION).alias("partition"), F.expr(_DAY)).agg(*codes).collect()
+        raised = stored.table(ALERTS, (day.partition for day in days))
+        raised = raised.where(within_ranges("cod_transacao", ((day.first, day.last) for day in days)))
         alerts = alerts.join(raised, "cod_transacao", "left_anti")
-    return Change(append={ALERTS: alerts})
+    return Change(append={ALERTS: alerts}, partition_by={ALERTS: _PARTITION})
 
 
 def stream_liquidity_alerts(

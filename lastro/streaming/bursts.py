@@ -2,8 +2,8 @@
 
 Spark's session windows need a watermark to ever let go of state, and a watermark drops rows by arrival order.
 Here the state is two append-only tables: the transactions seen, and a log of bursts in which one that has
-grown is withdrawn and entered anew. A batch reads only the parts of both that lie near it in time, so its
-cost follows its own size and not the length of the history.
+grown is withdrawn and entered anew. Both are partitioned by time, and a batch opens only the partitions near its
+own rows, so its cost follows the days that it touches and not the length of the history.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions import money, times
+from lastro.operators.ranges import within_ranges
 from lastro.operators.summaries import labelled, stack
 from lastro.plans import ledger
 from lastro.storage.store import Change, Snapshot
 from lastro.storage.workspace import checkpoint, output_folder
-from lastro.streaming.runner import FILES_PER_BATCH, drain, table_stream
+from lastro.streaming.runner import FILES_PER_BATCH, PARTITION_DAYS, drain, table_stream
 
 SEEN = "seen_transactions"
 BURST_LOG = "burst_log"
@@ -27,6 +28,16 @@ MAX_GAP = 600 * times.SECOND
 
 _BURST = ("num_conta", "first", "last", "transaction_count", "cents")
 
+_PERIOD = PARTITION_DAYS * times.DAY
+# A busy account's burst may last for years. It is filed under the period it starts in, on the first of several scales
+# of ever doubled periods on which it is shorter than one. So it can only reach from there into the next period.
+_SCALES = range(18)
+_SCALE = f"length(ltrim('0', bin((last - first) DIV {_PERIOD})))"
+_PARTITIONS = {
+    SEEN: f"(micros - pmod(micros, {_PERIOD})) DIV {_PERIOD}",
+    BURST_LOG: f"concat({_SCALE}, 'x', shiftright((first - pmod(first, {_PERIOD})) DIV {_PERIOD}, {_SCALE}))",
+}
+
 
 def timely_entries(transactions: DataFrame) -> DataFrame:
     """The transactions that count towards bursts: code, account, time in `micros` and outflow in `cents`."""
@@ -47,20 +58,24 @@ def extend_bursts(entries: DataFrame, stored: Snapshot) -> Change:
     fresh = checkpoint(entries.distinct())
     if SEEN not in stored:
         found = _bursts(labelled(_cells(fresh), source="fresh"))
-        return Change(append={SEEN: fresh, BURST_LOG: found.withColumn("sign", F.lit(1))})
+        return Change(append={SEEN: fresh, BURST_LOG: found.withColumn("sign", F.lit(1))}, partition_by=_PARTITIONS)
 
     # A run too short to be stored as a burst lies wholly within this margin of any row that joins it.
     margin = (MIN_TRANSACTIONS - 1) * MAX_GAP
-    start, end = fresh.agg(F.min("micros") - margin, F.max("micros") + margin).first()
-    nearby = stored.table(SEEN).where(F.col("micros").between(start, end))
-    standing = _standing(stored.table(BURST_LOG).where((F.col("last") >= start) & (F.col("first") <= end)))
+    by_day = fresh.groupBy(F.expr(f"micros DIV {times.DAY}")).agg(F.min("micros") - margin, F.max("micros") + margin)
+    stretches = [(start, end) for _, start, end in by_day.collect()]
+    periods = {moment // _PERIOD for stretch in stretches for moment in stretch}
+    nearby = stored.table(SEEN, periods).where(within_ranges("micros", stretches))
+    # The filter may pass more than the stretches, so all bursts that reach into their periods are needed.
+    reaching = {f"{scale}x{(period >> scale) - back}" for period in periods for scale in _SCALES for back in (0, 1)}
+    standing = _standing(stored.table(BURST_LOG, reaching))
     fresh = checkpoint(fresh.join(nearby, "cod_transacao", "left_anti"))
 
     pieces = {"burst": standing, "seen": _cells(nearby), "fresh": _cells(fresh)}
     found = _bursts(stack(labelled(frame, source=source) for source, frame in pieces.items()))
     entered = found.withColumn("sign", F.lit(1)).unionByName(standing.withColumn("sign", F.lit(-1)))
     changed = entered.groupBy(*_BURST).agg(F.sum("sign").cast("int").alias("sign")).where("sign <> 0")
-    return Change(append={SEEN: fresh, BURST_LOG: changed})
+    return Change(append={SEEN: fresh, BURST_LOG: changed}, partition_by=_PARTITIONS)
 
 
 def current_bursts(stored: Snapshot) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import threading
 from collections.abc import Callable
@@ -14,6 +15,9 @@ from lastro.storage.files import Folder
 from lastro.storage.store import Change, Snapshot, Store
 
 FILES_PER_BATCH = 1_000
+# The logs of streams are partitioned into stretches of this many days.
+PARTITION_DAYS = 32
+_CHECKPOINT = "_stream"
 # Aggregates held in Spark's state have a row per day or month. Every state partition costs files in every
 # batch, and tasks have summed their rows by then, so a few partitions serve any volume.
 _AGGREGATE_SETTINGS = {"spark.sql.shuffle.partitions": "2"}
@@ -35,16 +39,17 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch
 def drain(stream: DataFrame, output_dir: str, handle: BatchHandler, is_aggregate: bool = False) -> Snapshot:
     """Feed a stream's available rows to `handle`, commit each change it returns, and give the final snapshot.
 
-    A commit notes its batch number. If a run stops between that commit and Spark's own, Spark offers the batch
-    again on restart and it is recognised by that number. For an aggregate, which must be by calendar period,
+    A commit notes its query and batch number. If a run stops between that commit and Spark's own, Spark offers the
+    batch again on restart and it is recognised by that number. For an aggregate, which must be by calendar period,
     `handle` receives all periods after every batch.
     """
     spark = stream.sparkSession
-    store = Store(spark, output_dir)
+    store, progress = Store(spark, output_dir), Folder(spark, f"{output_dir}/{_CHECKPOINT}")
+    _require_matching_progress(store.current, progress)
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.current.notes.get("batch", -1):
-            store.commit(handle(batch, store.current), batch=number)
+            store.commit(handle(batch, store.current), batch=number, query=_query_id(progress))
         elif is_aggregate:
             # Spark's state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -52,7 +57,7 @@ def drain(stream: DataFrame, output_dir: str, handle: BatchHandler, is_aggregate
     writer = stream.writeStream.foreachBatch(commit).outputMode("complete" if is_aggregate else "append")
     # A query takes its own copy of the settings when it starts.
     with _STARTING, settings(spark, _AGGREGATE_SETTINGS if is_aggregate else {}):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/_stream")
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{output_dir}/{_CHECKPOINT}")
     try:
         query.awaitTermination()
     finally:
@@ -61,3 +66,20 @@ def drain(stream: DataFrame, output_dir: str, handle: BatchHandler, is_aggregate
     if store.current.version == 0:
         store.commit(handle(spark.createDataFrame([], stream.schema), store.current))
     return store.current
+
+
+def _query_id(progress: Folder) -> str | None:
+    return json.loads(progress.read_text("metadata"))["id"] if progress.exists("metadata") else None
+
+
+def _require_matching_progress(stored: Snapshot, progress: Folder) -> None:
+    """Batch numbers mean something only within one checkpoint. With another, rows would be skipped or doubled."""
+    started, finished = (
+        max((int(name) for name in progress.names(log) if name.isdigit()), default=-1) for log in ("offsets", "commits")
+    )
+    query = _query_id(progress)
+    if not finished <= stored.notes.get("batch", -1) <= started or stored.notes.get("query", query) != query:
+        raise RuntimeError(
+            f"The tables in {stored.root} and their checkpoint {_CHECKPOINT} do not belong together. "
+            "Restore whichever was lost, or start anew in another folder."
+        )

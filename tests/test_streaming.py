@@ -1,6 +1,7 @@
 """Streams fed file by file, out of order and across stops, must end where the SQL over all rows does."""
 
 import random
+import shutil
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -11,10 +12,11 @@ from lastro.schemas import MissingInputError
 from lastro.sources.grids import SKIPPED_FILES
 from lastro.statements import statement
 from lastro.storage.files import Folder
-from lastro.storage.store import Change, Store
+from lastro.storage.store import Change, Snapshot, Store
 from lastro.streaming.alerts import ALERTS, stream_liquidity_alerts
 from lastro.streaming.bursts import stream_account_bursts
 from lastro.streaming.files import stream_file_ingest
+from lastro.streaming.runner import PARTITION_DAYS
 from lastro.streaming.totals import SET_ASIDE, stream_branch_volume, stream_monthly_totals
 from tests.files import file_rows, parse_csv, typed_rows
 from tests.odd_bank import odd_bank
@@ -138,6 +140,48 @@ def test_a_stream_continues_after_its_log_was_compacted(spark, tmp_path):
     assert rows_of(alerts.select("cod_transacao")) == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("job", [stream_liquidity_alerts, stream_account_bursts])
+def test_a_batch_with_an_old_copy_opens_only_the_partitions_that_it_touches(spark, tmp_path, monkeypatch, job):
+    def burst(number):
+        moments = (datetime(2020, 1, 20, tzinfo=timezone.utc) + timedelta(64 * number, 60 * step) for step in range(5))
+        entry = {"num_conta": 1, "valor_transacao": -5.0}
+        return [dict(entry, cod_transacao=int(at.timestamp()), data_transacao=str(at), data_registro=at) for at in moments]
+
+    write_tables(tmp_path, contas=[{"num_conta": 1, "saldo_disponivel": 1.0}])
+    arrive(tmp_path, "transacoes", *map(burst, range(6)))
+    before = job(spark, tmp_path, output_dir=tmp_path / "out", files_per_batch=1).count()
+
+    opened, read = set(), Snapshot.read_folders
+
+    def recorded(snapshot, folders, schema):
+        opened.update(folders if snapshot.version == 6 else ())
+        return read(snapshot, folders, schema)
+
+    monkeypatch.setattr(Snapshot, "read_folders", recorded)
+    arrive(tmp_path, "transacoes", burst(0)[:1] + burst(6))
+    assert job(spark, tmp_path, output_dir=tmp_path / "out").count() == before * 7 / 6
+    oldest = (datetime(2020, 1, 20) - datetime(1970, 1, 1)).days // PARTITION_DAYS
+    assert opened and all(folder.endswith(str(oldest)) for folder in opened)
+
+
+def test_a_burst_that_began_many_partitions_ago_goes_on(spark, tmp_path):
+    moments = [datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(minutes=10 * step) for step in range(15_000)]
+    rows = [dict(cod_transacao=n, num_conta=1, data_transacao=str(at), data_registro=at) for n, at in enumerate(moments)]
+    arrive(tmp_path, "transacoes", rows[:-1], rows[-2:])
+    bursts = stream_account_bursts(spark, tmp_path, output_dir=tmp_path / "out", files_per_batch=1)
+    assert rows_of(bursts.select("started_at", "transaction_count")) == [(datetime(2024, 1, 1), 15_000)]
+
+
+@pytest.mark.parametrize("lost", ["_stream", "_commits"])
+def test_tables_and_checkpoint_that_do_not_belong_together_are_refused(spark, tmp_path, lost):
+    arrive(tmp_path, "transacoes", [{"valor_transacao": 1.0}])
+    stream_monthly_totals(spark, tmp_path, output_dir=tmp_path / "out")
+    shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns(lost))
+    arrive(tmp_path, "transacoes", [{"valor_transacao": 2.0}])
+    with pytest.raises(RuntimeError, match="do not belong together"):
+        stream_monthly_totals(spark, tmp_path, output_dir=tmp_path / "restored")
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     with pytest.raises(MissingInputError, match="transacoes"):
         stream_monthly_totals(spark, tmp_path)
