@@ -6,6 +6,7 @@ needs neither vectors nor UDFs.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,14 @@ from lastro.session import small_table
 _INTERCEPT = "(intercept)"
 # Probabilities are told apart to one part in this many when measuring quality.
 _QUALITY_BINS = 10_000
+_MAX_ITERATIONS = 50
+
+logger = logging.getLogger(__name__)
+
+
+def _warn_if_unfinished(model: str, iterations: int) -> None:
+    if iterations >= _MAX_ITERATIONS:
+        logger.warning("The %s was stopped after %d iterations and may not have converged", model, iterations)
 
 
 def _finite(name: str) -> Column:
@@ -48,7 +57,8 @@ class LogisticModel:
             return base
         examples = rows.select(array_to_vector(F.array(*base._centred())).alias("features"), label)
         # A penalty of 1 / n is a unit normal prior on the standardised weights: it fades as data grows.
-        fitted = LogisticRegression(labelCol=label, regParam=1 / count, tol=1e-5, maxIter=50).fit(examples)
+        fitted = LogisticRegression(labelCol=label, regParam=1 / count, tol=1e-5, maxIter=_MAX_ITERATIONS).fit(examples)
+        _warn_if_unfinished("logistic regression", fitted.summary.totalIterations)
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))), fills)
 
     def _centred(self) -> list[Column]:
@@ -114,7 +124,8 @@ class Clusters:
         if size == 0:
             return single
         points = rows.select(array_to_vector(F.array(*single._scaled())).alias("features"))
-        fitted = KMeans(k=count, seed=1, tol=0.01, maxIter=50).fit(points)
+        fitted = KMeans(k=count, seed=1, tol=0.01, maxIter=_MAX_ITERATIONS).fit(points)
+        _warn_if_unfinished("clustering", fitted.summary.numIter)
         return cls(features, single.means, single.deviations, sorted(c.tolist() for c in fitted.clusterCenters()))
 
     def _scaled(self) -> list[Column]:

@@ -3,12 +3,14 @@
 Four surprises, each roughly a negative log-likelihood ratio, add up to the score:
 
 - amount: its size against the account's other debits, or credits, on a logarithmic scale;
-- ratio: its size relative to the balance, against the whole bank, counting only the high side;
+- ratio: its size relative to the money available, of which an overdrawn account has none, against the whole bank,
+  counting only the high side;
 - frequency: the account's other transactions in the hour before, against a Poisson law at its usual pace;
 - time: its part of the day, against the part in which the account is most active.
 
 An account's habits are blended with the bank's, so that one with little or no history is scored like the
-average account. The model needs no examples of fraud.
+average account. A transaction that the model learned from is left out of the habits that it is scored against, or
+a huge amount would make itself look usual. The model needs no examples of fraud.
 """
 
 from __future__ import annotations
@@ -62,7 +64,7 @@ def observe(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         *_SHOWN,
         "valor_transacao < 0 AS is_debit",
         "log1p(abs(valor_transacao)) AS size",
-        "log1p(abs(valor_transacao)) - log1p(abs(saldo_disponivel)) AS strain",
+        "log1p(abs(valor_transacao)) - log1p(IF(saldo_disponivel < 0, 0, saldo_disponivel)) AS strain",
         "IF(num_conta IS NULL OR data_transacao IS NULL, NULL, in_hour - 1) AS others_in_hour",
         f"int(pmod(unix_seconds(data_transacao), 86400) * {_DAY_PARTS} DIV 86400) AS day_part",
     )
@@ -99,9 +101,20 @@ class AnomalyModel:
         """The model that `transaction_anomaly_model` stored."""
         return cls(stored.table(PROFILES), stored.notes["bank"])
 
-    def score(self, observed: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
-        """Rows of `observe` with the four surprises, their sum, the name of the largest and `is_anomaly`."""
-        surprises = {"amount": self._amount(), "ratio": self._ratio(), "frequency": _frequency(), "time": self._time()}
+    def score(
+        self, observed: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE, were_learned: bool = False
+    ) -> DataFrame:
+        """Rows of `observe` with the four surprises, their sum, the name of the largest and `is_anomaly`.
+
+        Say `were_learned` for the rows that the model was fitted to.
+        """
+        own = int(were_learned)
+        surprises = {
+            "amount": self._amount(own),
+            "ratio": self._ratio(),
+            "frequency": _frequency(own),
+            "time": self._time(own),
+        }
         ranked = ", ".join(f"struct({reason}_score AS score, '{reason}' AS reason)" for reason in surprises)
         return (
             lookup(observed, self.profiles, "num_conta")
@@ -111,13 +124,17 @@ class AnomalyModel:
             .withColumn("is_anomaly", F.col("anomaly_score") > alarm_threshold(false_alarm_rate))
         )
 
-    def _amount(self) -> Column:
+    def _amount(self, own: int) -> Column:
         def surprise(side: str) -> Column:
-            count = F.zeroifnull(f"{side}_count")
-            own = count / (count + _PRIOR_TRANSACTIONS)
-            names = (f"{side}_mean", f"{side}_variance")
-            mean, variance = (own * F.zeroifnull(name) + (1 - own) * self.bank[name] for name in names)
-            return _normal_surprise(F.col("size") - mean, variance)
+            count, mean, variance = (F.zeroifnull(f"{side}_{name}") for name in ("count", "mean", "variance"))
+            others, distance = count - own, F.col("size") - mean
+            total = count * mean - own * F.col("size")
+            squares = F.greatest(count * variance - own * distance**2 * count / F.greatest(others, F.lit(1)), F.lit(0.0))
+            blended_mean, blended_variance = (
+                (value + _PRIOR_TRANSACTIONS * self.bank[f"{side}_{name}"]) / (others + _PRIOR_TRANSACTIONS)
+                for name, value in (("mean", total), ("variance", squares))
+            )
+            return _normal_surprise(F.col("size") - blended_mean, blended_variance)
 
         return F.when(F.col("is_debit"), surprise("debit")).otherwise(surprise("credit"))
 
@@ -125,10 +142,11 @@ class AnomalyModel:
         excess = F.greatest(F.col("strain") - self.bank["strain_mean"], F.lit(0.0))
         return _normal_surprise(excess, self.bank["strain_variance"])
 
-    def _time(self) -> Column:
+    def _time(self, own: int) -> Column:
         counts = self.bank["day_parts"]
         priors = (_PRIOR_TRANSACTIONS * (count + 1) / (sum(counts) + _DAY_PARTS) for count in counts)
-        weights = F.array(*(F.zeroifnull(F.get("day_parts", part)) + prior for part, prior in enumerate(priors)))
+        others = (F.expr(f"zeroifnull(day_parts[{part}]) - IF(day_part = {part}, {own}, 0)") for part in range(_DAY_PARTS))
+        weights = F.array(*(count + prior for count, prior in zip(others, priors)))
         return F.log(F.array_max(weights) / F.get(weights, "day_part"))
 
 
@@ -136,9 +154,9 @@ def _normal_surprise(distance: Column, variance: Column | float) -> Column:
     return distance**2 / (2 * (variance + _MIN_VARIANCE))
 
 
-def _frequency() -> Column:
+def _frequency(own: int) -> Column:
     seen = F.col("others_in_hour")
-    expected = (F.zeroifnull("dated_count") + 1) / (F.zeroifnull("active_hours") + _PRIOR_DAYS * 24)
+    expected = (F.zeroifnull("dated_count") - own + 1) / (F.zeroifnull("active_hours") + _PRIOR_DAYS * 24)
     return F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected))
 
 
@@ -150,4 +168,4 @@ def transaction_anomaly_model(
     model = AnomalyModel.fit(observed)
     store = Store(spark, output_folder(spark, output_dir, "anomaly-model"))
     stored = store.commit(Change(replace={PROFILES: model.profiles}), bank=model.bank)
-    return AnomalyModel.load(stored).score(observed, false_alarm_rate)
+    return AnomalyModel.load(stored).score(observed, false_alarm_rate, were_learned=True)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lastro.functions import times
 from lastro.operators.joins import lookup
 from lastro.plans import ledger
-from lastro.session import shuffle_partitions
 from lastro.sources.tables import read_table, read_tables
 from lastro.storage.store import Change, Store
 from lastro.storage.workspace import output_folder
@@ -28,11 +27,8 @@ def amount_quantiles(transactions: DataFrame, accounts: DataFrame, branches: Dat
     """Per branch: the number of amounts, and estimates of the median, 95th and 99th percentile of their size."""
     sizes = transactions.select("num_conta", F.abs("valor_transacao").alias("size")).dropna()
     estimates = F.percentile_approx("size", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    spark = transactions.sparkSession
     return (
         lookup(sizes, ledger.account_branches(accounts, branches), "num_conta", how="inner")
-        # Every task sends a summary per branch to be merged, so their number must not grow with the input.
-        .coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
         .groupBy("cod_agencia")
         .agg(
             F.count("*").alias("amount_count"),
