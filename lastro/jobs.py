@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lastro.plans.etl.catalog import csv_catalog_load
 from lastro.plans.etl.extract import extract_stage
 from lastro.plans.etl.load import load_stage
 from lastro.plans.etl.run import bank_etl_run
@@ -24,6 +25,8 @@ from lastro.plans.models.dormancy import account_dormancy_model
 from lastro.plans.models.forecast import branch_volume_forecast
 from lastro.plans.models.segments import account_segments
 from lastro.plans.quality.customers import customer_duplicate_candidates, customer_identity_groups
+from lastro.plans.quality.dates import date_layout_recovery
+from lastro.plans.quality.deliveries import delivery_validation
 from lastro.plans.quality.structure import (
     column_profile,
     key_integrity_report,
@@ -75,6 +78,10 @@ from lastro.plans.treated.transactions import (
     transaction_features,
     transactions_with_branch,
 )
+from lastro.plans.warehouse.change_feed import treated_change_feed
+from lastro.plans.warehouse.mart import analysis_mart
+from lastro.plans.warehouse.month_close import account_month_close
+from lastro.plans.warehouse.repayments import credit_repayment_projection
 from lastro.streaming.alerts import stream_liquidity_alerts
 from lastro.streaming.bursts import stream_account_bursts
 from lastro.streaming.files import stream_file_ingest
@@ -157,5 +164,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         account_segments,
         branch_volume_forecast,
         transaction_anomaly_model,
+        delivery_validation,
+        csv_catalog_load,
+        date_layout_recovery,
+        analysis_mart,
+        treated_change_feed,
+        account_month_close,
+        credit_repayment_projection,
     )
 }

@@ -39,14 +39,19 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: shape, missing values, exact distinct values and, for text, blanks and length."""
-    values = (
+def count_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, column `position` and value, held in `whole`, `fractional` or `text`: its `count`."""
+    return (
         stack(labelled(_cells(frame), table_name=name) for name, frame in tables.items())
         .groupBy("table_name", "position", "whole", "fractional", "text")
         .count()
         .withColumn("is_missing", F.expr("whole IS NULL AND fractional IS NULL AND text IS NULL"))
     )
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: shape, missing values, exact distinct values and, for text, blanks and length."""
+    values = count_values(tables)
     figures = values.groupBy("table_name", "position").agg(
         F.expr("sum(count) AS rows"),
         F.expr("sum(count) FILTER (WHERE is_missing) AS missing"),
