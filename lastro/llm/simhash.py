@@ -4,13 +4,16 @@ One tree over all fingerprints would have each probe visit a tenth of it. So the
 fingerprints within the radius differ in at most that many blocks and agree in the others. Each choice of agreeing
 blocks keys a family of small trees, and a fingerprint probes only the trees that it belongs to. No link is lost.
 
-Trees are dealt into shards of bounded size. The shards are broadcast to their probes while a measurement shows them
-to be small, and shuffled otherwise. Equal fingerprints are one node, and tasks return stars rather than pairs.
+Trees are dealt into shards of bounded size. The shards are broadcast to their probes while a count of their nodes
+shows them to be small, and shuffled otherwise. Equal fingerprints are one node, and tasks return stars, not pairs.
+
+A crowd of near copies overfills its shard, which is then cut into parts. Probing within the parts already connects
+most of the crowd. A link between two parts matters only if one of its ends lies outside that bulk, so only such
+strays probe all the parts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, repeat
@@ -28,7 +31,7 @@ from lastro.llm.frames import batch_function, carried, parts, prepare, restored,
 from lastro.llm.words import spaced_bytes, split_words
 from lastro.operators.graph import connected_components, united
 from lastro.operators.joins import Measured, lookup, measured
-from lastro.session import shipped
+from lastro.session import shipped, shuffle_partitions
 from lastro.storage.workspace import checkpoint
 
 _BROADCAST_NODES = 2**18
@@ -96,9 +99,7 @@ def fingerprint_groups(prints: DataFrame, simhash: SimHash = SimHash()) -> DataF
     fingerprint, which tells groups apart also where ids are null or repeated. Repeated rows stay.
     """
     distinct = Measured.of(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = _links(distinct.frame, distinct.rows, simhash)
-    linked = lookup(distinct.frame, connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint")
-    linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
+    linked = _with_component(distinct.frame, _components(distinct.frame, distinct.rows, simhash))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup(prints, lookup(linked.drop("first_id"), names, "component"), "fingerprint")
 
@@ -122,26 +123,50 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     return restored(kept, {})
 
 
-def _links(distinct: DataFrame, count: int, simhash: SimHash) -> DataFrame:
-    """Edges (`node`, `peer`) that connect the same fingerprints as all the links within the radius would."""
+def _components(distinct: DataFrame, count: int, simhash: SimHash) -> DataFrame:
+    """The `connected_components` of `count` distinct fingerprints."""
     masks = simhash.masks(count)
     nodes = count * len(masks)
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
     members = distinct.select("fingerprint", F.explode(keys).alias("key"))
-    members = members.withColumn("shard", F.pmod("key", F.lit(parts(nodes, math.ceil(simhash.shard_nodes / 2)))))
-
-    # A crowd of near copies overfills its shard, which is then cut into parts that probe each other.
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / simhash.shard_nodes).alias("parts"))
-    members = lookup(members, measured(sizes.where("parts > 1")), "shard").fillna({"parts": 1})
-    members = members.withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
-    schema = "shard long, part long, parts long, forest binary"
-    forests = checkpoint(members.groupBy("shard", "part").applyInArrow(_build_shard, schema))
-
-    # Each part probes itself and the next half of its shard's parts, so that every two parts meet.
-    step = F.explode(F.sequence(F.lit(0), F.floor(F.col("parts") / 2))).alias("step")
-    probes = forests.select("*", step).selectExpr("shard", "(part + step) % parts AS part", "forest AS probes")
-    trees = forests.drop("parts")
-    meetings = probes.join(F.broadcast(trees) if nodes <= _BROADCAST_NODES else trees, ["shard", "part"])
+    members = members.withColumn("shard", F.pmod("key", F.lit(parts(2 * nodes, simhash.shard_nodes))))
+    forests, crowded = _forests(members, simhash.shard_nodes)
+    trees = F.broadcast(forests) if nodes <= _BROADCAST_NODES else forests
+    components = connected_components(_links(forests, trees, simhash.radius))
+    if crowded.rows == 0:
+        return components
+
+    crowd = _with_component(lookup(members, crowded.for_join(), "shard", how="left_semi"), components)
+    bulk = F.max(F.struct("count", "component"))["component"].alias("bulk")
+    bulks = crowd.groupBy("key", "component").count().groupBy("key").agg(bulk)
+    strays, _ = _forests(lookup(crowd, measured(bulks), "key").where("component <> bulk"), simhash.shard_nodes)
+    probes = strays.drop("part").join(forests.select("shard", "part"), "shard")
+    probes = probes.repartition(shuffle_partitions(distinct.sparkSession), "shard", "part")
+    return connected_components(_links(probes, trees, simhash.radius).union(components))
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    found = lookup(rows, components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    return found.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _forests(members: DataFrame, shard_nodes: int) -> tuple[DataFrame, Measured]:
+    """The `forest` of each `shard` and `part`, and the shards that needed more than one part."""
+    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / shard_nodes).alias("parts"))
+    crowded = Measured.of(sizes.where("parts > 1"))
+    part = F.zeroifnull(F.pmod(F.xxhash64("key", "fingerprint"), "parts")).alias("part")
+    dealt = lookup(members, crowded.for_join(), "shard").select("shard", part, "key", "fingerprint")
+    forests = dealt.groupBy("shard", "part").applyInArrow(_build_part, "shard long, part long, forest binary")
+    return checkpoint(forests), crowded
+
+
+def _build_part(members: pa.Table) -> pa.Table:
+    forest = build_forest(members["key"].to_numpy(), members["fingerprint"].to_numpy().view(np.uint64))
+    return members.select(["shard", "part"])[:1].append_column("forest", pa.array([forest.tobytes()]))
+
+
+def _links(probes: DataFrame, trees: DataFrame, radius: int) -> DataFrame:
+    """Edges (`node`, `peer`) that connect whatever the nodes of each forest in `probes` match in that of `trees`."""
     unite = shipped(united)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +176,10 @@ def _links(distinct: DataFrame, count: int, simhash: SimHash) -> DataFrame:
                 both = np.concatenate([forest["fingerprint"], probing["fingerprint"]]).view(np.int64)
                 fingerprints, index = np.unique(both, return_inverse=True)
                 root = np.arange(len(fingerprints))
-                for probe, node in matches(forest, probing, simhash.radius):
+                for probe, node in matches(forest, probing, radius):
                     root = unite(root, index[len(forest) + probe], index[node])
                 linked = root != np.arange(len(root))
                 yield pa.record_batch({"node": fingerprints[linked], "peer": fingerprints[root[linked]]})
 
+    meetings = probes.withColumnRenamed("forest", "probes").join(trees, ["shard", "part"])
     return meetings.select("forest", "probes").mapInArrow(search, "node long, peer long").distinct()
-
-
-def _build_shard(members: pa.Table) -> pa.Table:
-    forest = build_forest(members["key"].to_numpy(), members["fingerprint"].to_numpy().view(np.uint64))
-    return members.select(["shard", "part", "parts"])[:1].append_column("forest", pa.array([forest.tobytes()]))
