@@ -76,8 +76,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from two thirds of the labels, and score every document."""
-    docs = read_documents(spark, data_dir)
-    return score_quality(docs, recipe.quality_model(docs, data_dir)).select(
+    return score_quality(read_documents(spark, data_dir), recipe.quality_model(spark, data_dir)).select(
         "doc_id",
         recipe.held_out_from_classifier().alias("held_out"),
         "score",

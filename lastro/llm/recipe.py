@@ -11,7 +11,7 @@ from lastro.llm.mixing import Mixture
 from lastro.llm.packing import Packer
 from lastro.llm.quality_classifier import train_quality_model
 from lastro.llm.simhash import SimHash
-from lastro.sources.tables import read_table
+from lastro.sources.tables import read_table, read_tables
 
 PACKER = Packer(capacity=2048)
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -41,9 +41,9 @@ def held_out_from_language_model() -> Column:
     return _fold(10) == 0
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> ChainModel:
-    """The classifier, fitted to the table `labels` without its held-out third."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def quality_model(spark: SparkSession, data_dir: str) -> ChainModel:
+    """The classifier, fitted to the tables `documents` and `labels` without their held-out third."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
     return train_quality_model(docs, labels.where(~held_out_from_classifier()))
 
 

@@ -68,7 +68,8 @@ def test_batched_scores_equal_predicting_token_by_token():
         assert [step.sum() for step in steps] == pytest.approx([1] * len(text))
         expected.append(sum(math.log10(step[token]) for step, token in zip(steps, text)))
     ids = to_blobs(np.concatenate(texts).astype(np.uint8), np.array([*map(len, texts)]))
-    assert LanguageModel(VOCABULARY, WEIGHTS, Training(TINY, batch_tokens=6)).score(ids).to_pylist() == pytest.approx(expected)
+    model = LanguageModel(VOCABULARY, WEIGHTS, Training(TINY, batch_tokens=6))
+    assert model.score(ids).to_pylist() == pytest.approx(expected)
 
 
 def test_gradient_equals_finite_differences():
@@ -98,8 +99,8 @@ def test_attention_learns_what_the_last_token_alone_cannot_tell(spark, monkeypat
     assert 1.5 * 30 * math.log10(1 / 4) < matched and mismatched < 2 * matched
 
     # Neither the order of the rows nor the held-out texts have any say in the model.
-    changed = [*rows[:0:-1], (-2, prose(0, 500))]
-    assert dict(tuples(score(spark, changed, "doc_id < 0", **options), "doc_id", "score")[1:]) == pytest.approx(dict(scores[1:]))
+    changed = score(spark, [*rows[:0:-1], (-2, prose(0, 500))], "doc_id < 0", **options)
+    assert dict(tuples(changed, "doc_id", "score")[1:]) == pytest.approx(dict(scores[1:]))
 
 
 @pytest.mark.parametrize("frequent_words", [0, 40, 10**6])

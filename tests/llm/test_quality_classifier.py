@@ -23,7 +23,8 @@ from tests.llm.corpus import (
 from tests.support import read_rows
 
 CHANCE = np.random.default_rng(0)
-SMALL_MODEL, FEATURES, LENGTHS = ChainModel(CHANCE.normal(size=(3, 2)), 0.7), CHANCE.normal(size=(7, 2)), np.array([4, 0, 1, 2])
+SMALL_MODEL = ChainModel(CHANCE.normal(size=(3, 2)), 0.7)
+FEATURES, LENGTHS = CHANCE.normal(size=(7, 2)), np.array([4, 0, 1, 2])
 
 
 def labels(spark, rows):

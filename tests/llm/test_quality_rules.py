@@ -98,8 +98,9 @@ def test_empty_table(spark):
 def test_sample_documents_keep_the_good_and_lose_the_junk(spark, sample_dir):
     report = rule_verdicts(spark, sample_dir)
     assert_native(report)
-    assert tuples(report, *FIGURES) == ordered(figures(r["doc_id"], r["text"]) for r in read_rows(sample_dir, "documents"))
+    rows = read_rows(sample_dir, "documents")
+    assert tuples(report, *FIGURES) == ordered(figures(row["doc_id"], row["text"]) for row in rows)
     assert report.where("base_failed AND kept").isEmpty()
     quality = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
-    verdicts = Counter((quality.get(doc_id), kept) for doc_id, kept in tuples(report.where("NOT base_failed"), "doc_id", "kept"))
+    verdicts = Counter((quality.get(row.doc_id), row.kept) for row in report.where("NOT base_failed").collect())
     assert verdicts[1, False] == 0 and verdicts[0, True] <= 0.1 * verdicts[0, False]

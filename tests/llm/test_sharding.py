@@ -43,7 +43,8 @@ def test_a_lighter_shard_only_gives_records_away(spark):
 
 def test_keys_are_placed_alike_whatever_their_type(spark):
     keys = spark.range(100).selectExpr("id", "int(id) AS narrow", "string(id) AS written")
-    assert all(len(set(row)) == 1 for row in keys.select(*(rendezvous_shard(k, [1] * 8) for k in keys.columns)).collect())
+    shards = keys.select(*(rendezvous_shard(key, [1] * 8) for key in keys.columns))
+    assert all(len(set(row)) == 1 for row in shards.collect())
 
 
 @pytest.mark.parametrize("weights", [[], [0, 0], [1, -1], [float("nan")], [float("inf")]])

@@ -93,7 +93,8 @@ def test_one_row_of_each_group_stays(spark):
     copies = [(21, long_text + " more"), (None, prose(1, 200)), (13, prose(1, 200)), (13, prose(14, 80) + " ")]
     rows = [*odd_rows(), (20, long_text, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows + copies)))
-    assert tuples(kept, "doc_id", "text", "source") == ordered({row for row in rows if row[0] not in (2, 4, 5, 2**63 - 2)})
+    originals = {row for row in rows if row[0] not in (2, 4, 5, 2**63 - 2)}
+    assert tuples(kept, "doc_id", "text", "source") == ordered(originals)
     assert_clashing_columns_kept(kept)
 
 

@@ -51,7 +51,8 @@ def test_one_failure_link_can_pop_several_pieces():
 @given(PIECES, PIECES, st.data())
 @settings(deadline=None, database=None, max_examples=400)
 def test_any_vocabulary_counts_like_repeated_longest_match(beginning, continuing, data):
-    word = "".join(data.draw(st.lists(st.sampled_from([*"abc", *sorted(beginning | continuing)]), min_size=1, max_size=5)))
+    chunks = st.sampled_from([*"abc", *sorted(beginning | continuing)])
+    word = "".join(data.draw(st.lists(chunks, min_size=1, max_size=5)))
     expected = greedy_count("^" + word, {"^" + piece for piece in beginning} | continuing)
     assert PieceAutomaton(beginning, continuing).count(word) == expected
 

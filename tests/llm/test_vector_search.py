@@ -21,7 +21,12 @@ def brute_force(rows, queries, k):
 
 def scanned_share(monkeypatch, points, queries):
     scans, scan = [], Search._scan
-    monkeypatch.setattr(Search, "_scan", lambda self, active, leaf: scans.append(len(active)) or scan(self, active, leaf))
+
+    def counted_scan(search, active, leaf):
+        scans.append(len(active))
+        scan(search, active, leaf)
+
+    monkeypatch.setattr(Search, "_scan", counted_scan)
     tree = BallTree.from_bytes(BallTree.build(np.arange(len(points)), points, leaf_rows=16).to_bytes())
     found = Search(tree, np.arange(queries), points[:queries], np.tile([NO_SCORE, NO_ID], (queries, 1)), 3).run()
     rows = list(enumerate(points.tolist()))
@@ -43,8 +48,8 @@ def test_ties_are_pruned_by_id(monkeypatch):
 def test_many_shards_blocks_and_waves_equal_brute_force(spark, spread):
     rows = list(enumerate(np.random.default_rng(spread).integers(-spread, spread, (400, 5)).tolist()))
     rows += [(400 + n, rows[0][1]) for n in range(200)] + [(600, [0] * 5)]
-    queries = rows[::20]
-    found = top_inner_products(vectors(spark, rows), vectors(spark, queries), 4, shard_rows=60, block_rows=12, leaf_rows=4)
+    queries, sizes = rows[::20], {"shard_rows": 60, "block_rows": 12, "leaf_rows": 4}
+    found = top_inner_products(vectors(spark, rows), vectors(spark, queries), 4, **sizes)
     assert tuples(found) == list(brute_force(rows, queries, 4))
 
 

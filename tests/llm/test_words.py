@@ -22,7 +22,8 @@ def test_words_end_at_ascii_white_space_only(texts):
 
 
 def test_column_expressions_find_the_same_words(spark):
-    for text, found, spaced in documents(spark, odd_rows()).select("text", words_of("text"), single_spaced("text")).collect():
+    split = documents(spark, odd_rows()).select("text", words_of("text"), single_spaced("text"))
+    for text, found, spaced in split.collect():
         assert found == words(text) and spaced == " ".join(found)
 
 
