@@ -22,19 +22,26 @@ from lastro.llm.subwords import WordEncoder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, null and empty ones among them. A score of 0.5 stays."""
-    return keep_good_documents(docs, recipe.quality_model(docs, sf_dir))
+    """Drop the documents that the classifier, fitted to the labelled ones of `sf_dir`, scores below 0.5.
+
+    Null and empty texts go. A row is judged by its whole text and nothing else, so repeated rows fare alike.
+    """
+    return keep_good_documents(docs, recipe.quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near or exact copies: that with the smallest id, null last."""
+    """Keep one row of each group of near or exact copies, judged on whole texts.
+
+    It is that with the smallest id, null last, and then the first text. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, recipe.SIMHASH)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds, and bring `n_chars` up to date where a text changed.
 
-    A document that loses all its words goes. One that had none stays as it is, and so do rows with equal ids.
+    A document that loses all its words goes. A null or empty text stays as it is. Rows with equal ids take nothing
+    from each other, and a null id counts as the latest.
     """
     wrapped = docs.select("doc_id", "text", carried(docs).withField("text", F.lit("")).alias("row"))
     cleaned = remove_repeated_passages(wrapped, recipe.PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_words")
@@ -46,12 +53,18 @@ def remove_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each row up to three times, so that the sources, null being one, meet their weights. Empty texts go."""
+    """Emit each row, whole and with its own id, up to three times, so that the sources meet their weights.
+
+    Null is a source, null and empty texts go, repeated rows each count, and a hash of the id breaks ties in size.
+    """
     return mix_sources(docs, recipe.MIXTURE)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, each copy on its own, and return the pieces with their token ids."""
+    """Pack every row, each copy on its own, and return the pieces with their token ids.
+
+    A null or empty text is the end id alone, a long one spans several sequences, and equal lengths go by id.
+    """
     return pack_documents(docs, WordEncoder(recipe.PACKING_TOKENIZER), recipe.END_ID, recipe.PACKER)
 
 
