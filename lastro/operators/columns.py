@@ -96,7 +96,8 @@ def _recoded(frame: DataFrame, column: str, mapping: Mapping) -> DataFrame:
     if not isinstance(mapping, Mapping):
         raise TypeError(f"expected a mapping, got {type(mapping).__name__}")
     kind, value = frame.schema[column].dataType, F.col(quoted(column))
-    entries = {key: new for old, new in mapping.items() if (key := _as_key(old, kind)) is not None and not _is_missing(new)}
+    entries = {_as_key(old, kind): new for old, new in mapping.items() if not _is_missing(new)}
+    entries.pop(None, None)
     if not entries:
         return frame
     if not all(isinstance(new, (str, Number)) for new in entries.values()):

@@ -53,7 +53,8 @@ def load_catalog(spark: SparkSession, deliveries: Deliveries, file_names: Sequen
         grids = with_unique_headers(deliveries.csv_grids(list(stems), keep))
         report_skipped_files(grids, output_dir)
         # This collects the catalog's schema: a row per column.
-        for row in sorted(infer_column_types(grids, "nome_arquivo").collect(), key=lambda r: (r.position, r.column_name)):
+        inferred = infer_column_types(grids, "nome_arquivo").collect()
+        for row in sorted(inferred, key=lambda column: (column.position, column.column_name)):
             columns.setdefault(row.nome_arquivo, {})[row.column_name] = _STORED_TYPES[row.inferred_type]
         if missing := [name for name in stems if name not in columns]:
             logger.warning("No readable file is called %s", " or ".join(missing))
@@ -78,7 +79,12 @@ def catalog_figures(catalog: Snapshot) -> DataFrame:
     if not tables:
         return catalog.spark.createDataFrame([], _FIGURES_DDL)
     columns = [
-        dict(table_name=name, position=position, column_name=field.metadata[HEADER], stored_type=field.dataType.typeName())
+        {
+            "table_name": name,
+            "position": position,
+            "column_name": field.metadata[HEADER],
+            "stored_type": field.dataType.typeName(),
+        }
         for name, table in tables.items()
         for position, field in enumerate(table.schema)
     ]

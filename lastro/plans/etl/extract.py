@@ -79,8 +79,8 @@ def _table_name() -> Column:
 
 def known_columns() -> Column:
     """The array of columns that a grid's file is expected to have."""
-    by_name = (F.lit(item) for table, name in DELIVERED_FILES.items() for item in (name, list(delivered_columns(table))))
-    return F.create_map(*by_name)[F.col("nome_arquivo")]
+    columns = F.array(*(F.lit(list(delivered_columns(table))) for table in DELIVERED_FILES))
+    return F.map_from_arrays(F.lit(list(DELIVERED_FILES.values())), columns)[F.col("nome_arquivo")]
 
 
 def _delivered_names(grids: DataFrame) -> dict[str, list[str]]:

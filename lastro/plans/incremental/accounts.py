@@ -78,7 +78,8 @@ class AccountTable:
             return
         borders = [first + (newest + 1 - first) * index // batches for index in range(batches + 1)]
         for start, end in zip(borders, borders[1:]):
-            self.merge(changes.where(code.between(start, end - 1)), **({"log": (newest, whole)} if end > newest else {}))
+            progress = (newest, whole) if end > newest else (last, expected)
+            self.merge(changes.where(code.between(start, end - 1)), log=progress)
 
     def read(self) -> DataFrame:
         """The open accounts, each with the code of the change that last touched it."""

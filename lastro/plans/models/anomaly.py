@@ -129,7 +129,7 @@ class AnomalyModel:
             count, mean, variance = (F.zeroifnull(f"{side}_{name}") for name in ("count", "mean", "variance"))
             others, distance = count - own, F.col("size") - mean
             total = count * mean - own * F.col("size")
-            squares = F.greatest(count * variance - own * distance**2 * count / F.greatest(others, F.lit(1)), F.lit(0.0))
+            squares = count * (variance - own * distance**2 / F.greatest(others, F.lit(1)))
             blended_mean, blended_variance = (
                 (value + _PRIOR_TRANSACTIONS * self.bank[f"{side}_{name}"]) / (others + _PRIOR_TRANSACTIONS)
                 for name, value in (("mean", total), ("variance", squares))
@@ -145,8 +145,8 @@ class AnomalyModel:
     def _time(self, own: int) -> Column:
         counts = self.bank["day_parts"]
         priors = (_PRIOR_TRANSACTIONS * (count + 1) / (sum(counts) + _DAY_PARTS) for count in counts)
-        others = (F.expr(f"zeroifnull(day_parts[{part}]) - IF(day_part = {part}, {own}, 0)") for part in range(_DAY_PARTS))
-        weights = F.array(*(count + prior for count, prior in zip(others, priors)))
+        others = "zeroifnull(day_parts[{0}]) - IF(day_part = {0}, {1}, 0)"
+        weights = F.array(*(F.expr(others.format(part, own)) + prior for part, prior in enumerate(priors)))
         return F.log(F.array_max(weights) / F.get(weights, "day_part"))
 
 

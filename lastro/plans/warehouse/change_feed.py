@@ -19,7 +19,7 @@ from lastro.schemas import COLUMN_TYPES, key_column
 from lastro.session import concurrently
 from lastro.sources.tables import read_catalog
 from lastro.storage.store import Change, Snapshot, Store
-from lastro.storage.workspace import output_folder
+from lastro.storage.workspace import checkpoint, output_folder
 
 COMPARED_TABLES = ("agencias", "clientes", "contas", "transacoes")
 # Doubles that lie no further apart than this count as equal.
@@ -32,7 +32,7 @@ def store_run(tables: Mapping[str, DataFrame], run_dir: str, as_of: datetime | N
     raw = {name: frame.select(*COLUMN_TYPES[name]) for name, frame in tables.items()}
     booked = raw["transacoes"].where(F.col("data_registro") <= times.instant_literal(as_of))
     changes = raw["contas_alteracoes"].where(F.col("data_alteracao") <= times.instant_literal(as_of))
-    accounts = with_changes(treat_accounts(raw["contas"]), latest_changes(changes)).drop("cod_alteracao")
+    accounts = checkpoint(with_changes(treat_accounts(raw["contas"]), latest_changes(changes)).drop("cod_alteracao"))
     treated = {
         "agencias": treat_branches(raw["agencias"], accounts, booked),
         "clientes": treat_customers(raw["clientes"], as_of),
@@ -45,7 +45,8 @@ def store_run(tables: Mapping[str, DataFrame], run_dir: str, as_of: datetime | N
 def table_changes(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """The rows of `later` that were `added` or `changed`, and the keys `removed`, with `changed_columns`."""
     names = [name for name in later.columns if name != key]
-    old, new = (rows.select(key, F.struct(*map(quoted, names)).alias(side)) for side, rows in (("old", earlier), ("new", later)))
+    values = F.struct(*map(quoted, names))
+    old, new = earlier.select(key, values.alias("old")), later.select(key, values.alias("new"))
 
     def name_if_changed(name: str) -> Column:
         before, after = F.col("old")[name], F.col("new")[name]
@@ -63,7 +64,8 @@ def table_changes(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
 
 def publish_changes(earlier: Snapshot, later: Snapshot, feed_dir: str) -> DataFrame:
     """Replace the store `feed_dir` by the `table_changes` between any two stored runs, and list them all."""
-    changes = {name: table_changes(earlier.table(name), later.table(name), key_column(name)) for name in COMPARED_TABLES}
+    old, new = earlier.tables(*COMPARED_TABLES), later.tables(*COMPARED_TABLES)
+    changes = {name: table_changes(old[name], new[name], key_column(name)) for name in COMPARED_TABLES}
     period = {"since": earlier.notes["as_of"], "until": later.notes["as_of"]}
     feed = Store(later.spark, feed_dir).commit(Change(replace=changes), **period)
     return stack(

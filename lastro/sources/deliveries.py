@@ -54,7 +54,9 @@ class Deliveries:
         """The same for the files of any names, which are all read as CSV."""
         return self._decode(names, (), keep, takes_fingerprint=False)
 
-    def _decode(self, csv_names: Sequence[str], workbooks: Sequence[str], keep: Keep, takes_fingerprint: bool) -> DataFrame:
+    def _decode(
+        self, csv_names: Sequence[str], workbooks: Sequence[str], keep: Keep, takes_fingerprint: bool
+    ) -> DataFrame:
         is_csv, is_workbook = (F.col("nome_arquivo").isin(*names) for names in (csv_names, workbooks))
         sheets = [workbook_grids(self._files.where(is_workbook))] if workbooks else []
         if sheets and not csv_names:

@@ -48,7 +48,9 @@ def typed_records(
     return bound.toDF(*keep, *columns, *([rest] if rest else []))
 
 
-def bound_records(grids: DataFrame, columns: Mapping[str, str], keep: Sequence[str], has_rest: bool = False) -> DataFrame:
+def bound_records(
+    grids: DataFrame, columns: Mapping[str, str], keep: Sequence[str], has_rest: bool = False
+) -> DataFrame:
     """`typed_records` with the fields named by their position, for headers that are no usable column names.
 
     Besides the columns of a grid, `keep` may name `record_number`.
@@ -62,7 +64,7 @@ def bound_records(grids: DataFrame, columns: Mapping[str, str], keep: Sequence[s
         .select("*", F.posexplode("records").alias("index", "record"))
         .withColumn("record_number", F.col("first_record") + F.col("index"))
     )
-    fields = {f"_{index}": text.without_missing_token(f"get(record, positions[{index}])") for index in range(len(columns))}
+    fields = {f"_{at}": text.without_missing_token(f"get(record, positions[{at}])") for at in range(len(columns))}
     if has_rest:
         names, positions = (F.slice(name, len(columns) + 1, F.size(name)) for name in ("names", "positions"))
         values = F.transform(positions, lambda position: text.unless_missing_token(F.get("record", position)))

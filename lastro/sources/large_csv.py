@@ -139,7 +139,8 @@ def _whole_records(pieces: DataFrame, straddled: DataFrame) -> DataFrame:
     staying = marked.where(~moves).withColumn("text", F.expr("IF(is_left_open, '\"', text)"))
 
     halves = """stack(2, starts_open, part - int(begins), substr(binary(text), 1, rest_bytes),
-                         begins, part, substr(binary(text), IF(starts_open, rest_bytes + 2, 1))) AS (is_used, part, half)"""
+                         begins, part, substr(binary(text), IF(starts_open, rest_bytes + 2, 1)))
+                AS (is_used, part, half)"""
     joined = (
         marked.where(moves)
         .selectExpr(*FILE_COLUMNS, "encoding", "position", halves)

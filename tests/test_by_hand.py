@@ -27,7 +27,9 @@ BANK = {
         (4, "Dó", None, None, None, None, "PARAÍBA", None),
         (5, "Eva", "Céu", "PJ", "2025-01-01 12:00:01", "09/01/2000", "Rua E / XX", None),
     ),
-    "colaboradores": named_rows("cod_colaborador primeiro_nome ultimo_nome", (1, "Gil", "Paz"), (2, "Ivo", None), (3, "Ju", "Lis")),
+    "colaboradores": named_rows(
+        "cod_colaborador primeiro_nome ultimo_nome", (1, "Gil", "Paz"), (2, "Ivo", None), (3, "Ju", "Lis")
+    ),
     "colaborador_agencia": named_rows(
         "cod_colaborador cod_agencia", (1, 1), (1, 1), (2, 1), (3, 1), (3, 2), (8, 2), (None, 2), (2, 9)
     ),

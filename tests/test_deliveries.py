@@ -54,7 +54,8 @@ def faults_one_by_one(files):
         code, target = as_long(text), FOREIGN_KEYS.get(table, {}).get(place[-1])
         if text is not None and (code is None if kind == "bigint" else not NUMBER.fullmatch(text)):
             yield *place, "bad_number", text
-        if table in ("agencias", "contas") and place[-1] == key_column(table) and (code is None or keys[table, code] > 1):
+        must_be_unique = table in ("agencias", "contas") and place[-1] == key_column(table)
+        if must_be_unique and (code is None or keys[table, code] > 1):
             yield *place, "bad_key", text
         if target and code is not None and not keys[target, code]:
             yield *place, "orphan", text

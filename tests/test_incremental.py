@@ -134,5 +134,5 @@ def test_a_rerun_merges_only_new_changes_and_never_rewrites_the_accounts(spark,
     assert logged_after(lambda code: 10 <= code < 199) == first
     assert logged_after(lambda code: 10 <= code) == first + 1
     # Changes that turn up among the merged codes are found too, and the sixteenth merge sheds the losers.
-    assert logged_after(lambda _: True, batches=14) == len({change["num_conta"] for change in bank["contas_alteracoes"]})
+    assert logged_after(lambda _: True, batches=14) == len({row["num_conta"] for row in bank["contas_alteracoes"]})
     assert len(files) == 1

@@ -80,7 +80,7 @@ def test_review_lists_are_cut_within_each_task(spark, sample_dir, capsys):
         ("proposal_features", "propostas_credito", "valor_entrada", "cod_cliente"),
     ],
 )
-def test_a_treated_join_runs_once_for_its_export_and_its_result(spark, sample_dir, name, table, passed_through, aggregated):
+def test_a_treated_join_runs_once_for_export_and_result(spark, sample_dir, name, table, passed_through, aggregated):
     def run():
         JOBS[name](spark, sample_dir).toArrow()
 

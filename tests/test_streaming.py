@@ -20,7 +20,7 @@ from lastro.streaming.runner import PARTITION_DAYS
 from lastro.streaming.totals import SET_ASIDE, stream_branch_volume, stream_monthly_totals
 from tests.files import file_rows, parse_csv, typed_rows
 from tests.odd_bank import odd_bank
-from tests.support import arrow_table, assert_same, assert_same_rows, read_rows, rows_of, run_sql, write_tables
+from tests.support import arrow_table, assert_same, assert_same_rows, read_rows, rows_of, run_sql, utc, write_tables
 
 STREAMED_TABLES = {
     "stream_monthly_totals": "transacoes",
@@ -140,12 +140,15 @@ def test_a_stream_continues_after_its_log_was_compacted(spark, tmp_path):
     assert rows_of(alerts.select("cod_transacao")) == [(1,), (2,), (3,)]
 
 
+def debits(moments):
+    entry = {"num_conta": 1, "valor_transacao": -5.0}
+    return [dict(entry, cod_transacao=int(at.timestamp()), data_transacao=str(at), data_registro=at) for at in moments]
+
+
 @pytest.mark.parametrize("job", [stream_liquidity_alerts, stream_account_bursts])
 def test_a_batch_with_an_old_copy_opens_only_the_partitions_that_it_touches(spark, tmp_path, monkeypatch, job):
     def burst(number):
-        moments = (datetime(2020, 1, 20, tzinfo=timezone.utc) + timedelta(64 * number, 60 * step) for step in range(5))
-        entry = {"num_conta": 1, "valor_transacao": -5.0}
-        return [dict(entry, cod_transacao=int(at.timestamp()), data_transacao=str(at), data_registro=at) for at in moments]
+        return debits(utc(2020, 1, 20) + timedelta(days=64 * number, minutes=step) for step in range(5))
 
     write_tables(tmp_path, contas=[{"num_conta": 1, "saldo_disponivel": 1.0}])
     arrive(tmp_path, "transacoes", *map(burst, range(6)))
@@ -165,8 +168,7 @@ def test_a_batch_with_an_old_copy_opens_only_the_partitions_that_it_touches(spar
 
 
 def test_a_burst_that_began_many_partitions_ago_goes_on(spark, tmp_path):
-    moments = [datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(minutes=10 * step) for step in range(15_000)]
-    rows = [dict(cod_transacao=n, num_conta=1, data_transacao=str(at), data_registro=at) for n, at in enumerate(moments)]
+    rows = debits(utc(2024, 1, 1) + timedelta(minutes=10 * step) for step in range(15_000))
     arrive(tmp_path, "transacoes", rows[:-1], rows[-2:])
     bursts = stream_account_bursts(spark, tmp_path, output_dir=tmp_path / "out", files_per_batch=1)
     assert rows_of(bursts.select("started_at", "transaction_count")) == [(datetime(2024, 1, 1), 15_000)]

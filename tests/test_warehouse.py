@@ -85,7 +85,7 @@ def test_a_month_is_closed_by_the_state_at_the_end_of_each_day_and_can_be_closed
             tmp_path,
             contas=named_rows("num_conta cod_agencia data_abertura saldo_disponivel", (1, 5, "22/01/2024", -10.0)),
             contas_alteracoes=named_rows("cod_alteracao num_conta data_alteracao operacao saldo_disponivel", *changes),
-            transacoes=named_rows("cod_transacao num_conta data_transacao valor_transacao", (1, 1, "2024-01-02", 2e6)) * 2,
+            transacoes=[dict(cod_transacao=1, num_conta=1, data_transacao="2024-01-02", valor_transacao=2e6)] * 2,
         )
         return account_month_close(spark, tmp_path, output_dir=tmp_path / "out", months=months)
 
@@ -117,7 +117,11 @@ def test_schedules_repay_every_loan_exactly_and_unusable_proposals_are_set_aside
 
     assert_rows(
         credit_repayment_projection(spark, tmp_path, output_dir=tmp_path / "out").where("origin_month = '2024-12'"),
-        [("2024-12", "2025-01", 2, 21, 130, 170), ("2024-12", "2025-02", 2, 11, 140, 30), ("2024-12", "2025-03", 1, 0, 30, 0)],
+        [
+            ("2024-12", "2025-01", 2, 21, 130, 170),
+            ("2024-12", "2025-02", 2, 11, 140, 30),
+            ("2024-12", "2025-03", 1, 0, 30, 0),
+        ],
     )
     schedules, set_aside = Store(spark, tmp_path / "out").current.tables(SCHEDULES, UNUSABLE).values()
     repaid = schedules.groupBy("cod_proposta").agg({"principal": "sum"})
