@@ -37,10 +37,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a table out by `key` if it is too small for its file splits to occupy the cores."""
+    """Deal a table out by `key` if it has too few files, and is too small, for its splits to occupy the cores."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
+    is_lumpy = size < cores * _FULL_TASK_BYTES and len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks, key) if is_lumpy else rows
 
 
 def parts(total: float, per_part: float) -> int:
