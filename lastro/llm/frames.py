@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions import quoted
 from lastro.operators.joins import estimated_bytes
-from lastro.session import configure
+from lastro.session import configure, shuffle_partitions
 from lastro.storage.workspace import shared_folder
 
 # Task code travels with its task, so that executors need not have this package.
@@ -44,6 +44,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks, key) if is_lumpy else rows
 
 
+def dealt_round(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition by an int column of `count` consecutive numbers. Hashing would give some tasks several, others none."""
+    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number)
+
+
 def parts(total: float, per_part: float) -> int:
     """How many parts of at most `per_part` a total needs; one at least."""
     return max(1, math.ceil(total / per_part))

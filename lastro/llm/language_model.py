@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm.arrays import bounds, from_blobs, row_sums, to_blobs
 from lastro.llm.attention import Network, Shape, Windows
-from lastro.llm.frames import batch_function, parts, prepare, share, stored
+from lastro.llm.frames import batch_function, dealt_round, parts, prepare, share, stored
 from lastro.llm.subwords import WordEncoder
 from lastro.llm.unigrams import PARTIAL_FIELDS, SMOOTHING, FrequentWords, with_rare_words_scored, word_counts
 from lastro.llm.words import coded_words
@@ -166,7 +166,7 @@ def train_language_model(encoded: DataFrame, pieces: list[str], training: Traini
 
     workers = parts(counts.sum(), training.worker_tokens)
     dealt = encoded.select("ids", F.xxhash64("doc_id", "ids").alias("hash"))
-    dealt = dealt.withColumn("worker", F.pmod("hash", F.lit(workers)))
+    dealt = dealt.withColumn("worker", F.pmod("hash", F.lit(workers)).cast("int"))
     done, rate = 0, training.learning_rate
     while done < workers:
         team = min(workers - done, max(1, done * _WORKER_GROWTH))
@@ -198,8 +198,8 @@ def _averaged_step(rows: DataFrame, team: int, model: LanguageModel, rate: float
         for batch in batches:
             texts.update(zip(batch["hash"].to_pylist(), batch["ids"].to_pylist()))
         weights = shared.value.trained_on(pa.array([texts[key] for key in sorted(texts)]), rate)
-        amount = sum(map(len, texts.values()))
-        yield pa.record_batch({"worker": batch["worker"][:1], "amount": [amount], "weights": [weights.tobytes()]})
+        worker, amount = batch["worker"][0].as_py(), sum(map(len, texts.values()))
+        yield pa.record_batch({"worker": [worker], "amount": [amount], "weights": [weights.tobytes()]})
 
     def average(results: pa.Table) -> pa.Table:
         results = results.sort_by("worker")
@@ -208,7 +208,7 @@ def _averaged_step(rows: DataFrame, team: int, model: LanguageModel, rate: float
         group = results["worker"][0].as_py() // _AVERAGING_FAN_IN
         return pa.table({"worker": [group], "amount": [amounts.sum()], "weights": [mean.tobytes()]})
 
-    results = rows.groupBy("worker").applyInArrow(learn, schema)
+    results = dealt_round(rows, "worker", team).groupBy("worker").applyInArrow(learn, schema)
     while team > _AVERAGING_FAN_IN:
         grouped = results.withColumn("group", F.floor(F.col("worker") / _AVERAGING_FAN_IN)).groupBy("group")
         results, team = grouped.applyInArrow(average, schema), team // _AVERAGING_FAN_IN
