@@ -16,8 +16,8 @@ import pyarrow as pa
 from lastro.llm.arrays import bounds, from_blobs, ranges, scrambled, to_blobs
 
 # Counters travel as the gaps between their positions. The upper half of a gap is mostly zero and compresses away.
-SKETCH_SCHEMA = "block long, owner long, low binary, high binary"
-ANSWER_SCHEMA = "block long, owner long, questions long, bits binary"
+SKETCH_SCHEMA = "block int, owner int, low binary, high binary"
+ANSWER_SCHEMA = "block int, owner int, questions long, bits binary"
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,7 @@ class CountMinSketch:
         gaps, firsts = np.diff(positions, prepend=0), bounds(sizes)[:-1]
         gaps[firsts] = positions[firsts]
         low, high = (2 * gaps + (counts > 1)).astype("<u4").view("<u2").reshape(-1, 2).T
-        columns = {"owner": owners, "low": to_blobs(low, sizes), "high": to_blobs(high, sizes)}
-        return pa.table({"block": np.full(len(owners), block), **columns})
+        return posts(block, owners, low=to_blobs(low, sizes), high=to_blobs(high, sizes))
 
     def merge(self, posted: pa.Table) -> pa.Table:
         """Add up what the blocks posted for one slice, and answer them."""
@@ -63,6 +62,11 @@ class CountMinSketch:
         return counters
 
 
+def posts(block: int, owners: np.ndarray, **columns: pa.Array) -> pa.Table:
+    """A row from one block to each of `owners`."""
+    return pa.table({"block": np.full(len(owners), block, np.int32), "owner": owners.astype(np.int32), **columns})
+
+
 def answers(posted: pa.Table, bits: np.ndarray, sizes: np.ndarray) -> pa.Table:
     """Answer each posted row, which asked `sizes` questions, with its share of `bits`."""
     octets = -(-sizes // 8)

@@ -14,29 +14,29 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lastro.llm.arrays import bounds, from_blobs, owners, ranges, row_sums, to_blobs
-from lastro.llm.count_min import ANSWER_SCHEMA, SKETCH_SCHEMA, CountMinSketch, answered_bits, answers
-from lastro.llm.frames import carried, parts, prepare, restored
+from lastro.llm.count_min import ANSWER_SCHEMA, SKETCH_SCHEMA, CountMinSketch, answered_bits, answers, posts
+from lastro.llm.frames import carried, dealt_round, parts, prepare, restored
 from lastro.llm.words import coded_words, is_space, spaced_bytes
 from lastro.session import shuffle_partitions
 
-_CLAIM_SCHEMA = "block long, owner long, digests binary, first_ids binary"
+_CLAIM_SCHEMA = "block int, owner int, digests binary, first_ids binary"
 _RESULT_SCHEMA = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _LAST_ID = 2**63 - 1
 # These only size the sketch and the tasks. They do not affect the result.
 _BYTES_PER_WORD = 6
-_LEAST_BLOCK_BYTES = 2**18
+_LEAST_BLOCK_BYTES = 2**20
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, depth: int = 2, counters_per_window: float = 8, block_bytes: int = 6 * 2**20
+    docs: DataFrame, window: int = 13, depth: int = 2, counters_per_window: float = 8, block_bytes: int = 4 * 2**20
 ) -> DataFrame:
     """Cut each word that lies in a run of `window` words which a document with a smaller `doc_id` holds as well.
 
@@ -57,11 +57,11 @@ def remove_repeated_passages(
 
     # The partition number spreads the rows of one id, should a table repeat it very often.
     blocks = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(count)).alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(count)).cast("int").alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
         "text",
         carried(docs).withField("text", F.lit("")).alias("row"),
-    ).repartition("block")
+    )
     added = StructType.fromDDL(_RESULT_SCHEMA)
     schema = StructType([blocks.schema["row"], *added]).toNullable()
 
@@ -80,15 +80,16 @@ def remove_repeated_passages(
         candidates = _Candidates(block, sketch, answered.filter(~is_verdict), count)
         return block.without(candidates.later_occurrences(answered.filter(is_verdict))).cast(to_arrow_schema(schema))
 
-    def by_block(frame: DataFrame):
-        return frame.toDF(*frame.columns).groupBy("block")
+    def by(number: str, frame: DataFrame) -> GroupedData:
+        # Renaming gives the columns new identities, as a frame is grouped together with its own descendants.
+        return dealt_round(frame, number, count).toDF(*frame.columns).groupBy(number)
 
-    sketches = by_block(blocks).applyInArrow(sketch_block, SKETCH_SCHEMA)
-    estimates = sketches.groupBy("owner").applyInArrow(merge_slice, ANSWER_SCHEMA).repartition("block")
-    claims = by_block(blocks).cogroup(by_block(estimates)).applyInArrow(post_claims, _CLAIM_SCHEMA)
-    verdicts = claims.groupBy("owner").applyInArrow(_settle_claims, ANSWER_SCHEMA)
+    sketches = by("block", blocks).applyInArrow(sketch_block, SKETCH_SCHEMA)
+    estimates = dealt_round(by("owner", sketches).applyInArrow(merge_slice, ANSWER_SCHEMA), "block", count)
+    claims = by("block", blocks).cogroup(by("block", estimates)).applyInArrow(post_claims, _CLAIM_SCHEMA)
+    verdicts = by("owner", claims).applyInArrow(_settle_claims, ANSWER_SCHEMA)
     answered = estimates.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
-    result = by_block(blocks).cogroup(by_block(answered)).applyInArrow(cut_block, schema)
+    result = by("block", blocks).cogroup(by("block", answered)).applyInArrow(cut_block, schema)
     return restored(result, {name: F.col(name) for name in added.names})
 
 
@@ -147,8 +148,7 @@ class _Candidates:
         """Each distinct window with the block's first document that holds it, as a row for each owning task."""
         owners, sizes = np.unique(self.owners, return_counts=True)
         digests, first_ids = to_blobs(self.digests[self.order], 2 * sizes), to_blobs(self.first_ids[self.order], sizes)
-        columns = {"owner": owners, "digests": digests, "first_ids": first_ids}
-        return pa.table({"block": np.full(len(owners), self.block), **columns})
+        return posts(self.block, owners, digests=digests, first_ids=first_ids)
 
     def later_occurrences(self, verdicts: pa.Table) -> np.ndarray:
         """The first words of the windows that an earlier document holds, in this block or any other."""
