@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.joins import Measured, lookup
-from lastro.session import shipped
+from lastro.session import per_core, shipped
 from lastro.storage.workspace import checkpoint
 
 # Edges that a task holds in memory at a time.
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(_contract(edges.select("node", "peer")))
     while not _is_flat(edges):
-        edges = checkpoint(_contract(_small_star(_large_star(edges))))
+        edges = checkpoint(_contract(per_core(_small_star(_large_star(edges)))))
     return edges.withColumnRenamed("peer", "component")
 
 

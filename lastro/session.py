@@ -73,6 +73,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def per_core(summary: DataFrame) -> DataFrame:
+    """An aggregate in at most one partition per core. Stored as it is, it would leave a file per shuffle partition."""
+    return summary.coalesce(summary.sparkSession.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, so that small tables do not leave the cluster idle."""
     items = list(items)
