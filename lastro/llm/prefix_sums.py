@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.operators.joins import Measured, measured
+from lastro.session import per_core
 from lastro.storage.workspace import checkpoint
 
 CELL_ROWS = 4096
@@ -41,7 +42,7 @@ def with_totals_before(rows: DataFrame, order: list[Column | str], cell_rows: in
 def _cell_totals(rows: DataFrame) -> Measured:
     totals = rows.groupBy(*_KEYS).agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     before = _sum_before("amount", Window.partitionBy("group").orderBy("cell", "salt"))
-    return Measured.of(totals.select(*_KEYS, "rows", before.alias("before")))
+    return Measured.of(per_core(totals.select(*_KEYS, "rows", before.alias("before"))))
 
 
 def _sum_before(amount: str, ordered) -> Column:

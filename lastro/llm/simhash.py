@@ -27,11 +27,11 @@ from xxhash import xxh64_intdigest
 
 from lastro.llm.arrays import bounds, ranges, row_sums
 from lastro.llm.bk_trees import NODE, build_forest, matches
-from lastro.llm.frames import batch_function, carried, parts, prepare, restored, stored
+from lastro.llm.frames import batch_function, carried, dealt_round, parts, prepare, restored, stored
 from lastro.llm.words import spaced_bytes, split_words
 from lastro.operators.graph import connected_components, united
 from lastro.operators.joins import Measured, lookup, measured
-from lastro.session import shipped, shuffle_partitions
+from lastro.session import per_core, shipped, shuffle_partitions
 from lastro.storage.workspace import checkpoint
 
 _BROADCAST_NODES = 2**18
@@ -98,7 +98,7 @@ def fingerprint_groups(prints: DataFrame, simhash: SimHash = SimHash()) -> DataF
     `component_id` is the group's smallest `doc_id`, which is null only if all are. `component` is its smallest
     fingerprint, which tells groups apart also where ids are null or repeated. Repeated rows stay.
     """
-    distinct = Measured.of(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = Measured.of(per_core(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))))
     linked = _with_component(distinct.frame, _components(distinct.frame, distinct.rows, simhash))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return lookup(prints, lookup(linked.drop("first_id"), names, "component"), "fingerprint")
@@ -108,7 +108,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """Keep one row of each group, unchanged: that with the smallest `doc_id`, null last, and then the first text."""
     groups = near_duplicate_groups(docs, simhash).withColumn("is_first", F.expr("doc_id <=> component_id"))
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("is_first").alias("is_first"))
-    special = Measured.of(ids.where("rows > 1 OR NOT is_first").drop("rows"))
+    special = Measured.of(per_core(ids.where("rows > 1 OR NOT is_first").drop("rows")))
 
     rows = docs.select("doc_id", carried(docs))
     kept = lookup(rows, special.for_join(), "doc_id", how="left_anti", match_nulls=True).select("row")
@@ -129,8 +129,9 @@ def _components(distinct: DataFrame, count: int, simhash: SimHash) -> DataFrame:
     nodes = count * len(masks)
     keys = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
     members = distinct.select("fingerprint", F.explode(keys).alias("key"))
-    members = members.withColumn("shard", F.pmod("key", F.lit(parts(2 * nodes, simhash.shard_nodes))))
-    forests, crowded = _forests(members, simhash.shard_nodes)
+    shards = parts(2 * nodes, simhash.shard_nodes)
+    members = members.withColumn("shard", F.pmod("key", F.lit(shards)))
+    forests, crowded = _forests(members, shards, simhash.shard_nodes)
     trees = F.broadcast(forests) if nodes <= _BROADCAST_NODES else forests
     components = connected_components(_links(forests, trees, simhash.radius))
     if crowded.rows == 0:
@@ -138,8 +139,8 @@ def _components(distinct: DataFrame, count: int, simhash: SimHash) -> DataFrame:
 
     crowd = _with_component(lookup(members, crowded.for_join(), "shard", how="left_semi"), components)
     bulk = F.max(F.struct("count", "component"))["component"].alias("bulk")
-    bulks = crowd.groupBy("key", "component").count().groupBy("key").agg(bulk)
-    strays, _ = _forests(lookup(crowd, measured(bulks), "key").where("component <> bulk"), simhash.shard_nodes)
+    bulks = per_core(crowd.groupBy("key", "component").count().groupBy("key").agg(bulk))
+    strays, _ = _forests(lookup(crowd, measured(bulks), "key").where("component <> bulk"), shards, simhash.shard_nodes)
     probes = strays.drop("part").join(forests.select("shard", "part"), "shard")
     probes = probes.repartition(shuffle_partitions(distinct.sparkSession), "shard", "part")
     return connected_components(_links(probes, trees, simhash.radius).union(components))
@@ -150,13 +151,15 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return found.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _forests(members: DataFrame, shard_nodes: int) -> tuple[DataFrame, Measured]:
+def _forests(members: DataFrame, shards: int, shard_nodes: int) -> tuple[DataFrame, Measured]:
     """The `forest` of each `shard` and `part`, and the shards that needed more than one part."""
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / shard_nodes).alias("parts"))
-    crowded = Measured.of(sizes.where("parts > 1"))
+    crowded = Measured.of(per_core(sizes.where("parts > 1")))
     part = F.zeroifnull(F.pmod(F.xxhash64("key", "fingerprint"), "parts")).alias("part")
     dealt = lookup(members, crowded.for_join(), "shard").select("shard", part, "key", "fingerprint")
-    forests = dealt.groupBy("shard", "part").applyInArrow(_build_part, "shard long, part long, forest binary")
+    # Parts are little data for much work, so they are dealt round the tasks and never merged by size.
+    dealt = dealt_round(dealt.withColumn("turn", F.expr("int(shard + part)")), "turn", shards)
+    forests = dealt.groupBy("turn", "shard", "part").applyInArrow(_build_part, "shard long, part long, forest binary")
     return checkpoint(forests), crowded
 
 
@@ -182,4 +185,4 @@ def _links(probes: DataFrame, trees: DataFrame, radius: int) -> DataFrame:
                 yield pa.record_batch({"node": fingerprints[linked], "peer": fingerprints[root[linked]]})
 
     meetings = probes.withColumnRenamed("forest", "probes").join(trees, ["shard", "part"])
-    return meetings.select("forest", "probes").mapInArrow(search, "node long, peer long").distinct()
+    return per_core(meetings.select("forest", "probes").mapInArrow(search, "node long, peer long").distinct())

@@ -20,6 +20,7 @@ from lastro.llm.arrays import bounds, row_sums
 from lastro.llm.frames import frugally, stored
 from lastro.llm.words import split_words
 from lastro.operators.joins import lookup
+from lastro.session import per_core
 
 SMOOTHING = 0.1
 # The token that ends each text. No word is empty.
@@ -37,7 +38,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": pa.array([_END], words.type), "count": [batch.num_rows]})
 
     partial = docs.select("text").mapInArrow(count, "word string, count long")
-    return stored(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    return stored(per_core(partial.groupBy("word").agg(F.sum("count").alias("count"))), "word-counts")
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.llm.ball_tree import NO_ID, NO_SCORE, BallTree, Search
-from lastro.llm.frames import parts, prepare
-from lastro.session import shuffle_partitions
+from lastro.llm.frames import dealt_round, parts, prepare
+from lastro.session import per_core
 from lastro.storage.workspace import checkpoint
 
 _WAVE_GROWTH = 8
@@ -59,15 +59,16 @@ def top_inner_products(
         return pa.table(list(found), names=["query_id", "vec_id", "score"])
 
     def by_tile(frame: DataFrame, name: str, first: int, end: int):
-        # A tile is little data for much work, so its partitions must not be merged by size.
-        copies = frame.withColumn(name, F.explode(F.sequence(F.lit(first).cast("long"), F.lit(end - 1))))
-        return copies.repartition(shuffle_partitions(spark), "shard", "block").groupBy("shard", "block")
-
-    shard = F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), F.lit(shards))
-    dealt = _usable(vectors).withColumn("shard", shard)
-    trees = checkpoint(dealt.groupBy("shard").applyInArrow(build, "shard long, tree binary"))
+        copies = frame.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
+        # A tile is little data for much work, so tiles are dealt round the tasks and never merged by size.
+        turn = F.expr(f"int((bigint(shard) * {blocks} + block) % {2**31 - 1})")
+        return dealt_round(copies.withColumn("turn", turn), "turn", shards * blocks).groupBy("turn", "shard", "block")
+
+    shard = F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), F.lit(shards)).cast("int")
+    dealt = dealt_round(_usable(vectors).withColumn("shard", shard), "shard", shards)
+    trees = checkpoint(dealt.groupBy("shard").applyInArrow(build, "shard int, tree binary"))
     queries = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     best = spark.range(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "id AS score")
@@ -78,7 +79,7 @@ def top_inner_products(
         asked = by_tile(queries.join(best.where(F.col("rank") == k), "query_id", "left"), "shard", first, searched)
         found = wave.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
         ranked = found.unionByName(best.drop("rank")).select("query_id", rank.alias("rank"), "vec_id", "score")
-        best = checkpoint(ranked.where(F.col("rank") <= k))
+        best = checkpoint(per_core(ranked.where(F.col("rank") <= k)))
     return best
 
 
