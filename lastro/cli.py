@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.functions import times
 from lastro.jobs import JOBS
+from lastro.plans.etl.catalog import catalog_figures, load_catalog
 from lastro.plans.etl.extract import FILE_REPORT, extract
 from lastro.plans.etl.load import load
 from lastro.plans.etl.run import control_totals, run_etl
 from lastro.plans.etl.transform import transform
+from lastro.plans.quality.deliveries import FAULTS, validate_deliveries
 from lastro.plans.quality.structure import table_shapes
 from lastro.session import build_session
 from lastro.sources.deliveries import FolderDeliveries
@@ -52,6 +54,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return control_totals(load(spark, options.output_dir))
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check a folder of delivered files, and store each fault with its record."""
+    stored = validate_deliveries(spark, FolderDeliveries(spark, options.input_dir), f"{options.output_dir}/validation")
+    return stored.table(FAULTS).groupBy("nome_arquivo", "fault").count().orderBy("nome_arquivo", "fault")
+
+
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the CSV files of the given names in a folder into tables with inferred types."""
+    deliveries = FolderDeliveries(spark, options.input_dir)
+    return catalog_figures(load_catalog(spark, deliveries, options.file_name, f"{options.output_dir}/catalog"))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on a folder of Parquet tables; its result goes to a new Parquet table in OUTPUT_DIR."""
     job = JOBS[options.job]
@@ -76,12 +90,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lastro", description="ETL and analytics for retail-banking data on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    for name, action in (("etl", _etl), ("extract", _extract), ("transform", _transform), ("load", _load)):
-        command = _add_command(commands, name, action)
+    for action in (_etl, _extract, _transform, _load, _validate, _catalog):
+        command = _add_command(commands, action.__name__.lstrip("_"), action)
         command.set_defaults(action=action)
-        if action in (_etl, _extract):
+        if action not in (_transform, _load):
             command.add_argument("input_dir", help="folder with the delivered files, or with a folder per delivery")
         command.add_argument("output_dir", help="folder for the stages and the CSV tables")
+        if action is _catalog:
+            command.add_argument("file_name", nargs="+", help="all files of one name form a table")
         if action in (_etl, _transform):
             command.add_argument("--as-of", type=datetime.fromisoformat, help=_AS_OF_HELP)
             command.add_argument(

@@ -88,7 +88,8 @@ def catalog_figures(catalog: Snapshot) -> DataFrame:
         for name, table in tables.items()
         for position, field in enumerate(table.schema)
     ]
-    size = F.expr("coalesce(abs(double(whole)), abs(fractional), length(text))")
+    whole_total = F.expr("double(zeroifnull(sum(abs(CAST(coalesce(whole, length(text)) AS decimal(19))) * count)))")
+    fractional_total = money.reais(F.sum(money.cents(F.abs("fractional")) * F.col("count")))
     figures = (
         count_values(tables)
         .groupBy("table_name", "position")
@@ -96,7 +97,7 @@ def catalog_figures(catalog: Snapshot) -> DataFrame:
             F.expr("sum(count) AS row_count"),
             F.expr("sum(IF(is_missing, count, 0)) AS null_count"),
             F.expr("count_if(NOT is_missing) AS distinct_count"),
-            money.reais(F.sum(money.cents(size) * F.col("count"))).alias("abs_total"),
+            (whole_total + fractional_total).alias("abs_total"),
         )
     )
     described = small_table(catalog.spark, columns)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lastro.cli import main
 from lastro.functions.text import MISSING_TOKENS
 from lastro.plans.etl.catalog import FILE_NAMES, csv_catalog_load
 from lastro.plans.quality.deliveries import FAULT_COUNTS, FAULTS, delivery_validation, validate_deliveries
@@ -118,6 +119,17 @@ def test_any_files_become_typed_tables_and_replace_the_earlier_catalog(spark, tm
         load("a.csv", "a.txt")
 
 
+def test_the_command_line_validates_and_loads_a_plain_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "cartoes.csv").write_text("numero,limite,bandeira\n1,2.5,Elo\n")
+    main(["validate", str(tmp_path / "in"), str(tmp_path)])
+    main(["catalog", str(tmp_path / "in"), str(tmp_path), "cartoes.csv"])
+
+    counts = Store(spark, tmp_path / "validation").current.table(FAULT_COUNTS)
+    assert rows_of(counts.drop("cod_remessa")) == [(str(tmp_path / "in"), 7)]
+    assert rows_of(Store(spark, tmp_path / "catalog/tables").current.table("cartoes")) == [(1, 2.5, "Elo")]
+
+
 def test_sample_catalog(spark, sample_dir):
     columns, records, expected = defaultdict(set), defaultdict(list), []
     for file in read_rows(sample_dir, "arquivos"):
