@@ -18,11 +18,12 @@ from lastro.llm.arrays import bounds, from_blobs, ranges, scrambled, to_blobs
 # Counters travel as the gaps between their positions. The upper half of a gap is mostly zero and compresses away.
 SKETCH_SCHEMA = "block int, owner int, low binary, high binary"
 ANSWER_SCHEMA = "block int, owner int, questions long, bits binary"
+MAX_SLICE = 2**31
 
 
 @dataclass(frozen=True)
 class CountMinSketch:
-    """`depth` rows of `width` counters, laid end to end and cut into slices of `slice_width`."""
+    """`depth` rows of `width` counters, laid end to end and cut into slices of `slice_width`, `MAX_SLICE` at most."""
 
     depth: int
     width: int

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from lastro.llm.arrays import bounds, from_blobs, owners, ranges, row_sums, to_blobs
-from lastro.llm.count_min import ANSWER_SCHEMA, SKETCH_SCHEMA, CountMinSketch, answered_bits, answers, posts
+from lastro.llm.count_min import ANSWER_SCHEMA, MAX_SLICE, SKETCH_SCHEMA, CountMinSketch, answered_bits, answers, posts
 from lastro.llm.frames import carried, dealt_round, parts, prepare, restored
 from lastro.llm.words import coded_words, is_space, spaced_bytes
 from lastro.session import shuffle_partitions
@@ -44,16 +44,16 @@ def remove_repeated_passages(
     `removed_spans`, the half-open ranges of word positions that were cut. White space around kept words stays, and
     texts that lose nothing, null and empty ones among them, stay exactly as they are.
 
-    Repeats within a document stay. Rows with the same `doc_id` take nothing from each other, and a null `doc_id`
-    comes after all others. The sketch has `depth` rows of `counters_per_window` counters for each window of the
-    corpus; a smaller one only lets more windows through to the exact grouping. A task needs some 25 times
+    Repeats within a document stay. Ids are integers. Rows with the same id take nothing from each other, and a null
+    id comes after all others. The sketch has `depth` rows of `counters_per_window` counters for each window of the
+    corpus; a smaller one only lets more windows through to the exact grouping. A task needs some 40 times
     `block_bytes` of memory. Raise it as far as that allows on corpora of many terabytes, so that posts stay large.
     """
     spark = prepare(docs.sparkSession)
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_WORD)).first()[0] or 0
     count = max(parts(size, block_bytes), min(shuffle_partitions(spark), parts(size, _LEAST_BLOCK_BYTES)))
     width = parts(size * counters_per_window, _BYTES_PER_WORD)
-    sketch = CountMinSketch(depth, width, slice_width=parts(depth * width, count))
+    sketch = CountMinSketch(depth, width, slice_width=min(parts(depth * width, count), MAX_SLICE))
 
     # The partition number spreads the rows of one id, should a table repeat it very often.
     blocks = docs.select(
