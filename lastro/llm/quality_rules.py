@@ -133,10 +133,17 @@ def text_statistics(text: Column, window: int) -> Column:
 
 def _repeated_words(words: Column, window: int) -> Column:
     """Hashes clear most texts at once. In the others, sorting the windows themselves puts equal ones side by side."""
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - window)
+
+    def members(values: Column, start: Column) -> list[Column]:
+        # Inside a lambda, this is cheaper than `slice`.
+        return [values[start + offset] for offset in range(window)]
+
+    def window_hashes(word_hashes: Column) -> Column:
+        return F.transform(starts, lambda start: F.xxhash64(*members(word_hashes, start)))
 
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, window)).alias("text"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *members(words, start)).alias("text"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(found: Column, at: Column) -> Column:
@@ -148,7 +155,7 @@ def _repeated_words(words: Column, window: int) -> Column:
         own_words = F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(window)))
         return _total(own_words)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, window)))
+    hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     exact = _let(_let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return F.when(_let(hashes, _surplus) > 0, exact).otherwise(0)
 
