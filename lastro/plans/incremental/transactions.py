@@ -113,7 +113,7 @@ def _log_entries(signed: DataFrame, merge: int) -> dict[str, DataFrame]:
     # Decimals let an absurd amount leave a sum without a trace. Those too large even for decimals are summed apart.
     is_huge = money.is_beyond(amount, money.EXACT_LIMIT)
     logs = {
-        TRANSACTIONS: signed.where(sign > 0).drop("sign"),
+        TRANSACTIONS: signed.where(sign > 0).drop("sign").sortWithinPartitions("cod_transacao"),
         ACCOUNT_SUMS: signed.where("num_conta IS NOT NULL")
         .groupBy("num_conta")
         .agg(

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lastro.codes import PARTY_TYPES, STATE_NAMES
 from lastro.functions import text, times
