@@ -81,10 +81,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def frugally(batches: Iterator[Batch]) -> Iterator[Batch]:
-    """Hand what one batch has freed back to the system before the next. Arrow would keep it, also in idle workers."""
-    for batch in batches:
-        yield batch
-        pa.default_memory_pool().release_unused()
+    """After a task's last batch, hand freed memory back to the system. Arrow would keep it in the idle worker."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
 
 
 def batch_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
