@@ -98,10 +98,16 @@ def fingerprint_groups(prints: DataFrame, simhash: SimHash = SimHash()) -> DataF
     `component_id` is the group's smallest `doc_id`, which is null only if all are. `component` is its smallest
     fingerprint, which tells groups apart also where ids are null or repeated. Repeated rows stay.
     """
-    distinct = Measured.of(per_core(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))))
+    holders = (F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    distinct = Measured.of(per_core(prints.groupBy("fingerprint").agg(*holders)))
     linked = _with_component(distinct.frame, _components(distinct.frame, distinct.rows, simhash))
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return lookup(prints, lookup(linked.drop("first_id"), names, "component"), "fingerprint")
+    groups = linked.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("rows").alias("rows"))
+
+    # Most rows are a group of their own and need no entry. While the others are few, the rows are not shuffled.
+    shared = lookup(linked, groups.where("rows > 1"), "component", how="inner").drop("first_id", "rows")
+    shared = measured(shared.repartition(prints.sparkSession.sparkContext.defaultParallelism))
+    alone = {"component": F.coalesce("component", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
+    return lookup(prints, shared, "fingerprint").withColumns(alone)
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
