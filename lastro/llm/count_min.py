@@ -1,7 +1,7 @@
 """A count-min sketch that grows with the corpus, because no machine ever holds all of it.
 
 Each block of the data builds its own sketch in sparse form and posts it, slice by slice, to the task that owns the
-slice. That task adds the blocks' sketches up and answers each block with one bit per counter that the block touched:
+slice (`relays`). That task adds the sketches up and answers each block with one bit per counter that the block touched:
 whether it has reached two. An item is estimated as repeated if all its counters have. Collisions only raise
 counters, so no repeated item is missed. A block posts a counter once, however often it saw the item.
 """
@@ -13,41 +13,45 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lastro.llm.arrays import bounds, from_blobs, ranges, scrambled, to_blobs
+from lastro.llm.arrays import bounds, from_blobs, scrambled, to_blobs
+from lastro.llm.relays import answered_bits, answers, posts
 
-# Counters travel as the gaps between their positions. The upper half of a gap is mostly zero and compresses away.
+# Counters travel as the gaps between their positions. The upper part of a gap is mostly zero and compresses away.
 SKETCH_SCHEMA = "block int, owner int, low binary, high binary"
-ANSWER_SCHEMA = "block int, owner int, questions long, bits binary"
-MAX_SLICE = 2**31
 
 
 @dataclass(frozen=True)
 class CountMinSketch:
-    """`depth` rows of `width` counters, laid end to end and cut into slices of `slice_width`, `MAX_SLICE` at most."""
+    """`depth` rows of `width` counters, laid end to end and cut into slices of `slice_width`."""
 
     depth: int
     width: int
     slice_width: int
 
-    def of_block(self, block: int, hashes: np.ndarray) -> pa.Table:
-        """The sketch of one block's items, as a row for each slice that it touches. Counts stop at two."""
-        counters, counts = np.unique(self._counters(hashes), return_counts=True)
-        slices, positions = np.divmod(counters, self.slice_width)
-        owners, sizes = np.unique(slices, return_counts=True)
-        gaps, firsts = np.diff(positions, prepend=0), bounds(sizes)[:-1]
-        gaps[firsts] = positions[firsts]
-        low, high = (2 * gaps + (counts > 1)).astype("<u4").view("<u2").reshape(-1, 2).T
-        return posts(block, owners, low=to_blobs(low, sizes), high=to_blobs(high, sizes))
+    def of_block(self, block: int, hashes: np.ndarray, span: int = 1) -> pa.Table:
+        """The sketch of one block's items, as a row for each `span` of slices that it touches. Counts stop at two."""
+        return self._posts(block, *np.unique(self._counters(hashes), return_counts=True), span)
 
     def merge(self, posted: pa.Table) -> pa.Table:
         """Add up what the blocks posted for one slice, and answer them."""
-        (low, sizes), (high, _) = from_blobs(posted["low"], "<u2"), from_blobs(posted["high"], "<u2")
-        walked = bounds((high.astype(np.uint32) << 16 | low) >> 1)
-        positions = walked[1:] - np.repeat(walked[bounds(sizes)[:-1]], sizes)
-        counters = np.zeros(self.slice_width, np.uint32)
-        np.add.at(counters, positions, (1 + (low & 1)).astype(np.uint32))
+        positions, counts, sizes = self._read(posted, 1)
+        counters = np.zeros(self.slice_width, counts.dtype)
+        np.add.at(counters, positions, counts)
         return answers(posted, counters[positions] > 1, sizes)
 
+    def pass_on(self, posted: pa.Table, span: int, next_span: int) -> pa.Table:
+        """The sum of the sketches that reached a relay, still in sparse form."""
+        relay, (positions, counts, _) = posted["owner"][0].as_py(), self._read(posted, span)
+        touched, index = np.unique(positions, return_inverse=True)
+        first_counter = (relay - relay % span) * self.slice_width
+        return self._posts(relay, first_counter + touched, np.bincount(index, counts), next_span)
+
+    def pass_back(self, posted: pa.Table, answered: pa.Table, span: int, next_span: int) -> pa.Table:
+        """Tell the blocks of a relay what it was told of their counters."""
+        positions, _, sizes = self._read(posted, span)
+        touched, index = np.unique(positions, return_inverse=True)
+        return answers(posted, answered_bits(answered, len(touched))[index], sizes)
+
     def estimated_repeated(self, hashes: np.ndarray, answered: pa.Table) -> np.ndarray:
         """For each of the items that a block posted, whether the merged sketch counts it twice or more."""
         rows = [np.unique(row, return_inverse=True) for row in self._counters(hashes)]
@@ -62,25 +66,21 @@ class CountMinSketch:
             counters[row] = hashes % np.uint64(self.width) + np.uint64(row * self.width)
         return counters
 
-
-def posts(block: int, owners: np.ndarray, **columns: pa.Array) -> pa.Table:
-    """A row from one block to each of `owners`."""
-    return pa.table({"block": np.full(len(owners), block, np.int32), "owner": owners.astype(np.int32), **columns})
-
-
-def answers(posted: pa.Table, bits: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    """Answer each posted row, which asked `sizes` questions, with its share of `bits`."""
-    octets = -(-sizes // 8)
-    padded = np.zeros(8 * octets.sum(), bool)
-    padded[ranges(8 * bounds(octets)[:-1], sizes)] = bits
-    columns = {"questions": sizes, "bits": to_blobs(np.packbits(padded), octets)}
-    return pa.table({"block": posted["block"], "owner": posted["owner"], **columns})
-
-
-def answered_bits(answered: pa.Table, expected: int) -> np.ndarray:
-    """The bits that one block got back, in the order of its questions."""
-    answered = answered.sort_by("owner")
-    (packed, octets), sizes = from_blobs(answered["bits"], np.uint8), answered["questions"].to_numpy()
-    if sizes.sum() != expected:
-        raise RuntimeError("A block held other rows in an earlier pass. Write an unstable input to a table first.")
-    return np.unpackbits(packed).view(bool)[ranges(8 * bounds(octets)[:-1], sizes)]
+    def _posts(self, block: int, counters: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+        spans, positions = np.divmod(counters, span * self.slice_width)
+        wanted, sizes = np.unique(spans, return_counts=True)
+        gaps, firsts = np.diff(positions, prepend=0), bounds(sizes)[:-1]
+        gaps[firsts] = positions[firsts]
+        coded = 2 * gaps + (counts > 1)
+        low, high = coded.astype(np.uint16), (coded >> 16).astype(self._high_type(span))
+        return posts(block, wanted, span, low=to_blobs(low, sizes), high=to_blobs(high, sizes))
+
+    def _read(self, posted: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The posted counters' positions within their span and their counts, and how many each row holds."""
+        low, sizes = from_blobs(posted["low"], np.uint16)
+        high, _ = from_blobs(posted["high"], self._high_type(span))
+        walked = bounds((high.astype(np.int64) << 16 | low) >> 1)
+        return walked[1:] - np.repeat(walked[bounds(sizes)[:-1]], sizes), (1 + (low & 1)).astype(np.uint32), sizes
+
+    def _high_type(self, span: int) -> np.dtype:
+        return np.min_scalar_type(2 * span * self.slice_width >> 16)

@@ -4,39 +4,45 @@ The documents are dealt into blocks once, and that one shuffle is read three tim
 
 1. Each block sketches its word windows, and the sketches are merged (`count_min`).
 2. Each block posts the windows estimated as repeated, once each, with the first document that holds them. These
-   are grouped by their 128-bit digest, and each block learns where another block holds an earlier document.
+   are grouped exactly, and each block learns where another block holds an earlier document (`first_holders`).
 3. Each block cuts the words of its later occurrences.
 
-A window that is unique costs about four bytes of shuffle. A window found everywhere costs one entry per block.
+A window that is unique costs a few bytes of shuffle. A window found everywhere costs one entry per block, and in a
+large corpus those entries are merged on their way (`relays`), so that no task gets more of them than `fan_out`.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from lastro.llm.arrays import bounds, from_blobs, owners, ranges, row_sums, to_blobs
-from lastro.llm.count_min import ANSWER_SCHEMA, MAX_SLICE, SKETCH_SCHEMA, CountMinSketch, answered_bits, answers, posts
+from lastro.llm.arrays import bounds, owners, ranges, row_sums
+from lastro.llm.count_min import SKETCH_SCHEMA, CountMinSketch
+from lastro.llm.first_holders import CLAIM_SCHEMA, LAST_ID, Claims, FirstHolders
 from lastro.llm.frames import carried, dealt_round, parts, prepare, restored
+from lastro.llm.relays import Routes
 from lastro.llm.words import coded_words, is_space, spaced_bytes
 from lastro.session import shuffle_partitions
 
-_CLAIM_SCHEMA = "block int, owner int, digests binary, first_ids binary"
 _RESULT_SCHEMA = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_LAST_ID = 2**63 - 1
 # These only size the sketch and the tasks. They do not affect the result.
 _BYTES_PER_WORD = 6
 _LEAST_BLOCK_BYTES = 2**20
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, depth: int = 2, counters_per_window: float = 8, block_bytes: int = 4 * 2**20
+    docs: DataFrame,
+    window: int = 13,
+    depth: int = 2,
+    counters_per_window: float = 8,
+    block_bytes: int = 4 * 2**20,
+    fan_out: int = 2**14,
 ) -> DataFrame:
     """Cut each word that lies in a run of `window` words which a document with a smaller `doc_id` holds as well.
 
@@ -47,18 +53,20 @@ def remove_repeated_passages(
     Repeats within a document stay. Ids are integers. Rows with the same id take nothing from each other, and a null
     id comes after all others. The sketch has `depth` rows of `counters_per_window` counters for each window of the
     corpus; a smaller one only lets more windows through to the exact grouping. A task needs some 40 times
-    `block_bytes` of memory. Raise it as far as that allows on corpora of many terabytes, so that posts stay large.
+    `block_bytes` of memory. With the default `fan_out`, posts go straight to their owners up to 64 GB of text, and
+    through one relay up to a petabyte. Neither of the two affects the result.
     """
     spark = prepare(docs.sparkSession)
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_WORD)).first()[0] or 0
     count = max(parts(size, block_bytes), min(shuffle_partitions(spark), parts(size, _LEAST_BLOCK_BYTES)))
     width = parts(size * counters_per_window, _BYTES_PER_WORD)
-    sketch = CountMinSketch(depth, width, slice_width=min(parts(depth * width, count), MAX_SLICE))
+    sketch, routes = CountMinSketch(depth, width, slice_width=parts(depth * width, count)), Routes(count, fan_out)
+    span = routes.spans[0]
 
     # The partition number spreads the rows of one id, should a table repeat it very often.
     blocks = docs.select(
         F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(count)).cast("int").alias("block"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
         "text",
         carried(docs).withField("text", F.lit("")).alias("row"),
     )
@@ -67,29 +75,28 @@ def remove_repeated_passages(
 
     def sketch_block(rows: pa.Table) -> pa.Table:
         block = _Block(rows, window)
-        return sketch.of_block(block.number, block.hashes)
+        return sketch.of_block(block.number, block.hashes, span)
 
-    def merge_slice(posted: pa.Table) -> pa.Table:
-        return sketch.merge(posted)
+    def candidates(block: _Block, estimates: pa.Table) -> tuple[np.ndarray, Claims]:
+        chosen = sketch.estimated_repeated(block.hashes, estimates)
+        starts, ids = block.starts[chosen], block.rows["id"].to_numpy()[block.documents[chosen]]
+        return starts, Claims(block.digests(starts), ids, count, span)
 
     def post_claims(rows: pa.Table, estimates: pa.Table) -> pa.Table:
-        return _Candidates(_Block(rows, window), sketch, estimates, count).claims()
+        block = _Block(rows, window)
+        return candidates(block, estimates)[1].posted_by(block.number)
 
     def cut_block(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        block, is_verdict = _Block(rows, window), answered["is_verdict"].to_numpy()
-        candidates = _Candidates(block, sketch, answered.filter(~is_verdict), count)
-        return block.without(candidates.later_occurrences(answered.filter(is_verdict))).cast(to_arrow_schema(schema))
-
-    def by(number: str, frame: DataFrame) -> GroupedData:
-        # Renaming gives the columns new identities, as a frame is grouped together with its own descendants.
-        return dealt_round(frame, number, count).toDF(*frame.columns).groupBy(number)
-
-    sketches = by("block", blocks).applyInArrow(sketch_block, SKETCH_SCHEMA)
-    estimates = dealt_round(by("owner", sketches).applyInArrow(merge_slice, ANSWER_SCHEMA), "block", count)
-    claims = by("block", blocks).cogroup(by("block", estimates)).applyInArrow(post_claims, _CLAIM_SCHEMA)
-    verdicts = by("owner", claims).applyInArrow(_settle_claims, ANSWER_SCHEMA)
-    answered = estimates.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
-    result = by("block", blocks).cogroup(by("block", answered)).applyInArrow(cut_block, schema)
+        block, is_exact = _Block(rows, window), answered["is_exact"].to_numpy()
+        starts, claims = candidates(block, answered.filter(~is_exact))
+        return block.without(starts[claims.beaten(answered.filter(is_exact))]).cast(to_arrow_schema(schema))
+
+    sketches = routes.by("block", blocks).applyInArrow(sketch_block, SKETCH_SCHEMA)
+    estimates = dealt_round(routes.answered(sketches, sketch), "block", count)
+    claimed = routes.by("block", blocks).cogroup(routes.by("block", estimates)).applyInArrow(post_claims, CLAIM_SCHEMA)
+    settled = routes.answered(claimed, FirstHolders(count))
+    answered = estimates.withColumn("is_exact", F.lit(False)).union(settled.withColumn("is_exact", F.lit(True)))
+    result = routes.by("block", blocks).cogroup(routes.by("block", answered)).applyInArrow(cut_block, schema)
     return restored(result, {name: F.col(name) for name in added.names})
 
 
@@ -133,46 +140,6 @@ class _Block:
         return pa.table({"row": self.rows["row"], "text": pa.array(texts, pa.binary()).view(pa.string()), **figures})
 
 
-class _Candidates:
-    """The windows of a block that the sketch estimates as repeated, grouped exactly within the block."""
-
-    def __init__(self, block: _Block, sketch: CountMinSketch, estimates: pa.Table, owner_count: int):
-        chosen = sketch.estimated_repeated(block.hashes, estimates)
-        self.block, self.starts = block.number, block.starts[chosen]
-        self.ids = block.rows["id"].to_numpy()[block.documents[chosen]]
-        self.digests, self.groups, self.first_ids = _grouped(block.digests(self.starts), self.ids)
-        self.owners = (self.digests[:, 0] % np.uint64(owner_count)).astype(np.int64)
-        self.order = np.argsort(self.owners, kind="stable")
-
-    def claims(self) -> pa.Table:
-        """Each distinct window with the block's first document that holds it, as a row for each owning task."""
-        owners, sizes = np.unique(self.owners, return_counts=True)
-        digests, first_ids = to_blobs(self.digests[self.order], 2 * sizes), to_blobs(self.first_ids[self.order], sizes)
-        return posts(self.block, owners, digests=digests, first_ids=first_ids)
-
-    def later_occurrences(self, verdicts: pa.Table) -> np.ndarray:
-        """The first words of the windows that an earlier document holds, in this block or any other."""
-        earlier_elsewhere = np.empty(len(self.order), bool)
-        earlier_elsewhere[self.order] = answered_bits(verdicts, len(self.order))
-        return self.starts[earlier_elsewhere[self.groups] | (self.first_ids[self.groups] < self.ids)]
-
-
-def _settle_claims(claims: pa.Table) -> pa.Table:
-    """Tell each block which of its claims an earlier document beats."""
-    ids, sizes = from_blobs(claims["first_ids"], np.int64)
-    _, groups, first_ids = _grouped(from_blobs(claims["digests"], np.uint8)[0], ids)
-    return answers(claims, first_ids[groups] < ids, sizes)
-
-
-def _grouped(digests: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct digests as pairs of 64-bit numbers, each entry's index into them, and their smallest ids."""
-    coded = pa.Array.from_buffers(pa.binary(16), len(ids), [None, pa.py_buffer(digests)]).dictionary_encode()
-    groups, count = coded.indices.to_numpy(), len(coded.dictionary)
-    first_ids = np.full(count, _LAST_ID)
-    np.minimum.at(first_ids, groups, ids)
-    return np.frombuffer(coded.dictionary.buffers()[1] or b"", "<u8", 2 * count).reshape(-1, 2), groups, first_ids
-
-
 def _runs(flags: np.ndarray) -> np.ndarray:
     """The start and end of each run of true values."""
     padded = np.concatenate([[False], flags, [False]])

@@ -91,6 +91,14 @@ def test_many_blocks_and_any_sketch_size_give_the_exact_result(spark, cluster_li
     assert_equals_brute_force(spark, rows, 5, counters_per_window=counters_per_window, block_bytes=400)
 
 
+@pytest.mark.parametrize("fan_out", [3, 6])
+def test_relays_give_the_exact_result(spark, cluster_like, fan_out):
+    chance = random.Random(2)
+    rows = [(n, " ".join(chance.choices("abcdefg", k=chance.randrange(40)))) for n in chance.sample(range(999), 150)]
+    rows += [(None if n % 9 == 0 else 1000 + n // 2, "the same six words every time") for n in range(80)]
+    assert_equals_brute_force(spark, rows, 5, block_bytes=400, fan_out=fan_out)
+
+
 def test_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a b"), (2, "a b")]))
     docs = docs.selectExpr("*", "map('k', array(1)) AS tags", "timestamp'2024-01-02 03:04:05' AS seen")
