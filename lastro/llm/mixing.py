@@ -8,15 +8,16 @@ the target by less than its longest document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.frames import batch_function, carried, prepare, restored
-from lastro.llm.prefix_sums import CELL_ROWS, cell_of, with_totals_before
+from lastro.llm.prefix_sums import CELL_ROWS, cell_of, with_positions, with_totals_before
 from lastro.llm.words import split_words
 from lastro.operators.joins import lookup, measured
 
@@ -84,26 +85,32 @@ def _sampled(docs: DataFrame, mixture: Mixture, payload: Column) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """Number the sources as `group` and add their `target`. The windows here see one row per source.
+    """Number the sources as `group` and add their `target`. There may be as many sources as there are documents."""
+    sources = with_positions(sources, F.asc_nulls_last("source")).withColumnRenamed("position", "group")
+    sources = sources.withColumns(
+        {"weight": _weight(mixture.weights), "limit": F.col("source_size") * float(mixture.max_repeats)}
+    )
+    target = F.least("limit", F.col("weight") * _words_per_weight(sources, mixture))
+    return sources.withColumn("target", target).drop("weight", "limit")
 
-    Sources reach their limits in the order of limit per weight. For each, assume that those before it are at
-    their limits and that it and the rest share what is left. The highest such level per weight is the true one.
-    """
-    group = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    sources = sources.withColumn("group", group).withColumn("weight", _weight(mixture.weights))
-    limit, weight = F.col("source_size") * float(mixture.max_repeats), F.col("weight")
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "group")
-    so_far = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    left = F.sum("source_size").over(everything) * float(mixture.volume) - F.zeroifnull(F.sum(limit).over(so_far))
-    level = F.try_divide(left, F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(so_far)))
-    target = F.least(limit, weight * F.zeroifnull(F.max("level").over(everything)))
-    return sources.withColumn("level", level).withColumn("target", target).drop("level", "weight")
+def _words_per_weight(sources: DataFrame, mixture: Mixture) -> float:
+    """Share out what the full sources leave, until no further one fills up. A pass collects two rows per weight."""
+    level = 0.0
+    while True:
+        is_full = (F.col("limit") <= F.col("weight") * level).alias("is_full")
+        figures = (F.count("*").alias("sources"), F.sum("source_size").alias("words"))
+        kinds = sources.groupBy("weight", is_full).agg(*figures).collect()
+        total, full = sum(kind.words for kind in kinds), sum(kind.words for kind in kinds if kind.is_full)
+        left = total * mixture.volume - full * mixture.max_repeats
+        open_weight = math.fsum(kind.weight * kind.sources for kind in kinds if not kind.is_full)
+        if open_weight == 0 or left / open_weight <= level:
+            return level
+        level = left / open_weight
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
         return F.coalesce(*named, F.lit(0.0))
-    return F.get(F.lit([float(weight) for weight in weights]), (F.col("group") - 1) % len(weights))
+    return F.get(F.lit([float(weight) for weight in weights]), (F.col("group") % len(weights)).cast("int"))

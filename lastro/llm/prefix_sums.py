@@ -39,6 +39,16 @@ def with_totals_before(rows: DataFrame, order: list[Column | str], cell_rows: in
     return joined.withColumn("before", F.col("before") + in_cell).drop("salt")
 
 
+def with_positions(rows: DataFrame, order: Column) -> DataFrame:
+    """Add each row's `position` in `order`, from 0. Tasks number a sorted range each, and only their counts meet."""
+    places = {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    ranged = checkpoint(per_core(rows.orderBy(order).withColumns(places)))
+    sizes = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.min("position").alias("first"))
+    shift = _sum_before("rows", Window.orderBy("range")) - F.col("first")
+    shifted = ranged.join(measured(sizes.select("range", shift.alias("shift"))), "range")
+    return shifted.withColumn("position", F.col("position") + F.col("shift")).drop("range", "shift")
+
+
 def _cell_totals(rows: DataFrame) -> Measured:
     totals = rows.groupBy(*_KEYS).agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     before = _sum_before("amount", Window.partitionBy("group").orderBy("cell", "salt"))

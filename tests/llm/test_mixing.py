@@ -2,9 +2,12 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lastro.llm.mixing import Mixture, mix_sources, mixing_plan
+from lastro.llm.prefix_sums import with_positions
 from lastro.llm.queries import source_mix
+from lastro.session import settings
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -82,6 +85,18 @@ def test_a_hot_source_is_summed_in_cells_whatever_the_partitioning(spark, cluste
     assert mixed == Counter(dict(tuples(plan, "doc_id", "copies")))
 
 
+def test_many_sources_are_weighted_in_code_point_order_across_tasks(spark, cluster_like):
+    names = [None, *(f"{mark}{n}" for mark in ("", "Z", "a", "é", "\uff21", "😀") for n in range(50))]
+    rows = [(n, "w " * (2 ** (n * 7 % 11) - 1), name) for n, name in enumerate(names)]
+    assert_meets_targets(mixing_plan(documents(spark, rows).repartition(5), Mixture((1, 2, 3))))
+
+
+def test_positions_have_no_gaps_with_more_ranges_than_cores(spark, cluster_like):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism)}):
+        numbered = with_positions(spark.range(1000).repartition(5), F.desc("id"))
+        assert tuples(numbered, "id", "position") == [(n, 999 - n) for n in range(1000)]
+
+
 def test_one_row_repeated_very_often(spark):
     docs = documents(spark, [(1, "again", "web")] * 400)
     assert mix_sources(docs, Mixture([1], volume=1.25, cell_rows=10)).count() == 500
