@@ -8,9 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from lastro.llm.arrays import bounds, from_blobs, owners, row_sums, run_starts
-from lastro.llm.words import coded_words
+from lastro.llm.words import WORD_PATTERN, coded_words
 
 # Kinds of bytes. All other ASCII bytes are symbols, and the bytes of other characters are a kind of their own.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-", "!?", "|/>")
@@ -31,6 +33,11 @@ class Lines(NamedTuple):
     per_text: np.ndarray
 
 
+def line_count(text: Column | str) -> Column:
+    """How many lines `describe_lines` finds in a text."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(rf"{WORD_PATTERN}[^\n]*")))
+
+
 def describe_lines(texts: pa.Array) -> Lines:
     """Split texts at line feeds and describe each line. No feature depends on another text."""
     split = pc.split_pattern(texts.fill_null(""), "\n")

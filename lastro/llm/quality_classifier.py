@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lastro.llm.arrays import bounds, from_blobs, row_sums, to_blobs
 from lastro.llm.crf import ChainModel, fit_chain_model
 from lastro.llm.frames import batch_function, prepare, with_fields
-from lastro.llm.line_features import FEATURE_COUNT, describe_lines
+from lastro.llm.line_features import FEATURE_COUNT, describe_lines, line_count
 
 THRESHOLD = 0.5
 _CHAIN_LINES = 32
@@ -36,18 +36,20 @@ def train_quality_model(
     present = agreed.where(F.col("good").isin(0, 1)).join(docs.select("doc_id").distinct(), "doc_id")
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = present.orderBy(*order).limit(max_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "good").agg(F.min("text").alias("text"))
+
+    # Only the line counts of the chosen documents meet in one task, and only texts that fit are described.
+    sizes = texts.select("doc_id", line_count("text").alias("lines")).where(F.col("lines") <= max_lines / 10)
+    sizes = sizes.withColumn("so_far", F.sum("lines").over(Window.orderBy(*order)))
+    sample = texts.join(F.broadcast(sizes.where(F.col("so_far") <= max_lines)), "doc_id")
 
     def features_of(batch: pa.Array) -> pa.Array:
         lines = describe_lines(batch)
-        features = to_blobs(lines.features.astype(np.float32), lines.per_text * FEATURE_COUNT)
-        return pa.StructArray.from_arrays([features, pa.array(lines.per_text)], ["features", "lines"])
-
-    described = batch_function(features_of, "features binary, lines long")("text")
-    sample = with_fields(texts.agg(F.min("text").alias("text")), described).where(F.col("lines") <= max_lines / 10)
-    sample = sample.withColumn("so_far", F.sum("lines").over(Window.orderBy(*order)))
-    sample = sample.where(F.col("so_far") <= max_lines).select("so_far", "good", "lines", "features")
-    table = sample.toArrow().sort_by("so_far")
+        return to_blobs(lines.features.astype(np.float32), lines.per_text * FEATURE_COUNT)
+
+    described = batch_function(features_of, "binary")("text").alias("features")
+    table = sample.select("so_far", "good", "lines", described).toArrow().sort_by("so_far")
 
     features = from_blobs(table["features"], np.float32)[0].reshape(-1, FEATURE_COUNT).astype(float)
     good = np.repeat(table["good"].to_numpy(), table["lines"].to_numpy())

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lastro.llm.crf import ChainModel
-from lastro.llm.line_features import FEATURE_COUNT, describe_lines
+from lastro.llm.line_features import FEATURE_COUNT, describe_lines, line_count
 from lastro.llm.quality_classifier import keep_good_documents, score_quality, train_quality_model
 from lastro.llm.queries import quality_scores
 from tests.llm.corpus import (
@@ -81,6 +81,12 @@ def test_features_do_not_depend_on_the_other_texts_of_a_batch():
     assert (together == np.vstack([describe_lines(texts[n : n + 1]).features for n in range(len(texts))])).all()
 
 
+def test_lines_are_counted_as_they_are_described(spark):
+    texts = [row[1] for row in odd_rows()] + ["a\rb\r\n \n\x0c\nc\u2028d\n\u00a0\n"]
+    counted = documents(spark, enumerate(texts)).select("doc_id", line_count("text"))
+    assert tuples(counted) == list(enumerate(describe_lines(pa.array(texts)).per_text))
+
+
 def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):
     unseen = labelled_rows(500)[300:]
     kept = keep_good_documents(documents(spark, [row[:2] for row in unseen]), model)
