@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lastro.storage.files import Folder
 from lastro.storage.store import Change, Store
 from lastro.storage.workspace import output_folder
 
@@ -23,6 +25,8 @@ _TIME_LAYOUTS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# What Spark leaves in the folder of a finished or a stopped export.
+_EXPORT_ENTRY = re.compile(r"\.?(part-\d+-.+\.csv|_SUCCESS)(\.crc)?|_temporary|__magic.*")
 
 logger = logging.getLogger(__name__)
 
@@ -33,8 +37,15 @@ def export_name(table: str) -> str:
 
 
 def export_csv(frame: DataFrame, table: str, output_dir: str | None = None) -> str:
-    """Write `<output_dir>/<table>_tratado`, one file per task, in place of any earlier export. Returns the path."""
-    path = f"{output_folder(frame.sparkSession, output_dir, 'export')}/{export_name(table)}"
+    """Write `<output_dir>/<table>_tratado`, one file per task, in place of any earlier export. Returns the path.
+
+    If that path holds anything but an export, such as an analyst's own file, it is left alone and the call fails.
+    """
+    root, name = output_folder(frame.sparkSession, output_dir, "export"), export_name(table)
+    path = f"{root}/{name}"
+    for entry in Folder(frame.sparkSession, root).names(name):
+        if not _EXPORT_ENTRY.fullmatch(entry):
+            raise FileExistsError(f"{path} is not replaced, as {entry} is no part of an export")
     frame.write.mode("overwrite").options(emptyValue="", **_DIALECT, **_TIME_LAYOUTS).csv(path)
     logger.info("Exported %s to %s", table, path)
     return path

@@ -108,3 +108,18 @@ def test_every_value_survives_an_export(spark, tmp_path, cluster_like):
     assert sorted(record["text"] for record in records) == sorted(["", *texts])
     assert dict.fromkeys(rows[0], "") in records
     assert "2024-01-31 23:30:00.000001+00:00" in [record["instant"] for record in records]
+
+
+@pytest.mark.parametrize("own_file", ["notas_tratado/minhas notas.csv", "notas_tratado/2023/a.txt", "notas_tratado"])
+def test_an_export_does_not_replace_what_is_no_export(spark, tmp_path, own_file):
+    (tmp_path / own_file).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / own_file).write_text("mine")
+    with pytest.raises(FileExistsError, match="no part of an export"):
+        export_csv(spark.range(3), "notas", tmp_path)
+    assert (tmp_path / own_file).read_text() == "mine"
+
+
+def test_a_stopped_export_is_redone(spark, tmp_path):
+    (tmp_path / "notas_tratado/_temporary/0").mkdir(parents=True)
+    table = spark.range(3)
+    assert read_export(spark, export_csv(table, "notas", tmp_path), table.schema).count() == 3
