@@ -6,12 +6,20 @@ import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lastro.functions import quoted
 from lastro.storage.files import Folder
 from lastro.storage.store import Change, Store
 from lastro.storage.workspace import output_folder
 
+FILE_BYTES_SETTING = "spark.lastro.export.fileBytes"
+_FILE_BYTES = 64 * 2**20
+_BLOCK_ROWS = 1024
+# About what a number or a time takes as text, and what quotes and a comma add to a text.
+_VALUE_BYTES, _FRAMING_BYTES = 24, 3
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -37,7 +45,10 @@ def export_name(table: str) -> str:
 
 
 def export_csv(frame: DataFrame, table: str, output_dir: str | None = None) -> str:
-    """Write `<output_dir>/<table>_tratado`, one file per task, in place of any earlier export. Returns the path.
+    """Write `<output_dir>/<table>_tratado` in place of any earlier export. Returns the path.
+
+    Fields may hold line breaks, so a reader cannot split a file. Each is therefore kept within about
+    `spark.lastro.export.fileBytes`, for which the frame's text columns are measured first.
 
     If that path holds anything but an export, such as an analyst's own file, it is left alone and the call fails.
     """
@@ -46,11 +57,33 @@ def export_csv(frame: DataFrame, table: str, output_dir: str | None = None) -> s
     for entry in Folder(frame.sparkSession, root).names(name):
         if not _EXPORT_ENTRY.fullmatch(entry):
             raise FileExistsError(f"{path} is not replaced, as {entry} is no part of an export")
-    frame.write.mode("overwrite").options(emptyValue="", **_DIALECT, **_TIME_LAYOUTS).csv(path)
+    writer = frame.write.mode("overwrite").option("maxRecordsPerFile", _rows_per_file(frame))
+    writer.options(emptyValue="", **_DIALECT, **_TIME_LAYOUTS).csv(path)
     logger.info("Exported %s to %s", table, path)
     return path
 
 
+def _rows_per_file(frame: DataFrame) -> int:
+    """How many rows fit in a file, judged by the heaviest block of consecutive rows.
+
+    The mean row would miss a stretch of long texts, and by the longest a single one would make all files tiny.
+    """
+    limit = int(frame.sparkSession.conf.get(FILE_BYTES_SETTING, str(_FILE_BYTES)))
+    widths = (
+        F.zeroifnull(F.octet_length(quoted(name))) + _FRAMING_BYTES if kind in ("string", "binary") else _VALUE_BYTES
+        for name, kind in frame.dtypes
+    )
+    block = F.expr(f"monotonically_increasing_id() DIV {_BLOCK_ROWS}")
+    block_bytes, row_bytes = (
+        frame.select(block.alias("block"), sum(widths, F.lit(0).cast("bigint")).alias("width"))
+        .groupBy("block")
+        .agg(F.sum("width").alias("total"), F.max("width").alias("widest"))
+        .selectExpr("coalesce(max(total), 1)", "coalesce(max(widest), 1)")
+        .first()
+    )
+    return max(limit // block_bytes * _BLOCK_ROWS, limit // row_bytes, 1)
+
+
 def store_and_export(frame: DataFrame, table: str, output_dir: str | None = None) -> DataFrame:
     """Compute a costly table once, into the store `<output_dir>/typed/<table>`, then export and return that."""
     folder = output_folder(frame.sparkSession, output_dir, "export")

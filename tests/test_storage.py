@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.schemas import MissingInputError
-from lastro.session import small_table
+from lastro.session import settings, small_table
 from lastro.storage.csv_export import export_csv, read_export
 from lastro.storage.store import Change, Store
 from lastro.storage.workspace import output_folder, scratch_table, shared_folder
@@ -110,6 +110,23 @@ def test_every_value_survives_an_export(spark, tmp_path, cluster_like):
     assert "2024-01-31 23:30:00.000001+00:00" in [record["instant"] for record in records]
 
 
+@pytest.mark.parametrize(
+    ("lines", "most_files"),
+    [("10", 20), ("IF(id BETWEEN 5000 AND 6000, 100, 1)", 60), ("IF(id = 7, 10000, 10)", 20)],
+    ids=["even", "a stretch of long texts", "one long text"],
+)
+def test_a_large_partition_is_exported_in_files_that_many_tasks_read(spark, tmp_path, lines, most_files):
+    limit = 250_000
+    table = spark.range(0, 20_000, 1, 1).selectExpr("id", f"repeat('ação\\n', {lines}) AS `the.text`")
+    with settings(spark, {"spark.lastro.export.fileBytes": limit, "spark.sql.files.maxPartitionBytes": limit}):
+        path = export_csv(table, "notas", tmp_path)
+        sizes = [part.stat().st_size for part in Path(path).glob("*.csv")]
+        assert max(sizes) <= limit and len(sizes) <= most_files
+        exported = read_export(spark, path, table.schema)
+        assert exported.rdd.getNumPartitions() >= sum(sizes) / limit > 3
+        assert rows_of(exported) == rows_of(table)
+
+
 @pytest.mark.parametrize("own_file", ["notas_tratado/minhas notas.csv", "notas_tratado/2023/a.txt", "notas_tratado"])
 def test_an_export_does_not_replace_what_is_no_export(spark, tmp_path, own_file):
     (tmp_path / own_file).parent.mkdir(parents=True, exist_ok=True)
