@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lastro.functions import quoted
@@ -39,6 +39,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about what the table's rows take in memory."""
+    varying = [quoted(name) for name, kind in table.dtypes if kind.startswith(_VARYING_WIDTH)]
+    widths = (f"zeroifnull(octet_length(string({name})))" for name in varying)
+    row_bytes = " + ".join([str(8 + 8 * len(table.columns)), *widths])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 @dataclass(frozen=True)
 class Measured:
     """A derived table, checkpointed and with its true size known.
@@ -54,11 +62,8 @@ class Measured:
     @classmethod
     def of(cls, table: DataFrame) -> Measured:
         """Compute and measure a table in one pass."""
-        varying = [quoted(name) for name, kind in table.dtypes if kind.startswith(_VARYING_WIDTH)]
-        widths = (f"zeroifnull(octet_length(string({name})))" for name in varying)
-        row_bytes = " + ".join([str(8 + 8 * len(table.columns)), *widths])
         size = Observation()
-        figures = (F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes"))
+        figures = (F.expr("count(*) AS rows"), total_bytes(table).alias("bytes"))
         return cls(checkpoint(table.observe(size, *figures)), **size.get)
 
     def for_join(self) -> DataFrame:

@@ -57,13 +57,21 @@ def monthly_totals(transactions: DataFrame, limit: float = money.CLIP_LIMIT) ->
 
 
 def treat_transactions(
-    transactions: DataFrame, accounts: DataFrame, limit: float = money.CLIP_LIMIT, time_formats: Sequence[str] = ()
+    transactions: DataFrame,
+    accounts: DataFrame,
+    limit: float = money.CLIP_LIMIT,
+    time_formats: Sequence[str] = (),
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Parse the time, clip the amount, and add month, account figures, liquidity ratio and monthly total.
 
     The account mean and the ratio use the amounts as booked; only the monthly total uses the clipped ones.
     Account and month figures are aggregated and joined back, as a window would put a whole account or month
     into one task. `time_formats` are further layouts for `data_transacao`, as in `times.utc_instant`.
+
+    With `distinct`, equal rows all count in the figures but are returned once. Only those whose `cod_transacao`
+    repeats go through the exchange that merges them.
     """
     require({"transacoes": transactions.columns, "contas": accounts.columns}, REQUIRED)
     balances = accounts.selectExpr("num_conta", "saldo_disponivel AS _balance")
@@ -72,14 +80,29 @@ def treat_transactions(
     per_month = monthly_totals(parsed, limit).select("mes_ano", "valor_transacao_evolucao")
     per_account, per_month = concurrently(parsed.sparkSession, measured, (per_account, per_month))
 
-    labelled = parsed.withColumn("mes_ano", times.month_label(times.utc_day("data_transacao")))
-    added = ("valor_medio_conta", "valor_vs_saldo", "freq_transacoes", "valor_transacao_evolucao")
-    return (
-        lookup(lookup(labelled, per_account, "num_conta"), per_month, "mes_ano")
-        .withColumn("valor_vs_saldo", money.balance_ratio("valor_transacao", "_balance"))
-        .withColumn("valor_transacao", money.clip("valor_transacao", limit))
-        .transform(in_order, *labelled.columns, *added)
-    )
+    def treat(rows: DataFrame) -> DataFrame:
+        rows = with_instant(rows, "data_transacao", time_formats)
+        labelled = rows.withColumn("mes_ano", times.month_label(times.utc_day("data_transacao")))
+        added = ("valor_medio_conta", "valor_vs_saldo", "freq_transacoes", "valor_transacao_evolucao")
+        return (
+            lookup(lookup(labelled, per_account, "num_conta"), per_month, "mes_ano")
+            .withColumn("valor_vs_saldo", money.balance_ratio("valor_transacao", "_balance"))
+            .withColumn("valor_transacao", money.clip("valor_transacao", limit))
+            .transform(in_order, *labelled.columns, *added)
+        )
+
+    if not distinct:
+        return treat(parsed)
+    # The join repeats the transactions of an account that is listed twice.
+    multiplied = lookup(transactions, _repeated(balances, "num_conta"), "num_conta", how="left_semi")
+    repeated = _repeated(transactions.unionByName(multiplied), "cod_transacao")
+    single = lookup(transactions, repeated, "cod_transacao", how="left_anti", match_nulls=True)
+    copied = lookup(transactions, repeated, "cod_transacao", how="left_semi", match_nulls=True)
+    return treat(single).unionByName(treat(copied).distinct())
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return measured(rows.groupBy(key).count().where("count > 1").select(key))
 
 
 def route_to_branches(transactions: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:

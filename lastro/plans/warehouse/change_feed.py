@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions import quoted, times
+from lastro.operators.joins import total_bytes
 from lastro.operators.summaries import labelled, stack
 from lastro.plans.incremental.accounts import latest_changes, with_changes
 from lastro.plans.treated.accounts import treat_accounts
@@ -18,6 +19,7 @@ from lastro.plans.treated.transactions import treat_transactions
 from lastro.schemas import COLUMN_TYPES, key_column
 from lastro.session import concurrently
 from lastro.sources.tables import read_catalog
+from lastro.storage.buckets import bucket_count
 from lastro.storage.store import Change, Snapshot, Store
 from lastro.storage.workspace import checkpoint, output_folder
 
@@ -27,7 +29,11 @@ TOLERANCE = 0.000001
 
 
 def store_run(tables: Mapping[str, DataFrame], run_dir: str, as_of: datetime | None = None) -> Snapshot:
-    """Treat the raw tables as they stood at `as_of`, by default now, and store them with one row per key."""
+    """Treat the raw tables as they stood at `as_of`, by default now, and store them with one row per key.
+
+    Each table is bucketed by its key, so that two runs are compared bucket by bucket. The number of buckets follows
+    the whole raw table, whatever `as_of` is. Runs that differ in it can be compared too, at the cost of an exchange.
+    """
     as_of = as_of or times.now()
     raw = {name: frame.select(*COLUMN_TYPES[name]) for name, frame in tables.items()}
     booked = raw["transacoes"].where(F.col("data_registro") <= times.instant_literal(as_of))
@@ -37,9 +43,12 @@ def store_run(tables: Mapping[str, DataFrame], run_dir: str, as_of: datetime | N
         "agencias": treat_branches(raw["agencias"], accounts, booked),
         "clientes": treat_customers(raw["clientes"], as_of),
         "contas": accounts,
-        "transacoes": treat_transactions(booked, accounts).distinct(),
+        "transacoes": treat_transactions(booked, accounts, distinct=True),
     }
-    return Store(booked.sparkSession, run_dir).commit(Change(replace=treated), as_of=as_of.isoformat())
+    spark = booked.sparkSession
+    sizes = concurrently(spark, lambda name: raw[name].agg(total_bytes(raw[name])).first()[0], treated)
+    bucket_by = {name: (key_column(name), bucket_count(spark, size)) for name, size in zip(treated, sizes)}
+    return Store(spark, run_dir).commit(Change(replace=treated, bucket_by=bucket_by), as_of=as_of.isoformat())
 
 
 def table_changes(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:

@@ -18,6 +18,10 @@ class Folder:
     def _path(self, name: str):
         return self._hadoop_path(f"{self._root}/{name}")
 
+    def location(self, name: str) -> str:
+        """The full URI of a file or folder, also if the root is a relative path."""
+        return self._system.makeQualified(self._path(name)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._path(name))

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 
 from lastro.schemas import MissingInputError
 from lastro.session import concurrently, configure
-from lastro.storage.files import OwnedFolders
+from lastro.storage.buckets import read_bucketed, write_bucketed
+from lastro.storage.files import Folder, OwnedFolders
 
 _COMMITS = "_commits"
 _PARTITION = "partition"
@@ -35,7 +36,8 @@ class Change:
     """Tables to replace and rows to append to others. Tables that it does not name stay as they are.
 
     Before that, the tables in `drop` and the partitions in `clear` go. `partition_by` gives a table, for good, an
-    SQL expression for the partition of a row: a non-null label of letters, digits and hyphens.
+    SQL expression for the partition of a row: a non-null label of letters, digits and hyphens. `bucket_by` gives
+    a replaced table without partitions a key and a number of buckets, which hold until the table is next written.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -43,6 +45,7 @@ class Change:
     drop: Collection[str] = ()
     clear: Mapping[str, Collection[object]] = field(default_factory=dict)
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: Mapping[str, tuple[str, int]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -56,6 +59,7 @@ class Snapshot:
     schemas: Mapping[str, dict] = field(default_factory=dict)
     notes: Mapping[str, object] = field(default_factory=dict)
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    bucket_by: Mapping[str, tuple[str, int]] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.folders
@@ -63,11 +67,14 @@ class Snapshot:
     def table(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """One stored table, or only some of its partitions. No other folder is even listed."""
         self._require(name)
-        folders = self.folders[name]
+        folders, schema = self.folders[name], StructType.fromJson(self.schemas[name])
+        if name in self.bucket_by:
+            location = Folder(self.spark, self.root).location(folders[0])
+            return read_bucketed(self.spark, location, schema, *self.bucket_by[name])
         if partitions is not None:
             wanted = {None, *map(str, partitions)}
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self.read_folders(folders, StructType.fromJson(self.schemas[name]))
+        return self.read_folders(folders, schema)
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several stored tables; the error names all that are missing."""
@@ -96,12 +103,20 @@ class Store:
         """Write a change and make it visible, together with `notes` about what it holds."""
         before, frames = self.current, {**change.replace, **change.append}
         partition_by = {**before.partition_by, **change.partition_by}
+        if unfit := [name for name in change.bucket_by if name not in change.replace or name in partition_by]:
+            raise ValueError(f"Only replaced tables without partitions can be bucketed, not {', '.join(unfit)}")
+        bucket_by = {name: layout for name, layout in before.bucket_by.items() if name not in (*frames, *change.drop)}
+        bucket_by |= change.bucket_by
         folders = {name: before.folders[name] for name in before.folders if name not in change.drop}
         for name, partitions in change.clear.items():
             cleared = set(map(str, partitions))
             folders[name] = [folder for folder in folders.get(name, []) if _partition_of(folder) not in cleared]
 
         def write(name: str) -> list[str]:
+            if name in bucket_by:
+                folder = self._new_folder(name, generation=0)
+                write_bucketed(frames[name], self._files.location(folder), *bucket_by[name])
+                return [folder]
             kept = folders.get(name, []) if name in change.append else []
             written = self._write(name, frames[name], partition_by.get(name), generation=0)
             return self._merged(name, [*kept, *written], frames[name].schema, partition_by.get(name))
@@ -114,6 +129,7 @@ class Store:
             "schemas": {name: schemas[name] for name in folders},
             "notes": notes,
             "partition_by": partition_by,
+            "bucket_by": bucket_by,
         }
         self._files.publish_text(f"{_COMMITS}/{before.version + 1:012d}.json", json.dumps(content))
         self.current = Snapshot(before.spark, before.root, **content)
@@ -123,9 +139,12 @@ class Store:
         self._files.remove_own(keep=frozenset(folder.partition(f"/{_PARTITION}=")[0] for folder in in_use))
         return self.current
 
+    def _new_folder(self, name: str, generation: int) -> str:
+        return self._files.new(f"{re.sub('[^0-9A-Za-z]', '_', name)}/v{self.current.version + 1}-g{generation}")
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, generation: int) -> list[str]:
         """Write rows to a new folder. Returns that, or the folders of its partitions."""
-        folder = self._files.new(f"{re.sub('[^0-9A-Za-z]', '_', name)}/v{self.current.version + 1}-g{generation}")
+        folder = self._new_folder(name, generation)
         if partition_by is None:
             rows.write.parquet(f"{self.current.root}/{folder}")
             return [folder]

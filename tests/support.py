@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -69,6 +70,23 @@ def count_scans(spark, action, table, column):
     return sum(node.startswith("Scan") and f"/{table}.parquet" in node and f"{column}:" in node for node in nodes)
 
 
+def shuffled_bytes(spark, action):
+    """How many bytes the jobs that `action` runs write to exchanges."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first, and those wrote nothing.
+    stages = [stage for stage in stages if tracker.getStageInfo(stage)]
+    assert stages
+    return sum(figures.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 def write_tables(folder, **tables):
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():

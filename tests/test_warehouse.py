@@ -1,22 +1,30 @@
 """The star schema, change feed, month-end close and loan schedules: what they store, and their borders."""
 
 import math
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
 from lastro.plans.quality.dates import date_layout_recovery
 from lastro.plans.treated.customers import customer_profile
-from lastro.plans.treated.transactions import transaction_features
-from lastro.plans.warehouse.change_feed import COMPARED_TABLES, publish_changes, store_run, treated_change_feed
+from lastro.plans.treated.transactions import transaction_features, treat_transactions
+from lastro.plans.warehouse.change_feed import (
+    COMPARED_TABLES,
+    publish_changes,
+    store_run,
+    table_changes,
+    treated_change_feed,
+)
 from lastro.plans.warehouse.mart import DIMENSIONS, PROPOSAL_FACTS, TRANSACTION_FACTS, analysis_mart, check_references
 from lastro.plans.warehouse.month_close import CLOSES, account_month_close
 from lastro.plans.warehouse.repayments import SCHEDULES, UNUSABLE, credit_repayment_projection
+from lastro.schemas import key_column
 from lastro.sources.tables import read_catalog
 from lastro.statements import statement
-from lastro.storage.store import Store
+from lastro.storage.store import Change, Store
 from tests.odd_bank import odd_bank
-from tests.support import assert_rows, assert_same_rows, named_rows, rows_of, run_sql, utc, write_tables
+from tests.support import assert_rows, assert_same_rows, named_rows, rows_of, run_sql, shuffled_bytes, utc, write_tables
 
 
 def test_every_fact_finds_one_member_also_after_a_rerun(spark, tmp_path):
@@ -79,6 +87,57 @@ def test_the_feed_lists_what_differs_between_the_statements_of_two_runs(spark, t
     assert publish_changes(current, current, str(tmp_path / "changes")).isEmpty()
 
 
+def feed_tables(spark, folder, **tables):
+    return read_catalog(spark, write_tables(folder, **odd_bank() | tables), *COMPARED_TABLES, "contas_alteracoes")
+
+
+def test_stored_runs_are_compared_without_an_exchange(spark, tmp_path, cluster_like, capsys):
+    tables = feed_tables(spark, tmp_path)
+    for year in (2024, 2025):
+        store_run(tables, f"{tmp_path}/{year}", datetime(year, 7, 1))
+    earlier, later = (Store(spark, f"{tmp_path}/{year}").current for year in (2024, 2025))
+    for name in COMPARED_TABLES:
+        table_changes(earlier.table(name), later.table(name), key_column(name)).explain()
+        plan = capsys.readouterr().out
+        assert "FullOuter" in plan and "Exchange" not in plan
+
+
+def test_transactions_without_a_copy_are_not_shuffled_to_look_for_one(spark, tmp_path):
+    # Made-up notes of random digits, a megabyte in all, which do not compress.
+    rows = [dict(cod_transacao=n, data_registro=utc(2024, 1, 1), descricao=os.urandom(500).hex()) for n in range(1000)]
+    tables = feed_tables(spark, tmp_path, transacoes=rows + rows[:10])
+    assert shuffled_bytes(spark, lambda: store_run(tables, f"{tmp_path}/run")) < 200_000
+    assert Store(spark, f"{tmp_path}/run").current.table("transacoes").count() == 1000
+
+
+def test_a_run_merges_exactly_the_equal_transactions_whatever_the_keys(spark, tmp_path):
+    entries = [(1, 1, 5.0), (1, 1, 5.0), (1, 1, 6.0), (2, 2, 7.0), (3, 1, 8.0), (None, 1, None), (None, 1, math.nan)]
+    rows = named_rows("cod_transacao num_conta valor_transacao", *entries)
+    tables = feed_tables(
+        spark,
+        tmp_path,
+        transacoes=[row | {"data_registro": utc(2024, 1, 1)} for row in rows],
+        contas=named_rows("num_conta saldo_disponivel", (1, 10.0), (2, 20.0), (2, 20.0)),
+        contas_alteracoes=[],
+    )
+    stored = rows_of(store_run(tables, f"{tmp_path}/run").table("transacoes"))
+    assert [row[0] for row in stored] == [None, 1, 1, 2, 3]
+    assert stored == rows_of(treat_transactions(tables["transacoes"], tables["contas"]).distinct())
+
+
+@pytest.mark.parametrize("layout", [{}, {"t": ("id", 2)}, {"t": ("id", 4)}, {"t": ("id", 129)}])
+def test_tables_are_compared_however_they_were_stored(spark, tmp_path, cluster_like, layout):
+    old = spark.range(9).selectExpr("id", "0 AS v")
+    new = spark.range(1, 10).selectExpr("id", "int(id = 5) AS v")
+    earlier, later = (Store(spark, os.path.relpath(tmp_path / name)) for name in ("it's 100% +0300", "later"))
+    earlier.commit(Change({"t": old}, bucket_by={"t": ("id", 4)}))
+    later.commit(Change({"t": new}, bucket_by=layout))
+    changes = table_changes(earlier.current.table("t"), later.current.table("t"), "id")
+    assert rows_of(changes) == [(0, None, "removed", None), (5, 1, "changed", "v"), (9, 0, "added", None)]
+    assert later.commit(Change(append={"t": old})).table("t").where("id = 5").count() == 2
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_a_month_is_closed_by_the_state_at_the_end_of_each_day_and_can_be_closed_again(spark, tmp_path):
     def close(*months, changes):
         write_tables(
