@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from lastro.llm.arrays import bounds, ranges
 
 # Scores are capped here, so that their exponentials stay finite in single precision.
 _MAX_SCORE = np.float32(30)
+# The most pairs of inputs that a scorer tabulates, and how many attention weights fit into the processor's cache.
+_MAX_PAIRS, _CACHED_WEIGHTS = 2**22, 2**16
 
 
 @dataclass(frozen=True)
@@ -155,13 +158,9 @@ class Network:
         attention *= 1 / (np.ones((1, self.shape.window), attention.dtype) @ attention)
         context = (attention.swapaxes(1, 2) @ keys).reshape(-1, width)
 
-        classes = targets.ravel() // branches
-        order = np.argsort(classes.astype(np.min_scalar_type(branches)), kind="stable")
-        spans = [slice(*pair) for pair in pairwise(bounds(np.bincount(classes)).tolist())]
+        classes, order, spans = self._by_class(targets)
         features = np.hstack([tokens, context]).take(order, axis=0)
-        hidden = w["feed_forward"] @ features.T
-        np.maximum(hidden, 0, out=hidden)
-        hidden[0] = 1  # A constant unit, whose output weights are the biases.
+        hidden = self._hidden(features)
 
         scores = np.empty((2, branches, len(order)), hidden.dtype)
         np.matmul(w["classes"], hidden, out=scores[0])
@@ -171,6 +170,18 @@ class Network:
         cells, odds = rows * len(order) + np.arange(len(order)), _bounded_exp(scores)
         return _Activations(keys, tokens, queries, attention, context, order, spans, features, hidden, odds, cells)
 
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+        """Each target's class, the order that sorts the targets by it, and the span of each class in that order."""
+        classes = targets.ravel() // self.shape.branches
+        order = np.argsort(classes.astype(np.min_scalar_type(self.shape.branches)), kind="stable")
+        return classes, order, [slice(*pair) for pair in pairwise(bounds(np.bincount(classes)).tolist())]
+
+    def _hidden(self, features: np.ndarray) -> np.ndarray:
+        hidden = self._named["feed_forward"] @ features.T
+        np.maximum(hidden, 0, out=hidden)
+        hidden[0] = 1  # A constant unit, whose output weights are the biases.
+        return hidden
+
     def _output_backward(self, run: _Activations, real: np.ndarray, d: dict[str, np.ndarray]) -> np.ndarray:
         """Fill in `d` for the softmax and the feed-forward layer, and return the gradient of the layer's input."""
         w, hidden, errors = self._named, run.hidden, run.odds
@@ -213,5 +224,56 @@ class Network:
         np.add.at(d["embedding"].ravel(), cells.ravel(), d_keys.ravel())
 
 
+class Scorer(Network):
+    """A network whose weights are final. It gives the same probabilities for less work, and likes large batches.
+
+    The odds that one token gives another depend on their two inputs alone, so they are computed once per pair of
+    inputs, and looked up only for tokens that are visible. Nothing is kept for a backward pass.
+    """
+
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        w, shape = self._named, self.shape
+        if shape.inputs**2 > _MAX_PAIRS:
+            return super().log_probabilities(inputs, targets)
+        step = max(1, _CACHED_WEIGHTS // self._visible.size)
+        contexts = (self._contexts(inputs[first : first + step]) for first in range(0, len(inputs), step))
+        vectors = np.concatenate([w["embedding"], *contexts])
+
+        classes, order, spans = self._by_class(targets)
+        members = (targets.ravel() - classes * shape.branches).take(order)
+        token_and_context = np.stack([inputs[:, -shape.stride :].take(order), shape.inputs + order], axis=1)
+        chosen, totals = np.empty((2, 2, len(order)), vectors.dtype)
+        for number, span in enumerate(spans):
+            hidden = self._hidden(vectors.take(token_and_context[span], axis=0).reshape(-1, 2 * shape.width))
+            odds, size = _bounded_exp(np.concatenate([w["classes"], w["members"][number]]) @ hidden), hidden.shape[1]
+            chosen[0, span] = odds[number]
+            chosen[1, span] = odds[shape.branches :].take(members[span] * size + np.arange(size))
+            totals[:, span] = odds.reshape(2, shape.branches, size).sum(axis=1)
+
+        result = np.empty(len(order), vectors.dtype)
+        result[order] = np.log(chosen / totals).sum(axis=0)
+        return result.reshape(targets.shape)
+
+    def _contexts(self, inputs: np.ndarray) -> np.ndarray:
+        """What each scored position attends to. The windows are the last axis, so that numpy works on long rows."""
+        w, shape, seen = self._named, self.shape, inputs.T.astype(np.int32, order="C")
+        keys, queries = self._visible.nonzero()
+        pairs = (seen[-shape.stride :] * shape.inputs).take(queries, axis=0)
+        pairs += seen.take(keys, axis=0)
+        odds = self._pair_odds.take(pairs, mode="wrap")
+        odds *= np.exp(w["distance_bias"])[self._distance[self._visible], None]
+
+        attention = np.zeros((*self._visible.shape, len(inputs)), odds.dtype)
+        attention[keys, queries] = odds
+        attention *= 1 / attention.sum(axis=0)
+        by_window = attention.transpose(2, 0, 1).copy()
+        return (by_window.swapaxes(1, 2) @ w["embedding"].take(inputs, axis=0)).reshape(-1, shape.width)
+
+    @cached_property
+    def _pair_odds(self) -> np.ndarray:
+        embedding = self._named["embedding"]
+        return _bounded_exp(embedding @ self._named["query_key"] @ embedding.T)
+
+
 def _bounded_exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)

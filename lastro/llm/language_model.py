@@ -14,22 +14,26 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lastro.llm.arrays import bounds, from_blobs, row_sums, to_blobs
-from lastro.llm.attention import Network, Shape, Windows
-from lastro.llm.frames import batch_function, dealt_round, parts, prepare, share, stored
+from lastro.llm.attention import Network, Scorer, Shape, Windows
+from lastro.llm.frames import batch_function, dealt_round, frugally, parts, prepare, share, stored
 from lastro.llm.subwords import WordEncoder
 from lastro.llm.unigrams import PARTIAL_FIELDS, SMOOTHING, FrequentWords, with_rare_words_scored, word_counts
-from lastro.llm.words import coded_words
+from lastro.llm.words import coded_runs
 
 _WORKER_GROWTH = 8
 _AVERAGING_FAN_IN = 256
+_SCORED_AT_ONCE = 2**16
+# Subword ids hardly compress, and they are read again for every average.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -97,8 +101,8 @@ class LanguageModel:
     def score(self, ids: pa.Array) -> pa.Array:
         """The log10 probability of each text, given as a binary cell of ids that ends in the end id."""
         shape, vocabulary = self.training.shape, self.vocabulary
-        network, windows = self._network(), vocabulary.windows(ids, shape)
-        scores, step = np.empty(len(windows)), parts(self.training.batch_tokens, shape.stride)
+        network, windows = self._scorer, vocabulary.windows(ids, shape)
+        scores, step = np.empty(len(windows)), parts(_SCORED_AT_ONCE, shape.stride)
         for first in range(0, len(windows), step):
             seen, predicted, real = windows[first : first + step]
             of_output = network.log_probabilities(vocabulary.inputs.take(seen), vocabulary.outputs.take(predicted))
@@ -121,6 +125,10 @@ class LanguageModel:
     def _network(self) -> Network:
         return Network(self.training.shape, self.weights).restricted_to(self.vocabulary.outputs)
 
+    @cached_property
+    def _scorer(self) -> Network:
+        return Scorer(self.training.shape, self.weights).restricted_to(self.vocabulary.outputs)
+
 
 def score_texts(docs: DataFrame, held_out: Column, encoder: WordEncoder, training: Training = Training()) -> DataFrame:
     """Learn from every `text` that is not `held_out`, and score all of them. Other columns are ignored.
@@ -140,16 +148,19 @@ def score_texts(docs: DataFrame, held_out: Column, encoder: WordEncoder, trainin
     frequent = FrequentWords.of(counts, training.frequent_words)
     readers = share(spark, (encoder, frequent))
 
-    def read(batch: pa.Array) -> pa.Array:
-        (subwords, unigrams), coded = readers.value, coded_words(pc.ascii_lower(batch))
-        ids, lengths = subwords.encode_coded(*coded)
-        ended = to_blobs(np.insert(ids.astype(id_type), bounds(lengths)[1:], end), lengths + 1)
-        fields = {**unigrams.partial_scores(*coded), "n_subwords": pa.array(lengths + 1), "ids": ended}
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    fields = batch_function(read, f"{PARTIAL_FIELDS}, n_subwords long, ids binary")("text").alias("fields")
-    encoded = texts.select("doc_id", "held_out", fields).select("doc_id", "held_out", "fields.*")
-    encoded = stored(encoded.withColumn("key", F.monotonically_increasing_id()), "subwords")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, unigrams = readers.value
+        for distinct, run in frugally(coded_runs(batches)):
+            spelled, words = subwords.spell(distinct), unigrams.look_up(distinct)
+            for rows, *coded in run:
+                ids, lengths = subwords.encode_coded(spelled, *coded)
+                ended = to_blobs(np.insert(ids.astype(id_type), bounds(lengths)[1:], end), lengths + 1)
+                fields = {**unigrams.partial_scores(words, *coded), "n_subwords": lengths + 1, "ids": ended}
+                yield pa.record_batch({"doc_id": rows["doc_id"], "held_out": rows["held_out"], **fields})
+
+    added = StructType.fromDDL(f"{PARTIAL_FIELDS}, n_subwords long, ids binary")
+    encoded = texts.mapInArrow(read, StructType([*texts.drop("text").schema, *added]).toNullable())
+    encoded = stored(encoded.withColumn("key", F.monotonically_increasing_id()), "subwords", **_PLAIN_PARQUET)
 
     model = share(spark, train_language_model(encoded.where("NOT held_out"), pieces, training))
     scored = encoded.withColumn("score", batch_function(lambda ids: model.value.score(ids), "double")("ids"))

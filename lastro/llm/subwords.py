@@ -83,9 +83,14 @@ class WordEncoder(TextEncoder):
         self._memo = WordMemo()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self.encode_coded(*coded_words(texts))
+        distinct, codes, counts = coded_words(texts)
+        return self.encode_coded(self.spell(distinct), codes, counts)
 
-    def encode_coded(self, distinct: pa.Array, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for texts that `coded_words` has split already."""
-        ids, per_word = from_blobs(self._memo.lookup(distinct, self._encode).take(codes), self._id_type)
+    def spell(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as a binary cell."""
+        return self._memo.lookup(distinct, self._encode)
+
+    def encode_coded(self, spelled: pa.Array, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and how many each text has, of texts whose words are indexes into the `spelled` ones."""
+        ids, per_word = from_blobs(spelled.take(codes), self._id_type)
         return ids, row_sums(per_word, counts)

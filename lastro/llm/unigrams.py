@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from lastro.llm.arrays import bounds, row_sums
 from lastro.llm.frames import frugally, stored
-from lastro.llm.words import split_words
+from lastro.llm.words import coded_runs
 from lastro.operators.joins import lookup
 
 SMOOTHING = 0.1
 # The token that ends each text. No word is empty.
 _END = ""
+_BATCH_WORDS = 2**17
 PARTIAL_FIELDS = "n_tokens long, n_known long, base_score double, rare_words array<string>"
 
 
@@ -31,15 +32,26 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """A stored table of each lower-cased `word` of the texts, and their end token, with its `count`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in frugally(batches):
-            words, counts = split_words(pc.ascii_lower(batch["text"]))[0].value_counts().flatten()
-            yield pa.record_batch({"word": words, "count": counts})
-            yield pa.record_batch({"word": pa.array([_END], words.type), "count": [batch.num_rows]})
-
-    partial = docs.select("text").mapInArrow(count, "word string, count long")
+        for words, run in frugally(coded_runs(batches)):
+            counts = sum(np.bincount(batch.codes, minlength=len(words)) for batch in run)
+            texts = sum(len(batch.counts) for batch in run)
+            yield from pa.table({"word": words, "count": counts}).to_batches(_BATCH_WORDS)
+            yield pa.record_batch({"word": pa.array([_END], words.type), "count": [texts]})
+
+    # Exchanging first spares Spark a partial aggregate of words that are merged already.
+    partial = docs.select("text").mapInArrow(count, "word string, count long").repartition("word")
     return stored(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
+@dataclass(frozen=True)
+class WordScores:
+    """Distinct words with their log10 probabilities. That of a word which is not a frequent one is left at zero."""
+
+    distinct: pa.Array
+    scores: np.ndarray
+    is_rare: np.ndarray
+
+
 @dataclass(frozen=True)
 class FrequentWords:
     """The totals of a table of word counts, and its most frequent words."""
@@ -66,15 +78,17 @@ class FrequentWords:
         """The log10 of the denominator of every probability."""
         return math.log10(self.tokens + SMOOTHING * (self.distinct + 1))
 
-    def partial_scores(self, distinct: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
-        """The `PARTIAL_FIELDS` of texts split by `coded_words`: all figures but the share of their rare words."""
+    def look_up(self, distinct: pa.Array) -> WordScores:
+        """What these counts say about some distinct words."""
         found_at = pc.index_in(self.words, value_set=distinct).fill_null(-1).to_numpy()
         counts = np.zeros(len(distinct))
         counts[found_at[found_at >= 0]] = self.counts[found_at >= 0]
-        scores = np.where(counts > 0, np.log10(counts + SMOOTHING) - self.log_total, 0)
-        end_score = math.log10(self.texts + SMOOTHING) - self.log_total
+        return WordScores(distinct, np.where(counts > 0, np.log10(counts + SMOOTHING) - self.log_total, 0), counts == 0)
 
-        is_rare = (counts == 0)[codes]
+    def partial_scores(self, words: WordScores, codes: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
+        """The `PARTIAL_FIELDS` of texts coded as indexes into `words`: all figures but the share of the rare ones."""
+        distinct, scores, is_rare = words.distinct, words.scores, words.is_rare[codes]
+        end_score = math.log10(self.texts + SMOOTHING) - self.log_total
         rare = row_sums(is_rare, sizes)
         return {
             "n_tokens": pa.array(sizes + 1),

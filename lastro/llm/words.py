@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from lastro.llm.arrays import bounds, from_blobs, row_sums
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _PAGE_WORDS = 2**15
+_RUN_BYTES = 2**25
 
 
 def words_of(text: Column | str) -> Column:
@@ -43,6 +44,42 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), counts
 
 
+class CodedBatch(NamedTuple):
+    """Rows without their `text`, its words as indexes into some distinct words, and how many each row has."""
+
+    rows: pa.RecordBatch
+    codes: np.ndarray
+    counts: np.ndarray
+
+
+def coded_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[CodedBatch]]]:
+    """Runs of batches, each with the distinct words of all its texts, lower-cased from A to Z.
+
+    Work per distinct word can then be done once per run. A run ends as soon as it holds `_RUN_BYTES`.
+    """
+    words, run, held = [], [], 0
+    for batch in batches:
+        distinct, codes, counts = coded_words(pc.ascii_lower(batch["text"]))
+        # A copy, since the columns of a batch can share one buffer with the texts.
+        rows = batch.drop_columns("text").take(np.arange(len(batch)))
+        words.append(distinct)
+        run.append(CodedBatch(rows, codes, counts))
+        held += distinct.nbytes + rows.nbytes + codes.nbytes + counts.nbytes
+        if held >= _RUN_BYTES:
+            yield _recoded(words, run), run
+            words, run, held = [], [], 0
+    if run:
+        yield _recoded(words, run), run
+
+
+def _recoded(words: list[pa.Array], run: list[CodedBatch]) -> pa.Array:
+    """Return the union of the batches' `words`, and make the codes in `run` refer to it."""
+    union = pa.concat_arrays(words).dictionary_encode()
+    for number, first in enumerate(bounds([*map(len, words)])[:-1]):
+        run[number] = run[number]._replace(codes=union.indices.to_numpy()[first:].take(run[number].codes))
+    return union.dictionary
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 text separate words."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lastro.llm import language_model
+from lastro.llm import attention, language_model
 from lastro.llm.arrays import to_blobs
-from lastro.llm.attention import Network, Shape, Windows
+from lastro.llm.attention import Network, Scorer, Shape, Windows
 from lastro.llm.language_model import LanguageModel, Training, Vocabulary, score_texts
 from lastro.llm.queries import language_model_scores
 from lastro.llm.subwords import WordEncoder
+from lastro.session import settings
 from tests.llm.corpus import ascii_lower, documents, odd_rows, ordered, prose, tuples, with_clashing_columns, words
 from tests.support import read_rows
 
@@ -72,6 +73,31 @@ def test_batched_scores_equal_predicting_token_by_token():
     assert model.score(ids).to_pylist() == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_pairs", [0, TINY.inputs**2])
+@pytest.mark.parametrize("outputs", [range(9), [0, 7], [4]])
+def test_the_scorer_equals_the_network_that_is_trained(monkeypatch, max_pairs, outputs):
+    monkeypatch.setattr(attention, "_MAX_PAIRS", max_pairs)
+    monkeypatch.setattr(attention, "_CACHED_WEIGHTS", 100)
+    chance = np.random.default_rng(2)
+    inputs, targets = chance.integers(0, 8, (31, 5)), chance.choice(outputs, (31, 3))
+    expected = Network(TINY, WEIGHTS).log_probabilities(inputs, targets)
+    assert Scorer(TINY, WEIGHTS).log_probabilities(inputs, targets) == pytest.approx(expected, rel=1e-12)
+
+
+def test_scoring_computes_attention_odds_once_per_pair_of_inputs(monkeypatch):
+    sizes, bounded_exp = [], attention._bounded_exp
+
+    def counted_exp(scores):
+        sizes.append(scores.size)
+        return bounded_exp(scores)
+
+    monkeypatch.setattr(attention, "_bounded_exp", counted_exp)
+    model = LanguageModel(VOCABULARY, WEIGHTS, Training(TINY))
+    for ids in np.random.default_rng(3).integers(0, 10, (2, 300), np.uint8):
+        model.score(to_blobs(ids, np.array([300])))
+    assert sum(sizes) == TINY.inputs**2 + 600 * 2 * TINY.branches
+
+
 def test_gradient_equals_finite_differences():
     chance = np.random.default_rng(1)
     inputs, targets, real = chance.integers(0, 8, (4, 5)), chance.integers(0, 9, (4, 3)), chance.random((4, 3)) < 0.8
@@ -109,6 +135,15 @@ def test_odd_rows_whatever_part_of_the_counts_is_broadcast(spark, frequent_words
     assert_base_scores(result, odd_rows(), lambda doc_id: doc_id is None or doc_id % 2 == 0)
 
 
+def test_scores_do_not_depend_on_batches_or_runs(spark, monkeypatch):
+    rows = [(1, None), (2, " "), *((n, prose(n, 40)) for n in range(3, 200))]
+    expected = tuples(score(spark, rows, "doc_id % 3 = 0", frequent_words=40))
+    monkeypatch.setattr("lastro.llm.words._RUN_BYTES", 2000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = tuples(score(spark, rows, "doc_id % 3 = 0", frequent_words=40))
+    assert found == [*map(pytest.approx, expected)]
+
+
 def test_empty_table_and_nothing_to_learn_from(spark):
     assert score(spark, [], "false").count() == 0
     rows = [(1, "a b"), (2, None)]

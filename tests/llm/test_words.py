@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from lastro.llm.arrays import from_blobs, to_blobs
 from lastro.llm.subwords import TextEncoder, WordEncoder, tokenizer_file
-from lastro.llm.words import WordMemo, single_spaced, split_words, words_of
+from lastro.llm.words import WordMemo, coded_runs, single_spaced, split_words, words_of
 from tests.llm.corpus import documents, odd_rows, words
 
 AWKWARD_TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x85\xa0́ 'sAbΣé1.😀", max_size=30), max_size=6)
@@ -27,6 +27,19 @@ def test_column_expressions_find_the_same_words(spark):
         assert found == words(text) and spaced == " ".join(found)
 
 
+@pytest.mark.parametrize(("run_bytes", "expected"), [(1, ["ab", "", "bc"]), (1000, ["abc"])])
+def test_batches_share_their_distinct_words_within_bounded_runs(monkeypatch, run_bytes, expected):
+    monkeypatch.setattr("lastro.llm.words._RUN_BYTES", run_bytes)
+    docs = pa.table({"doc_id": range(5), "text": ["a B", "A", None, " ", "b c b"]})
+    runs = list(coded_runs(docs.to_batches(2)))
+    assert ["".join(distinct.to_pylist()) for distinct, _ in runs] == expected
+    assert [
+        (rows.to_pydict(), "".join(distinct.take(codes).to_pylist()), counts.tolist())
+        for distinct, run in runs
+        for rows, codes, counts in run
+    ] == [({"doc_id": [0, 1]}, "aba", [2, 1]), ({"doc_id": [2, 3]}, "", [0, 0]), ({"doc_id": [4]}, "bcb", [3])]
+
+
 def test_blobs_survive_slicing():
     cells = to_blobs(np.arange(6, dtype=np.uint16), np.array([1, 0, 3, 2]))
     values, lengths = from_blobs(cells[1:3], np.uint16)
