@@ -9,10 +9,11 @@ twice `branches` exponentials (Goodman, "Classes for Fast Maximum Entropy Traini
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +76,8 @@ class Windows:
         self.per_sequence = -(-lengths // shape.stride)
         edges = bounds(self._lead + self.per_sequence * shape.stride)
         padded = np.full(edges[-1] + shape.window + 1, filler, tokens.dtype)
-        padded[ranges(edges[:-1] + self._lead, lengths)] = tokens
+        stretches = np.stack([np.full_like(lengths, self._lead), lengths, -lengths % shape.stride], axis=1)
+        padded[: edges[-1]][np.tile([False, True, False], len(lengths)).repeat(stretches.ravel())] = tokens
         scored_before = ranges(np.zeros_like(lengths), self.per_sequence) * shape.stride
         self._starts = np.repeat(edges[:-1], self.per_sequence) + scored_before
         self._left = np.repeat(lengths, self.per_sequence) - scored_before
@@ -91,6 +93,16 @@ class Windows:
         return tokens[:, :-1], predicted, np.arange(predicted.shape[1]) < self._left[chosen, None]
 
 
+@contextmanager
+def _small_buffers() -> Iterator[None]:
+    """Keep numpy from copying rows of a few thousand values into its buffers whenever it broadcasts them."""
+    before = np.setbufsize(1024)
+    try:
+        yield
+    finally:
+        np.setbufsize(before)
+
+
 class _Activations(NamedTuple):
     """A forward pass. From `features` on, positions are in `order`, which gives each class one of the `spans`."""
 
@@ -115,6 +127,8 @@ class Network:
         self._named = shape.split(self.weights)
         distance = np.arange(shape.window - shape.stride, shape.window) - np.arange(shape.window)[:, None]
         self._visible, self._distance = distance >= 0, np.maximum(distance, 0)
+        classes, members = np.divmod(np.arange(shape.branches**2), shape.branches)
+        self._score_rows = np.stack([classes, shape.branches + members])
 
     def restricted_to(self, outputs: np.ndarray) -> Network:
         """Give all other outputs, and classes without any of these, a negligible probability. Training keeps that."""
@@ -139,55 +153,63 @@ class Network:
     def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
         """Take one Adam step per batch of (inputs, targets, real), each at its learning rate."""
         mean, square = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        for step, (batch, rate) in enumerate(zip(batches, rates), 1):
-            # The small constant keeps the moments of unused embeddings from decaying into slow subnormal numbers.
-            gradient = self.gradient(*batch) + 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            self.weights -= float(rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)) * mean / (np.sqrt(square) + 1e-8)
+        with _small_buffers():
+            for step, (batch, rate) in enumerate(zip(batches, rates), 1):
+                gradient = self.gradient(*batch)
+                # This keeps the moments of unused embeddings from decaying into slow subnormal numbers.
+                gradient += 1e-15
+                _approach(square, gradient * gradient, 0.01)
+                _approach(mean, gradient, 0.1)
+                spread = np.sqrt(square, out=gradient)
+                spread += 1e-8
+                change = float(rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)) * mean
+                self.weights -= np.divide(change, spread, out=change)
 
     def _forward(self, inputs: np.ndarray, targets: np.ndarray) -> _Activations:
         """Softmax axes come before the token axis, which lets numpy reduce whole rows at once."""
         w, width, branches = self._named, self.shape.width, self.shape.branches
-        keys = w["embedding"].take(inputs, axis=0)
-        tokens = keys[:, -self.shape.stride :].reshape(-1, width)
-        queries = (tokens @ w["query_key"]).reshape(len(inputs), -1, width)
+        keys, scored = w["embedding"].take(inputs, axis=0), inputs[:, -self.shape.stride :].ravel()
+        queries = (w["embedding"] @ w["query_key"]).take(scored, axis=0).reshape(len(inputs), -1, width)
 
         attention = _bounded_exp(keys @ queries.swapaxes(1, 2))
         attention *= np.exp(w["distance_bias"])[self._distance] * self._visible
         attention *= 1 / (np.ones((1, self.shape.window), attention.dtype) @ attention)
-        context = (attention.swapaxes(1, 2) @ keys).reshape(-1, width)
+        tokens, context = halves = np.empty((2, len(scored), width), keys.dtype)
+        np.matmul(attention.swapaxes(1, 2), keys, out=context.reshape(queries.shape))
+        w["embedding"].take(scored, axis=0, out=tokens, mode="wrap")
 
-        classes, order, spans = self._by_class(targets)
-        features = np.hstack([tokens, context]).take(order, axis=0)
+        order, spans = self._by_class(targets)
+        features = _side_by_side(halves.reshape(-1, width), order, len(order) + order)
         hidden = self._hidden(features)
+        cells = (self._score_rows * len(order)).take(targets.take(order), axis=1)
+        cells += np.arange(len(order))
 
         scores = np.empty((2, branches, len(order)), hidden.dtype)
         np.matmul(w["classes"], hidden, out=scores[0])
         for members, span in zip(w["members"], spans):
             np.matmul(members, hidden[:, span], out=scores[1, :, span])
-        rows = np.stack([classes, branches + targets.ravel() - classes * branches]).take(order, axis=1)
-        cells, odds = rows * len(order) + np.arange(len(order)), _bounded_exp(scores)
+        odds = _bounded_exp(scores)
         return _Activations(keys, tokens, queries, attention, context, order, spans, features, hidden, odds, cells)
 
-    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
-        """Each target's class, the order that sorts the targets by it, and the span of each class in that order."""
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """The order that sorts the targets by their class, and the span of each class in that order."""
         classes = targets.ravel() // self.shape.branches
         order = np.argsort(classes.astype(np.min_scalar_type(self.shape.branches)), kind="stable")
-        return classes, order, [slice(*pair) for pair in pairwise(bounds(np.bincount(classes)).tolist())]
+        return order, [slice(*pair) for pair in pairwise(accumulate(np.bincount(classes).tolist(), initial=0))]
 
     def _hidden(self, features: np.ndarray) -> np.ndarray:
         hidden = self._named["feed_forward"] @ features.T
-        np.maximum(hidden, 0, out=hidden)
+        np.maximum(hidden, np.zeros(len(features), hidden.dtype), out=hidden)  # A row is faster than a scalar.
         hidden[0] = 1  # A constant unit, whose output weights are the biases.
         return hidden
 
     def _output_backward(self, run: _Activations, real: np.ndarray, d: dict[str, np.ndarray]) -> np.ndarray:
-        """Fill in `d` for the softmax and the feed-forward layer, and return the gradient of the layer's input."""
+        """Fill in `d` for the softmax and the feed-forward layer, and return the gradients of tokens and contexts."""
         w, hidden, errors = self._named, run.hidden, run.odds
         share = real.take(run.order) * hidden.dtype.type(1 / np.count_nonzero(real))
         errors *= share / errors.sum(axis=1, keepdims=True)
-        errors.ravel()[run.target_cells] -= share
+        for cells in run.target_cells:
+            np.subtract.at(errors.ravel(), cells, share)
 
         d["classes"][:], d_hidden = errors[0] @ hidden.T, np.empty_like(hidden)
         for members, d_members, span in zip(w["members"], d["members"], run.spans):
@@ -199,15 +221,15 @@ class Network:
         d["feed_forward"][:] = d_hidden @ run.features
 
         places = np.empty_like(run.order)
-        places[run.order] = np.arange(len(places))
-        return (d_hidden.T @ w["feed_forward"]).take(places, axis=0)
+        places[run.order] = np.arange(0, 2 * len(places), 2)
+        return (d_hidden.T @ w["feed_forward"]).reshape(-1, self.shape.width).take([places, places + 1], axis=0)
 
     def _attention_backward(
         self, run: _Activations, inputs: np.ndarray, d_features: np.ndarray, d: dict[str, np.ndarray]
     ) -> None:
         """Fill in `d` for the attention head and the embeddings."""
         w, (keys, tokens, queries, attention, context, *_) = self._named, run
-        d_token, d_context = d_features[:, : self.shape.width], d_features[:, self.shape.width :]
+        d_token, d_context = d_features
         expected = np.einsum("ij,ij->i", d_context, context).reshape(len(inputs), 1, -1)
         d_context = d_context.reshape(queries.shape)
         d_scores = keys @ d_context.swapaxes(1, 2)
@@ -219,9 +241,9 @@ class Network:
         d["query_key"][:] = tokens.T @ d_queries
         d_keys = attention @ d_context
         d_keys += d_scores @ queries
-        d_keys[:, -self.shape.stride :] += (d_token + d_queries @ w["query_key"].T).reshape(queries.shape)
-        cells = np.arange(d["embedding"].size).reshape(d["embedding"].shape).take(inputs, axis=0)
-        np.add.at(d["embedding"].ravel(), cells.ravel(), d_keys.ravel())
+        d_token += d_queries @ w["query_key"].T
+        d_keys[:, -self.shape.stride :] += d_token.reshape(queries.shape)
+        _add_rows(d["embedding"], inputs, d_keys)
 
 
 class Scorer(Network):
@@ -239,15 +261,15 @@ class Scorer(Network):
         contexts = (self._contexts(inputs[first : first + step]) for first in range(0, len(inputs), step))
         vectors = np.concatenate([w["embedding"], *contexts])
 
-        classes, order, spans = self._by_class(targets)
-        members = (targets.ravel() - classes * shape.branches).take(order)
+        order, spans = self._by_class(targets)
+        rows = self._score_rows[1].take(targets.take(order))
         token_and_context = np.stack([inputs[:, -shape.stride :].take(order), shape.inputs + order], axis=1)
         chosen, totals = np.empty((2, 2, len(order)), vectors.dtype)
         for number, span in enumerate(spans):
             hidden = self._hidden(vectors.take(token_and_context[span], axis=0).reshape(-1, 2 * shape.width))
             odds, size = _bounded_exp(np.concatenate([w["classes"], w["members"][number]]) @ hidden), hidden.shape[1]
             chosen[0, span] = odds[number]
-            chosen[1, span] = odds[shape.branches :].take(members[span] * size + np.arange(size))
+            chosen[1, span] = odds.take(rows[span] * size + np.arange(size))
             totals[:, span] = odds.reshape(2, shape.branches, size).sum(axis=1)
 
         result = np.empty(len(order), vectors.dtype)
@@ -275,5 +297,27 @@ class Scorer(Network):
         return _bounded_exp(embedding @ self._named["query_key"] @ embedding.T)
 
 
+def _side_by_side(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Rows of two `vectors` each. Gathering both at once is faster than joining short rows."""
+    pairs = np.empty((len(left), 2), np.intp)
+    pairs[:, 0], pairs[:, 1] = left, right
+    return vectors.take(pairs, axis=0).reshape(-1, 2 * vectors.shape[1])
+
+
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the row of `totals` at its place. As complex numbers, columns are added two at a time."""
+    if totals.shape[1] % 2 == 0:
+        totals, rows = totals.view(f"c{2 * totals.itemsize}"), rows.view(f"c{2 * rows.itemsize}")
+    cells = np.arange(totals.size).reshape(totals.shape).take(places, axis=0)
+    np.add.at(totals.ravel(), cells.ravel(), rows.ravel())
+
+
+def _approach(average: np.ndarray, latest: np.ndarray, share: float) -> None:
+    """Move a running average a share of the way to `latest`, which is overwritten."""
+    latest -= average
+    latest *= share
+    average += latest
+
+
 def _bounded_exp(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)

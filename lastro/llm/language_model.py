@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,11 @@ from lastro.llm.attention import Network, Scorer, Shape, Windows
 from lastro.llm.frames import batch_function, dealt_round, frugally, parts, prepare, share, stored
 from lastro.llm.subwords import WordEncoder
 from lastro.llm.unigrams import PARTIAL_FIELDS, SMOOTHING, FrequentWords, with_rare_words_scored, word_counts
-from lastro.llm.words import coded_runs
 
 _WORKER_GROWTH = 8
 _AVERAGING_FAN_IN = 256
 _SCORED_AT_ONCE = 2**16
+_BATCHES_AT_ONCE = 32
 # Subword ids hardly compress, and they are read again for every average.
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
@@ -72,7 +73,8 @@ class Vocabulary:
         outputs = classes * branches
         for number in range(branches):
             outputs[classes == number] += _places(counts[classes == number], branches)
-        return cls(_places(counts, shape.inputs), outputs, np.log(smoothed / np.bincount(outputs, smoothed)[outputs]))
+        narrow = (table.astype(np.min_scalar_type(table.max())) for table in (_places(counts, shape.inputs), outputs))
+        return cls(*narrow, np.log(smoothed / np.bincount(outputs, smoothed)[outputs]))
 
     @property
     def end(self) -> int:
@@ -115,13 +117,19 @@ class LanguageModel:
         network, windows = self._network(), vocabulary.windows(ids, shape)
         steps = parts(len(windows), parts(self.training.batch_tokens, shape.stride))
         chosen = np.array_split(np.random.default_rng(self.training.seed).permutation(len(windows)), steps)
-        batches = (
-            (vocabulary.inputs.take(seen), vocabulary.outputs.take(predicted), real)
-            for seen, predicted, real in map(windows.__getitem__, chosen)
-        )
+        batches = self._batches(windows, chosen)
         network.fit(batches, np.interp((np.arange(steps) + 0.5) / steps, [0, 0.05, 1], [0, peak_rate, 0]))
         return network.weights
 
+    def _batches(self, windows: Windows, chosen: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """The inputs, targets and real targets of each choice of windows. Many batches are looked up at once."""
+        for first in range(0, len(chosen), _BATCHES_AT_ONCE):
+            some = chosen[first : first + _BATCHES_AT_ONCE]
+            seen, predicted, real = windows[np.concatenate(some)]
+            inputs, targets = self.vocabulary.inputs.take(seen), self.vocabulary.outputs.take(predicted)
+            for start, end in pairwise(bounds([*map(len, some)]).tolist()):
+                yield inputs[start:end], targets[start:end], real[start:end]
+
     def _network(self) -> Network:
         return Network(self.training.shape, self.weights).restricted_to(self.vocabulary.outputs)
 
@@ -145,18 +153,21 @@ def score_texts(docs: DataFrame, held_out: Column, encoder: WordEncoder, trainin
     end, id_type = len(pieces), np.min_scalar_type(len(pieces))
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     counts = word_counts(texts.where("NOT held_out"))
-    frequent = FrequentWords.of(counts, training.frequent_words)
-    readers = share(spark, (encoder, frequent))
+    speller = share(spark, encoder)
+    spell = batch_function(lambda words: speller.value.spell(words), "binary")
+    frequent = FrequentWords.of(counts.withColumn("ids", spell("word")), training.frequent_words)
+    known = share(spark, frequent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, unigrams = readers.value
-        for distinct, run in frugally(coded_runs(batches)):
-            spelled, words = subwords.spell(distinct), unigrams.look_up(distinct)
-            for rows, *coded in run:
-                ids, lengths = subwords.encode_coded(spelled, *coded)
-                ended = to_blobs(np.insert(ids.astype(id_type), bounds(lengths)[1:], end), lengths + 1)
-                fields = {**unigrams.partial_scores(words, *coded), "n_subwords": lengths + 1, "ids": ended}
-                yield pa.record_batch({"doc_id": rows["doc_id"], "held_out": rows["held_out"], **fields})
+        subwords, unigrams = speller.value, known.value
+        frequent_ids = unigrams.table["ids"].cast(pa.binary())
+        for rows in frugally(batches):
+            coded = unigrams.code(rows["text"])
+            spelled = pa.concat_arrays([*frequent_ids.chunks, subwords.spell(coded.rare.values)])
+            ids, lengths = subwords.encode_coded(spelled, coded.codes, coded.sizes)
+            ended = to_blobs(np.insert(ids.astype(id_type), bounds(lengths)[1:], end), lengths + 1)
+            fields = {**unigrams.partial_scores(coded), "n_subwords": lengths + 1, "ids": ended}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "held_out": rows["held_out"], **fields})
 
     added = StructType.fromDDL(f"{PARTIAL_FIELDS}, n_subwords long, ids binary")
     encoded = texts.mapInArrow(read, StructType([*texts.drop("text").schema, *added]).toNullable())

@@ -86,9 +86,9 @@ class WordEncoder(TextEncoder):
         distinct, codes, counts = coded_words(texts)
         return self.encode_coded(self.spell(distinct), codes, counts)
 
-    def spell(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words, as a binary cell."""
-        return self._memo.lookup(distinct, self._encode)
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as a binary cell."""
+        return self._memo.lookup(words, self._encode)
 
     def encode_coded(self, spelled: pa.Array, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids, and how many each text has, of texts whose words are indexes into the `spelled` ones."""

@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.arrays import bounds, row_sums
+from lastro.llm.arrays import bounds, from_blobs, row_sums, to_blobs
 from lastro.llm.frames import frugally, stored
-from lastro.llm.words import coded_runs
+from lastro.llm.word_index import Spans, WordIndex
+from lastro.llm.words import coded_runs, word_spans
 from lastro.operators.joins import lookup
+from lastro.session import shuffle_partitions
 
 SMOOTHING = 0.1
 # The token that ends each text. No word is empty.
@@ -29,38 +33,59 @@ PARTIAL_FIELDS = "n_tokens long, n_known long, base_score double, rare_words arr
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """A stored table of each lower-cased `word` of the texts, and their end token, with its `count`."""
+    """A stored table of each lower-cased `word` of the texts, and their end token, with its `count`.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, run in frugally(coded_runs(batches)):
-            counts = sum(np.bincount(batch.codes, minlength=len(words)) for batch in run)
-            texts = sum(len(batch.counts) for batch in run)
-            yield from pa.table({"word": words, "count": counts}).to_batches(_BATCH_WORDS)
-            yield pa.record_batch({"word": pa.array([_END], words.type), "count": [texts]})
-
-    # Exchanging first spares Spark a partial aggregate of words that are merged already.
-    partial = docs.select("text").mapInArrow(count, "word string, count long").repartition("word")
-    return stored(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-
-
-@dataclass(frozen=True)
-class WordScores:
-    """Distinct words with their log10 probabilities. That of a word which is not a frequent one is left at zero."""
+    Spark's cost lies in the number of rows, so a run of texts posts one row to each bucket of words, not one per word.
+    A bucket is merged in bounded runs too. If any takes more than one, Spark adds up the results of the runs.
+    """
+    buckets = shuffle_partitions(docs.sparkSession)
 
-    distinct: pa.Array
-    scores: np.ndarray
-    is_rare: np.ndarray
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, run in frugally(coded_runs(batches)):
+            counts, ends = np.zeros(len(words), np.int64), np.zeros(buckets, np.int64)
+            for batch in run:
+                np.add.at(counts, batch.codes, 1)
+                ends[0] += len(batch.counts)
+            bucket = Spans.of(words).buckets(buckets)
+            order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
+            listed = pa.ListArray.from_arrays(pa.array(bounds(sizes), pa.int32()), words.take(order).cast(pa.string()))
+            fields = {"text": pc.binary_join(listed, " "), "counts": to_blobs(counts[order], sizes), "ends": ends}
+            yield pa.record_batch({"bucket": np.arange(buckets), **fields}).filter(sizes + ends > 0)
+
+    def merge(posts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (words, run) in enumerate(frugally(coded_runs(posts))):
+            counts = np.zeros(len(words) + 1, np.int64)
+            for rows, codes, _ in run:
+                np.add.at(counts, codes, from_blobs(rows["counts"], np.int64)[0])
+                counts[-1] += rows["ends"].to_numpy().sum()
+            tokens = pa.concat_arrays([words, pa.array([_END], words.type)])
+            table = pa.table({"word": tokens, "count": counts, "run": np.full(len(counts), number)})
+            yield from table.filter(counts > 0).to_batches(_BATCH_WORDS)
+
+    posted = docs.select("text").mapInArrow(post, "bucket long, text string, counts binary, ends long")
+    merged = stored(posted.groupBy("bucket").applyInArrow(merge, "word string, count long, run long"), "word-counts")
+    if merged.where("run > 0").isEmpty():
+        return merged.drop("run")
+    return stored(merged.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+
+
+class CodedTexts(NamedTuple):
+    """Every word as an index into the frequent words followed by the `rare` ones, and how many each text has."""
+
+    codes: np.ndarray
+    sizes: np.ndarray
+    rare: pa.ListArray
 
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The totals of a table of word counts, and its most frequent words."""
+    """The totals of a table of word counts, and its rows for the words that occur more often than `too_rare`."""
 
     tokens: int
     distinct: int
     texts: int
-    words: pa.Array
-    counts: np.ndarray
+    too_rare: int
+    table: pa.Table
 
     @classmethod
     def of(cls, counts: DataFrame, limit: int) -> FrequentWords:
@@ -70,37 +95,50 @@ class FrequentWords:
         too_rare = int(count[words.cumsum() > limit].max(initial=0))
         table = counts.where((F.col("count") > too_rare) | (F.col("word") == _END)).toArrow()
         texts = sum(table.filter(pc.field("word") == _END)["count"].to_pylist())
-        frequent = table["word"].combine_chunks(), table["count"].to_numpy()
-        return cls(int(count @ words), int(words.sum()), texts, *frequent)
+        # In this order, most lookups stay within the processor's cache.
+        return cls(int(count @ words), int(words.sum()), texts, too_rare, table.sort_by([("count", "descending")]))
 
     @property
     def log_total(self) -> float:
         """The log10 of the denominator of every probability."""
         return math.log10(self.tokens + SMOOTHING * (self.distinct + 1))
 
-    def look_up(self, distinct: pa.Array) -> WordScores:
-        """What these counts say about some distinct words."""
-        found_at = pc.index_in(self.words, value_set=distinct).fill_null(-1).to_numpy()
-        counts = np.zeros(len(distinct))
-        counts[found_at[found_at >= 0]] = self.counts[found_at >= 0]
-        return WordScores(distinct, np.where(counts > 0, np.log10(counts + SMOOTHING) - self.log_total, 0), counts == 0)
-
-    def partial_scores(self, words: WordScores, codes: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
-        """The `PARTIAL_FIELDS` of texts coded as indexes into `words`: all figures but the share of the rare ones."""
-        distinct, scores, is_rare = words.distinct, words.scores, words.is_rare[codes]
+    def code(self, texts: pa.Array) -> CodedTexts:
+        """Look up the lower-cased words of some texts."""
+        words, sizes = word_spans(pc.ascii_lower(texts))
+        codes = self._index.find(words)
+        rare = np.flatnonzero(codes < 0)
+        codes[rare] = len(self.table) + np.arange(len(rare))
+        edges = pa.array(rare.searchsorted(bounds(sizes)), pa.int32())
+        return CodedTexts(codes, sizes, pa.ListArray.from_arrays(edges, words.strings(rare).cast(texts.type)))
+
+    def partial_scores(self, texts: CodedTexts) -> dict[str, pa.Array]:
+        """The `PARTIAL_FIELDS` of some texts: all figures but the share of the rare words."""
+        scores = self._scores.take(texts.codes, mode="clip")
         end_score = math.log10(self.texts + SMOOTHING) - self.log_total
-        rare = row_sums(is_rare, sizes)
         return {
-            "n_tokens": pa.array(sizes + 1),
-            "n_known": pa.array(sizes - rare + (self.texts > 0)),
-            "base_score": pa.array(row_sums(scores[codes], sizes, float) + end_score),
-            "rare_words": pa.ListArray.from_arrays(pa.array(bounds(rare), pa.int32()), distinct.take(codes[is_rare])),
+            "n_tokens": pa.array(texts.sizes + 1),
+            "n_known": pa.array(texts.sizes - texts.rare.value_lengths().to_numpy() + (self.texts > 0)),
+            "base_score": pa.array(row_sums(scores, texts.sizes, float) + end_score),
+            "rare_words": texts.rare,
         }
 
+    @cached_property
+    def _index(self) -> WordIndex:
+        index = WordIndex()
+        index.add(Spans.of(self.table["word"]))
+        return index
+
+    @cached_property
+    def _scores(self) -> np.ndarray:
+        """The log10 probability of each frequent word, and a zero for all the rare ones."""
+        return np.append(np.log10(self.table["count"].to_numpy() + SMOOTHING) - self.log_total, 0)
+
 
 def with_rare_words_scored(rows: DataFrame, rare: DataFrame, counts: DataFrame, frequent: FrequentWords) -> DataFrame:
     """Complete `n_known` and `base_score` of `rows` with the `rare_words` that `rare` holds under the same `key`."""
-    found = lookup(rare.select("key", F.explode("rare_words").alias("word")), counts, "word")
+    rare_counts = counts.where(F.col("count") <= frequent.too_rare)
+    found = lookup(rare.select("key", F.explode("rare_words").alias("word")), rare_counts, "word")
     # Whole multiples of 2^-32 add up exactly, so the sums do not depend on the order of the rows.
     score = F.rint((F.log10(F.zeroifnull("count") + SMOOTHING) - frequent.log_total) * 2**32).cast("long")
     sums = found.groupBy("key").agg(F.count("count").alias("rare_known"), (F.sum(score) / 2**32).alias("rare_score"))

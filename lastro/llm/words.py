@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lastro.llm.arrays import bounds, from_blobs, row_sums
+from lastro.llm.word_index import KEY_BYTES, Spans, WordIndex
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-_PAGE_WORDS = 2**15
 _RUN_BYTES = 2**25
 
 
@@ -37,6 +37,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return (words, counts) if is_word.all() else (words.filter(is_word), row_sums(is_word, counts))
 
 
+def word_spans(texts: pa.Array) -> tuple[Spans, np.ndarray]:
+    """Like `split_words`, without building a string for each word."""
+    data, sizes = from_blobs(texts.fill_null(""), np.uint8)
+    spaced = np.insert(data, bounds(sizes), 0x20)
+    edges = np.flatnonzero(np.diff(is_space(spaced), prepend=True))
+    return Spans(spaced, edges[::2], edges[1::2]), np.diff(edges.searchsorted(bounds(sizes + 1), "right")) // 2
+
+
 def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of the texts, every word as an index into those, and how many words each text has."""
     words, counts = split_words(texts)
@@ -57,27 +65,22 @@ def coded_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, li
 
     Work per distinct word can then be done once per run. A run ends as soon as it holds `_RUN_BYTES`.
     """
-    words, run, held = [], [], 0
+    index, distinct, run, held = WordIndex(), [], [], 0
     for batch in batches:
-        distinct, codes, counts = coded_words(pc.ascii_lower(batch["text"]))
+        words, counts = word_spans(pc.ascii_lower(batch["text"]))
+        codes, firsts = index.add(words)
+        new = words.strings(firsts).cast(batch["text"].type)
         # A copy, since the columns of a batch can share one buffer with the texts.
         rows = batch.drop_columns("text").take(np.arange(len(batch)))
-        words.append(distinct)
+        distinct.append(new)
         run.append(CodedBatch(rows, codes, counts))
-        held += distinct.nbytes + rows.nbytes + codes.nbytes + counts.nbytes
+        held += new.nbytes + rows.nbytes + codes.nbytes + counts.nbytes
         if held >= _RUN_BYTES:
-            yield _recoded(words, run), run
-            words, run, held = [], [], 0
+            index = WordIndex()
+            yield pa.concat_arrays(distinct), run
+            distinct, run, held = [], [], 0
     if run:
-        yield _recoded(words, run), run
-
-
-def _recoded(words: list[pa.Array], run: list[CodedBatch]) -> pa.Array:
-    """Return the union of the batches' `words`, and make the codes in `run` refer to it."""
-    union = pa.concat_arrays(words).dictionary_encode()
-    for number, first in enumerate(bounds([*map(len, words)])[:-1]):
-        run[number] = run[number]._replace(codes=union.indices.to_numpy()[first:].take(run[number].codes))
-    return union.dictionary
+        yield pa.concat_arrays(distinct), run
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -94,56 +97,30 @@ def spaced_bytes(words: pa.Array) -> tuple[bytes, np.ndarray]:
 class WordMemo:
     """Remembers the results of a costly function of words, for as many as fit into `max_bytes`.
 
-    A corpus repeats its words so often that few lookups miss. Each batch's new words form a page of their own, so
-    the memo is never copied as a whole. When it is full, it forgets the half that went unused the longest.
+    A corpus repeats its words so often that few lookups miss. When the memo is full, it forgets the half that went
+    unused the longest.
     """
 
     def __init__(self, max_bytes: int = 48 * 2**20):
         self._max_bytes, self._clock = max_bytes, 0
-        self._pages: list[_Page] = []
-
-    def lookup(self, distinct: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        """The result for each of the `distinct` words. `function` must be the same in every call."""
-        self._clock += 1
-        known = pa.chunked_array([page.words for page in self._pages], distinct.type)
-        asked_at, places, results = pc.index_in(known, value_set=distinct), [], []
-        for page, start in zip(self._pages, bounds([len(page.words) for page in self._pages])):
-            found = asked_at.slice(start, len(page.words)).combine_chunks()
-            hits = pc.indices_nonzero(found.is_valid())
-            page.last_use[hits.to_numpy()] = self._clock
-            places.append(found.take(hits).to_numpy())
-            results.append(page.results.take(hits))
-
-        is_new = np.ones(len(distinct), bool)
-        for asked in places:
-            is_new[asked] = False
-        new = distinct.filter(is_new)
-        results.append(function(new))
-        self._add(_Page(new, results[-1], np.full(len(new), self._clock, np.int32)))
-
-        order = np.empty(len(distinct), np.int32)
-        order[np.concatenate([*places, np.flatnonzero(is_new)])] = np.arange(len(distinct))
-        return pa.concat_arrays(results).take(order)
-
-    def _add(self, new: _Page) -> None:
-        pages = self._pages
-        pages.append(pages.pop().extended(new) if pages and len(pages[-1].words) < _PAGE_WORDS else new)
-        while sum(page.words.nbytes + page.results.nbytes for page in pages) > self._max_bytes:
-            stale = np.median(np.concatenate([page.last_use for page in pages]))
-            for _ in range(len(pages)):
-                if len((page := pages.pop(0).used_after(stale)).words):
-                    pages.append(page)
-
-
-class _Page(NamedTuple):
-    words: pa.Array
-    results: pa.Array
-    last_use: np.ndarray
-
-    def extended(self, more: _Page) -> _Page:
-        words, results = pa.concat_arrays([self.words, more.words]), pa.concat_arrays([self.results, more.results])
-        return _Page(words, results, np.concatenate([self.last_use, more.last_use]))
-
-    def used_after(self, clock: float) -> _Page:
-        recent = self.last_use > clock
-        return _Page(self.words.filter(recent), self.results.filter(recent), self.last_use[recent])
+        self._index, self._last_use = WordIndex(), np.empty(0, np.int32)
+        self._results: pa.Array | None = None
+
+    def lookup(self, words: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The result for each of the `words`. `function` must be the same in every call."""
+        numbers, new = self._index.add(Spans.of(words))
+        try:
+            computed = function(words.take(new))
+        except BaseException:
+            self._index.keep(np.arange(len(self._index)) < len(self._last_use))
+            raise
+        self._results = computed if self._results is None else pa.concat_arrays([self._results, computed])
+        self._last_use = np.pad(self._last_use, (0, len(new)))
+        self._last_use[numbers] = self._clock = self._clock + 1
+
+        found = self._results.take(numbers)
+        while len(self._index) and KEY_BYTES * len(self._index) + self._results.nbytes > self._max_bytes:
+            recent = self._last_use > np.median(self._last_use)
+            self._index.keep(recent)
+            self._results, self._last_use = self._results.filter(recent), self._last_use[recent]
+        return found

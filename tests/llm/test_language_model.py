@@ -2,12 +2,13 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lastro.llm import attention, language_model
+from lastro.llm import attention, language_model, unigrams
 from lastro.llm.arrays import to_blobs
 from lastro.llm.attention import Network, Scorer, Shape, Windows
 from lastro.llm.language_model import LanguageModel, Training, Vocabulary, score_texts
@@ -109,6 +110,53 @@ def test_gradient_equals_finite_differences():
     assert Network(TINY, WEIGHTS).gradient(inputs, targets, real) == pytest.approx(slopes, abs=1e-7)
 
 
+def test_gradient_of_an_even_width_equals_finite_differences():
+    chance, shape = np.random.default_rng(4), replace(TINY, width=4)
+    weights = chance.normal(0, 0.6, len(shape.initial_weights(0)))
+    inputs, targets, real = chance.integers(0, 8, (4, 5)), chance.integers(0, 9, (4, 3)), chance.random((4, 3)) < 0.8
+
+    def loss(changed):
+        return -Network(shape, changed).log_probabilities(inputs, targets)[real].mean()
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert Network(shape, weights).gradient(inputs, targets, real) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_weights_do_not_depend_on_how_many_batches_are_looked_up_at_once(monkeypatch):
+    ids = to_blobs(np.random.default_rng(5).integers(0, 10, 500, np.uint8), np.array([1, 199, 300]))
+    model = LanguageModel(VOCABULARY, WEIGHTS, Training(TINY, batch_tokens=12))
+    expected = model.trained_on(ids, 0.05).tolist()
+    monkeypatch.setattr(language_model, "_BATCHES_AT_ONCE", 1)
+    assert model.trained_on(ids, 0.05).tolist() == expected
+
+
+def test_counting_words_shuffles_a_row_per_bucket_and_not_per_word(spark, monkeypatch):
+    shuffled, stored = [], unigrams.stored
+
+    def watched(frame, name):
+        frame.collect()
+        node = frame._jdf.queryExecution().executedPlan()
+        while node.nodeName() != "Exchange":
+            node = node.children().head()
+        shuffled.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return stored(frame, name)
+
+    monkeypatch.setattr(unigrams, "stored", watched)
+    docs = documents(spark, [(1, " ".join(f"word{number}" for number in range(5000)))])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        assert unigrams.word_counts(docs).count() == 5001
+    assert shuffled == [8]
+
+
+@pytest.mark.parametrize("run_bytes", [1, 2**25])
+def test_words_are_counted_whole_however_many_runs_a_bucket_takes(spark, monkeypatch, run_bytes):
+    monkeypatch.setattr("lastro.llm.words._RUN_BYTES", run_bytes)
+    expected = Counter(token for row in odd_rows() for token in [*words(ascii_lower(row[1])), ""])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        counts = unigrams.word_counts(documents(spark, odd_rows()))
+    assert sorted(map(tuple, counts.collect())) == sorted(expected.items())
+
+
 def test_attention_learns_what_the_last_token_alone_cannot_tell(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_AVERAGING_FAN_IN", 2)
     chance, pairs = random.Random(0), [("cat", "milk"), ("dog", "bone"), ("bird", "seed"), ("horse", "grass")]

@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,10 +9,13 @@ from tokenizers import Tokenizer
 
 from lastro.llm.arrays import from_blobs, to_blobs
 from lastro.llm.subwords import TextEncoder, WordEncoder, tokenizer_file
-from lastro.llm.words import WordMemo, coded_runs, single_spaced, split_words, words_of
+from lastro.llm.word_index import Spans, WordIndex
+from lastro.llm.words import WordMemo, coded_runs, single_spaced, split_words, word_spans, words_of
 from tests.llm.corpus import documents, odd_rows, words
 
 AWKWARD_TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x85\xa0́ 'sAbΣé1.😀", max_size=30), max_size=6)
+# Made up for the test: words that differ only in their last bytes, around the lengths at which their keys change form.
+ALIKE_WORDS = st.builds(lambda size, tail: "w" * size + tail, st.sampled_from([0, 7, 14]), st.text("\0aé", max_size=3))
 
 
 @given(AWKWARD_TEXTS)
@@ -21,6 +26,31 @@ def test_words_end_at_ascii_white_space_only(texts):
     assert counts.tolist() == [len(words(text)) for text in texts]
 
 
+@given(AWKWARD_TEXTS)
+@settings(deadline=None, database=None)
+def test_spans_hold_the_same_words(texts):
+    spans, counts = word_spans(pa.array(["sliced off", *texts], pa.string())[1:])
+    assert spans.strings(np.arange(counts.sum())).to_pylist() == [word for text in texts for word in words(text)]
+    assert counts.tolist() == [len(words(text)) for text in texts]
+
+
+@given(batches=st.lists(st.lists(ALIKE_WORDS, max_size=40), max_size=5))
+@settings(deadline=None, database=None)
+@patch("lastro.llm.word_index._CACHED_WORDS", 7)
+def test_the_index_numbers_words_like_a_dictionary(batches):
+    index, known = WordIndex(), {}
+    for batch in batches:
+        spans, before = Spans.of(pa.array(batch, pa.string())), len(known)
+        assert index.find(spans).tolist() == [known.get(word, -1) for word in batch]
+        numbers, firsts = index.add(spans)
+        assert numbers.tolist() == [known.setdefault(word, len(known)) for word in batch]
+        assert firsts.tolist() == [batch.index(word) for word in list(known)[before:]]
+
+    index.keep(np.arange(len(known)) % 2 == 0)
+    found = index.find(Spans.of(pa.array(list(known), pa.string())))
+    assert found.tolist() == [-1 if number % 2 else number // 2 for number in range(len(known))]
+
+
 def test_column_expressions_find_the_same_words(spark):
     split = documents(spark, odd_rows()).select("text", words_of("text"), single_spaced("text"))
     for text, found, spaced in split.collect():
@@ -60,6 +90,29 @@ def test_memo_computes_a_word_once_and_forgets_unused_ones_first():
     assert (computed.count("the"), computed.count("rare0")) == (1, 2)
 
 
+def test_memo_computes_a_word_once_where_one_call_repeats_it():
+    computed = []
+
+    def same(new):
+        computed.extend(new.to_pylist())
+        return new
+
+    assert WordMemo().lookup(pa.array(list("abab")), same).to_pylist() == list("abab")
+    assert computed == ["a", "b"]
+
+
+def test_memo_stays_right_after_its_function_fails():
+    memo = WordMemo()
+
+    def numbers(*texts):
+        return memo.lookup(pa.array(texts), lambda new: new.cast(pa.int64())).to_pylist()
+
+    assert numbers("1") == [1]
+    with pytest.raises(pa.ArrowInvalid):
+        numbers("2", "x")
+    assert numbers("3", "2", "1") == [3, 2, 1]
+
+
 def test_encoding_word_by_word_equals_the_tokenizer():
     tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
     encoders = WordEncoder("word_bpe_49k.json"), TextEncoder("word_bpe_49k.json")
