@@ -41,11 +41,14 @@ def account_figures(transactions: DataFrame, amount: str = "valor_transacao") ->
     )
 
 
-def monthly_totals(transactions: DataFrame, limit: float = money.CLIP_LIMIT) -> DataFrame:
-    """Per UTC month, `NaT` included: its rows, how many were clipped, and the sum of the clipped amounts."""
+def monthly_totals(transactions: DataFrame, limit: float = money.CLIP_LIMIT, by: Sequence[str] = ()) -> DataFrame:
+    """Per UTC month, `NaT` included: its rows, how many were clipped, and the sum of the clipped amounts.
+
+    `by` names further columns to group by.
+    """
     return (
         ledger.with_month(transactions, "data_transacao")
-        .groupBy("month")
+        .groupBy(*by, "month")
         .agg(
             times.month_label("month").alias("mes_ano"),
             F.count("*").alias("row_count"),
@@ -63,6 +66,8 @@ def treat_transactions(
     time_formats: Sequence[str] = (),
     *,
     distinct: bool = False,
+    months: DataFrame | None = None,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """Parse the time, clip the amount, and add month, account figures, liquidity ratio and monthly total.
 
@@ -72,12 +77,17 @@ def treat_transactions(
 
     With `distinct`, equal rows all count in the figures but are returned once. Only those whose `cod_transacao`
     repeats go through the exchange that merges them.
+
+    A caller that already has their `monthly_totals` or `repeated_codes` saves a scan for each by passing them as
+    `months` and `repeated`. Surplus codes in `repeated` do no harm.
     """
     require({"transacoes": transactions.columns, "contas": accounts.columns}, REQUIRED)
     balances = accounts.selectExpr("num_conta", "saldo_disponivel AS _balance")
     per_account = account_figures(transactions).join(balances, "num_conta", "left")
     parsed = with_instant(transactions, "data_transacao", time_formats)
-    per_month = monthly_totals(parsed, limit).select("mes_ano", "valor_transacao_evolucao")
+    if months is None:
+        months = monthly_totals(parsed, limit)
+    per_month = months.select("mes_ano", "valor_transacao_evolucao")
     per_account, per_month = concurrently(parsed.sparkSession, measured, (per_account, per_month))
 
     def treat(rows: DataFrame) -> DataFrame:
@@ -93,14 +103,20 @@ def treat_transactions(
 
     if not distinct:
         return treat(parsed)
-    # The join repeats the transactions of an account that is listed twice.
-    multiplied = lookup(transactions, _repeated(balances, "num_conta"), "num_conta", how="left_semi")
-    repeated = _repeated(transactions.unionByName(multiplied), "cod_transacao")
+    if repeated is None:
+        repeated = repeated_codes(transactions, accounts)
     single = lookup(transactions, repeated, "cod_transacao", how="left_anti", match_nulls=True)
     copied = lookup(transactions, repeated, "cod_transacao", how="left_semi", match_nulls=True)
     return treat(single).unionByName(treat(copied).distinct())
 
 
+def repeated_codes(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each `cod_transacao` that several treated transactions would carry, computed now."""
+    # The join repeats the transactions of an account that is listed twice.
+    multiplied = lookup(transactions, _repeated(accounts, "num_conta"), "num_conta", how="left_semi")
+    return _repeated(transactions.unionByName(multiplied), "cod_transacao")
+
+
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return measured(rows.groupBy(key).count().where("count > 1").select(key))
 

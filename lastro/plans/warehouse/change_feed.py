@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions import quoted, times
+from lastro.operators.columns import with_instant
 from lastro.operators.joins import total_bytes
 from lastro.operators.summaries import labelled, stack
 from lastro.plans.incremental.accounts import latest_changes, with_changes
 from lastro.plans.treated.accounts import treat_accounts
 from lastro.plans.treated.branches import treat_branches
 from lastro.plans.treated.customers import treat_customers
-from lastro.plans.treated.transactions import treat_transactions
+from lastro.plans.treated.transactions import monthly_totals, repeated_codes, treat_transactions
 from lastro.schemas import COLUMN_TYPES, key_column
 from lastro.session import concurrently
 from lastro.sources.tables import read_catalog
@@ -28,27 +30,70 @@ COMPARED_TABLES = ("agencias", "clientes", "contas", "transacoes")
 TOLERANCE = 0.000001
 
 
-def store_run(tables: Mapping[str, DataFrame], run_dir: str, as_of: datetime | None = None) -> Snapshot:
+@dataclass(frozen=True)
+class RunBasis:
+    """What runs over the same raw tables can share: their buckets, repeated codes, and monthly totals by moment."""
+
+    bucket_by: Mapping[str, tuple[str, int]]
+    repeated: DataFrame
+    months: Mapping[datetime, DataFrame]
+
+    @classmethod
+    def of(cls, tables: Mapping[str, DataFrame], moments: Collection[datetime]) -> RunBasis:
+        """Work out each part from one scan, however many runs there are."""
+        instants = F.array(*map(times.instant_literal, moments))
+        seen = tables["transacoes"].where(F.col("data_registro") <= F.array_max(instants))
+        # A row's time is parsed first, and then it counts for each run that sees it.
+        by_run = (
+            with_instant(seen, "data_transacao")
+            .select("data_transacao", "valor_transacao", "data_registro", F.posexplode(instants).alias("run", "as_of"))
+            .where("data_registro <= as_of")
+        )
+        steps = (
+            lambda: _bucket_layout(tables),
+            # Changes leave one row per account, so no run repeats an account that the raw table does not.
+            lambda: repeated_codes(seen, tables["contas"]),
+            lambda: checkpoint(monthly_totals(by_run, by=["run"])),
+        )
+        bucket_by, repeated, months = concurrently(seen.sparkSession, lambda step: step(), steps)
+        return cls(bucket_by, repeated, {at: months.where(F.col("run") == run) for run, at in enumerate(moments)})
+
+
+def _bucket_layout(tables: Mapping[str, DataFrame]) -> dict[str, tuple[str, int]]:
+    def size_of(name: str) -> int:
+        return tables[name].agg(total_bytes(tables[name].select(*COLUMN_TYPES[name]))).first()[0]
+
+    spark = tables["transacoes"].sparkSession
+    sizes = concurrently(spark, size_of, COMPARED_TABLES)
+    return {name: (key_column(name), bucket_count(spark, size)) for name, size in zip(COMPARED_TABLES, sizes)}
+
+
+def store_run(
+    tables: Mapping[str, DataFrame], run_dir: str, as_of: datetime | None = None, basis: RunBasis | None = None
+) -> Snapshot:
     """Treat the raw tables as they stood at `as_of`, by default now, and store them with one row per key.
 
     Each table is bucketed by its key, so that two runs are compared bucket by bucket. The number of buckets follows
     the whole raw table, whatever `as_of` is. Runs that differ in it can be compared too, at the cost of an exchange.
+
+    Several runs can share a `basis`, made from the same tables for moments that include `as_of`.
     """
     as_of = as_of or times.now()
     raw = {name: frame.select(*COLUMN_TYPES[name]) for name, frame in tables.items()}
     booked = raw["transacoes"].where(F.col("data_registro") <= times.instant_literal(as_of))
     changes = raw["contas_alteracoes"].where(F.col("data_alteracao") <= times.instant_literal(as_of))
     accounts = checkpoint(with_changes(treat_accounts(raw["contas"]), latest_changes(changes)).drop("cod_alteracao"))
+    basis = basis or RunBasis.of(raw, [as_of])
     treated = {
         "agencias": treat_branches(raw["agencias"], accounts, booked),
         "clientes": treat_customers(raw["clientes"], as_of),
         "contas": accounts,
-        "transacoes": treat_transactions(booked, accounts, distinct=True),
+        "transacoes": treat_transactions(
+            booked, accounts, distinct=True, months=basis.months[as_of], repeated=basis.repeated
+        ),
     }
     spark = booked.sparkSession
-    sizes = concurrently(spark, lambda name: raw[name].agg(total_bytes(raw[name])).first()[0], treated)
-    bucket_by = {name: (key_column(name), bucket_count(spark, size)) for name, size in zip(treated, sizes)}
-    return Store(spark, run_dir).commit(Change(replace=treated, bucket_by=bucket_by), as_of=as_of.isoformat())
+    return Store(spark, run_dir).commit(Change(replace=treated, bucket_by=basis.bucket_by), as_of=as_of.isoformat())
 
 
 def table_changes(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
@@ -95,5 +140,8 @@ def treated_change_feed(
     tables = read_catalog(spark, data_dir, *COMPARED_TABLES, "contas_alteracoes")
     folder, until = output_folder(spark, output_dir, "change-feed"), as_of or times.now()
     moments = dict.fromkeys((since or until - timedelta(days=1), until))
-    runs = concurrently(spark, lambda at: store_run(tables, f"{folder}/runs/{at:%Y%m%dT%H%M%S.%f%z}", at), moments)
+    basis = RunBasis.of(tables, moments)
+    runs = concurrently(
+        spark, lambda at: store_run(tables, f"{folder}/runs/{at:%Y%m%dT%H%M%S.%f%z}", at, basis), moments
+    )
     return publish_changes(runs[0], runs[-1], f"{folder}/changes")

@@ -24,7 +24,17 @@ from lastro.sources.tables import read_catalog
 from lastro.statements import statement
 from lastro.storage.store import Change, Store
 from tests.odd_bank import odd_bank
-from tests.support import assert_rows, assert_same_rows, named_rows, rows_of, run_sql, shuffled_bytes, utc, write_tables
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    count_scans,
+    named_rows,
+    rows_of,
+    run_sql,
+    shuffled_bytes,
+    utc,
+    write_tables,
+)
 
 
 def test_every_fact_finds_one_member_also_after_a_rerun(spark, tmp_path):
@@ -125,6 +135,44 @@ def test_a_run_merges_exactly_the_equal_transactions_whatever_the_keys(spark, tm
     assert stored == rows_of(treat_transactions(tables["transacoes"], tables["contas"]).distinct())
 
 
+def test_both_runs_share_the_scans_for_sizes_months_and_repeated_codes(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **odd_bank())
+
+    def scans(table, column):
+        return count_scans(spark, lambda: treated_change_feed(spark, data_dir, output_dir=tmp_path), table, column)
+
+    assert scans("clientes", "endereco") == 3
+    assert scans("transacoes", "data_transacao") == 6
+    assert scans("transacoes", "cod_transacao") == 6
+
+
+@pytest.mark.parametrize("since", [utc(2023, 1, 1), utc(2024, 1, 1), datetime(2024, 2, 1), utc(2024, 3, 1)])
+def test_a_run_holds_only_what_it_saw_whatever_the_other_run_sees(spark, tmp_path, cluster_like, since):
+    first, second, third = (utc(2024, month, 1) for month in (1, 2, 3))
+    rows = named_rows(
+        "cod_transacao num_conta data_transacao valor_transacao data_registro",
+        (1, 1, "2023-12-05", 5.0, first),
+        (1, 1, "2023-12-05", 5.0, second),
+        (2, 2, "2023-12-06", 2e6, first),
+        (3, None, None, 7.0, first),
+        *[(4, 9, "2024-01-31 23:00:00-03:00", 0.5, second)] * 2,
+        *[(5, 1, "", 1.0, third)] * 2,
+        (6, 1, "2023-12-07", 9.0, None),
+        (None, 1, None, None, second),
+        (None, 1, None, math.nan, second),
+    )
+    accounts = named_rows("num_conta saldo_disponivel", (1, 10.0), (2, 20.0), (2, 20.0), (None, 1.0))
+    tables = feed_tables(spark, tmp_path, transacoes=rows, contas=accounts, contas_alteracoes=[])
+    treated_change_feed(spark, tmp_path, output_dir=tmp_path, as_of=second, since=since)
+
+    runs = [Store(spark, folder).current for folder in (tmp_path / "runs").iterdir()]
+    assert len(runs) == 2
+    for run in runs:
+        as_of = datetime.fromisoformat(run.notes["as_of"]).replace(tzinfo=timezone.utc)
+        booked = tables["transacoes"].where(tables["transacoes"].data_registro <= as_of)
+        assert rows_of(run.table("transacoes")) == rows_of(treat_transactions(booked, tables["contas"]).distinct())
+
+
 @pytest.mark.parametrize("layout", [{}, {"t": ("id", 2)}, {"t": ("id", 4)}, {"t": ("id", 129)}])
 def test_tables_are_compared_however_they_were_stored(spark, tmp_path, cluster_like, layout):
     old = spark.range(9).selectExpr("id", "0 AS v")
