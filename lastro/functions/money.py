@@ -81,7 +81,8 @@ def total(amount: ColumnOrName) -> Column:
 
 def mean(amount: ColumnOrName) -> Column:
     """Aggregate: the mean of the amounts, null if all are missing."""
-    return F.avg(cents(amount)) / 100
+    # Unlike `avg`, this shares its sum with a total of the same amounts beside it.
+    return F.try_divide(F.sum(cents(amount)), F.count(cents(amount))) / 100
 
 
 def balance_ratio(amount: ColumnOrName, balance: ColumnOrName) -> Column:

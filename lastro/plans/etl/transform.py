@@ -37,14 +37,19 @@ def treat_all(
 ) -> dict[str, DataFrame]:
     """The seven treated tables, from the seven raw ones. Branch and account keys must be unique."""
     require_inputs({name: frame.columns for name, frame in tables.items()})
+    activity = transactions.account_activity(tables["transacoes"], tables["contas"])
     treatments = {
-        "agencias": lambda rows: branches.treat_branches(rows, tables["contas"], tables["transacoes"]),
+        "agencias": lambda rows: branches.treat_branches(
+            rows, tables["contas"], tables["transacoes"], activity=activity
+        ),
         "clientes": lambda rows: customers.treat_customers(rows, as_of, time_formats),
         "colaborador_agencia": lambda rows: rows,
         "colaboradores": employees.treat_employees,
         "contas": accounts.treat_accounts,
         "propostas_credito": proposals.treat_proposals,
-        "transacoes": lambda rows: transactions.treat_transactions(rows, tables["contas"], time_formats=time_formats),
+        "transacoes": lambda rows: transactions.treat_transactions(
+            rows, tables["contas"], time_formats=time_formats, activity=activity
+        ),
     }
     # Some treatments compute their group figures straight away.
     treated = concurrently(tables["contas"].sparkSession, lambda name: treatments[name](tables[name]), treatments)

@@ -21,18 +21,21 @@ REQUIRED = {
 }
 
 
-def branch_sums(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def branch_sums(accounts: DataFrame, transactions: DataFrame, *, activity: DataFrame | None = None) -> DataFrame:
     """Per `cod_agencia` of any account: counts and sums in cents that can be added up further.
 
     Transactions are summed per account before any join, so a busy account is one row by then.
     `volume_cents` is null without transactions, and 0 if all their amounts are missing.
+
+    Given the `account_activity` of the two tables as `activity`, neither is read again.
     """
-    volumes = transactions.groupBy("num_conta").agg(
-        F.coalesce(F.sum(money.cents("valor_transacao")), F.lit(0.0)).alias("volume_cents")
-    )
+    if activity is None:
+        volumes = transactions.groupBy("num_conta").agg(
+            F.coalesce(F.sum(money.cents("valor_transacao")), F.lit(0.0)).alias("volume_cents")
+        )
+        activity = accounts.select("num_conta", "cod_agencia", "saldo_disponivel").join(volumes, "num_conta", "left")
     return (
-        accounts.select("num_conta", "cod_agencia", money.cents("saldo_disponivel").alias("balance_cents"))
-        .join(volumes, "num_conta", "left")
+        activity.withColumn("balance_cents", money.cents("saldo_disponivel"))
         .groupBy("cod_agencia")
         .agg(
             F.count("num_conta").alias("num_contas"),
@@ -43,13 +46,15 @@ def branch_sums(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def treat_branches(branches: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def treat_branches(
+    branches: DataFrame, accounts: DataFrame, transactions: DataFrame, *, activity: DataFrame | None = None
+) -> DataFrame:
     """Spell out the state and add mean balance, number of accounts and signed volume; null without accounts.
 
-    Pass raw transactions: the volume is that of the amounts before clipping.
+    Pass raw transactions: the volume is that of the amounts before clipping. `activity` is as in `branch_sums`.
     """
     require({"agencias": branches.columns, "contas": accounts.columns, "transacoes": transactions.columns}, REQUIRED)
-    metrics = branch_sums(accounts, transactions).selectExpr(
+    metrics = branch_sums(accounts, transactions, activity=activity).selectExpr(
         "cod_agencia",
         "try_divide(balance_cents, balance_count) / 100 AS saldo_medio",
         "num_contas",

@@ -16,6 +16,7 @@ from lastro.schemas import require
 from lastro.session import concurrently
 from lastro.sources.tables import read_table, read_tables
 from lastro.storage.csv_export import store_and_export
+from lastro.storage.workspace import checkpoint
 
 REQUIRED = {
     "transacoes": ("num_conta", "data_transacao", "valor_transacao"),
@@ -33,14 +34,27 @@ PAYMENT_RAILS = {
 
 
 def account_figures(transactions: DataFrame, amount: str = "valor_transacao") -> DataFrame:
-    """Per non-null `num_conta`, known or not: the mean amount and the number of rows."""
+    """Per non-null `num_conta`, known or not: the mean amount, the number of rows and their sum in cents."""
     return (
         transactions.where("num_conta IS NOT NULL")
         .groupBy("num_conta")
-        .agg(money.mean(amount).alias("valor_medio_conta"), F.count("*").alias("freq_transacoes"))
+        .agg(
+            money.mean(amount).alias("valor_medio_conta"),
+            F.count("*").alias("freq_transacoes"),
+            F.coalesce(F.sum(money.cents(amount)), F.lit(0.0)).alias("volume_cents"),
+        )
     )
 
 
+def account_activity(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The `account_figures`, branch and balance of each account that either table knows, computed now.
+
+    Branches and transactions can both be treated from it, so the ledger is summed by account and joined only once.
+    """
+    listed = accounts.select("num_conta", "cod_agencia", "saldo_disponivel")
+    return checkpoint(account_figures(transactions).join(listed, "num_conta", "full"))
+
+
 def monthly_totals(transactions: DataFrame, limit: float = money.CLIP_LIMIT, by: Sequence[str] = ()) -> DataFrame:
     """Per UTC month, `NaT` included: its rows, how many were clipped, and the sum of the clipped amounts.
 
@@ -66,6 +80,7 @@ def treat_transactions(
     time_formats: Sequence[str] = (),
     *,
     distinct: bool = False,
+    activity: DataFrame | None = None,
     months: DataFrame | None = None,
     repeated: DataFrame | None = None,
 ) -> DataFrame:
@@ -78,12 +93,16 @@ def treat_transactions(
     With `distinct`, equal rows all count in the figures but are returned once. Only those whose `cod_transacao`
     repeats go through the exchange that merges them.
 
-    A caller that already has their `monthly_totals` or `repeated_codes` saves a scan for each by passing them as
-    `months` and `repeated`. Surplus codes in `repeated` do no harm.
+    A caller that already has their `account_activity`, `monthly_totals` or `repeated_codes` saves a scan for each by
+    passing them as `activity`, `months` and `repeated`. Surplus codes in `repeated` do no harm.
     """
     require({"transacoes": transactions.columns, "contas": accounts.columns}, REQUIRED)
-    balances = accounts.selectExpr("num_conta", "saldo_disponivel AS _balance")
-    per_account = account_figures(transactions).join(balances, "num_conta", "left")
+    if activity is None:
+        balances = accounts.select("num_conta", "saldo_disponivel")
+        activity = account_figures(transactions).join(balances, "num_conta", "left")
+    per_account = activity.where("freq_transacoes IS NOT NULL").selectExpr(
+        "num_conta", "valor_medio_conta", "freq_transacoes", "saldo_disponivel AS _balance"
+    )
     parsed = with_instant(transactions, "data_transacao", time_formats)
     if months is None:
         months = monthly_totals(parsed, limit)

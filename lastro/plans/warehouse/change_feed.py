@@ -17,7 +17,7 @@ from lastro.plans.incremental.accounts import latest_changes, with_changes
 from lastro.plans.treated.accounts import treat_accounts
 from lastro.plans.treated.branches import treat_branches
 from lastro.plans.treated.customers import treat_customers
-from lastro.plans.treated.transactions import monthly_totals, repeated_codes, treat_transactions
+from lastro.plans.treated.transactions import account_activity, monthly_totals, repeated_codes, treat_transactions
 from lastro.schemas import COLUMN_TYPES, key_column
 from lastro.session import concurrently
 from lastro.sources.tables import read_catalog
@@ -84,12 +84,13 @@ def store_run(
     changes = raw["contas_alteracoes"].where(F.col("data_alteracao") <= times.instant_literal(as_of))
     accounts = checkpoint(with_changes(treat_accounts(raw["contas"]), latest_changes(changes)).drop("cod_alteracao"))
     basis = basis or RunBasis.of(raw, [as_of])
+    activity = account_activity(booked, accounts)
     treated = {
-        "agencias": treat_branches(raw["agencias"], accounts, booked),
+        "agencias": treat_branches(raw["agencias"], accounts, booked, activity=activity),
         "clientes": treat_customers(raw["clientes"], as_of),
         "contas": accounts,
         "transacoes": treat_transactions(
-            booked, accounts, distinct=True, months=basis.months[as_of], repeated=basis.repeated
+            booked, accounts, distinct=True, activity=activity, months=basis.months[as_of], repeated=basis.repeated
         ),
     }
     spark = booked.sparkSession

@@ -8,7 +8,7 @@ import pytest
 from lastro.cli import main
 from lastro.plans.etl import run
 from lastro.plans.etl.extract import EXTRACTED, FILE_REPORT, OTHER_COLUMNS, extract_stage
-from lastro.plans.etl.load import load
+from lastro.plans.etl.load import load, load_stage
 from lastro.plans.etl.run import bank_etl_run
 from lastro.plans.etl.transform import TREATED, transform_stage
 from lastro.plans.treated.accounts import account_profile
@@ -154,6 +154,16 @@ def test_load_refuses_a_missing_or_incomplete_stage(spark, tmp_path):
     assert not list(tmp_path.glob("*_tratado"))
 
 
+def test_branches_and_transactions_share_one_sum_and_one_join_by_account(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **odd_bank())
+
+    def scans(table):
+        return count_scans(spark, lambda: load_stage(spark, data_dir, output_dir=tmp_path), table, "num_conta")
+
+    # Each is read for the figures, and for its own treated rows.
+    assert (scans("transacoes"), scans("contas")) == (2, 2)
+
+
 @pytest.mark.parametrize("extra_count", [3, 300])
 def test_extract_reports_every_expected_file_and_loses_no_column(spark, tmp_path, extra_count):
     numbered = {f"x{number}": f"v{number}" for number in range(extra_count - 2)}

@@ -11,7 +11,7 @@ from lastro.plans.treated.branches import branch_scorecard, treat_branches
 from lastro.plans.treated.customers import treat_customers
 from lastro.plans.treated.employees import treat_employees
 from lastro.plans.treated.proposals import treat_proposals
-from lastro.plans.treated.transactions import treat_transactions
+from lastro.plans.treated.transactions import account_activity, treat_transactions
 from lastro.schemas import MissingInputError
 from tests.support import assert_rows, assert_same, column_by_key, raw_table, write_tables
 
@@ -111,6 +111,23 @@ def test_transactions(transactions, accounts):
     )
 
 
+@pytest.mark.parametrize("kept", [("true", "true"), ("true", "false"), ("false", "true")])
+def test_shared_account_activity_changes_no_row_whatever_the_keys(spark, branches, accounts, transactions, kept):
+    odd_accounts = [(10, 1, 100.0), (10, 2, 5.0), (None, 4, 8.0), (None, 4, None), (11, None, 1.0)]
+    accounts = accounts.union(raw_table(spark, "contas", "num_conta cod_agencia saldo_disponivel", *odd_accounts))
+    accounts, transactions = accounts.where(kept[0]), transactions.union(transactions).where(kept[1])
+    branches = branches.union(raw_table(spark, "agencias", "cod_agencia", (None,)))
+
+    activity = account_activity(transactions, accounts)
+    assert_same(
+        treat_branches(branches, accounts, transactions, activity=activity),
+        treat_branches(branches, accounts, transactions),
+    )
+    assert_same(
+        treat_transactions(transactions, accounts, activity=activity), treat_transactions(transactions, accounts)
+    )
+
+
 def test_proposals(proposals):
     treated = treat_proposals(proposals)
     assert_rows(
