Hold less in each task of column_profile

Symptom: column_profile spills on large tables, before and after its exchange. On 0.08 GB a task already held 151 MB.
Evidence: A task keeps every distinct value of all its columns in one hash table, with the table's name in each key: 151 MB for one file of transactions, and 134 MB for a twelfth of the 163 MB shuffled.
Fix: Keys carry a column number instead. The figures are computed at once in tasks of about spark.lastro.profile.taskBytes (8 MB), with at least one exchange partition per split. The session's settings are restored afterwards.
Effect: at 1 GB of input CPU 853 -> 680 s, shuffle 1.26 -> 1.58 GB, spill 0.69 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 885 -> 168 MB; at 6 GB of input CPU 4136 -> 2591 s, shuffle 6.85 -> 9.88 GB, spill 4.80 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 101 -> 6 s, peak JVM execution memory of a task 2886 -> 302 MB; with hot keys, at 1 GB of input CPU 929 -> 643 s, shuffle 1.25 -> 1.57 GB, spill 0.69 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 885 -> 168 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,20 @@ from pyspark.sql import functions as F
 from lastro.functions import quoted
 from lastro.operators.summaries import labelled, stack
 from lastro.schemas import BANK_TABLES, key_column
-from lastro.session import small_table
+from lastro.session import settings, shuffle_partitions, small_table
 from lastro.sources.tables import read_catalog
+from lastro.storage.workspace import checkpoint
+
+TASK_BYTES_SETTING = "spark.lastro.profile.taskBytes"
+# A distinct value takes a few bytes in a file or an exchange, but over a hundred in an aggregate's hash table.
+_TASK_BYTES = 8 * 2**20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+# Overlapping profiles would each restore the other's settings.
+_RESIZING = Lock()
 
 # Each table's columns that name a row of another table, with that table.
 FOREIGN_KEYS = {
@@ -41,16 +55,27 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def count_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, column `position` and value, held in `whole`, `fractional` or `text`: its `count`."""
+    # Columns are numbered across the tables. That is less to hold and shuffle with every value than name and position.
+    names = F.lit([name for name, frame in tables.items() for _ in frame.columns])
+    positions = F.lit([position for frame in tables.values() for position in range(len(frame.columns))])
+    first_column = F.array_position(names, F.col("table_name")).cast("int") - 1
     return (
         stack(labelled(_cells(frame), table_name=name) for name, frame in tables.items())
-        .groupBy("table_name", "position", "whole", "fractional", "text")
+        .withColumn("column", first_column + F.col("position"))
+        .groupBy("column", "whole", "fractional", "text")
         .count()
+        .select(F.get(names, "column").alias("table_name"), F.get(positions, "column").alias("position"), "*")
+        .drop("column")
         .withColumn("is_missing", F.expr("whole IS NULL AND fractional IS NULL AND text IS NULL"))
     )
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: shape, missing values, exact distinct values and, for text, blanks and length."""
+    """Per table and column: shape, missing values, exact distinct values and, for text, blanks and length.
+
+    A task holds the distinct values of all its columns at once. The figures are therefore computed now, in tasks of
+    about `spark.lastro.profile.taskBytes`.
+    """
     values = count_values(tables)
     figures = values.groupBy("table_name", "position").agg(
         F.expr("sum(count) AS rows"),
@@ -59,6 +84,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("sum(count) FILTER (WHERE trim(text) = '') AS blank"),
         F.expr("bigint(max(length(text))) AS longest"),
     )
+    with _small_tasks(values.sparkSession, tables.values()):
+        figures = checkpoint(figures)
     columns = [
         {
             "table_name": table,
@@ -86,6 +113,17 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@contextmanager
+def _small_tasks(spark: SparkSession, frames: Collection[DataFrame]) -> Iterator[None]:
+    """Scan in small splits, and give exchanges a partition for each, so that more data means more tasks."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limit = int(spark.conf.get(TASK_BYTES_SETTING, str(_TASK_BYTES)))
+    with _RESIZING, settings(spark, {key: str(min(limit, in_bytes(spark.conf.get(key)))) for key in _TASK_SIZES}):
+        partitions = max(shuffle_partitions(spark), sum(_cells(frame).rdd.getNumPartitions() for frame in frames))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}):
+            yield
+
+
 def _cells(frame: DataFrame) -> DataFrame:
     cells = (
         f"{position}, " + _CELL_BY_TYPE.get(kind, _OTHER_CELL).format(quoted(name))

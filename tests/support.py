@@ -70,8 +70,8 @@ def count_scans(spark, action, table, column):
     return sum(node.startswith("Scan") and f"/{table}.parquet" in node and f"{column}:" in node for node in nodes)
 
 
-def shuffled_bytes(spark, action):
-    """How many bytes the jobs that `action` runs write to exchanges."""
+def _stages_of(spark, action):
+    """Spark's figures for each stage of the jobs that `action` runs."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -84,7 +84,18 @@ def shuffled_bytes(spark, action):
     # A long session forgets skipped stages first, and those wrote nothing.
     stages = [stage for stage in stages if tracker.getStageInfo(stage)]
     assert stages
-    return sum(figures.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [figures.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes the jobs that `action` runs write to exchanges."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def shuffled_rows_per_task(spark, action):
+    """How many rows a task writes to or reads from an exchange, on average, in the heaviest stage of `action`."""
+    stages = _stages_of(spark, action)
+    return max(max(stage.shuffleWriteRecords(), stage.shuffleReadRecords()) / stage.numTasks() for stage in stages)
 
 
 def write_tables(folder, **tables):
